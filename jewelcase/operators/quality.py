@@ -45,7 +45,7 @@ def gaps(catalog: Catalog) -> DataFrame:
             "number - 1 AS to_number",
         )
     )
-    shared = numbers.where("holders > 1").selectExpr(
+    shared = numbers.where("holders > 1 AND disc_number IS NOT NULL").selectExpr(
         *DISC_KEY, "'shared_number' AS finding", "number AS from_number", "number AS to_number"
     )
     parents = views.union_all(cds, discs)

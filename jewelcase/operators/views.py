@@ -86,21 +86,21 @@ def numbered_listing(catalog: Catalog, count_tracks: bool = False) -> DataFrame:
 def nest_tracks(track: DataFrame, disc: DataFrame | None = None) -> DataFrame:
     """Gather tracks into ``asin, discs``: discs by number, their tracks by number, then title.
 
-    Given ``disc``, exactly its discs appear, trackless ones with an empty list. All tracks of a CD
-    become one value, so this serves only outputs that are one record per CD.
+    Given ``disc``, there is one entry per row of it, with an empty list if it has no tracks. All
+    tracks of a CD become one value, so this serves only outputs that are one record per CD.
     """
-    entries = common_names(track, TRACK).withColumn("listed", F.lit(disc is None))
+    rows, disc_rows = common_names(track, TRACK), F.lit(1)
     if disc is not None:
-        entries = union_all(entries, common_names(disc, DISC).withColumn("listed", F.lit(True)))
-    entry = F.expr("if(track_number IS NULL, NULL, struct(track_number AS number, title))")
+        rows, disc_rows = union_all(rows, common_names(disc, DISC)), F.count_if(F.isnull("title"))
+    tracks = "collect_list(if(title IS NULL, NULL, struct(track_number AS number, title)))"
+    discs = "collect_list(array_repeat(struct(disc_number AS number, tracks), int(disc_rows)))"
     # One shuffle serves both levels of grouping.
     return (
-        entries.repartition("asin")
+        rows.repartition("asin")
         .groupBy(*DISC_KEY)
-        .agg(F.sort_array(F.collect_list(entry)).alias("tracks"), F.max("listed").alias("listed"))
-        .where("listed")
+        .agg(F.sort_array(F.expr(tracks)).alias("tracks"), disc_rows.alias("disc_rows"))
         .groupBy("asin")
-        .agg(F.expr("sort_array(collect_list(struct(disc_number AS number, tracks))) AS discs"))
+        .agg(F.sort_array(F.flatten(F.expr(discs))).alias("discs"))
     )
 
 
@@ -111,9 +111,9 @@ def details(catalog: Catalog) -> DataFrame:
 
 def detail_entries(records: DataFrame) -> DataFrame:
     """Flatten :func:`details` to one numbered row per track and per trackless disc."""
-    entries = """flatten(transform(discs, disc -> transform(
+    entries = """sort_array(flatten(transform(discs, disc -> transform(
         if(size(disc.tracks) = 0, array(NULL), disc.tracks),
-        track -> struct(disc.number AS disc_number, track.number, track.title))))"""
+        track -> struct(disc.number AS disc_number, track.number, track.title)))))"""
     exploded = records.selectExpr(*LISTING_COLUMNS, f"posexplode({entries}) AS (index, entry)")
     return exploded.selectExpr(
         *LISTING_COLUMNS,
@@ -132,7 +132,7 @@ def one_row_per_track(catalog: Catalog) -> DataFrame:
     """
     discs, tracks = common_names(catalog.disc, DISC), common_names(catalog.track, TRACK)
     entries = union_all(
-        lookup(tracks.withColumnRenamed("title", "track_title"), discs, DISC_KEY, "left_semi"),
+        lookup(tracks.withColumnRenamed("title", "track_title"), discs, DISC_KEY),
         discs.join(tracks.select(*DISC_KEY).distinct(), DISC_KEY, "left_anti"),
     )
     discless = catalog.cd.join(discs.select("asin").distinct(), "asin", "left_anti")

@@ -131,8 +131,9 @@ WITH disc_texts AS (
     SELECT d.cd_asin AS asin, d.number,
            concat('\nDiscNum: ', d.number, '\nTRACKNUM\tTRACKTITLE', string_agg(
                '\n' || t.number || '\t''' || title || '''', '' ORDER BY t.number, title)) AS text
-    FROM disc d LEFT JOIN track t ON t.cd_asin = d.cd_asin AND t.disc_number = d.number
-    GROUP BY 1, 2),
+    FROM (SELECT row_number() OVER () AS row_no, * FROM disc) d
+    LEFT JOIN track t ON t.cd_asin = d.cd_asin AND t.disc_number = d.number
+    GROUP BY row_no, 1, 2),
 cd_texts AS (
     SELECT asin, format('\n''{{}}''\t''{{}}''\t''{{}}''\t''{{}}''\t', asin, artist, cdtitle, label)
                  || concat_ws('\t', newprice, usedprice, disccnt) || discs AS text

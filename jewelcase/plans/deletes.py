@@ -9,9 +9,9 @@ from jewelcase.plans.outputs import store_of
 from jewelcase.sources.tables import Tables
 
 REACHED_ROWS_SQL = f"""
-SELECT table_name, stored.asin, stored.disc_number, track_number, title, delete_id, requested_at,
-       if(request.disc_number IS NULL, 'cd', 'disc') AS cause
-FROM ({TABLE_SCAN_SQL}) stored JOIN delete_requests request ON rtrim(request.asin, ' ') = stored.asin
+SELECT stored.*, delete_id, requested_at, if(request.disc_number IS NULL, 'cd', 'disc') AS cause
+FROM (SELECT row_number() OVER () AS row_no, * FROM ({TABLE_SCAN_SQL})) stored
+JOIN delete_requests request ON rtrim(request.asin, ' ') = stored.asin
 WHERE request.disc_number IS NULL OR request.disc_number = stored.disc_number
 """
 
@@ -41,7 +41,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None
 
 CASCADE_DELETE_SQL = f"""
 SELECT table_name, asin, disc_number, track_number, title, min(cause) AS cause
-FROM ({REACHED_ROWS_SQL}) GROUP BY ALL
+FROM ({REACHED_ROWS_SQL}) GROUP BY row_no, 1, 2, 3, 4, 5
 """
 
 
@@ -58,7 +58,7 @@ SELECT delete_id, count(*) FILTER (table_name = 'cd') AS cds_removed,
 FROM (SELECT DISTINCT delete_id FROM delete_requests)
 LEFT JOIN (
     SELECT * FROM ({REACHED_ROWS_SQL})
-    QUALIFY row_number() OVER (PARTITION BY table_name, asin, disc_number, track_number, title
-                               ORDER BY requested_at, delete_id) = 1) USING (delete_id)
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY requested_at, delete_id) = 1
+) USING (delete_id)
 GROUP BY delete_id
 """
