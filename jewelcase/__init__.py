@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The two helpers that run inside tasks travel with the task, so executors need no installed copy.
+# The few helpers that run inside tasks travel with the task, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,9 +17,9 @@ MAX_PRICE = MAX_CENTS * CENT
 
 
 def to_cents(price: Column | str) -> Column:
-    """A price in whole cents, cut toward zero."""
+    """A price in whole cents, cut toward zero; null if it is absurdly large."""
     price = F.col(price) if isinstance(price, str) else price
-    return (price * 100).cast("bigint")
+    return (price * 100).try_cast("bigint")
 
 
 def to_price(cents: Column | str, data_type: str = PRICE) -> Column:

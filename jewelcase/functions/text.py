@@ -8,6 +8,7 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 # Sign, mantissa and exponent, with white space allowed around the whole.
 DECIMAL_NUMBER = r"\A\s*([+-]?)([0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE]([+-]?[0-9]+))?\s*\z"
 MAX_AMOUNT_DIGITS = 30
+PLAIN_AMOUNT = rf"\A[0-9]{{1,{MAX_AMOUNT_DIGITS}}}\z"
 
 # Every character outside the ranges that XML 1.0 allows.
 NOT_XML = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
@@ -28,17 +29,20 @@ def parse_integer(text: Column) -> Column:
 def parse_amount(text: Column) -> Column:
     """The whole part of a decimal number below 10^30, or null if the text is no such number.
 
-    The digits are cut as text, because a cast would round ``1299.999...`` up to 1300.
+    Plain digits are simply cast. Other forms are cut as text, because a cast would take
+    ``1299.999...`` up to 1300.
     """
-    whole_number = f"decimal({MAX_AMOUNT_DIGITS},0)"
     sign, mantissa, exponent = (F.regexp_extract(text, DECIMAL_NUMBER, part) for part in (1, 2, 3))
     digits = F.regexp_replace(mantissa, r"\A[0.]+|\.", "")
     places = F.length(F.regexp_extract(mantissa, r"\.(.*)", 1))
-    width = F.length(digits) - places + F.coalesce(exponent.try_cast("double"), F.lit(0.0))
-    whole_part = F.when((digits == "") | (width <= 0), "0").when(
-        width <= MAX_AMOUNT_DIGITS, F.concat(sign, F.rpad(digits, width.try_cast("int"), "0"))
+    width = F.length(digits) - places + F.when(exponent == "", 0).otherwise(exponent.cast("double"))
+    whole_part = (
+        F.when(text.rlike(PLAIN_AMOUNT), text)
+        .when(mantissa == "", None)
+        .when((digits == "") | (width <= 0), "0")
+        .when(width <= MAX_AMOUNT_DIGITS, F.concat(sign, F.rpad(digits, width.cast("int"), "0")))
     )
-    return F.when(text.rlike(DECIMAL_NUMBER), whole_part).try_cast(whole_number)
+    return whole_part.cast(f"decimal({MAX_AMOUNT_DIGITS},0)")
 
 
 def number_error(text: Column, number: Column) -> Column:

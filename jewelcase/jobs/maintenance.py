@@ -20,7 +20,7 @@ from jewelcase.sources.store import Snapshot, Store
 
 def set_prices(base: Snapshot, prices: DataFrame) -> Snapshot:
     """A draft in which the CDs of ``prices`` have its two prices."""
-    draft, rows = base.take_out("cd", prices.select("asin"))
+    draft, rows = base.take_out({"cd": prices.select("asin")})
     return draft.append(cd=repricing.with_prices(rows, prices))
 
 
@@ -65,10 +65,8 @@ def refused_changes(snapshot: Snapshot) -> DataFrame:
 def remove_targets(base: Snapshot, requests: DataFrame) -> Snapshot:
     """A draft without the CDs and discs that ``requests`` name, and without their children."""
     asins = requests.select(clean_asin()).distinct()
-    draft, affected = base, {}
-    for table in TABLES:
-        draft, affected[table.name] = draft.take_out(table.name, asins.toDF(table.asin))
-    return draft.append(**deletes.surviving(Catalog(**affected), requests).by_name())
+    draft, *affected = base.take_out({table.name: asins.toDF(table.asin) for table in TABLES})
+    return draft.append(**deletes.surviving(Catalog(*affected), requests).by_name())
 
 
 def apply_deletes(base: Snapshot, requests: DataFrame) -> Snapshot:
@@ -90,13 +88,15 @@ def delete_cds(store: Store, asins: str | DataFrame, run_id: str | None = None)
 
 
 def compact(store: Store) -> Snapshot:
-    """Rewrite the catalogue in ranges of its keys, merging the small files that appends leave.
+    """Merge the small files that appends leave in every table.
 
-    A lookup can then skip all but a few row groups, and a change touches one file per table.
+    The catalogue is also put in order of its keys, so that a lookup can skip all but a few row
+    groups and a change touches one file per table.
     """
 
     def rewrite(base: Snapshot) -> Snapshot:
+        merged = {name: base[name].hint("rebalance") for name in base.schemas}
         in_order = base.catalog().map(lambda rows, table: rows.orderBy(*table.primary_key))
-        return base.overwrite(**in_order.by_name())
+        return base.overwrite(**merged | in_order.by_name())
 
     return store.update(rewrite)

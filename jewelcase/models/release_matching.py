@@ -102,7 +102,7 @@ def _compared(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs with their ``FEATURES``, and ``is_match`` where the ASINs tell."""
     stored = stored.selectExpr("asin AS stored_asin", "profile")
     distinct = stored.groupBy("profile").agg(F.min("stored_asin").alias("stored_asin"))
-    offered = _blocks(distinct, "stored_asin")
+    offered = materialize(_blocks(distinct, "stored_asin"))
     # The members of a larger block meet in the deeper blocks that divide it.
     small = offered.groupBy("block").count().where(F.col("count") <= MAX_BLOCK).select("block")
     blocked = lookup(_blocks(staged, "row_id"), lookup(offered, small, ["block"]), ["block"])

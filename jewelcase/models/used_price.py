@@ -1,4 +1,4 @@
-"""Estimate a CD's used price from its new price, label, title, artist and number of discs.
+"""Estimate a CD's used price from its new price, label and artist.
 
 The model is additive in ln(1 + price). It starts from the new price and learns one correction per
 feature in turn: the median of what is still unexplained among the CDs that share a value, shrunk
@@ -16,9 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jewelcase.catalog import Catalog
 from jewelcase.functions.money import MAX_CENTS, to_price
-from jewelcase.operators import views
 from jewelcase.operators.items import POSITION
 from jewelcase.operators.skew import lookup
 from jewelcase.scratch import materialize
@@ -36,13 +34,9 @@ class Feature:
 
 
 FEATURES = (
-    Feature("'all'", 0),
-    Feature("floor(4 * log1p(low_new_price))", 1),
-    Feature("label", 1),
-    # Tells something mostly where an earlier loader stored the label as the title.
-    Feature("title", 3),
-    Feature("artist", 4),
-    Feature("least(disc_count, 4)", 20),
+    Feature("floor(log1p(low_new_price))", prior_cds=0.25),
+    Feature("label", prior_cds=1),
+    Feature("artist", prior_cds=4),
 )
 
 
@@ -50,65 +44,59 @@ FEATURES = (
 class UsedPriceModel:
     """One table of ``value, corrections`` for each of ``FEATURES``."""
 
-    corrections: tuple[DataFrame, ...]
+    tables: tuple[DataFrame, ...] = ()
 
     @classmethod
-    def fit(cls, cds: DataFrame) -> UsedPriceModel:
-        """Learn from CDs that have ``disc_count`` and ``fold`` beside their stored columns."""
-        gap = F.expr("log1p(low_used_price) - log1p(low_new_price)")
-        residuals = F.array_repeat(F.rint(gap * STEPS_PER_LOG_UNIT).cast("int"), FOLDS + 1)
-        values = (F.expr(f.expression).alias(f"value_{no}") for no, f in enumerate(FEATURES))
-        rows = cds.select("fold", residuals.alias("residuals"), *values)
-        tables = []
-        for no, feature in enumerate(FEATURES):
-            if tables:
-                corrected = lookup(rows, tables[-1], ["value"]).withColumn(
-                    "residuals", F.expr("zip_with(residuals, corrections, (r, c) -> r - c)")
-                )
-                rows = materialize(corrected.drop("value", "corrections"))
-            rows = rows.withColumnRenamed(f"value_{no}", "value")
-            tables.append(materialize(rows.groupBy("value").agg(_corrections(feature))))
-        return cls(tuple(tables))
+    def fit(cls, cd: DataFrame) -> UsedPriceModel:
+        gap = f"int(rint((log1p(low_used_price) - log1p(low_new_price)) * {STEPS_PER_LOG_UNIT}))"
+        examples = cd.withColumns({"fold": fold(), "gap": F.expr(gap)})
+        model = cls()
+        for feature in FEATURES:
+            groups = model._with_steps(examples).groupBy(F.expr(feature.expression).alias("value"))
+            model = cls((*model.tables, materialize(groups.agg(_corrections(feature)))))
+        return model
 
     def predict(self, cds: DataFrame, without_fold: Column | int = FOLDS) -> DataFrame:
-        """Add ``predicted_used``, by default from all CDs, or else from all but one fold's."""
-        rows = cds.withColumn("steps", F.lit(0))
-        for feature, table in zip(FEATURES, self.corrections):
+        """Add ``predicted_used``, as learned from all CDs or else from all but one fold's."""
+        steps = F.col("steps")[without_fold] / STEPS_PER_LOG_UNIT
+        cents = F.rint(100 * F.expm1(F.log1p("low_new_price") + steps))
+        price = to_price(F.least(F.greatest(cents, F.lit(0)), F.lit(MAX_CENTS)).cast("int"))
+        return self._with_steps(cds).select(*cds.columns, price.alias("predicted_used"))
+
+    def _with_steps(self, cds: DataFrame) -> DataFrame:
+        """Add ``steps``, the sum of each CD's corrections. An unseen value adds nothing."""
+        rows = cds.withColumn("steps", F.array_repeat(F.lit(0), FOLDS + 1))
+        corrected = F.expr("ifnull(zip_with(steps, corrections, (a, b) -> a + b), steps)")
+        for feature, table in zip(FEATURES, self.tables):
             keyed = rows.withColumn("value", F.expr(feature.expression))
-            steps = F.col("steps") + F.zeroifnull(F.col("corrections")[without_fold])
-            rows = lookup(keyed, table, ["value"], "left").withColumn("steps", steps)
-            rows = rows.drop("corrections")
-        cents = F.expr(f"100 * expm1(log1p(low_new_price) + steps / {STEPS_PER_LOG_UNIT})")
-        clamped = F.least(F.greatest(F.rint(cents), F.lit(0)), F.lit(MAX_CENTS)).cast("int")
-        return rows.select(*cds.columns, to_price(clamped).alias("predicted_used"))
+            found = lookup(keyed, table, ["value"], "left")
+            rows = found.withColumn("steps", corrected).drop("value", "corrections")
+        return rows
 
 
-def training_cds(catalog: Catalog) -> DataFrame:
-    """All CDs with ``disc_count``, and a ``fold`` that is the sum of the ASIN's code points."""
-    fold = f"aggregate(regexp_extract_all(asin, '(?s).', 0), 0, (sum, c) -> sum + ascii(c)) % {FOLDS}"
-    counted = catalog.cd.join(views.count_per_cd(catalog.disc, "disc_count"), "asin", "left")
-    return counted.fillna(0, ["disc_count"]).withColumn("fold", F.expr(fold))
+def fold() -> Column:
+    """A CD's fold, from the sum of its ASIN's code points."""
+    characters = F.regexp_extract_all("asin", F.lit("(?s)."), 0)
+    return F.aggregate(characters, F.lit(0), lambda total, each: total + F.ascii(each)) % FOLDS
 
 
-def cross_validate(catalog: Catalog) -> DataFrame:
+def cross_validate(cd: DataFrame) -> DataFrame:
     """Every CD's stored used price beside the estimate of a model that never saw its fold."""
-    cds = training_cds(catalog)
-    predicted = UsedPriceModel.fit(cds).predict(cds, without_fold=F.col("fold"))
+    predicted = UsedPriceModel.fit(cd).predict(cd.withColumn("fold", fold()), F.col("fold"))
     return predicted.select("asin", "fold", "low_used_price", "predicted_used")
 
 
-def fill_in_feed(catalog: Catalog, items: DataFrame) -> DataFrame:
+def fill_in_feed(cd: DataFrame, items: DataFrame) -> DataFrame:
     """An estimate for each feed item that has tracks and a usable new price, but no used price."""
     lacking = items.where("has_tracks AND low_new_price >= 0 AND used_error = 'missing_field'")
-    model = UsedPriceModel.fit(training_cds(catalog))
-    predicted = model.predict(lacking.withColumnRenamed("kept_discs", "disc_count"))
+    predicted = UsedPriceModel.fit(cd).predict(lacking)
     return predicted.select(*POSITION, "asin", "low_new_price", "predicted_used")
 
 
 def _corrections(feature: Feature) -> Column:
-    shrunk_medians = (
-        f"""coalesce(int(rint(median(if(fold = {fold}, NULL, residuals[{fold}]))
-            * try_divide(count_if(fold <> {fold}), count_if(fold <> {fold}) + {feature.prior_cds}))), 0)"""
-        for fold in range(FOLDS + 1)
-    )
-    return F.array(*map(F.expr, shrunk_medians)).alias("corrections")
+    def learned_without(left_out: int) -> str:
+        median = f"median(if(fold = {left_out}, NULL, gap - steps[{left_out}]))"
+        cds = f"count_if(fold <> {left_out})"
+        return f"ifnull(int(rint({median} * {cds} / ({cds} + {feature.prior_cds}))), 0)"
+
+    return F.expr(f"array({', '.join(map(learned_without, range(FOLDS + 1)))}) AS corrections")

@@ -1,16 +1,20 @@
-"""Connected components by repeated local contraction.
+"""Connected components by repeated contraction.
 
 See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions" (2018).
 """
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jewelcase.operators.skew import lookup
 from jewelcase.scratch import materialize
 
+_OFFERS = "node string, rank bigint, component string"
+
 
 def links_by_shared_key(members: DataFrame) -> DataFrame:
     """From ``node, key`` rows, links ``a, b`` that connect all nodes of each key.
@@ -23,20 +27,23 @@ def links_by_shared_key(members: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links ``a, b``, give each linked ``node`` a ``component`` that is one of its members.
+    """For links between strings ``a, b``, give each ``node`` a ``component``, named by a member.
 
-    In each pass every node joins the neighbour, or itself, that comes first in a fresh pseudo-random
-    order, and the links are redrawn between the merged nodes. The graph shrinks by a steady factor,
-    so even a long chain takes a logarithmic number of passes. Neighbours are never gathered: a hub
-    is reduced by a partial aggregate and read through a join that Spark can split.
+    In each pass the nodes get fresh pseudo-random ranks, every node merges into the first-ranked
+    node that one batch of links connects it to, and the links are redrawn between the merged nodes.
+    The graph shrinks by a steady factor, so even a long chain takes a logarithmic number of passes.
+    No task holds more than one batch: a hub is reduced by a partial aggregate, and is read through a
+    join that Spark can split.
     """
     links = _tidied(links)
     merges = []
     for seed in count():
-        merged = materialize(_first_neighbours(links, seed))
-        merges.append(merged)
+        ranked = links.selectExpr(f"xxhash64({seed}, a)", "a", f"xxhash64({seed}, b)", "b")
+        offers = ranked.mapInArrow(_first_within_batch, _OFFERS)
+        first = F.min(F.struct("rank", "component"))["component"]
+        merges.append(materialize(offers.groupBy("node").agg(first.alias("component"))))
         for end in ("a", "b"):
-            moved = lookup(links, merged.withColumnRenamed("node", end), [end])
+            moved = lookup(links, merges[-1].withColumnRenamed("node", end), [end])
             links = moved.withColumn(end, F.col("component")).drop("component")
         links = _tidied(links)
         if links.isEmpty():
@@ -56,7 +63,20 @@ def _tidied(links: DataFrame) -> DataFrame:
     return materialize(ends.distinct())
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab")
-    offers = links.select(F.least(*ranked).alias("first"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("first")["node"].alias("component"))
+def _first_within_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the least ``(rank, node)`` that the links of its batch connect it to."""
+    for batch in filter(len, batches):
+        rank_a, a, rank_b, b = (column.to_pylist() for column in batch.columns)
+        parents = {}
+        for ends in zip(zip(rank_a, a), zip(rank_b, b)):
+            first, second = sorted(_root(parents, end) for end in ends)
+            parents[second] = first
+        offers = [(ranked[1], *_root(parents, ranked)) for ranked in parents]
+        yield pa.record_batch(list(zip(*offers)), names=["node", "rank", "component"])
+
+
+def _root(parents: dict[tuple, tuple], node: tuple) -> tuple:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parent
+    return node

@@ -3,6 +3,8 @@
 Nothing here shuffles: an item carries its discs and tracks as arrays and is judged on its own.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,39 @@ POSITION = ["file_id", "item_no"]
 TEXT_FIELDS = ["asin", "artist", "label", "title"]
 JUDGEMENT = ["has_tracks", "listed_discs", "kept_discs", "errors", "valid"]
 
+# The few tracks that may break a rule on their own, so that each rule need not visit them all.
+_SUSPECT_TRACKS = f"""filter(flatten(discs.tracks),
+    track -> (track.number >= 1 AND length(track.title) <= {TEXT_LENGTH}) IS NOT TRUE)"""
+
+# Each error code, and the condition under which an item has it.
+_FAULTS = {
+    "missing_field": """
+        asin IS NULL OR artist IS NULL OR label IS NULL OR title IS NULL
+        OR 'missing_field' IN (new_error, used_error)
+        OR array_contains(concat(discs.error, suspects.error), 'missing_field')
+        OR exists(suspects, track -> track.title IS NULL)""",
+    "bad_number": """
+        'bad_number' IN (new_error, used_error)
+        OR array_contains(concat(discs.error, suspects.error), 'bad_number')""",
+    "too_long": f"""
+        length(asin) > {ASIN_LENGTH}
+        OR greatest(length(artist), length(label), length(title)) > {TEXT_LENGTH}
+        OR exists(suspects, track -> length(track.title) > {TEXT_LENGTH})""",
+    "out_of_range": "'out_of_range' IN (new_error, used_error)",
+    "check_prices": "least(low_new_price, low_used_price) < 0",
+    "check_disc_number": "array_min(discs.number) < 1",
+    "check_track_number": "array_min(suspects.number) < 1",
+    "duplicate_disc": """
+        size(array_compact(discs.number)) > size(array_distinct(array_compact(discs.number)))""",
+    "duplicate_track": """
+        exists(
+            transform(
+                filter(discs, disc -> size(disc.tracks) > size(array_distinct(disc.tracks.number))),
+                disc -> array_compact(
+                    transform(disc.tracks, track -> concat(track.number, ' ', track.title)))),
+            keys -> size(keys) > size(array_distinct(keys)))""",
+}
+
 
 def scan(files: DataFrame) -> DataFrame:
     """Typed rows for a feed: one per item, and one with a null ``item_no`` per file without any.
@@ -24,29 +59,9 @@ def scan(files: DataFrame) -> DataFrame:
     ``discs`` holds only the discs before the first one without tracks; a load never looks further.
     Each number comes with an error column that says why it is null, and text is not trimmed.
     """
-    trackless = F.transform("discs", lambda disc: F.size(disc.tracks) == 0)
-    kept_count = F.array_position(F.array_append(trackless, True), True).cast("int") - 1
-    parsed = split_into_items(files).withColumns(
-        {
-            "asin": F.nullif(clean_asin(), F.lit("")),
-            "declared_discs": parse_integer(F.col("declared_text")),
-            "new_cents": parse_amount(F.col("new_text")),
-            "used_cents": parse_amount(F.col("used_text")),
-            "listed_discs": F.array_size("discs"),
-            "kept_discs": kept_count,
-        }
-    )
-    return parsed.withColumns(
-        {
-            "has_tracks": F.col("kept_discs") > 0,
-            "discs": F.transform(F.slice("discs", 1, F.col("kept_discs")), _typed_disc),
-            "declared_error": number_error(F.col("declared_text"), F.col("declared_discs")),
-            "low_new_price": to_price("new_cents"),
-            "low_used_price": to_price("used_cents"),
-            "new_error": _price_error(F.col("new_text"), F.col("new_cents")),
-            "used_error": _price_error(F.col("used_text"), F.col("used_cents")),
-        }
-    ).drop("declared_text", "new_text", "used_text")
+    values, derived = _typing_steps()
+    typed = split_into_items(files).withColumns(values).withColumns(derived)
+    return typed.drop("declared_text", "new_text", "used_text")
 
 
 def items_of(scanned: DataFrame) -> DataFrame:
@@ -78,10 +93,11 @@ def with_errors(items: DataFrame) -> DataFrame:
 
     An item without tracks is not examined: it has no errors, and it is not valid.
     """
-    broken = F.array(*(F.when(F.expr(fault), code) for code, fault in _FAULTS.items()))
-    errors = F.when(F.col("has_tracks"), F.array_compact(broken)).otherwise(F.array())
-    judged = _computed_once(_computed_once(items).withColumn("errors", errors))
-    return judged.withColumn("valid", F.expr("has_tracks AND size(errors) = 0"))
+    suspects = _computed_once(items).selectExpr("*", f"{_SUSPECT_TRACKS} AS suspects")
+    broken = ", ".join(f"if({fault}, '{code}', NULL)" for code, fault in _FAULTS.items())
+    errors = f"if(has_tracks, array_compact(array({broken})), array()) AS errors"
+    judged = _computed_once(suspects.selectExpr("* EXCEPT (suspects)", errors))
+    return judged.selectExpr("*", "has_tracks AND size(errors) = 0 AS valid")
 
 
 def valid_items(files: DataFrame) -> DataFrame:
@@ -141,41 +157,28 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _any_track(condition: str) -> str:
-    return f"exists(discs, disc -> exists(disc.tracks, track -> {condition}))"
-
-
-def _any_number_has(error: str) -> str:
-    return (
-        f"'{error}' IN (new_error, used_error) OR array_contains(discs.error, '{error}') "
-        f"OR {_any_track(f'track.error = {error!r}')}"
-    )
-
-
-# Each error code, and the SQL condition under which an item has it.
-_FAULTS = {
-    "missing_field": f"""
-        asin IS NULL OR artist IS NULL OR label IS NULL OR title IS NULL
-        OR {_any_track("track.title IS NULL")} OR {_any_number_has("missing_field")}""",
-    "bad_number": _any_number_has("bad_number"),
-    "too_long": f"""
-        length(asin) > {ASIN_LENGTH}
-        OR greatest(length(artist), length(label), length(title)) > {TEXT_LENGTH}
-        OR {_any_track(f"length(track.title) > {TEXT_LENGTH}")}""",
-    "out_of_range": "'out_of_range' IN (new_error, used_error)",
-    "check_prices": "least(low_new_price, low_used_price) < 0",
-    "check_disc_number": "array_min(discs.number) < 1",
-    "check_track_number": _any_track("track.number < 1"),
-    "duplicate_disc": """
-        size(array_compact(discs.number)) > size(array_distinct(array_compact(discs.number)))""",
-    "duplicate_track": """
-        exists(
-            transform(discs, disc -> filter(
-                disc.tracks, track -> track.number IS NOT NULL AND track.title IS NOT NULL)),
-            tracks -> size(tracks) > size(array_distinct(tracks.number))
-                AND size(tracks) > size(array_distinct(
-                    transform(tracks, track -> concat_ws(' ', track.number, track.title)))))""",
-}
+@cache
+def _typing_steps() -> tuple[dict[str, Column], dict[str, Column]]:
+    """The two projections of :func:`scan`, built once because that takes hundreds of JVM calls."""
+    trackless = F.transform("discs", lambda disc: F.size(disc.tracks) == 0)
+    values = {
+        "asin": F.nullif(clean_asin(), F.lit("")),
+        "declared_discs": parse_integer(F.col("declared_text")),
+        "new_cents": parse_amount(F.col("new_text")),
+        "used_cents": parse_amount(F.col("used_text")),
+        "listed_discs": F.array_size("discs"),
+        "kept_discs": F.array_position(F.array_append(trackless, True), True).cast("int") - 1,
+    }
+    derived = {
+        "has_tracks": F.col("kept_discs") > 0,
+        "discs": F.transform(F.slice("discs", 1, F.col("kept_discs")), _typed_disc),
+        "declared_error": number_error(F.col("declared_text"), F.col("declared_discs")),
+        "low_new_price": to_price("new_cents"),
+        "low_used_price": to_price("used_cents"),
+        "new_error": _price_error(F.col("new_text"), F.col("new_cents")),
+        "used_error": _price_error(F.col("used_text"), F.col("used_cents")),
+    }
+    return values, derived
 
 
 def _typed_disc(disc: Column) -> Column:

@@ -94,7 +94,8 @@ def _bucket_entries(tokens: DataFrame, shared: DataFrame, threshold: float) -> D
         "asin", "size", "max_size", "alone", F.xxhash64("token", "minima").alias("bucket")
     )
     crowds = entries.groupBy("bucket", "size").agg(F.count("*").alias("crowd"))
-    place = F.pmod(F.xxhash64("asin"), "crowd")
+    # A set is equally far back in all its buckets, so they offer the same sets and not ever others.
+    place = F.pmod(F.xxhash64("asin"), 1 << 52) / (1 << 52) * F.col("crowd")
     wave = F.ceil(F.log(float(WAVE_GROWTH), F.floor(place / FIRST_WAVE) + 1))
     return lookup(entries, crowds, ["bucket", "size"]).withColumn("wave", wave)
 

@@ -106,7 +106,9 @@ def nest_tracks(track: DataFrame, disc: DataFrame | None = None) -> DataFrame:
 
 def details(catalog: Catalog) -> DataFrame:
     """The listing rows, each with its ordered ``discs`` and their ``tracks``."""
-    return listing(catalog).join(nest_tracks(catalog.track, catalog.disc), "asin")
+    nested = nest_tracks(catalog.track, catalog.disc).selectExpr("*", "bigint(size(discs)) disccnt")
+    listed = catalog.cd.join(nested.where("disccnt > 0"), "asin")
+    return listed.withColumnsRenamed(_LISTING_NAMES).select(*LISTING_COLUMNS, "discs")
 
 
 def detail_entries(records: DataFrame) -> DataFrame:

@@ -69,13 +69,13 @@ def similar_releases(spark: SparkSession, data_dir: str, threshold: float = 0.8)
 
 def used_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CD's used price as estimated by a model that was trained without it."""
-    return used_price.cross_validate(Tables(spark, data_dir).catalog())
+    return used_price.cross_validate(Tables(spark, data_dir)["cd"])
 
 
 def estimate_missing_used_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A used price for each feed item that lacks one, learned from the stored catalogue."""
     tables = Tables(spark, data_dir)
-    return used_price.fill_in_feed(tables.catalog(), items.feed_items(tables["feed_files"]))
+    return used_price.fill_in_feed(tables["cd"], items.feed_items(tables["feed_files"]))
 
 
 def detect_swapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:

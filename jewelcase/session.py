@@ -31,6 +31,8 @@ def run_together(
     spark: SparkSession, actions: Sequence[Callable[[], Any]], at_most: int = 8
 ) -> list[Any]:
     """Run independent actions side by side, in the caller's job group, and return their results."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(at_most) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

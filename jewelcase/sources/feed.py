@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
+from jewelcase.schema import FEED_FILES
 from jewelcase.sources import feed_xml
 
 # A file name that starts with its delivery number, such as 000123_page1.xml.
@@ -27,6 +28,13 @@ DOCUMENT_END = f"\n</Items></{feed_xml.ROOT}>"
 BYTES_PER_DOCUMENT = 8 << 20
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of deliveries if ``path`` ends in ``.parquet``, or else a folder of files."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(FEED_FILES).parquet(path)
+    return read_feed_folder(spark, path)
+
+
 def read_feed_folder(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
     """Read every file under ``folder`` as one delivery, including the empty ones.
 
@@ -80,12 +88,13 @@ def write_feed_folder(
     The number of documents grows with the data, so each stays near ``bytes_per_document``.
     """
     total_bytes = items.agg(F.sum(F.octet_length("item_xml"))).first()[0]
+    # Spark writes a file of no bytes for an empty first partition, so both branches fill that one.
     if total_bytes:
         document_no = F.pmod(F.xxhash64("asin"), math.ceil(total_bytes / bytes_per_document))
         body = F.array_join(F.sort_array(F.collect_list("item_xml")), "\n")
-        bodies = items.groupBy(document_no).agg(body.alias("body"))
+        numbered = items.withColumn("document_no", document_no).repartitionByRange("document_no")
+        bodies = numbered.groupBy("document_no").agg(body.alias("body"))
     else:
-        # For no rows Spark writes a file of no bytes, which is not a document.
         bodies = items.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("body"))
     documents = bodies.select(F.concat(F.lit(DOCUMENT_START), "body", F.lit(DOCUMENT_END)))
     documents.write.option("maxRecordsPerFile", 1).text(folder)

@@ -78,25 +78,20 @@ class Snapshot:
         return replace(self, paths=self.paths | dict.fromkeys(tables, [])).append(**tables)
 
     def take_out(
-        self, table: str, keys: DataFrame, among: Column | str = "true"
-    ) -> tuple[Snapshot, DataFrame]:
-        """Split off the files of a table that hold any of ``keys``, for the caller to rewrite.
+        self, keys: dict[str, DataFrame], among: Column | str = "true"
+    ) -> tuple[Snapshot, *tuple[DataFrame, ...]]:
+        """Split off each named table's files that hold any of its ``keys``, to be rewritten.
 
-        Returns the draft without those files, and all rows of those files. A small change thus
-        rewrites a few files and not the table. The columns of ``keys`` say what to match on, and
-        ``among`` can narrow the search with a condition that all matching rows meet.
+        Returns the draft without those files, and then each table's rows in those files. A small
+        change thus rewrites a few files and not the table. The columns of the keys say what to match
+        on, and ``among`` can narrow the search with a condition that all matching rows meet.
         """
-        rows = self[table]
-        files = rows.inputFiles()
-        taken = files
-        if len(files) > 1:
-            located = rows.where(among).selectExpr(*keys.columns, "_metadata.file_path AS file")
-            hits = lookup(located, keys, keys.columns, "left_semi", match_nulls=True)
-            touched = {urlsplit(hit.file).path for hit in hits.select("file").distinct().collect()}
-            taken = [file for file in files if urlsplit(file).path in touched]
-        kept = [unquote(file) for file in sorted(set(files) - set(taken))]
-        draft = replace(self, paths=self.paths | {table: kept})
-        return draft, self._read(table, [unquote(file) for file in taken])
+        searches = [partial(self._split_files, table, keys[table], among) for table in keys]
+        kept, rows = {}, []
+        for table, (holding, others) in zip(keys, run_together(self.spark, searches)):
+            kept[table] = others
+            rows.append(self._read(table, holding))
+        return replace(self, paths=self.paths | kept), *rows
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows for an audit table with the version that this draft will become."""
@@ -110,6 +105,18 @@ class Snapshot:
         """Record figures about this change in its manifest."""
         return replace(self, summary=self.summary | counts)
 
+    def _split_files(
+        self, table: str, keys: DataFrame, among: Column | str
+    ) -> tuple[list[str], list[str]]:
+        rows = self[table]
+        files = {urlsplit(uri).path: unquote(uri) for uri in rows.inputFiles()}
+        if len(files) <= 1:
+            return list(files.values()), []
+        located = rows.where(among).selectExpr(*keys.columns, "_metadata.file_path AS uri")
+        hits = lookup(located, keys, keys.columns, "left_semi", match_nulls=True)
+        holding = [files.pop(urlsplit(uri).path) for (uri,) in hits.select("uri").distinct().collect()]
+        return holding, list(files.values())
+
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schemas[table]).limit(0)

@@ -46,7 +46,7 @@ def apply_batch(cd: DataFrame, base: Snapshot, batch: DataFrame) -> Snapshot:
     draft, prices = base, current_prices(base, cd)
     if LEDGER in base:
         starts = materialize(changes.groupBy("asin").agg(F.min("changed_at").alias("start")).dropna())
-        draft, prices = draft.take_out(CURRENT, starts.select("asin"))
+        draft, prices = draft.take_out({CURRENT: starts.select("asin")})
         draft, undone = _cut_ledger(draft, starts)
         prices = materialize(_moved(prices, undone, backwards=True))
         changes = union_all(changes, undone.select(*changes.columns))
@@ -62,7 +62,9 @@ def _cut_ledger(base: Snapshot, starts: DataFrame) -> tuple[Snapshot, DataFrame]
     recent = F.col("changed_at") >= F.lit(earliest).cast("timestamp_ntz")
     overtaken = lookup(base[LEDGER].where(recent), starts, ["asin"]).where("changed_at >= start")
     undone = materialize(overtaken.drop("start"))
-    draft, rows = base.take_out(LEDGER, undone.select("change_id"), among=recent)
+    if undone.isEmpty():
+        return base, undone
+    draft, rows = base.take_out({LEDGER: undone.select("change_id")}, among=recent)
     return draft.append(**{LEDGER: rows.join(undone, "change_id", "left_anti")}), undone
 
 

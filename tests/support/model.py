@@ -114,7 +114,6 @@ class Shelf:
         ]
 
 
-@cache
 class Model:
     """The expected rows of the ready-made queries on one folder, each under its query's name."""
 
@@ -446,3 +445,8 @@ class Model:
         for name, kind, columns, size in objects:
             for no, column in enumerate(columns.split(), 1):
                 yield name, kind, no, *column.split(":"), size
+
+
+@cache
+def model_of(data_dir: str) -> Model:
+    return Model(data_dir)
