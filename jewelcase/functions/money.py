@@ -1,7 +1,7 @@
 """Exact price arithmetic.
 
-Prices are computed in whole cents and always cut toward zero. A decimal cast or ``avg`` would round
-instead, and floating point would lose cents.
+Prices are computed in whole cents and always cut toward zero. A decimal cast or ``avg`` would go to
+the nearest cent instead, and floating point would lose cents.
 """
 
 from decimal import Decimal

@@ -35,10 +35,9 @@ def recover(
     delete_requests: DataFrame,
     instant: datetime,
 ) -> Snapshot:
-    """Publish in ``target`` what ``start`` had become at ``instant``, by the logs of later calls."""
+    """Publish in ``target`` what the logged calls had made of ``start`` at ``instant``."""
     entries = repricing.ledger(start.cd, history.until(changes, "changed_at", instant))
     cd = repricing.with_prices(start.cd, repricing.closing_prices(entries))
-    recovered = deletes.surviving(
-        Catalog(cd, start.disc, start.track), history.until(delete_requests, "requested_at", instant)
-    )
+    requests = history.until(delete_requests, "requested_at", instant)
+    recovered = deletes.surviving(Catalog(cd, start.disc, start.track), requests)
     return target.update(lambda base: base.overwrite(**recovered.by_name()))

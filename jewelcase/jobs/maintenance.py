@@ -13,25 +13,22 @@ from pyspark.sql import functions as F
 from jewelcase.catalog import Catalog
 from jewelcase.functions.text import clean_asin
 from jewelcase.operators import deletes, repricing
+from jewelcase.operators.skew import known_keys, lookup
 from jewelcase.schema import TABLES
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
 
 
-def set_prices(base: Snapshot, prices: DataFrame) -> Snapshot:
-    """A draft in which the CDs of ``prices`` have its two prices."""
-    draft, rows = base.take_out({"cd": prices.select("asin")})
-    return draft.append(cd=repricing.with_prices(rows, prices))
-
-
 def apply_price_changes(base: Snapshot, changes: DataFrame) -> Snapshot:
     """A draft with the changes applied, except those whose ids an earlier version has handled."""
     if "price_outcomes" in base:
-        changes = changes.distinct().join(base["price_outcomes"], "change_id", "left_anti")
-    draft = base.append(price_outcomes=base.stamp(repricing.ledger(base["cd"], changes)))
+        handled = known_keys(base["price_outcomes"], changes, "change_id")
+        changes = materialize(lookup(changes, handled, ["change_id"], "left_anti"))
+    draft, cd = base.take_out({"cd": changes.select(clean_asin().alias("asin")).distinct()})
+    draft = draft.append(price_outcomes=base.stamp(repricing.ledger(cd, changes)))
     entries = draft["price_outcomes"].where(F.col("version") > base.version)
     closing = materialize(repricing.closing_prices(entries))
-    return set_prices(draft, closing).noting(cds_updated=closing.count())
+    return draft.append(cd=repricing.with_prices(cd, closing)).noting(cds_updated=closing.count())
 
 
 def update_prices(store: Store, changes: DataFrame, run_id: str | None = None) -> Snapshot:
@@ -48,8 +45,8 @@ def update_price(store: Store, asin: str, price: Decimal, run_id: str | None = N
 
     def apply(base: Snapshot) -> Snapshot:
         change = store.spark.sql(
-            """SELECT bigint(:id) AS change_id, convert_timezone('UTC', localtimestamp()) AS changed_at,
-                      :asin AS asin, :price AS new_price""",
+            """SELECT bigint(:id) AS change_id, :asin AS asin, :price AS new_price,
+                      convert_timezone('UTC', localtimestamp()) AS changed_at""",
             {"id": -base.version - 1, "asin": asin, "price": Decimal(str(price))},
         )
         return apply_price_changes(base, change)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
-from jewelcase.operators import admission, items, lookups, rendering, statistics, views
+from jewelcase.operators import admission, items, lookups, nesting, rendering, statistics, views
 from jewelcase.operators.items import POSITION
 from jewelcase.operators.ordered import number_rows
 from jewelcase.scratch import materialize
@@ -33,7 +33,7 @@ def write_details(catalog: Catalog, asins: lookups.Asins, folder: str) -> DataFr
 
 def write_nested_details(catalog: Catalog, folder: str) -> DataFrame:
     """Store one nested Parquet record per listed CD, ready to serve as its detail page."""
-    return write_table(views.details(catalog), folder)
+    return write_table(nesting.bounded_details(catalog), folder)
 
 
 def write_overall_prices(catalog: Catalog, folder: str) -> DataFrame:
@@ -93,8 +93,8 @@ def quarantine_invalid_items(files: DataFrame, folder: str) -> DataFrame:
 
 def audit_load(catalog: Catalog, files: DataFrame, folder: str) -> DataFrame:
     """Store what a load would do with every item of a feed, without loading it."""
-    judged = materialize(
-        items.with_errors(items.feed_items(files)).select(*POSITION, "asin", *items.JUDGEMENT)
+    checked = materialize(
+        items.with_errors(items.feed_items(files)).select(*POSITION, "asin", *items.FINDINGS)
     )
-    admitted = admission.admit(judged, catalog.cd, POSITION)
-    return write_table(admission.outcomes(judged, admitted), folder)
+    admitted = admission.admit(checked, catalog.cd, POSITION)
+    return write_table(admission.outcomes(checked, admitted), folder)

@@ -2,7 +2,7 @@
 
 No labels are needed. A staged CD whose ASIN is stored shows what a match looks like, and its
 candidates from other releases show what a near miss looks like. A logistic regression learns from
-those pairs how much each kind of agreement counts, and then judges the other staged CDs.
+those pairs how much each kind of agreement counts, and then scores the other staged CDs.
 
 Candidates share a block, which is a run of MinHash values of their track titles and names. A block
 with too many stored CDs is split by a longer run, in the end by the whole description, and CDs with
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jewelcase.catalog import Catalog
 from jewelcase.functions.fingerprints import min_hashes
 from jewelcase.functions.text import clean_asin, plain_form
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import grouped_by_struct, lookup
 from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize
 
@@ -29,6 +29,8 @@ MIN_EXAMPLES = 10
 
 TRACK_HASHES = 24
 NAME_HASHES = 24
+TRACK_BANDS = 4
+NAME_BANDS = 6
 MAX_BLOCK = 16
 
 
@@ -46,12 +48,14 @@ def match_releases(staged: Catalog, stored: Catalog, min_score: float = 0.5) ->
     log_odds = sum((weight * F.col(name) for name, weight in zip(FEATURES, weights)), intercept)
     scored = pairs.where("NOT is_stored").withColumn("match_score", 1 / (1 + F.exp(-log_odds)))
     match = F.struct("staged_asin", "stored_asin", "match_score", *FEATURES)
-    best = (
+    best_first = F.expr("struct(-match_score, -label, -price, stored_asin)")
+    return (
         scored.where(F.col("match_score") >= min_score)
         .groupBy("row_id")
-        .agg(F.min_by(match, F.expr("struct(-match_score, -label, -price, stored_asin)")).alias("m"))
+        .agg(F.min_by(match, best_first).alias("best"))
+        .select("row_id", "best.*")
+        .withColumnsRenamed({name: f"{name}_agreement" for name in FEATURES})
     )
-    return best.select("row_id", "m.*").withColumnsRenamed({f: f"{f}_agreement" for f in FEATURES})
 
 
 def _profiles(staged: Catalog, stored: Catalog) -> DataFrame:
@@ -70,38 +74,32 @@ def _profiles(staged: Catalog, stored: Catalog) -> DataFrame:
         .groupBy(F.isnotnull("row_id").alias("is_staged"), clean_asin("cd_asin").alias("asin"))
         .agg(min_hashes("member", TRACK_HASHES).alias("tracks"))
     )
-    # Trigrams survive typing errors, and do not mind if title and label are exchanged.
-    names = (
-        cds.selectExpr("row_id", "asin", "concat_ws(' ', '', artist, title, label, '') AS text")
-        .selectExpr("*", "explode(sequence(1, greatest(length(text) - 2, 1))) AS place")
-        .selectExpr("row_id", "asin", "xxhash64(substr(text, place, 3)) AS member")
-        .groupBy("row_id", "asin")
-        .agg(min_hashes("member", NAME_HASHES).alias("names"))
-    )
-    named = lookup(cds, names, ["row_id", "asin"], match_nulls=True)
-    return lookup(named, track_lists, ["is_staged", "asin"], "left").selectExpr(
-        "row_id", "asin", "struct(artist, title, label, price, tracks, names) AS profile"
+    # The set of words is the same if title and label are exchanged.
+    words = "array_remove(split(concat_ws(' ', artist, title, label), ' '), '') AS words"
+    names = f"""transform(sequence(1, {NAME_HASHES}),
+        place -> array_min(transform(words, word -> xxhash64(place, word)))) AS names"""
+    described = lookup(cds, track_lists, ["is_staged", "asin"], "left").selectExpr("*", words)
+    return described.selectExpr(
+        "row_id", "asin", f"struct(artist, title, label, price, tracks, {names}) AS profile"
     )
 
 
 def _blocks(profiles: DataFrame, id_column: str) -> DataFrame:
     """Each CD's blocks at every depth. A deeper block lies within a shallower one."""
-    starts = [f"slice(profile.tracks, {1 + 3 * no}, 3)" for no in range(6)]
-    starts += [f"slice(profile.names, {1 + 4 * no}, 4)" for no in range(6)]
-    refinements = ["0", "slice(reverse(profile.names), 1 + {no}, 2)", "profile.names"]
-    blocks = [
-        f"if({start} IS NULL, NULL, xxhash64({start}, {refinement.format(no=no)}))"
-        for no, start in enumerate(starts)
-        for refinement in refinements
-    ]
-    every_depth = f"array({', '.join(blocks)}, xxhash64(profile))"
-    return profiles.selectExpr(id_column, f"explode({every_depth}) AS block").dropna()
+    bands = [f"slice(profile.tracks, {1 + 3 * no}, 3)" for no in range(TRACK_BANDS)]
+    bands += [f"slice(profile.names, {1 + 2 * no}, 2)" for no in range(NAME_BANDS)]
+    blocks = ["xxhash64(profile.names)", "xxhash64(profile)"]
+    for no, band in enumerate(bands):
+        more_names = f"slice(profile.names, {2 * NAME_BANDS + 1 + no}, 3)"
+        blocks.append(f"nvl2({band}, xxhash64({band}), NULL)")
+        blocks.append(f"nvl2({band}, xxhash64({band}, {more_names}), NULL)")
+    return profiles.selectExpr(id_column, f"explode(array({', '.join(blocks)})) AS block").dropna()
 
 
 def _compared(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs with their ``FEATURES``, and ``is_match`` where the ASINs tell."""
     stored = stored.selectExpr("asin AS stored_asin", "profile")
-    distinct = stored.groupBy("profile").agg(F.min("stored_asin").alias("stored_asin"))
+    distinct = grouped_by_struct(stored, "profile", F.min("stored_asin").alias("stored_asin"))
     offered = materialize(_blocks(distinct, "stored_asin"))
     # The members of a larger block meet in the deeper blocks that divide it.
     small = offered.groupBy("block").count().where(F.col("count") <= MAX_BLOCK).select("block")

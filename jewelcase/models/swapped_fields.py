@@ -24,7 +24,7 @@ STEPS_PER_LOG_UNIT = 1000
 
 @dataclass(frozen=True)
 class SwapModel:
-    """``trait, weight`` rows: the log-odds that a text with the trait is a label and not a title."""
+    """``trait, weight`` rows: the log-odds that a text with the trait is a label, not a title."""
 
     weights: DataFrame
 
@@ -36,7 +36,7 @@ class SwapModel:
         return cls(_traits(examples.distinct()).groupBy("trait").agg(weight))
 
     def score(self, cd: DataFrame) -> DataFrame:
-        """``asin, swap_score``: the chance, judged by the two texts alone, that they are exchanged."""
+        """``asin, swap_score``: the chance, from the two texts alone, that they are exchanged."""
         prior = math.log(PRIOR_SHARE_SWAPPED / (1 - PRIOR_SHARE_SWAPPED))
         steps = F.zeroifnull(F.expr("sum(if(is_label, -weight, weight))"))
         chance = 1 / (1 + F.exp(-prior - steps / STEPS_PER_LOG_UNIT))

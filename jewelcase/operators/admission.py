@@ -1,7 +1,7 @@
 """Decide which feed items enter the catalogue, and turn them into table rows.
 
-Items affect each other only by sharing an ASIN. Judging each alone, keeping the first valid one per
-ASIN and leaving out stored ASINs therefore equals inserting them one transaction at a time.
+Items affect each other only by sharing an ASIN. Checking each alone, keeping the first valid one
+per ASIN and leaving out stored ASINs therefore equals inserting them one transaction at a time.
 """
 
 from collections.abc import Callable
@@ -26,18 +26,18 @@ def latest_per_asin(items: DataFrame, columns: list[str] = OFFER) -> DataFrame:
     return _one_per_asin(items, columns, F.max_by, ["fetched_at", *POSITION])
 
 
-def admit(judged: DataFrame, stored: DataFrame, columns: list[str] = OFFER) -> DataFrame:
+def admit(checked: DataFrame, stored: DataFrame, columns: list[str] = OFFER) -> DataFrame:
     """The items that a load inserts. ``stored`` has the ASINs that are taken."""
-    return first_per_asin(judged.where("valid"), columns).join(stored, "asin", "left_anti")
+    return first_per_asin(checked.where("valid"), columns).join(stored, "asin", "left_anti")
 
 
-def outcomes(judged: DataFrame, admitted: DataFrame) -> DataFrame:
+def outcomes(checked: DataFrame, admitted: DataFrame) -> DataFrame:
     """For every item, whether it is loaded, rejected or skipped, why, and the discs it loses."""
     loaded = admitted.select(*POSITION, F.lit(True).alias("loaded"))
-    return judged.join(loaded, POSITION, "left").selectExpr(
+    return checked.join(loaded, POSITION, "left").selectExpr(
         *POSITION,
         "asin",
-        "CASE WHEN loaded THEN 'loaded' WHEN has_tracks THEN 'rejected' ELSE 'skipped' END AS status",
+        "if(loaded, 'loaded', if(has_tracks, 'rejected', 'skipped')) AS status",
         """CASE WHEN NOT has_tracks THEN 'no_tracks'
                 WHEN NOT valid THEN 'invalid'
                 WHEN loaded IS NULL THEN 'duplicate_asin' END AS reason""",

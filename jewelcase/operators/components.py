@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import grouped_by_struct, lookup
 from jewelcase.scratch import materialize
 
 _OFFERS = "node string, rank bigint, component string"
@@ -21,8 +21,8 @@ def links_by_shared_key(members: DataFrame) -> DataFrame:
 
     Every node is linked to its key's least node only, so a key of n nodes gives n - 1 links.
     """
-    hubs = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-    shared = hubs.where("hub <> last").drop("last")
+    ends = F.min("node").alias("hub"), F.max("node").alias("last")
+    shared = grouped_by_struct(members, "key", *ends).where("hub <> last").drop("last")
     return lookup(members, shared, ["key"]).where("node <> hub").selectExpr("node AS a", "hub AS b")
 
 
@@ -32,8 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass the nodes get fresh pseudo-random ranks, every node merges into the first-ranked
     node that one batch of links connects it to, and the links are redrawn between the merged nodes.
     The graph shrinks by a steady factor, so even a long chain takes a logarithmic number of passes.
-    No task holds more than one batch: a hub is reduced by a partial aggregate, and is read through a
-    join that Spark can split.
+    No task holds more than one batch: a hub is reduced by a partial aggregate, and is read through
+    a join that Spark can split.
     """
     links = _tidied(links)
     merges = []

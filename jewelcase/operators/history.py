@@ -40,7 +40,12 @@ def price_versions(cd: DataFrame, changes: DataFrame) -> DataFrame:
         valid_to=ordered.next_value("changed_at"),
     )
     return versions.selectExpr(
-        "asin", "row_no - 1 AS version_no", "change_id", "changed_at AS valid_from", "valid_to", *PRICES
+        "asin",
+        "row_no - 1 AS version_no",
+        "change_id",
+        "changed_at AS valid_from",
+        "valid_to",
+        *PRICES,
     )
 
 

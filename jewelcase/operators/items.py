@@ -1,6 +1,6 @@
 """Give the feed's items their types, find the rules they break, and flatten them.
 
-Nothing here shuffles: an item carries its discs and tracks as arrays and is judged on its own.
+Nothing here shuffles: an item carries its discs and tracks as arrays and is checked on its own.
 """
 
 from functools import cache
@@ -17,7 +17,7 @@ from jewelcase.sources.feed import split_into_items
 
 POSITION = ["file_id", "item_no"]
 TEXT_FIELDS = ["asin", "artist", "label", "title"]
-JUDGEMENT = ["has_tracks", "listed_discs", "kept_discs", "errors", "valid"]
+FINDINGS = ["has_tracks", "listed_discs", "kept_discs", "errors", "valid"]
 
 # The few tracks that may break a rule on their own, so that each rule need not visit them all.
 _SUSPECT_TRACKS = f"""filter(flatten(discs.tracks),
@@ -96,8 +96,8 @@ def with_errors(items: DataFrame) -> DataFrame:
     suspects = _computed_once(items).selectExpr("*", f"{_SUSPECT_TRACKS} AS suspects")
     broken = ", ".join(f"if({fault}, '{code}', NULL)" for code, fault in _FAULTS.items())
     errors = f"if(has_tracks, array_compact(array({broken})), array()) AS errors"
-    judged = _computed_once(suspects.selectExpr("* EXCEPT (suspects)", errors))
-    return judged.selectExpr("*", "has_tracks AND size(errors) = 0 AS valid")
+    checked = _computed_once(suspects.selectExpr("* EXCEPT (suspects)", errors))
+    return checked.selectExpr("*", "has_tracks AND size(errors) = 0 AS valid")
 
 
 def valid_items(files: DataFrame) -> DataFrame:

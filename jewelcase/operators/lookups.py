@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
 from jewelcase.functions.text import clean_asin
-from jewelcase.operators import views
+from jewelcase.operators import nesting, views
 from jewelcase.operators.ordered import along_groups, row_number
 from jewelcase.operators.skew import lookup
 from jewelcase.operators.views import DISC_KEY
@@ -53,7 +53,7 @@ def find_cds(catalog: Catalog, asins: Asins) -> DataFrame:
 
 def find_details(catalog: Catalog, asins: Asins) -> DataFrame:
     """One nested record per requested ASIN; all but ``asin`` is null if the CD is not listed."""
-    records = views.details(restrict(catalog, asins))
+    records = nesting.details(restrict(catalog, asins))
     return distinct_asins(catalog, asins).join(records, "asin", "left")
 
 

@@ -91,7 +91,8 @@ def along_groups(
         *slice_keys,
         *(m.across_slices(F.col(n), slices).alias(f"carried_{n}") for n, m in measures.items()),
     )
-    hot = lookup(_within(sliced, slice_keys, order, measures), carried, slice_keys, match_nulls=True)
+    windowed = _within(sliced, slice_keys, order, measures)
+    hot = lookup(windowed, carried, slice_keys, match_nulls=True)
     combined = (m.combine(F.col(n), F.col(f"carried_{n}")).alias(n) for n, m in measures.items())
     return ordinary.unionByName(hot.select(*rows.columns, *combined))
 

@@ -9,7 +9,7 @@ from jewelcase.functions.text import caseless, plain_form
 from jewelcase.operators import views
 from jewelcase.operators.components import connected_components, links_by_shared_key
 from jewelcase.operators.ordered import along_groups, previous_value
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import grouped_by_struct, lookup, spread
 from jewelcase.operators.views import DISC_KEY
 from jewelcase.schema import DISC, TRACK
 from jewelcase.scratch import materialize
@@ -62,7 +62,9 @@ def duplicate_releases(catalog: Catalog) -> DataFrame:
     editions = materialize(
         catalog.cd.join(track_lists, "asin").select("asin", "low_new_price", release)
     )
-    releases = editions.groupBy("release").agg(
+    releases = grouped_by_struct(
+        editions,
+        "release",
         F.min("asin").alias("release_asin"),
         F.count("*").alias("editions"),
         F.min_by("asin", F.struct("low_new_price", "asin")).alias("cheapest_asin"),
@@ -88,20 +90,18 @@ def release_families(catalog: Catalog) -> DataFrame:
 def artist_clusters(cd: DataFrame, min_length: int = 8) -> DataFrame:
     """Gather each artist's spellings under the one with the most CDs.
 
-    Spellings are linked if their plain forms are equal, or are both at least ``min_length`` long and
-    one edit apart. A form is filed under every way to put one wildcard in place of a character or
+    Spellings are linked if their plain forms are equal, or are both at least ``min_length`` long
+    and one edit apart. A form is filed under every way to put a wildcard in place of a character or
     between two. Forms share such a pattern exactly if they are linked, so no pairs are compared.
     """
     spellings = materialize(
         cd.groupBy("artist").agg(F.count("*").alias("cds")).withColumn("node", plain_form("artist"))
     )
-    forms = spellings.select("node").where(F.length("node") >= min_length).distinct()
-    patterns = (
-        forms.selectExpr("node", "explode(sequence(0, 2 * length(node))) AS place")
-        .selectExpr(
-            "node",
-            "struct(left(node, place div 2) AS head, substr(node, (place + 3) div 2) AS tail) AS key",
-        )
+    forms = spread(spellings.select("node").where(F.length("node") >= min_length), "node")
+    # Even places lie between two characters, and odd places on one.
+    places = forms.distinct().selectExpr("node", "explode(sequence(0, 2 * length(node))) AS place")
+    patterns = places.selectExpr(
+        "node", "struct(left(node, place div 2), substr(node, (place + 3) div 2)) AS key"
     )
     placed = _in_components(spellings, patterns)
     clusters = placed.groupBy("component").agg(

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from jewelcase.catalog import Catalog
 from jewelcase.functions.money import to_cents, to_price
 from jewelcase.functions.text import without_exponent, xml_escape
-from jewelcase.operators import views
+from jewelcase.operators import nesting, views
 from jewelcase.operators.items import POSITION
 
 TRACK_HEADER = "TRACKNUM\tTRACKTITLE"
@@ -77,10 +77,11 @@ def item_previews(items: DataFrame) -> DataFrame:
         f"""if(first_bad = 0, lines.text, array_append(
             slice(lines.text, 1, first_bad - 1), '{PREVIEW_ERROR}' || lines[first_bad - 1].name))"""
     )
+    first_bad = F.array_position(F.transform("lines.text", F.isnull), True).cast("int")
     return (
         items.where("has_tracks")
         .select(*POSITION, lines.alias("lines"))
-        .selectExpr("*", "int(array_position(transform(lines.text, t -> t IS NULL), true)) first_bad")
+        .withColumn("first_bad", first_bad)
         .select(*POSITION, F.concat_ws("\n", F.lit(PREVIEW_RULE), shown).alias("preview"))
     )
 
@@ -115,7 +116,7 @@ def items_as_xml(catalog: Catalog) -> DataFrame:
         ),
         _element("Tracks", F.array_join(F.transform("discs", disc_xml), "")),
     )
-    nested = catalog.cd.join(views.nest_tracks(catalog.track), "asin")
+    nested = catalog.cd.join(nesting.discs_with_tracks(catalog.track), "asin")
     return nested.select("asin", item.alias("item_xml"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from jewelcase.functions.fingerprints import member_hashes, min_hashes, set_fingerprint
 from jewelcase.functions.text import caseless
 from jewelcase.operators.ordered import along_groups, row_number
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import grouped_by_struct, lookup
 from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize
 
@@ -43,7 +43,8 @@ def similar_releases(track: DataFrame, threshold: float) -> DataFrame:
         track.select(F.col("cd_asin").alias("asin"), *member_hashes(caseless("title"))).distinct()
     )
     sets = titles.groupBy("asin").agg(set_fingerprint().alias("content"))
-    copies = sets.groupBy("content").agg(F.min("asin").alias("first"), F.max("asin").alias("last"))
+    ends = F.min("asin").alias("first"), F.max("asin").alias("last")
+    copies = grouped_by_struct(sets, "content", *ends)
     placed = materialize(lookup(sets, copies, ["content"]))
     partners = [
         placed.where("first <> last").selectExpr(

@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.scratch import materialize
@@ -40,6 +40,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def known_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` in ``batch`` that ``table`` already has.
+
+    An anti-join with a large table shuffles that table, however small the batch. An anti-join with
+    this result does not, because Spark can send a small batch's keys to where the table lies.
+    """
+    return table.select(key).join(batch.select(key).distinct(), key, "left_semi")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, which Spark would merge for being few."""
+    spark = rows.sparkSession
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def grouped_by_struct(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``groupBy(key).agg(...)`` for aggregates that make Spark sort, which is slow on a struct.
+
+    A hash ahead of the key decides nearly every comparison.
+    """
+    return rows.groupBy(F.xxhash64(key).alias("key_hash"), key).agg(*aggregates).drop("key_hash")
+
+
 @dataclass(frozen=True)
 class Split:
     """Rows of ordinary groups, and the ``hot_rows`` rows of groups too large for one task."""
@@ -52,8 +75,8 @@ class Split:
 def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Split:
     """Count the rows of each key, null included, and separate the groups that are too large.
 
-    Only the largest ``MAX_HOT_GROUPS`` are separated, which bounds what is collected here. Any other
-    group holds less than that fraction of the rows and is processed whole, with the same result.
+    Only the largest ``MAX_HOT_GROUPS`` are separated, which bounds what is collected here. Any
+    other holds less than that fraction of the rows and is processed whole, with the same result.
     """
     group = F.xxhash64(*keys)
     sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("size"))

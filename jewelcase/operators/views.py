@@ -17,8 +17,8 @@ DISC_KEY = ["asin", "disc_number"]
 ROW_KEY = ["table_name", "asin", "disc_number", "track_number", "title"]
 LISTING_COLUMNS = ["asin", "artist", "cdtitle", "label", "newprice", "usedprice", "disccnt"]
 LISTING_ORDER = ["artist", "cdtitle", "asin"]
+LISTING_NAMES = {"title": "cdtitle", "low_new_price": "newprice", "low_used_price": "usedprice"}
 
-_LISTING_NAMES = {"title": "cdtitle", "low_new_price": "newprice", "low_used_price": "usedprice"}
 _COMMON_NAMES = {
     CD: {},
     DISC: {"cd_asin": "asin", "number": "disc_number"},
@@ -71,7 +71,7 @@ def with_sizes(catalog: Catalog) -> DataFrame:
 
 def listing(catalog: Catalog) -> DataFrame:
     """The CDs that have a disc, under the column names that reports use."""
-    return cd_with_disccnt(catalog).withColumnsRenamed(_LISTING_NAMES).select(*LISTING_COLUMNS)
+    return cd_with_disccnt(catalog).withColumnsRenamed(LISTING_NAMES).select(*LISTING_COLUMNS)
 
 
 def numbered_listing(catalog: Catalog, count_tracks: bool = False) -> DataFrame:
@@ -83,61 +83,21 @@ def numbered_listing(catalog: Catalog, count_tracks: bool = False) -> DataFrame:
     return number_rows(rows, LISTING_ORDER, "row_no")
 
 
-def nest_tracks(track: DataFrame, disc: DataFrame | None = None) -> DataFrame:
-    """Gather tracks into ``asin, discs``: discs by number, their tracks by number, then title.
+def disc_entries(catalog: Catalog) -> DataFrame:
+    """The discs joined to their tracks, where a trackless disc appears once, with nulls.
 
-    Given ``disc``, there is one entry per row of it, with an empty list if it has no tracks. All
-    tracks of a CD become one value, so this serves only outputs that are one record per CD.
+    This is put together from an inner join and an anti-join, because Spark cannot split a huge disc
+    on the optional side of an outer join.
     """
-    rows, disc_rows = common_names(track, TRACK), F.lit(1)
-    if disc is not None:
-        rows, disc_rows = union_all(rows, common_names(disc, DISC)), F.count_if(F.isnull("title"))
-    tracks = "collect_list(if(title IS NULL, NULL, struct(track_number AS number, title)))"
-    discs = "collect_list(array_repeat(struct(disc_number AS number, tracks), int(disc_rows)))"
-    # One shuffle serves both levels of grouping.
-    return (
-        rows.repartition("asin")
-        .groupBy(*DISC_KEY)
-        .agg(F.sort_array(F.expr(tracks)).alias("tracks"), disc_rows.alias("disc_rows"))
-        .groupBy("asin")
-        .agg(F.sort_array(F.flatten(F.expr(discs))).alias("discs"))
-    )
-
-
-def details(catalog: Catalog) -> DataFrame:
-    """The listing rows, each with its ordered ``discs`` and their ``tracks``."""
-    nested = nest_tracks(catalog.track, catalog.disc).selectExpr("*", "bigint(size(discs)) disccnt")
-    listed = catalog.cd.join(nested.where("disccnt > 0"), "asin")
-    return listed.withColumnsRenamed(_LISTING_NAMES).select(*LISTING_COLUMNS, "discs")
-
-
-def detail_entries(records: DataFrame) -> DataFrame:
-    """Flatten :func:`details` to one numbered row per track and per trackless disc."""
-    entries = """sort_array(flatten(transform(discs, disc -> transform(
-        if(size(disc.tracks) = 0, array(NULL), disc.tracks),
-        track -> struct(disc.number AS disc_number, track.number, track.title)))))"""
-    exploded = records.selectExpr(*LISTING_COLUMNS, f"posexplode({entries}) AS (index, entry)")
-    return exploded.selectExpr(
-        *LISTING_COLUMNS,
-        "index + 1 AS entry_no",
-        "entry.disc_number",
-        "entry.number AS tracknum",
-        "entry.title AS tracktitle",
-    )
+    discs, tracks = common_names(catalog.disc, DISC), common_names(catalog.track, TRACK)
+    trackless = discs.join(tracks.select(*DISC_KEY).distinct(), DISC_KEY, "left_anti")
+    return union_all(lookup(tracks, discs, DISC_KEY), trackless)
 
 
 def one_row_per_track(catalog: Catalog) -> DataFrame:
-    """Every track beside its CD's columns. A childless CD or disc appears once, with nulls.
-
-    This is an outer join of the three tables. It is put together from inner joins and anti-joins
-    because Spark cannot split a box set on the optional side of an outer join.
-    """
-    discs, tracks = common_names(catalog.disc, DISC), common_names(catalog.track, TRACK)
-    entries = union_all(
-        lookup(tracks.withColumnRenamed("title", "track_title"), discs, DISC_KEY),
-        discs.join(tracks.select(*DISC_KEY).distinct(), DISC_KEY, "left_anti"),
-    )
-    discless = catalog.cd.join(discs.select("asin").distinct(), "asin", "left_anti")
+    """Every track beside its CD's columns. A childless CD or disc appears once, with nulls."""
+    entries = disc_entries(catalog).withColumnRenamed("title", "track_title")
+    discless = catalog.cd.join(count_per_cd(catalog.disc, "discs"), "asin", "left_anti")
     return union_all(lookup(entries, catalog.cd, ["asin"]), discless).select(
         *catalog.cd.columns, "disc_number", "track_number", "track_title"
     )

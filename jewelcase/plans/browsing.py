@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jewelcase.jobs import reports
-from jewelcase.operators import lookups, views
+from jewelcase.operators import lookups, nesting, views
 from jewelcase.plans.outputs import output_folder
 from jewelcase.sources.tables import Tables
 
@@ -96,7 +96,8 @@ def tracks_of_disc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRACKS_OF_DISC_SQL = """
 SELECT cd_asin AS asin, disc_number,
-       row_number() OVER (PARTITION BY cd_asin, disc_number ORDER BY number, title)::INT AS track_pos,
+       row_number() OVER (PARTITION BY cd_asin, disc_number ORDER BY number, title)::INT
+           AS track_pos,
        number AS tracknum, title AS tracktitle
 FROM track t SEMI JOIN lookup_requests r
     ON request_type = 'disc' AND rtrim(r.asin, ' ') = cd_asin AND r.disc_number = t.disc_number
@@ -106,7 +107,7 @@ FROM track t SEMI JOIN lookup_requests r
 def cd_detail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one nested record per listed CD; the records flattened to one row per track."""
     catalog = Tables(spark, data_dir).catalog()
-    return views.detail_entries(reports.write_nested_details(catalog, output_folder(spark, output)))
+    return nesting.entries(reports.write_nested_details(catalog, output_folder(spark, output)))
 
 
 CD_DETAIL_SQL = f"""
@@ -159,7 +160,8 @@ SELECT request_id, request_type, CASE
     WHEN request_type = 'list' THEN (SELECT count(*) FROM listed)
     WHEN request_type = 'cd' THEN (SELECT count(*) FROM listed WHERE asin = rtrim(r.asin, ' '))
     WHEN request_type = 'disc' THEN (
-        SELECT count(*) FROM track WHERE cd_asin = rtrim(r.asin, ' ') AND disc_number = r.disc_number)
+        SELECT count(*) FROM track
+        WHERE cd_asin = rtrim(r.asin, ' ') AND disc_number = r.disc_number)
     END AS row_count
 FROM (SELECT DISTINCT * FROM lookup_requests) r
 """

@@ -114,8 +114,8 @@ def feed_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested CDs that the catalogue lacks, and whether the feed could supply them."""
     tables = Tables(spark, data_dir)
-    judged = items.with_errors(items.feed_items(tables["feed_files"]))
-    return reconcile.unmet_demand(tables["cd"], tables["lookup_requests"], judged)
+    checked = items.with_errors(items.feed_items(tables["feed_files"]))
+    return reconcile.unmet_demand(tables["cd"], tables["lookup_requests"], checked)
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def insert_track(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def load_staged_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the staged rows into the catalogue, each CD whole or not at all; one verdict per ASIN."""
+    """Merge the staged rows into the catalogue, each CD whole or not at all; a row per ASIN."""
     tables = Tables(spark, data_dir)
     merged = loading.merge_staged(store_of(tables, output), tables.staged(), run_id="staged")
     return merged.latest_entries("staged_outcomes").drop("broken_rules")
@@ -66,15 +66,16 @@ members AS (
            AND count(*) OVER (PARTITION BY asin, disc_number, title, number) = 1
            AND EXISTS (SELECT 1 FROM d WHERE d.asin = t.asin AND d.number = t.disc_number)
     FROM t),
-judged AS (
-    SELECT asin, count(*) FILTER (kind = 'disc') AS discs, count(*) FILTER (kind = 'track') AS tracks,
+checked AS (
+    SELECT asin, count(*) FILTER (kind = 'disc') AS discs,
+           count(*) FILTER (kind = 'track') AS tracks,
            CASE WHEN count(*) FILTER (kind = 'cd') <> 1 OR length(asin) > 10
                      OR bool_or(sound IS NOT TRUE) THEN 'invalid'
                 WHEN asin IN (SELECT asin FROM cd) THEN 'duplicate_asin' ELSE 'loaded' END AS status
     FROM members WHERE asin IS NOT NULL GROUP BY asin)
 SELECT asin, status, if(status = 'loaded', discs, 0) AS discs_added,
        if(status = 'loaded', tracks, 0) AS tracks_added
-FROM judged
+FROM checked
 """
 
 
@@ -113,8 +114,8 @@ def catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def _admitted(tables: Tables, columns: list[str]) -> DataFrame:
-    judged = items.with_errors(items.feed_items(tables["feed_files"]))
-    return admission.admit(judged, tables["cd"], columns)
+    checked = items.with_errors(items.feed_items(tables["feed_files"]))
+    return admission.admit(checked, tables["cd"], columns)
 
 
 def _added_rows(tables: Tables, table: Table, output: str | None) -> DataFrame:

@@ -111,7 +111,8 @@ WITH asked AS (
            (trunc(new_price * 100) * 0.01)::DECIMAL(12, 2) AS price
     FROM price_changes WHERE asin IS NOT NULL AND new_price >= 0),
 usual AS (
-    SELECT asin, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price FROM asked GROUP BY 1)
+    SELECT asin, list(price ORDER BY price)[(count(*) + 1) // 2] AS usual_price
+    FROM asked GROUP BY asin)
 SELECT change_id, asin, price, usual_price, if(price > usual_price, 'high', 'low') AS direction
 FROM asked JOIN usual USING (asin) WHERE price > 10 * usual_price OR 10 * price < usual_price
 """

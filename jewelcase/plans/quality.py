@@ -35,7 +35,7 @@ FROM track GROUP BY cd_asin, disc_number, number HAVING count(*) > 1
 
 
 def duplicate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CDs stored under several ASINs with one artist and track list, and the cheapest of each."""
+    """The CDs stored under several ASINs with one artist and track list, and the cheapest one."""
     return quality.duplicate_releases(Tables(spark, data_dir).catalog())
 
 

@@ -46,9 +46,9 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     def repeated(rows: DataFrame, table: Table) -> DataFrame:
         return integrity.duplicate_keys(rows, table, F.min("row_id").alias("first_row_id"))
 
-    return _checked(Tables(spark, data_dir), repeated).selectExpr(
-        "table_name", *views.DISC_KEY, "title AS track_title", "track_number", "copies", "first_row_id"
-    )
+    key = [*views.DISC_KEY, "title AS track_title", "track_number"]
+    found = _checked(Tables(spark, data_dir), repeated)
+    return found.selectExpr("table_name", *key, "copies", "first_row_id")
 
 
 CHECK_PRIMARY_KEYS_SQL = """

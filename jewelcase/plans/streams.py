@@ -11,6 +11,9 @@ from jewelcase.sources.tables import Tables
 from jewelcase.streaming import catalog, monitors, prices
 from jewelcase.streaming.batches import UNTIL_CAUGHT_UP
 
+# Logs may be cut anywhere. Waiting feed files form one batch, so that their ids decide the order.
+LOG_FILES_PER_BATCH = 10_000
+
 
 def stream_load_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load feed files as they arrive; the CDs inserted, with their items' positions and sizes."""
@@ -20,10 +23,12 @@ def stream_load_catalog(spark: SparkSession, data_dir: str, output: str | None =
     return catalog.loaded_cds(store.latest())
 
 
-def stream_price_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_price_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep prices current from late and repeated changes; every CD's prices and change counts."""
     tables, store = Tables(spark, data_dir), empty_store(spark, output)
-    changes = tables.stream("price_changes")
+    changes = tables.stream("price_changes", LOG_FILES_PER_BATCH)
     prices.start_repricing(store, tables["cd"], changes, UNTIL_CAUGHT_UP).awaitTermination()
     return prices.current_prices(store.latest(), tables["cd"])
 
@@ -31,7 +36,8 @@ def stream_price_updates(spark: SparkSession, data_dir: str, output: str | None
 def stream_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply deletes as they arrive; every surviving CD's numbers of discs and tracks."""
     tables = Tables(spark, data_dir)
-    store, requests = store_of(tables, output), tables.stream("delete_requests")
+    store = store_of(tables, output)
+    requests = tables.stream("delete_requests", LOG_FILES_PER_BATCH)
     catalog.start_deleting(store, requests, UNTIL_CAUGHT_UP).awaitTermination()
     return views.with_sizes(store.latest().catalog()).select("asin", "disc_count", "track_count")
 
@@ -61,7 +67,7 @@ def stream_price_activity(
 ) -> DataFrame:
     """Count arriving price changes, their CDs and their unusable prices per day and label."""
     tables, store = Tables(spark, data_dir), empty_store(spark, output)
-    changes = tables.stream("price_changes")
+    changes = tables.stream("price_changes", LOG_FILES_PER_BATCH)
     monitors.start_price_activity(store, tables["cd"], changes, UNTIL_CAUGHT_UP).awaitTermination()
     return monitors.price_activity(store.latest())
 
@@ -73,7 +79,8 @@ WITH asked AS (
                 THEN (trunc(new_price * 100) * 0.01)::DECIMAL(6, 2) END AS usable
     FROM price_changes)
 SELECT change_date, label, count(*) AS change_count, count(DISTINCT asin) AS asin_count,
-       count(*) - count(usable) AS bad_price_count, min(usable) AS min_price, max(usable) AS max_price
+       count(*) - count(usable) AS bad_price_count,
+       min(usable) AS min_price, max(usable) AS max_price
 FROM asked LEFT JOIN cd USING (asin) GROUP BY ALL
 """
 
@@ -81,8 +88,9 @@ FROM asked LEFT JOIN cd USING (asin) GROUP BY ALL
 def stream_lookup_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count arriving CD, disc and artist lookups per hour, and those the catalogue can answer."""
     tables, store = Tables(spark, data_dir), empty_store(spark, output)
-    requests = tables.stream("lookup_requests")
-    monitors.start_lookup_hits(store, tables.catalog(), requests, UNTIL_CAUGHT_UP).awaitTermination()
+    requests = tables.stream("lookup_requests", LOG_FILES_PER_BATCH)
+    query = monitors.start_lookup_hits(store, tables.catalog(), requests, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
     return monitors.lookup_hits(store.latest())
 
 

@@ -47,7 +47,7 @@ class WrongRoot(Exception):
 
 
 def split_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each document by its rows of type ``ROW``, repeating the other columns beside them."""
+    """Replace each document by its rows of type ``ROW``, repeating the other columns."""
     for batch in batches:
         carried = batch.drop_columns([DOCUMENT])
         sources, rows = [], []

@@ -44,7 +44,7 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
+        """Make a file appear whole or not at all; raise ``FileExistsError`` if it exists."""
         draft = self._new_path(self._path, f"_{uuid.uuid4().hex}.tmp")
         stream = self._files.create(draft, False)
         try:

@@ -44,8 +44,9 @@ class NamedCatalog:
             f"""CREATE VIEW IF NOT EXISTS {self._name(VIEW)} AS
                 SELECT cd.*, discs.disccnt
                 FROM {self._name("cd")} AS cd
-                JOIN (SELECT cd_asin, count(*) AS disccnt FROM {self._name("disc")} GROUP BY cd_asin)
-                    AS discs ON discs.cd_asin = cd.asin"""
+                JOIN (
+                    SELECT cd_asin, count(*) AS disccnt FROM {self._name("disc")} GROUP BY cd_asin
+                ) AS discs ON discs.cd_asin = cd.asin"""
         )
 
     def fill(self, catalog: Catalog) -> None:
@@ -99,8 +100,8 @@ class NamedCatalog:
             )
         )
         rule = ["table_name", "rule_name"]
-        counts = integrity.violations(self.catalog()).groupBy(*rule).agg(F.expr("count(*) violations"))
-        return recorded.join(counts, rule, "left").fillna(0)
+        counts = integrity.violations(self.catalog()).groupBy(*rule).count()
+        return recorded.join(counts.toDF(*rule, "violations"), rule, "left").fillna(0)
 
     def drop(self) -> DataFrame:
         """Drop the view and the tables with their rows, and report on each.
@@ -126,7 +127,9 @@ class NamedCatalog:
     def _size(self, name: str, readable: bool = True) -> DataFrame:
         rows = self[name] if readable else self.spark.range(0)
         return rows.selectExpr(
-            f"'{name}' AS object_name", f"'{OBJECT_TYPES[name]}' AS object_type", "count(*) row_count"
+            f"'{name}' AS object_name",
+            f"'{OBJECT_TYPES[name]}' AS object_type",
+            "count(*) AS row_count",
         )
 
     def _name(self, name: str) -> str:
@@ -134,11 +137,13 @@ class NamedCatalog:
 
 
 def _rules(table: Table) -> list[tuple[str, str]]:
-    """A table's rules as text, under the names that :mod:`~jewelcase.operators.integrity` reports."""
+    """A table's rules as text, under the names that the integrity checks report."""
+    texts = [field for field in table.fields if field.max_length]
+    prices = [field for field in table.fields if field.type == PRICE]
     rules = {
         "not_null": ", ".join(f"{name} NOT NULL" for name in table.columns),
-        "too_long": ", ".join(f"{f.name} VARCHAR({f.max_length})" for f in table.fields if f.max_length),
-        "out_of_range": ", ".join(f"{f.name} {PRICE.upper()}" for f in table.fields if f.type == PRICE),
+        "too_long": ", ".join(f"{field.name} VARCHAR({field.max_length})" for field in texts),
+        "out_of_range": ", ".join(f"{field.name} {PRICE.upper()}" for field in prices),
         f"pkey_{table.name}": f"PRIMARY KEY ({', '.join(table.primary_key)})",
         table.check.name: f"CHECK ({table.check.condition})",
     }

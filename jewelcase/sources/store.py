@@ -83,7 +83,7 @@ class Snapshot:
         """Split off each named table's files that hold any of its ``keys``, to be rewritten.
 
         Returns the draft without those files, and then each table's rows in those files. A small
-        change thus rewrites a few files and not the table. The columns of the keys say what to match
+        change thus rewrites a few files and not the table. The keys' columns say what to match
         on, and ``among`` can narrow the search with a condition that all matching rows meet.
         """
         searches = [partial(self._split_files, table, keys[table], among) for table in keys]
@@ -114,7 +114,8 @@ class Snapshot:
             return list(files.values()), []
         located = rows.where(among).selectExpr(*keys.columns, "_metadata.file_path AS uri")
         hits = lookup(located, keys, keys.columns, "left_semi", match_nulls=True)
-        holding = [files.pop(urlsplit(uri).path) for (uri,) in hits.select("uri").distinct().collect()]
+        uris = hits.select("uri").distinct().collect()
+        holding = [files.pop(urlsplit(uri).path) for (uri,) in uris]
         return holding, list(files.values())
 
     def _read(self, table: str, paths: list[str]) -> DataFrame:
@@ -157,9 +158,9 @@ class Store:
         finished = base.finished_runs | ({run_id: step} if run_id else {})
         draft = change(replace(base, summary={}))
         published = replace(draft, version=base.version + 1, finished_runs=finished)
-        manifest = {name: getattr(published, name) for name in self.MANIFEST_FIELDS}
+        manifest = json.dumps({n: getattr(published, n) for n in self.MANIFEST_FIELDS}, indent=1)
         try:
-            self._versions.create_text(_file_name(published.version), json.dumps(manifest, indent=1))
+            self._versions.create_text(_file_name(published.version), manifest)
         except FileExistsError as taken:
             raise ConcurrentUpdate(f"{taken} was published by another job") from taken
         log.info("Published %s version %d: %s", self.location, published.version, published.summary)

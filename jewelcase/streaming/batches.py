@@ -55,7 +55,9 @@ def publish_batches(
         return writer.option("checkpointLocation", f"{store.location}/streams/{name}").start()
 
 
-def without_copies(log: DataFrame, id_column: str, time_column: str, max_delay: str | None) -> DataFrame:
+def without_copies(
+    log: DataFrame, id_column: str, time_column: str, max_delay: str | None
+) -> DataFrame:
     """Pass on each id of a streamed log once.
 
     By default every id is remembered and no row is too late. A ``max_delay``, such as ``'8 days'``,
@@ -64,8 +66,8 @@ def without_copies(log: DataFrame, id_column: str, time_column: str, max_delay:
     if max_delay is None:
         return log.dropDuplicates([id_column])
     timed = log.withColumn("event_time", F.col(time_column).cast("timestamp"))
-    distinct = timed.withWatermark("event_time", max_delay).dropDuplicates([id_column, "event_time"])
-    return distinct.drop("event_time")
+    recent = timed.withWatermark("event_time", max_delay)
+    return recent.dropDuplicates([id_column, "event_time"]).drop("event_time")
 
 
 def merge_totals(
@@ -75,7 +77,7 @@ def merge_totals(
     additions: DataFrame,
     merges: dict[str, Callable[[str], Column]],
 ) -> Snapshot:
-    """A draft in which ``additions`` are merged into the rows of ``table`` with the same ``keys``."""
+    """A draft with ``additions`` merged into the rows of ``table`` that have the same ``keys``."""
     draft, rows = base, additions.select(*keys, *merges)
     if table in base:
         rows = materialize(rows)

@@ -25,7 +25,8 @@ def start_loading(
     options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
     """Load feed files as they arrive. If they come in order of their ids, this equals one load."""
-    return publish_batches(files, store, "load", partial(loading.add_feed, options=options), trigger)
+    load = partial(loading.add_feed, options=options)
+    return publish_batches(files, store, "load", load, trigger)
 
 
 def start_deleting(
@@ -37,7 +38,8 @@ def start_deleting(
 
 def loaded_cds(snapshot: Snapshot) -> DataFrame:
     """The stored CDs that came from a feed, with their item's position and their sizes."""
-    outcomes = snapshot.get("item_outcomes", "file_id bigint, item_no int, asin string, status string")
+    columns = "file_id bigint, item_no int, asin string, status string"
+    outcomes = snapshot.get("item_outcomes", columns)
     origins = outcomes.where("status = 'loaded'").select("asin", *POSITION)
     loaded = snapshot["cd"].join(origins, "asin")
     return views.with_sizes(Catalog(loaded, snapshot["disc"], snapshot["track"]))

@@ -12,7 +12,7 @@ from jewelcase.catalog import Catalog
 from jewelcase.functions.money import is_storable, to_cents, to_price
 from jewelcase.functions.text import clean_asin
 from jewelcase.operators import admission, items, lookups, statistics
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import known_keys, lookup
 from jewelcase.schema import PRICE
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
@@ -28,7 +28,9 @@ PRICE_ACTIVITY = (
     "change_date date, label string, change_count bigint, asin_count bigint, "
     f"bad_price_count bigint, min_price {PRICE}, max_price {PRICE}"
 )
-LOOKUP_HITS = "hour_start timestamp_ntz, request_type string, request_count bigint, hit_count bigint"
+LOOKUP_HITS = (
+    "hour_start timestamp_ntz, request_type string, request_count bigint, hit_count bigint"
+)
 
 _ACTIVITY_TOTALS = {
     "change_count": F.sum,
@@ -43,13 +45,14 @@ _HIT_TOTALS = {"request_count": F.sum, "hit_count": F.sum}
 def start_artist_statistics(
     store: Store, cd: DataFrame, files: DataFrame, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Keep price totals per artist over ``cd`` and the CDs that loading ``files`` would add to it."""
+    """Keep price totals per artist over ``cd`` and the CDs that loading ``files`` would add."""
     columns = ["asin", "artist", "low_new_price", "low_used_price"]
 
     def count(base: Snapshot, batch: DataFrame) -> Snapshot:
         is_first = "counted_asins" not in base
-        judged = items.with_errors(items.feed_items(batch))
-        added = materialize(admission.admit(judged, cd if is_first else base["counted_asins"], columns))
+        offers = materialize(admission.first_per_asin(items.valid_items(batch), columns))
+        counted = known_keys(cd if is_first else base["counted_asins"], offers, "asin")
+        added = offers.join(counted, "asin", "left_anti")
         if is_first:
             added = added.unionByName(cd.select(*columns))
         totals = added.groupBy("artist").agg(*statistics.price_totals())
@@ -123,13 +126,13 @@ def start_lookup_hits(
 
     def count(base: Snapshot, batch: DataFrame) -> Snapshot:
         # date_trunc would take the time through the session's zone, which may skip an hour.
-        hour_start = F.expr(
-            "timestampadd(HOUR, hour(requested_at), to_timestamp_ntz(date(requested_at))) hour_start"
-        )
+        midnight = F.to_date("requested_at").cast("timestamp_ntz")
+        hour_start = F.timestamp_add("HOUR", F.hour("requested_at"), midnight).alias("hour_start")
         asked = batch.groupBy(hour_start, *lookups.ARGUMENTS).agg(F.expr("count(*) request_count"))
         answered = lookup(asked, answers, lookups.ARGUMENTS, "left", match_nulls=True)
         totals = answered.withColumn("hit_count", F.expr("if(hit, request_count, 0)"))
-        return merge_totals(base, "lookup_hits", ["hour_start", "request_type"], totals, _HIT_TOTALS)
+        keys = ["hour_start", "request_type"]
+        return merge_totals(base, "lookup_hits", keys, totals, _HIT_TOTALS)
 
     monitored = lookups.used_arguments(lookups.of_type(requests, "cd", "disc", "artist"))
     distinct = without_copies(monitored, "request_id", "requested_at", max_delay)

@@ -45,7 +45,8 @@ def apply_batch(cd: DataFrame, base: Snapshot, batch: DataFrame) -> Snapshot:
     changes = batch.select(clean_asin().alias("asin"), *ORDER, "new_price")
     draft, prices = base, current_prices(base, cd)
     if LEDGER in base:
-        starts = materialize(changes.groupBy("asin").agg(F.min("changed_at").alias("start")).dropna())
+        earliest = changes.groupBy("asin").agg(F.min("changed_at").alias("start"))
+        starts = materialize(earliest.dropna())
         draft, prices = draft.take_out({CURRENT: starts.select("asin")})
         draft, undone = _cut_ledger(draft, starts)
         prices = materialize(_moved(prices, undone, backwards=True))

@@ -13,8 +13,10 @@ WIDE_A = "\N{FULLWIDTH LATIN CAPITAL LETTER A}"
 INT_MAX = 2**31 - 1
 BEST_SELLER = "HOT"
 
-STORED_ASINS = [BEST_SELLER, "", " A1", "a1", "O'NE", SAX * 10, WIDE_A, *(f"A{n}" for n in range(33))]
+STORED_ASINS = [BEST_SELLER, "", " A1", "a1", "O'NE", SAX * 10, WIDE_A]
+STORED_ASINS += [f"A{n}" for n in range(33)]
 NEW_ASINS = [f"N{n}" for n in range(30)]
+RARE_REQUEST_TYPES = ["list", "prices", "CD", None]
 SENT_ASINS = [*STORED_ASINS, *NEW_ASINS[:12], None, "A2  ", "  ", "A3\t", "hot", "UNKNOWN"]
 ARTISTS = [
     *("Reed & Wire", "reed  & wire ", "Reed & Wira", "Read & Wira", "Read & Wirra", "Red & Wirra"),
@@ -33,10 +35,13 @@ SENT_PRICES = [
 ]
 AMOUNTS = [
     *(None, "", " ", "abc", "12,99", "1299f", "NaN", "0x10", "1e", ".", "1_0", "١٢", "1e30", "-1"),
-    *("1000000", "-1000000", "9" * 30, "1e99999999999999999999", "0e99999999999999999999", "1e-400"),
-    *(" 1299\n", "+1299.7", "1.25e3", "-0.4", "5.", ".5E3", "0", "999999." + "9" * 45, "0" * 50 + "7"),
+    *("1000000", "-1000000", "9" * 30, "1e" + "9" * 20, "0e" + "9" * 20, "1e-400", " 1299\n"),
+    *("+1299.7", "1.25e3", "-0.4", "5.", ".5E3", "0", "999999." + "9" * 45, "0" * 50 + "7"),
+]
+NUMBERS = [
+    *(None, "", "A", " 1", "1.0", "1&#10;", "٣"),
+    *("0", "-1", "+02", "01", str(INT_MAX), str(INT_MAX + 1)),
 ]
-NUMBERS = [None, "", "A", " 1", "1.0", "1&#10;", "٣", "0", "-1", "+02", "01", str(INT_MAX), str(2**31)]
 XML_TEXTS = [
     *(None, "", " ", " x ", "y" * 101, SAX * 100, "<![CDATA[<Author>&</Author>]]>", "a<!-- c -->b"),
     *("in<b>ner</b> text", "<b/>", "&#233;&#x1F3B7;&#13;", "line\r\nend"),
@@ -74,7 +79,7 @@ def _catalog(rng: random.Random) -> dict[str, list[tuple]]:
             tracks = rng.choice(track_lists[:3] if asin == BEST_SELLER else track_lists)
             track += [(asin, number, title, no) for no, title in sorted(tracks)]
     track += [(BEST_SELLER, 2, f"Part {no}", 1 + no // 2 * 2) for no in range(60)]
-    for asin, artist, price in (("E1", "Echo", "5.00"), ("E2", " ECHO", "4.00"), ("E3", "echo", "4")):
+    for asin, artist, price in (("E1", "Echo", 5), ("E2", " ECHO", 4), ("E3", "echo", 4)):
         cd.append((asin, artist, "Harbour", asin, Decimal("1.00"), Decimal(price)))
         disc.append((asin, 1))
         track += [(asin, 1, title, 1) for title in {"Same", "same " if asin == "E2" else "Same"}]
@@ -102,7 +107,8 @@ def _staged(rng: random.Random) -> dict[str, list[tuple]]:
         for disc in range(1, rng.randint(1, 3)):
             tables["staged_disc"].append((mostly(asin, [None, f"{asin} "]), number(disc)))
             for no in range(1, rng.randint(1, 4)):
-                tables["staged_track"] += [(asin, number(disc), text(), number(no))] * mostly(1, [2])
+                track = (asin, number(disc), text(), number(no))
+                tables["staged_track"] += [track] * mostly(1, [2])
     return {
         name: [(7 * no - 20, *row) for no, row in enumerate(rng.sample(rows, len(rows)))]
         for name, rows in tables.items()
@@ -127,7 +133,8 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
         if code == BEST_SELLER and rng.random() < 0.7:
             return code, Decimal(rng.choice([99999, 99999, rng.randrange(50000, 150000)])) / 100
         zeros = [] if code == BEST_SELLER else ["0", "-0.004"]
-        price = rng.choice([p for p in SENT_PRICES * 3 if code != BEST_SELLER or p != "0.0150"] + zeros)
+        prices = [price for price in SENT_PRICES if code != BEST_SELLER or price != "0.0150"]
+        price = rng.choice(prices * 3 + zeros)
         return code, price and Decimal(price)
 
     def delete():
@@ -136,7 +143,7 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
         return code, rng.choice([1, 1, 2, 3, 4, 6, 0, *whole])
 
     def request():
-        kind = rng.choice(["cd"] * 6 + ["disc"] * 3 + ["artist", "artist", "list", "prices", "CD", None])
+        kind = rng.choice(["cd"] * 6 + ["disc"] * 3 + ["artist"] * 2 + RARE_REQUEST_TYPES)
         return kind, asin(), rng.choice([None, 1, 1, 2, 2]), rng.choice([None, "Nobody", *ARTISTS])
 
     return {
@@ -168,7 +175,7 @@ def _feed(rng: random.Random, catalog: dict[str, list[tuple]]) -> list[tuple]:
             used=mostly("505", AMOUNTS, 0.15),
             declared=mostly("1", NUMBERS, 0.2),
             discs=discs,
-            before_artist=mostly("", ["<Author>First</Author>", "<Artist/>", "<Title>T</Title>"], 0.2),
+            before_artist=mostly("", ["<Author>A</Author>", "<Artist/>", "<Title>T</Title>"], 0.2),
             after=mostly(
                 "",
                 [
@@ -181,10 +188,13 @@ def _feed(rng: random.Random, catalog: dict[str, list[tuple]]) -> list[tuple]:
         )
 
     def stored_item(cd, swapped):
-        asin, artist, label, title = (escape(text).replace("\x07", "") for text in cd[:4])
+        def as_xml(text):
+            return escape(text).replace("\x07", "")
+
+        asin, artist, label, title = map(as_xml, cd[:4])
         own = [track for track in catalog["track"] if track[0] == cd[0]]
         discs = [
-            (str(disc), [(f"0{t[3]}", escape(t[2]).replace("\x07", "")) for t in own if t[1] == disc])
+            (str(disc), [(f"0{track[3]}", as_xml(track[2])) for track in own if track[1] == disc])
             for disc in sorted({track[1] for track in own}, reverse=True)
         ]
         names = (label, title) if swapped else (title, label)

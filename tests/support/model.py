@@ -157,7 +157,8 @@ class Model:
         for change_id, time, asin, asked in self.calls("price_changes"):
             before = shelf.prices(code(asin))
             status = shelf.set_price(code(asin), asked)
-            entries.append((change_id, code(asin), status, *before, *shelf.prices(code(asin)), time))
+            after = shelf.prices(code(asin))
+            entries.append((change_id, code(asin), status, *before, *after, time))
         return entries
 
     @cached_property
@@ -186,7 +187,8 @@ class Model:
         return [(*i.position, *i.cd[:4], bool(i.discs)) for i in self.items]
 
     def filter_items_with_tracks(self):
-        return [(*i.position, i.asin, len(i.discs), len(i.track_rows)) for i in self.items if i.discs]
+        eligible = (item for item in self.items if item.discs)
+        return [(*i.position, i.asin, len(i.discs), len(i.track_rows)) for i in eligible]
 
     def extract_text_fields(self):
         for i in self.items:
@@ -203,9 +205,9 @@ class Model:
 
     def extract_declared_discs(self):
         for i in self.items:
-            declared = integer(i.declared)
-            agrees = None if declared is None else declared == len(i.discs)
-            yield *i.position, declared, number_error(i.declared), len(i.listed), len(i.discs), agrees
+            declared, kept = integer(i.declared), len(i.discs)
+            agrees = None if declared is None else declared == kept
+            yield *i.position, declared, number_error(i.declared), len(i.listed), kept, agrees
 
     def unnest_discs(self):
         for i in self.items:
@@ -303,10 +305,12 @@ class Model:
 
     def feed_price_upsert(self):
         shelf, names = self.shelf(), {"applied": "repriced", "unchanged": "unchanged"}
-        actions = {
-            asin: "inserted" if shelf.insert(i) else names.get(shelf.set_price(asin, i.new), "refused")
-            for asin, i in self.latest.items()
-        }
+        actions = {}
+        for asin, offer in self.latest.items():
+            if shelf.insert(offer):
+                actions[asin] = "inserted"
+            else:
+                actions[asin] = names.get(shelf.set_price(asin, offer.new), "refused")
         return [(*cd, actions.get(asin, "not_offered")) for asin, cd in shelf.cds.items()]
 
     def replace_from_feed(self):
@@ -347,12 +351,14 @@ class Model:
         statuses = Counter(entry[1:3] for entry in self.ledger)
         for asin, *_, used, new in self.table("cd"):
             prices = self.applied[asin][-1][5:7] if self.applied[asin] else (new, used)
-            refused = (statuses[asin, why] for why in ("bad_price", "zero_divisor", "used_overflow"))
+            reasons = ("bad_price", "zero_divisor", "used_overflow")
+            refused = (statuses[asin, reason] for reason in reasons)
             yield asin, *prices, statuses[asin, "applied"], sum(refused)
 
     def price_history(self):
         for asin, *_, used, new in self.table("cd"):
-            versions = [(None, None, new, used), *((e[0], e[7], *e[5:7]) for e in self.applied[asin])]
+            versions = [(None, None, new, used)]
+            versions += [(entry[0], entry[7], *entry[5:7]) for entry in self.applied[asin]]
             ends = [version[1] for version in versions[1:]] + [None]
             for no, (change_id, start, *prices) in enumerate(versions):
                 yield asin, no, change_id, start, ends[no], *prices
@@ -362,7 +368,8 @@ class Model:
             if entries := self.applied[asin]:
                 last_new, last_used = entries[-1][5:7]
                 direct = cut(Fraction(used * last_new) / Fraction(new))
-                yield asin, len(entries), last_new, last_used, direct, direct - last_used, not last_new
+                drift = direct - last_used
+                yield asin, len(entries), last_new, last_used, direct, drift, last_new == 0
 
     def daily_price_stats(self):
         shelf = self.shelf()
@@ -416,7 +423,8 @@ class Model:
             if asin in stored:
                 holders[frozenset((t[3], caseless(t[2])) for t in tracks)].append(asin)
         links = (pair for asins in holders.values() for pair in combinations(asins, 2))
-        return [(asin, min(family), len(family)) for asin, family in clusters(stored, links).items()]
+        families = clusters(stored, links)
+        return [(asin, min(family), len(family)) for asin, family in families.items()]
 
     def artist_name_clusters(self):
         cds = Counter(cd[1] for cd in self.table("cd"))

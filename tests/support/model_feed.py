@@ -128,6 +128,7 @@ def read_file(file_id: int, fetched_at: datetime, text: str | None) -> tuple[str
     items = []
     for item_no, node in enumerate(_select(root, "Items/Item"), 1):
         artists = _select(node, "ItemAttributes/Artist|Author")
+        discs = _select(node, "Tracks/Disc")
         items.append(
             Item(
                 file_id,
@@ -138,18 +139,16 @@ def read_file(file_id: int, fetched_at: datetime, text: str | None) -> tuple[str
                 artists[0].tagName if artists else None,
                 *(_first(node, f"ItemAttributes/{t}") for t in ("Label", "Title", "NumberOfDiscs")),
                 *(_first(node, f"OfferSummary/Lowest{t}Price/Amount") for t in ("New", "Used")),
-                [
-                    (
-                        disc.getAttribute("Number"),
-                        [(t.getAttribute("Number"), _text(t) or None) for t in _select(disc, "Track")],
-                    )
-                    for disc in _select(node, "Tracks/Disc")
-                ],
+                [(disc.getAttribute("Number"), _tracks(disc)) for disc in discs],
             )
         )
     return "ok" if any(item.discs for item in items) else "no_items", items
 
 
+def _tracks(disc) -> list[tuple[str, str | None]]:
+    return [(node.getAttribute("Number"), _text(node) or None) for node in _select(disc, "Track")]
+
+
 def _select(node, path: str) -> list:
     step, _, rest = path.partition("/")
     children = [child for child in node.childNodes if child.nodeName in step.split("|")]

@@ -11,10 +11,14 @@ from jewelcase import plans
 from tests.support.frames import assert_matches_sql, assert_same_rows
 from tests.support.model import Model, model_of
 
+MODULES = [
+    importlib.import_module(found.name)
+    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+]
 QUERIES: dict[str, Callable] = {
     name: function
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
-    for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
+    for module in MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
     if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
 }
 

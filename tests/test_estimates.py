@@ -65,7 +65,7 @@ def test_distinct_counts_are_within_a_few_percent(spark, request, tables):
 
 @pytest.mark.parametrize("share", [0.01, 0.0001])
 def test_frequent_asins_are_found_in_a_long_tail(spark, share):
-    asin = "CASE WHEN id % 3 = 1 THEN 'HOT ' WHEN id % 300 IN (0, 2, 3) THEN 'EDGE' ELSE hex(id) END"
+    asin = "if(id % 3 = 1, 'HOT ', if(id % 300 IN (0, 2, 3), 'EDGE', hex(id)))"
     log = spark.range(0, 30_000, numPartitions=7).selectExpr(f"{asin} AS asin")
     assert_same_rows(sketches.frequent_asins(log, share), [("HOT", 10_000), ("EDGE", 300)])
 

@@ -23,6 +23,7 @@ NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     "name",
     [
         "catalog_gaps",
+        "cd_detail",
         "discs_of_cd",
         "lookup_price_as_of",
         "price_change_outliers",

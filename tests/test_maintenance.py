@@ -99,4 +99,5 @@ def test_an_instant_with_a_zone_is_converted_to_utc(awkward):
     instant = datetime(2024, 2, 15, tzinfo=UTC)
     elsewhere = instant.astimezone(timezone(timedelta(hours=-13)))
     in_utc = history.until(awkward["price_changes"], "changed_at", instant.replace(tzinfo=None))
-    assert_same_rows(history.until(awkward["price_changes"], "changed_at", elsewhere), rows_of(in_utc))
+    converted = history.until(awkward["price_changes"], "changed_at", elsewhere)
+    assert_same_rows(converted, rows_of(in_utc))

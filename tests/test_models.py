@@ -1,4 +1,4 @@
-"""The learned models, judged on rows that they were not trained on."""
+"""The learned models, checked on rows that they were not trained on."""
 
 import math
 import random
@@ -51,7 +51,8 @@ def test_every_item_that_lacks_only_a_used_price_gets_one(spark, data_dir):
 
 
 def test_swaps_that_the_feed_proves_are_flagged_without_that_proof(spark, medium_dir):
-    by_evidence = grouped(quality.detect_swapped_fields(spark, medium_dir).collect(), lambda r: r[3])
+    result = quality.detect_swapped_fields(spark, medium_dir).collect()
+    by_evidence = grouped(result, lambda row: row.evidence)
     assert mean(row.flagged for row in by_evidence["swapped"]) >= 0.8
     assert mean(row.flagged for row in by_evidence["as_stored"]) <= 0.02
 

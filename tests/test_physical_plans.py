@@ -13,7 +13,10 @@ from tests.support.queries import QUERIES
 @pytest.fixture(autouse=True)
 def large_tables(spark):
     """Plan as for tables that are too large to broadcast, and print plans in full."""
-    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, values):
         yield
 

@@ -49,7 +49,8 @@ def test_lookups_by_a_single_key(one_cd):
     assert lookups.find_cds(one_cd, "T000000001").first().disccnt == 2
     assert lookups.find_cds(one_cd, "t000000001").isEmpty()
     assert_same_rows(lookups.find_discs(one_cd, "T000000001").drop("asin"), [(1, 1), (2, 2)])
-    assert rows_of(lookups.find_tracks(one_cd, ("T000000001", 2))) == [("T000000001", 2, 1, 1, "Flood")]
+    tracks = lookups.find_tracks(one_cd, ("T000000001", 2))
+    assert rows_of(tracks) == [("T000000001", 2, 1, 1, "Flood")]
 
 
 def test_an_unknown_artist_gives_a_row_of_nulls(one_cd, folder):
@@ -67,7 +68,8 @@ def test_an_average_is_cut_and_never_rounded(spark, one_cd, folder):
 def test_the_listing_is_in_order_across_files_under_one_header(awkward, folder, tmp_path):
     with settings(awkward.spark, MANY_FILES):
         listing = reports.write_listing(awkward.catalog(), folder)
-    lines = ("'{1}'\t'{2}'\t'{3}'\t'{4}'\t{5}\t{6}\t{7}\n".format(*r) for r in sorted(rows_of(listing)))
+    line = "'{1}'\t'{2}'\t'{3}'\t'{4}'\t{5}\t{6}\t{7}\n"
+    lines = (line.format(*row) for row in sorted(rows_of(listing)))
     assert len(list(tmp_path.glob("report/part-*"))) > 2
     assert written_text(folder) == HEADER + "".join(lines)
 
