@@ -68,10 +68,13 @@ def export_feed(catalog: Catalog, folder: str) -> DataFrame:
 
 
 def preview_feed(files: DataFrame, folder: str) -> DataFrame:
-    """Print a feed's items in order to ``folder/items``, and list the files that gave none in
-    ``folder/unreadable_files``."""
-    scanned = materialize(items.scan(files))
-    previews = materialize(rendering.item_previews(scanned))
+    """Print a feed's items in order to ``folder/items``.
+
+    The files that gave none are listed in ``folder/unreadable_files``.
+    """
+    scanned = rendering.with_previews(items.scan(files))
+    scanned = materialize(scanned.select(*POSITION, "preview", *items.FILE_FINDINGS))
+    previews = scanned.where("has_tracks").select(*POSITION, "preview")
     write_lines(previews.orderBy(*POSITION).select("preview"), f"{folder}/items")
     unreadable = items.file_report(scanned).where("status <> 'ok'")
     write_tsv(unreadable.orderBy("file_id"), f"{folder}/unreadable_files")
@@ -79,10 +82,10 @@ def preview_feed(files: DataFrame, folder: str) -> DataFrame:
 
 
 def preview_feed_folder(
-    spark: SparkSession, feed_folder: str, folder: str, encoding: str | None = None
+    spark: SparkSession, feed_folder: str, folder: str, assume_utf8: bool = False
 ) -> DataFrame:
     """Preview the XML files under ``feed_folder`` without loading them."""
-    return preview_feed(read_feed_folder(spark, feed_folder, encoding), folder)
+    return preview_feed(read_feed_folder(spark, feed_folder, assume_utf8), folder)
 
 
 def quarantine_invalid_items(files: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from jewelcase.sources.feed import split_into_items
 
 POSITION = ["file_id", "item_no"]
 TEXT_FIELDS = ["asin", "artist", "label", "title"]
+FILE_FINDINGS = ["file_name", "file_fault", "has_tracks"]
 FINDINGS = ["has_tracks", "listed_discs", "kept_discs", "errors", "valid"]
 
 # The few tracks that may break a rule on their own, so that each rule need not visit them all.

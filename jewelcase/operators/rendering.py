@@ -10,7 +10,6 @@ from jewelcase.catalog import Catalog
 from jewelcase.functions.money import to_cents, to_price
 from jewelcase.functions.text import without_exponent, xml_escape
 from jewelcase.operators import nesting, views
-from jewelcase.operators.items import POSITION
 
 TRACK_HEADER = "TRACKNUM\tTRACKTITLE"
 PREVIEW_RULE = "-" * 36
@@ -46,8 +45,8 @@ def detail_reports(records: DataFrame) -> DataFrame:
     return records.select("asin", found.cast("int").alias("row_count"), report.alias("report"))
 
 
-def item_previews(items: DataFrame) -> DataFrame:
-    """``file_id, item_no, preview`` for the items with tracks, as labelled lines.
+def with_previews(items: DataFrame) -> DataFrame:
+    """Add ``preview``, each item as labelled lines.
 
     No catalogue rule applies. The first missing or unreadable value ends the preview with an error
     line that names it.
@@ -79,10 +78,10 @@ def item_previews(items: DataFrame) -> DataFrame:
     )
     first_bad = F.array_position(F.transform("lines.text", F.isnull), True).cast("int")
     return (
-        items.where("has_tracks")
-        .select(*POSITION, lines.alias("lines"))
+        items.withColumn("lines", lines)
         .withColumn("first_bad", first_bad)
-        .select(*POSITION, F.concat_ws("\n", F.lit(PREVIEW_RULE), shown).alias("preview"))
+        .withColumn("preview", F.concat_ws("\n", F.lit(PREVIEW_RULE), shown))
+        .drop("lines", "first_bad")
     )
 
 

@@ -14,7 +14,7 @@ TRACK_POSITION = [*POSITION, "disc_pos", "track_pos"]
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file can be loaded, its numbers of items, and its first delivery."""
-    return items.audit_files(Tables(spark, data_dir)["feed_files"])
+    return items.audit_files(Tables(spark, data_dir).feed())
 
 
 def xml_scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,31 +95,31 @@ def extract_track_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every rule that each item breaks. The invalid items are written to a quarantine table."""
-    files = Tables(spark, data_dir)["feed_files"]
+    files = Tables(spark, data_dir).feed()
     quarantine = reports.quarantine_invalid_items(files, output_folder(spark, output))
     return quarantine.select(*POSITION, F.explode("errors").alias("error_code"))
 
 
 def feed_asin_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ASINs offered in differing valid versions, where loading order decides what is stored."""
-    return reconcile.conflicts(items.valid_items(Tables(spark, data_dir)["feed_files"]))
+    return reconcile.conflicts(items.valid_items(Tables(spark, data_dir).feed()))
 
 
 def feed_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored CD differs from its latest valid offer, down to the track list."""
     tables = Tables(spark, data_dir)
-    return reconcile.differences(tables.catalog(), items.valid_items(tables["feed_files"]))
+    return reconcile.differences(tables.catalog(), items.valid_items(tables.feed()))
 
 
 def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested CDs that the catalogue lacks, and whether the feed could supply them."""
     tables = Tables(spark, data_dir)
-    checked = items.with_errors(items.feed_items(tables["feed_files"]))
+    checked = items.with_errors(items.feed_items(tables.feed()))
     return reconcile.unmet_demand(tables["cd"], tables["lookup_requests"], checked)
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items.feed_items(Tables(spark, data_dir)["feed_files"].select("file_id", "xml_text"))
+    return items.feed_items(Tables(spark, data_dir).feed().select("file_id", "xml_text"))
 
 
 def _missing(field: str) -> str:

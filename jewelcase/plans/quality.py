@@ -75,13 +75,13 @@ def used_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_missing_used_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A used price for each feed item that lacks one, learned from the stored catalogue."""
     tables = Tables(spark, data_dir)
-    return used_price.fill_in_feed(tables["cd"], items.feed_items(tables["feed_files"]))
+    return used_price.fill_in_feed(tables["cd"], items.feed_items(tables.feed()))
 
 
 def detect_swapped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each stored CD has label and title exchanged, learned from the feed."""
     tables = Tables(spark, data_dir)
-    return swapped_fields.flag_swapped(tables["cd"], items.feed_items(tables["feed_files"]))
+    return swapped_fields.flag_swapped(tables["cd"], items.feed_items(tables.feed()))
 
 
 def match_staged_releases(spark: SparkSession, data_dir: str) -> DataFrame:

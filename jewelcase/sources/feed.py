@@ -22,6 +22,7 @@ from jewelcase.sources import feed_xml
 # A file name that starts with its delivery number, such as 000123_page1.xml.
 DELIVERY_NUMBER = r"/(-?[0-9]{1,18})(?![0-9])[^/]*$"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+MAX_FILE_BYTES = 2_000_000_000
 
 DOCUMENT_START = f'<?xml version="1.0" encoding="UTF-8"?>\n<{feed_xml.ROOT}><Items>\n'
 DOCUMENT_END = f"\n</Items></{feed_xml.ROOT}>"
@@ -31,27 +32,31 @@ BYTES_PER_DOCUMENT = 8 << 20
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of deliveries if ``path`` ends in ``.parquet``, or else a folder of files."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(FEED_FILES).parquet(path)
+        return on_all_cores(spark.read.schema(FEED_FILES).parquet(path))
     return read_feed_folder(spark, path)
 
 
-def read_feed_folder(spark: SparkSession, folder: str, encoding: str | None = None) -> DataFrame:
-    """Read every file under ``folder`` as one delivery, including the empty ones.
+def read_feed_folder(spark: SparkSession, folder: str, assume_utf8: bool = False) -> DataFrame:
+    """Read every file under ``folder`` as one delivery, unless its name starts with ``_`` or ``.``.
 
     If all names start with different numbers, those are the file ids; otherwise the files are
-    numbered from 1 by path. ``encoding`` overrides what the documents declare.
+    numbered from 1 by path. A file that is empty, or too large for one value, has a null text.
+    ``assume_utf8`` is for files that were converted but still declare their old encoding.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     listing = _numbered_listing(spark, files.inputFiles())
-    found = files.select(_address("_metadata.file_path"), "modificationTime", "content")
+    readable = files.where(F.col("length") <= MAX_FILE_BYTES).select(
+        _address("_metadata.file_path"), "modificationTime", "content"
+    )
     # Spark lists empty files but does not scan them.
-    empty = listing.join(found, "address", "left_anti")
-    deliveries = found.join(listing, "address").unionByName(empty, allowMissingColumns=True)
-    return _as_feed(deliveries, encoding)
+    unread = listing.join(readable, "address", "left_anti")
+    deliveries = readable.join(listing, "address").unionByName(unread, allowMissingColumns=True)
+    # As read, the largest files share one task and the small ones make a task per few dozen.
+    return _as_feed(deliveries, assume_utf8).hint("rebalance", "file_id")
 
 
 def stream_feed_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000, encoding: str | None = None
+    spark: SparkSession, folder: str, files_per_batch: int = 100_000, assume_utf8: bool = False
 ) -> DataFrame:
     """Follow ``folder`` as a feed, oldest files first.
 
@@ -66,18 +71,26 @@ def stream_feed_folder(
     )
     number = F.regexp_extract("path", DELIVERY_NUMBER, 1).try_cast("bigint")
     arrival = F.shiftleft(F.unix_millis("modificationTime"), 20) + F.pmod(F.hash("path"), 1 << 20)
-    return _as_feed(files.withColumn("file_id", F.coalesce(number, arrival)), encoding)
+    return _as_feed(files.withColumn("file_id", F.coalesce(number, arrival)), assume_utf8)
+
+
+def on_all_cores(files: DataFrame) -> DataFrame:
+    """Spread a feed that is stored in too few pieces. A large feed is parsed where it is read."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() * 2 > cores:
+        return files
+    return files.repartition(cores, "file_id")
 
 
 def split_into_items(files: DataFrame) -> DataFrame:
     """One row of raw text per item, beside the file's other columns.
 
     A file that gives no item keeps one row with a null ``item_no``; ``file_fault`` tells whether it
-    is ``malformed`` or has the ``wrong_root``. No file can make the job fail.
+    is ``malformed`` or has the ``wrong_root``. No content can make the job fail.
     """
-    carried = files.drop(feed_xml.DOCUMENT).schema.fields
+    carried = [field for field in files.schema if field.name != feed_xml.DOCUMENT]
     output = StructType(carried + from_arrow_type(feed_xml.ROW).fields)
-    return _on_all_cores(files).mapInArrow(feed_xml.split_documents, output)
+    return files.mapInArrow(feed_xml.split_documents, output)
 
 
 def write_feed_folder(
@@ -101,6 +114,7 @@ def write_feed_folder(
 
 
 def _numbered_listing(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """Ids for the files of Spark's own listing. Only names pass through here, never content."""
     uris = sorted(uris, key=unquote)
     ids = [int(match[1]) for uri in uris if (match := re.search(DELIVERY_NUMBER, uri))]
     if len(set(ids)) != len(uris):
@@ -117,18 +131,12 @@ def _address(uri: str) -> Column:
     return F.regexp_replace(uri, r"\A[^/]*/+", "").alias("address")
 
 
-def _as_feed(files: DataFrame, encoding: str | None) -> DataFrame:
+def _as_feed(files: DataFrame, assume_utf8: bool) -> DataFrame:
+    content = F.col("content")
+    text = F.try_validate_utf8(content.cast("string")) if assume_utf8 else content
     return files.select(
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
-        (F.decode("content", encoding) if encoding else F.col("content")).alias(feed_xml.DOCUMENT),
+        text.alias(feed_xml.DOCUMENT),
     )
-
-
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """Spread a feed that is stored in too few pieces. A large feed is parsed where it is read."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() * 2 > cores:
-        return files
-    return files.repartition(cores, "file_id")

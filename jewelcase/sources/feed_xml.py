@@ -5,6 +5,7 @@ it drops blank text, loses the order of ``Artist`` and ``Author``, keeps markup
 accepts content after the root element. Types and rules are applied afterwards, in Spark.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
@@ -13,6 +14,7 @@ import pyarrow as pa
 
 DOCUMENT = "xml_text"
 ROOT = "ItemSearchResponse"
+DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)""")
 
 # Where each field lies within an item. The first match counts.
 FIELD_PATHS = {
@@ -52,7 +54,7 @@ def split_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         carried = batch.drop_columns([DOCUMENT])
         sources, rows = [], []
         for source, document in enumerate(batch[DOCUMENT]):
-            for row in _rows(document.as_py()):
+            for row in _rows(document):
                 sources.append(source)
                 rows.append(row)
                 if len(rows) == ROWS_PER_BATCH:
@@ -67,11 +69,12 @@ def _to_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, carried.schema.names + ROW.names)
 
 
-def _rows(document: str | bytes | None) -> list[tuple]:
+def _rows(document: pa.Scalar) -> list[tuple]:
     """One row per item. A file without items, or with a fault anywhere, gives one empty row."""
     fault, rows = None, []
     try:
-        rows = [(None, no, *_fields(item)) for no, item in enumerate(_items(document or ""), 1)]
+        items = _items(_decoded(document.as_py() or ""))
+        rows = [(None, item_no, *_fields(item)) for item_no, item in enumerate(items, 1)]
     except WrongRoot:
         fault = "wrong_root"
     except (expat.ExpatError, LookupError, ValueError):
@@ -79,6 +82,13 @@ def _rows(document: str | bytes | None) -> list[tuple]:
     return rows or [(fault,) + (None,) * (len(ROW) - 1)]
 
 
+def _decoded(document: str | bytes) -> str | bytes:
+    """Apply a declared encoding, since the parser itself knows no multi-byte one but Unicode's."""
+    if isinstance(document, bytes) and (declared := DECLARED_ENCODING.match(document)):
+        return document.decode(declared[1].decode())
+    return document
+
+
 def _items(document: str | bytes) -> Iterator[Element]:
     """Yield the items in document order, holding only one chunk's elements at a time.
 

@@ -4,8 +4,6 @@ The catalogue itself records which ASINs are taken, so these streams keep no sta
 no input is ever too late.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +12,7 @@ from jewelcase.jobs import loading, maintenance
 from jewelcase.jobs.loading import LoadOptions
 from jewelcase.operators import views
 from jewelcase.operators.items import POSITION
+from jewelcase.sources.feed import on_all_cores
 from jewelcase.sources.store import Snapshot, Store
 from jewelcase.streaming.batches import EVERY_MINUTE, Trigger, publish_batches
 
@@ -25,7 +24,10 @@ def start_loading(
     options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
     """Load feed files as they arrive. If they come in order of their ids, this equals one load."""
-    load = partial(loading.add_feed, options=options)
+
+    def load(base: Snapshot, batch: DataFrame) -> Snapshot:
+        return loading.add_feed(base, on_all_cores(batch), options)
+
     return publish_batches(files, store, "load", load, trigger)
 
 

@@ -15,6 +15,7 @@ from jewelcase.operators import admission, items, lookups, statistics
 from jewelcase.operators.skew import known_keys, lookup
 from jewelcase.schema import PRICE
 from jewelcase.scratch import materialize
+from jewelcase.sources.feed import on_all_cores
 from jewelcase.sources.store import Snapshot, Store
 from jewelcase.streaming.batches import (
     EVERY_MINUTE,
@@ -50,7 +51,8 @@ def start_artist_statistics(
 
     def count(base: Snapshot, batch: DataFrame) -> Snapshot:
         is_first = "counted_asins" not in base
-        offers = materialize(admission.first_per_asin(items.valid_items(batch), columns))
+        valid = items.valid_items(on_all_cores(batch))
+        offers = materialize(admission.first_per_asin(valid, columns))
         counted = known_keys(cd if is_first else base["counted_asins"], offers, "asin")
         added = offers.join(counted, "asin", "left_anti")
         if is_first:
