@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from jewelcase.catalog import Catalog
 from jewelcase.jobs import loading, maintenance
-from jewelcase.operators import deletes, history, repricing
+from jewelcase.operators import deletes, history, repricing, views
 from jewelcase.sources.store import Snapshot, Store
 
 
@@ -28,6 +28,16 @@ def refresh(
     return store.update(cycle, run_id)
 
 
+def changelog(store: Store, version: int) -> DataFrame:
+    """The rows that a version removed and added, for a copy elsewhere to follow it.
+
+    Only the files in which the version differs from the one before are read.
+    """
+    before, after = store.at(version - 1), store.at(version)
+    old_rows, new_rows = before.rows_not_shared_with(after), after.rows_not_shared_with(before)
+    return views.changed_rows(old_rows, new_rows)
+
+
 def recover(
     target: Store,
     start: Catalog,

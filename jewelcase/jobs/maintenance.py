@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jewelcase.catalog import Catalog
 from jewelcase.functions.text import clean_asin
 from jewelcase.operators import deletes, repricing
-from jewelcase.operators.skew import known_keys, lookup
+from jewelcase.operators.skew import lookup, matching
 from jewelcase.schema import TABLES
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
@@ -22,9 +22,9 @@ from jewelcase.sources.store import Snapshot, Store
 def apply_price_changes(base: Snapshot, changes: DataFrame) -> Snapshot:
     """A draft with the changes applied, except those whose ids an earlier version has handled."""
     if "price_outcomes" in base:
-        handled = known_keys(base["price_outcomes"], changes, "change_id")
+        handled = matching(base["price_outcomes"].select("change_id"), changes, ["change_id"])
         changes = materialize(lookup(changes, handled, ["change_id"], "left_anti"))
-    draft, cd = base.take_out({"cd": changes.select(clean_asin().alias("asin")).distinct()})
+    draft, cd = base.take_out({"cd": changes.select(clean_asin().alias("asin"))})
     draft = draft.append(price_outcomes=base.stamp(repricing.ledger(cd, changes)))
     entries = draft["price_outcomes"].where(F.col("version") > base.version)
     closing = materialize(repricing.closing_prices(entries))
@@ -61,7 +61,7 @@ def refused_changes(snapshot: Snapshot) -> DataFrame:
 
 def remove_targets(base: Snapshot, requests: DataFrame) -> Snapshot:
     """A draft without the CDs and discs that ``requests`` name, and without their children."""
-    asins = requests.select(clean_asin()).distinct()
+    asins = requests.select(clean_asin())
     draft, *affected = base.take_out({table.name: asins.toDF(table.asin) for table in TABLES})
     return draft.append(**deletes.surviving(Catalog(*affected), requests).by_name())
 

@@ -5,8 +5,8 @@ candidates from other releases show what a near miss looks like. A logistic regr
 those pairs how much each kind of agreement counts, and then scores the other staged CDs.
 
 Candidates share a block, which is a run of MinHash values of their track titles and names. A block
-with too many stored CDs is split by a longer run, in the end by the whole description, and CDs with
-equal descriptions count as one. So placeholder track lists never cause all pairs to be compared.
+with more than ``CROWD`` stored CDs is split by a longer run, in the end by the whole description,
+and equal descriptions count as one. So placeholder track lists never make all pairs meet.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -31,7 +31,7 @@ TRACK_HASHES = 24
 NAME_HASHES = 24
 TRACK_BANDS = 4
 NAME_BANDS = 6
-MAX_BLOCK = 16
+CROWD = 16
 
 
 def match_releases(staged: Catalog, stored: Catalog, min_score: float = 0.5) -> DataFrame:
@@ -96,19 +96,29 @@ def _blocks(profiles: DataFrame, id_column: str) -> DataFrame:
     return profiles.selectExpr(id_column, f"explode(array({', '.join(blocks)})) AS block").dropna()
 
 
+def _candidates(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """``row_id, stored_asin`` for the CDs that share a block.
+
+    The members of a crowded block are met in the deeper blocks that divide it. One of them also
+    stands for the block as a whole, which settles crowds of editions too alike to be divided.
+    """
+    distinct = grouped_by_struct(stored, "profile", F.min("stored_asin").alias("stored_asin"))
+    members = materialize(_blocks(distinct, "stored_asin"))
+    rank = F.xxhash64("stored_asin")
+    blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.min(rank).alias("first"))
+    is_offered = (F.col("size") <= CROWD) | (rank == F.col("first"))
+    offered = lookup(members, blocks, ["block"]).where(is_offered)
+    return lookup(_blocks(staged, "row_id"), offered, ["block"]).select("row_id", "stored_asin")
+
+
 def _compared(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs with their ``FEATURES``, and ``is_match`` where the ASINs tell."""
     stored = stored.selectExpr("asin AS stored_asin", "profile")
-    distinct = grouped_by_struct(stored, "profile", F.min("stored_asin").alias("stored_asin"))
-    offered = materialize(_blocks(distinct, "stored_asin"))
-    # The members of a larger block meet in the deeper blocks that divide it.
-    small = offered.groupBy("block").count().where(F.col("count") <= MAX_BLOCK).select("block")
-    blocked = lookup(_blocks(staged, "row_id"), lookup(offered, small, ["block"]), ["block"])
-
+    candidates = _candidates(staged, stored)
     namesakes = stored.selectExpr("stored_asin AS asin", "profile AS namesake")
     staged = lookup(staged, namesakes, ["asin"], "left").withColumnRenamed("profile", "a")
     same_asin = staged.where("namesake IS NOT NULL").selectExpr("row_id", "asin AS stored_asin")
-    pairs = union_all(blocked.drop("block"), same_asin).distinct().join(staged, "row_id")
+    pairs = union_all(candidates, same_asin).distinct().join(staged, "row_id")
     return lookup(pairs, stored.withColumnRenamed("profile", "b"), ["stored_asin"]).select(
         "row_id",
         F.col("asin").alias("staged_asin"),

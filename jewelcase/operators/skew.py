@@ -40,13 +40,13 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def known_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` in ``batch`` that ``table`` already has.
+def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose ``keys`` occur in ``batch``, where null equals null.
 
-    An anti-join with a large table shuffles that table, however small the batch. An anti-join with
-    this result does not, because Spark can send a small batch's keys to where the table lies.
+    An outer join or anti-join with a large table shuffles that table, however small the batch. One
+    with this result does not, because Spark can send a small batch's keys to where the table lies.
     """
-    return table.select(key).join(batch.select(key).distinct(), key, "left_semi")
+    return lookup(table, batch.select(*keys).distinct(), keys, "left_semi", match_nulls=True)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -112,3 +112,15 @@ def all_rows(catalog: Catalog) -> DataFrame:
         )
     )
     return stacked.select(*ROW_KEY, *(name for name in stacked.columns if name not in ROW_KEY))
+
+
+def changed_rows(before: Catalog, after: Catalog) -> DataFrame:
+    """The rows that are only in one of two catalogues, with ``change``: ``removed`` or ``added``.
+
+    A CD whose prices changed appears as both.
+    """
+    rows = all_rows(before).withColumn("sign", F.lit(-1))
+    both = rows.unionByName(all_rows(after).withColumn("sign", F.lit(1)))
+    columns = rows.drop("sign").columns
+    balance = both.groupBy(*columns).agg(F.sum("sign").alias("balance")).where("balance <> 0")
+    return balance.selectExpr("if(balance > 0, 'added', 'removed') AS change", *columns)

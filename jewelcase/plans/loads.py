@@ -9,14 +9,14 @@ from jewelcase.operators import admission, items, views
 from jewelcase.operators.items import POSITION
 from jewelcase.plans.outputs import output_folder, store_of
 from jewelcase.schema import CD, DISC, TRACK, Table
-from jewelcase.sources.store import Snapshot
+from jewelcase.sources.store import Snapshot, Store
 from jewelcase.sources.tables import Tables, write_table
 
 
 def load_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether a load would admit, reject or skip each feed item, and why. Nothing is loaded."""
     tables = Tables(spark, data_dir)
-    audit = reports.audit_load(tables.catalog(), tables.feed(), output_folder(spark, output))
+    audit = reports.audit_load(tables.catalog(), tables["feed_files"], output_folder(spark, output))
     return audit.drop("errors")
 
 
@@ -82,14 +82,14 @@ FROM checked
 def feed_price_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert the feed's unknown CDs and reprice stored ones; every CD with what happened to it."""
     tables = Tables(spark, data_dir)
-    merged = loading.merge_feed_prices(store_of(tables, output), tables.feed(), "merge")
+    merged = loading.merge_feed_prices(store_of(tables, output), tables["feed_files"], "merge")
     return _cds_with_action(merged, otherwise="not_offered")
 
 
 def replace_from_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reload every offered CD from its latest valid item; the catalogue, one row per track."""
     tables = Tables(spark, data_dir)
-    result = loading.replace_from_feed(store_of(tables, output), tables.feed(), "replace")
+    result = loading.replace_from_feed(store_of(tables, output), tables["feed_files"], "replace")
     cd = _cds_with_action(result, otherwise="kept")
     rows = views.one_row_per_track(Catalog(cd, result["disc"], result["track"]))
     return rows.select(*rows.drop("action").columns, "action")
@@ -100,7 +100,7 @@ def repair_swapped_title_label(
 ) -> DataFrame:
     """Put right the CDs whose title and label the feed shows to be exchanged; every CD."""
     tables = Tables(spark, data_dir)
-    result = loading.repair_swapped_fields(store_of(tables, output), tables.feed(), "repair")
+    result = loading.repair_swapped_fields(store_of(tables, output), tables["feed_files"], "repair")
     repaired = (F.col("action") == "repaired").alias("repaired")
     return _cds_with_action(result, otherwise="kept").select(*CD.columns, repaired)
 
@@ -108,13 +108,24 @@ def repair_swapped_title_label(
 def catalog_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the feed, apply all price changes and deletes, publish the result and list it."""
     tables = Tables(spark, data_dir)
-    inputs = tables.feed(), tables["price_changes"], tables["delete_requests"]
-    published = cycles.refresh(store_of(tables, output), *inputs, run_id="refresh")
+    published = _refresh(tables, store_of(tables, output))
     return views.numbered_listing(published.catalog(), count_tracks=True)
 
 
+def refresh_changelog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every CD, disc and track row that the refresh removes or adds, to pass on to other copies."""
+    tables = Tables(spark, data_dir)
+    store = store_of(tables, output)
+    return cycles.changelog(store, _refresh(tables, store).version)
+
+
+def _refresh(tables: Tables, store: Store) -> Snapshot:
+    inputs = (tables[name] for name in ("feed_files", "price_changes", "delete_requests"))
+    return cycles.refresh(store, *inputs, run_id="refresh")
+
+
 def _admitted(tables: Tables, columns: list[str]) -> DataFrame:
-    checked = items.with_errors(items.feed_items(tables.feed()))
+    checked = items.with_errors(items.feed_items(tables["feed_files"]))
     return admission.admit(checked, tables["cd"], columns)
 
 

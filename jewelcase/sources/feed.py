@@ -2,28 +2,36 @@
 
 A feed is a DataFrame with one row per delivered file: ``file_id`` (the order of loading),
 ``file_name``, ``fetched_at`` and ``xml_text``. The last is either decoded text or the file's bytes,
-which are then decoded as the document declares. A file is read by one task, so a feed scales by its
-number of files; beyond a few million, keep them as rows of a Parquet table rather than in a folder.
+which are then decoded as the document declares. Beyond a few million files, keep them as rows of a
+Parquet table rather than in a folder, which takes long to list.
 """
 
 import math
 import re
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from jewelcase.operators.skew import lookup, spread
 from jewelcase.schema import FEED_FILES
+from jewelcase.scratch import materialize
 from jewelcase.sources import feed_xml
+from jewelcase.sources.feed_pieces import PIECE, cut_documents
 
 # A file name that starts with its delivery number, such as 000123_page1.xml.
 DELIVERY_NUMBER = r"/(-?[0-9]{1,18})(?![0-9])[^/]*$"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_FILE_BYTES = 2_000_000_000
 
+LARGE_FILE_BYTES = 8 << 20
+PIECE_BYTES = 1 << 20
+SMALL_FEED_BYTES_PER_CORE = 16 << 20
+
 DOCUMENT_START = f'<?xml version="1.0" encoding="UTF-8"?>\n<{feed_xml.ROOT}><Items>\n'
 DOCUMENT_END = f"\n</Items></{feed_xml.ROOT}>"
 BYTES_PER_DOCUMENT = 8 << 20
@@ -32,7 +40,7 @@ BYTES_PER_DOCUMENT = 8 << 20
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of deliveries if ``path`` ends in ``.parquet``, or else a folder of files."""
     if path.rstrip("/").endswith(".parquet"):
-        return on_all_cores(spark.read.schema(FEED_FILES).parquet(path))
+        return spark.read.schema(FEED_FILES).parquet(path)
     return read_feed_folder(spark, path)
 
 
@@ -46,13 +54,14 @@ def read_feed_folder(spark: SparkSession, folder: str, assume_utf8: bool = False
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     listing = _numbered_listing(spark, files.inputFiles())
     readable = files.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _address("_metadata.file_path"), "modificationTime", "content"
+        _address("_metadata.file_path"), "modificationTime", "length", "content"
     )
     # Spark lists empty files but does not scan them.
     unread = listing.join(readable, "address", "left_anti")
     deliveries = readable.join(listing, "address").unionByName(unread, allowMissingColumns=True)
-    # As read, the largest files share one task and the small ones make a task per few dozen.
-    return _as_feed(deliveries, assume_utf8).hint("rebalance", "file_id")
+    feed = _as_feed(deliveries, assume_utf8)
+    # As read, every few dozen files would make a task of their own, however small they are.
+    return feed if _is_small(feed) else feed.hint("rebalance", "file_id")
 
 
 def stream_feed_folder(
@@ -74,23 +83,20 @@ def stream_feed_folder(
     return _as_feed(files.withColumn("file_id", F.coalesce(number, arrival)), assume_utf8)
 
 
-def on_all_cores(files: DataFrame) -> DataFrame:
-    """Spread a feed that is stored in too few pieces. A large feed is parsed where it is read."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() * 2 > cores:
-        return files
-    return files.repartition(cores, "file_id")
-
-
 def split_into_items(files: DataFrame) -> DataFrame:
     """One row of raw text per item, beside the file's other columns.
 
-    A file that gives no item keeps one row with a null ``item_no``; ``file_fault`` tells whether it
-    is ``malformed`` or has the ``wrong_root``. No content can make the job fail.
+    A file that gives no item keeps a row with a null ``item_no``; ``file_fault`` tells whether it
+    is ``malformed`` or has the ``wrong_root``. No content can make the job fail. A file of more
+    than ``LARGE_FILE_BYTES`` is shared among tasks.
     """
-    carried = [field for field in files.schema if field.name != feed_xml.DOCUMENT]
-    output = StructType(carried + from_arrow_type(feed_xml.ROW).fields)
-    return files.mapInArrow(feed_xml.split_documents, output)
+    if _stored_bytes(files) <= LARGE_FILE_BYTES:
+        return _parsed(_on_all_cores(files))
+    # A folder's listing knows each length, so there no file is read just to be measured.
+    length = F.col("length") if "length" in files.columns else F.octet_length(feed_xml.DOCUMENT)
+    whole = files.where(length.isNull() | (length <= LARGE_FILE_BYTES))
+    large = files.where(length > LARGE_FILE_BYTES)
+    return _parsed(_on_all_cores(whole)).unionByName(_parsed_in_pieces(large))
 
 
 def write_feed_folder(
@@ -113,6 +119,44 @@ def write_feed_folder(
     documents.write.option("maxRecordsPerFile", 1).text(folder)
 
 
+def _parsed(files: DataFrame) -> DataFrame:
+    carried = [field for field in files.schema if field.name != feed_xml.DOCUMENT]
+    output = StructType(carried + from_arrow_type(feed_xml.ROW).fields)
+    return files.mapInArrow(feed_xml.split_documents, output)
+
+
+def _parsed_in_pieces(files: DataFrame) -> DataFrame:
+    """Parse the pieces of large files side by side, then number the items through each file."""
+    piece = ["file_id", PIECE]
+    output = StructType([*files.schema, StructField(PIECE, IntegerType())])
+    pieces = files.mapInArrow(partial(cut_documents, piece_bytes=PIECE_BYTES), output)
+    # A last piece may hold no item, which must not look like a file without any.
+    parsed = _parsed(spread(pieces, *piece)).where(f"item_no IS NOT NULL OR {PIECE} = 0")
+    items = materialize(parsed)
+    sizes = items.groupBy(*piece).agg(F.count("item_no").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy(PIECE))
+    offsets = sizes.select(*piece, (so_far - F.col("size")).cast("int").alias("offset"))
+    numbered = lookup(items, offsets, piece).withColumn("item_no", F.expr("item_no + offset"))
+    return numbered.drop(PIECE, "offset")
+
+
+def _on_all_cores(files: DataFrame) -> DataFrame:
+    """Spread a small feed, which may be stored in one piece. A large one is parsed in place."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if _is_small(files) else files
+
+
+def _is_small(files: DataFrame) -> bool:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return _stored_bytes(files) <= cores * SMALL_FEED_BYTES_PER_CORE
+
+
+def _stored_bytes(files: DataFrame) -> int:
+    """The size of a feed's source as Spark knows it without a job. It affects only speed."""
+    sources = files._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return max(int(sources.apply(no).stats().sizeInBytes()) for no in range(sources.size()))
+
+
 def _numbered_listing(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Ids for the files of Spark's own listing. Only names pass through here, never content."""
     uris = sorted(uris, key=unquote)
@@ -138,5 +182,6 @@ def _as_feed(files: DataFrame, assume_utf8: bool) -> DataFrame:
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        "length",
         text.alias(feed_xml.DOCUMENT),
     )

@@ -1,8 +1,8 @@
-"""Cut XML documents into rows of raw text, one Arrow batch at a time.
+"""Turn XML documents into rows of raw text, one Arrow batch at a time.
 
-This is the only step of the feed that runs in Python. Spark's ``from_xml`` cannot do it faithfully:
-it drops blank text, loses the order of ``Artist`` and ``Author``, keeps markup inside text, and
-accepts content after the root element. Types and rules are applied afterwards, in Spark.
+This step runs in Python because Spark's ``from_xml`` cannot do it faithfully: that drops blank
+text, loses the order of ``Artist`` and ``Author``, keeps markup inside text, and accepts content
+after the root element. Types and rules are applied afterwards, in Spark.
 """
 
 import re
@@ -40,6 +40,9 @@ ROW = pa.struct(
     ]
 )
 
+# Faulty XML, an unknown encoding, and bytes that are not in their encoding.
+PARSE_ERRORS = (expat.ExpatError, LookupError, ValueError)
+
 CHUNK_SIZE = 1 << 20
 ROWS_PER_BATCH = 4096
 
@@ -77,7 +80,7 @@ def _rows(document: pa.Scalar) -> list[tuple]:
         rows = [(None, item_no, *_fields(item)) for item_no, item in enumerate(items, 1)]
     except WrongRoot:
         fault = "wrong_root"
-    except (expat.ExpatError, LookupError, ValueError):
+    except PARSE_ERRORS:
         fault = "malformed"
     return rows or [(fault,) + (None,) * (len(ROW) - 1)]
 

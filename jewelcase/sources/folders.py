@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Some file systems rename onto an existing file, so looking and renaming must be one step.
+_RENAMING = threading.Lock()
+
 
 class Folder:
     """A folder behind Hadoop's file system interface, with the session's settings."""
@@ -52,6 +56,8 @@ class Folder:
         finally:
             stream.close()
         target = self._new_path(self._path, name)
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        with _RENAMING:
+            renamed = not self._files.exists(target) and self._files.rename(draft, target)
+        if not renamed:
             self._files.delete(draft, False)
             raise FileExistsError(target.toString())

@@ -8,7 +8,10 @@ tables::
     LOCATION/versions/0000000007.json
 
 Until then, readers see the previous version, and a job that stops leaves nothing they can see. No
-file is ever changed or removed, so earlier versions stay readable. One job writes at a time.
+file is ever changed or removed, so earlier versions stay readable.
+
+Several jobs of one application may write to a store. Several applications may do so only on a file
+system that refuses to rename onto an existing file, as HDFS does and object stores do not.
 """
 
 from __future__ import annotations
@@ -25,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
-from jewelcase.operators.skew import lookup
-from jewelcase.schema import TABLES
+from jewelcase.operators.skew import matching
+from jewelcase.schema import TABLES, Table
 from jewelcase.session import run_together
 from jewelcase.sources.folders import Folder
 from jewelcase.sources.tables import Tables
@@ -35,7 +38,7 @@ log = logging.getLogger(__name__)
 
 
 class ConcurrentUpdate(RuntimeError):
-    """Another job published first. Nothing of this one is visible, and it can be run again."""
+    """Other jobs always published first. Nothing of this one is visible; it can be run again."""
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,15 @@ class Snapshot:
             rows.append(self._read(table, holding))
         return replace(self, paths=self.paths | kept), *rows
 
+    def rows_not_shared_with(self, other: Snapshot) -> Catalog:
+        """The catalogue's rows in the files that ``other`` lacks. All other rows are in both."""
+
+        def own_rows(table: Table) -> DataFrame:
+            files = set(self[table.name].inputFiles()) - set(other[table.name].inputFiles())
+            return self._read(table.name, [unquote(uri) for uri in sorted(files)])
+
+        return Catalog.build(own_rows)
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Mark rows for an audit table with the version that this draft will become."""
         return rows.withColumn("version", F.lit(self.version + 1))
@@ -113,8 +125,7 @@ class Snapshot:
         if len(files) <= 1:
             return list(files.values()), []
         located = rows.where(among).selectExpr(*keys.columns, "_metadata.file_path AS uri")
-        hits = lookup(located, keys, keys.columns, "left_semi", match_nulls=True)
-        uris = hits.select("uri").distinct().collect()
+        uris = matching(located, keys, keys.columns).select("uri").distinct().collect()
         holding = [files.pop(urlsplit(uri).path) for (uri,) in uris]
         return holding, list(files.values())
 
@@ -128,6 +139,7 @@ class Store:
     """The published versions at one location. A new location holds an empty catalogue."""
 
     MANIFEST_FIELDS = ("version", "schemas", "paths", "finished_runs", "summary")
+    MAX_ATTEMPTS = 5
 
     def __init__(self, spark: SparkSession, location: str):
         root = Folder(spark, location)
@@ -149,22 +161,21 @@ class Store:
         """Run ``change`` on the latest version and publish the draft that it returns.
 
         A ``run_id`` is published with the data. If that run has already finished this ``step``, as
-        after a stop between publishing and exiting, nothing is done.
+        after a stop between publishing and exiting, nothing is done. If another job publishes
+        first, ``change`` is run again on that job's version.
         """
-        base = self.latest()
-        if base.has_finished(run_id, step):
-            log.info("Step %d of run %s is already published in %s", step, run_id, self.location)
-            return base
-        finished = base.finished_runs | ({run_id: step} if run_id else {})
-        draft = change(replace(base, summary={}))
-        published = replace(draft, version=base.version + 1, finished_runs=finished)
-        manifest = json.dumps({n: getattr(published, n) for n in self.MANIFEST_FIELDS}, indent=1)
-        try:
-            self._versions.create_text(_file_name(published.version), manifest)
-        except FileExistsError as taken:
-            raise ConcurrentUpdate(f"{taken} was published by another job") from taken
-        log.info("Published %s version %d: %s", self.location, published.version, published.summary)
-        return published
+        for _ in range(self.MAX_ATTEMPTS):
+            base = self.latest()
+            if base.has_finished(run_id, step):
+                log.info("Step %d of %s is already published in %s", step, run_id, self.location)
+                return base
+            finished = base.finished_runs | ({run_id: step} if run_id else {})
+            draft = replace(change(replace(base, summary={})), finished_runs=finished)
+            try:
+                return self._publish(replace(draft, version=base.version + 1))
+            except FileExistsError:
+                log.warning("Another job published version %d first", base.version + 1)
+        raise ConcurrentUpdate(f"Other jobs keep publishing to {self.location}")
 
     def adopt(self, tables: Tables) -> Snapshot:
         """Start from existing ``cd``, ``disc`` and ``track`` tables without copying them.
@@ -180,6 +191,12 @@ class Store:
 
         return self.update(refer_to_tables, run_id=f"adopt {tables.folder}")
 
+    def _publish(self, snapshot: Snapshot) -> Snapshot:
+        manifest = {name: getattr(snapshot, name) for name in self.MANIFEST_FIELDS}
+        self._versions.create_text(_file_name(snapshot.version), json.dumps(manifest, indent=1))
+        log.info("Published %s version %d: %s", self.location, snapshot.version, snapshot.summary)
+        return snapshot
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jewelcase import schema
 from jewelcase.catalog import Catalog
-from jewelcase.sources.feed import read_feed
 
 SCHEMAS = {
     **{table.name: table.ddl for table in schema.TABLES},
@@ -31,10 +30,6 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def feed(self) -> DataFrame:
-        """The table ``feed_files``, ready to be parsed on all cores."""
-        return read_feed(self.spark, self.path("feed_files"))
-
     def catalog(self) -> Catalog:
         return Catalog.build(lambda table: self[table.name])
 

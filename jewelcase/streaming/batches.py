@@ -81,7 +81,7 @@ def merge_totals(
     draft, rows = base, additions.select(*keys, *merges)
     if table in base:
         rows = materialize(rows)
-        draft, stored = base.take_out({table: rows.select(*keys).distinct()})
+        draft, stored = base.take_out({table: rows.select(*keys)})
         rows = rows.unionByName(stored)
     merged = rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in merges.items()))
     return draft.append(**{table: merged})

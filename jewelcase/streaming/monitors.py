@@ -4,6 +4,8 @@ Each batch is reduced to totals before it meets the catalogue, so a best seller'
 becomes one row, and only the stored files that hold an affected total are rewritten.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,10 @@ from jewelcase.catalog import Catalog
 from jewelcase.functions.money import is_storable, to_cents, to_price
 from jewelcase.functions.text import clean_asin
 from jewelcase.operators import admission, items, lookups, statistics
-from jewelcase.operators.skew import known_keys, lookup
+from jewelcase.operators.skew import lookup, matching
+from jewelcase.operators.views import union_all
 from jewelcase.schema import PRICE
 from jewelcase.scratch import materialize
-from jewelcase.sources.feed import on_all_cores
 from jewelcase.sources.store import Snapshot, Store
 from jewelcase.streaming.batches import (
     EVERY_MINUTE,
@@ -47,29 +49,12 @@ def start_artist_statistics(
     store: Store, cd: DataFrame, files: DataFrame, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
     """Keep price totals per artist over ``cd`` and the CDs that loading ``files`` would add."""
-    columns = ["asin", "artist", "low_new_price", "low_used_price"]
-
-    def count(base: Snapshot, batch: DataFrame) -> Snapshot:
-        is_first = "counted_asins" not in base
-        valid = items.valid_items(on_all_cores(batch))
-        offers = materialize(admission.first_per_asin(valid, columns))
-        counted = known_keys(cd if is_first else base["counted_asins"], offers, "asin")
-        added = offers.join(counted, "asin", "left_anti")
-        if is_first:
-            added = added.unionByName(cd.select(*columns))
-        totals = added.groupBy("artist").agg(*statistics.price_totals())
-        draft = merge_totals(base, "artist_totals", ["artist"], totals, statistics.PRICE_TOTALS)
-        return draft.append(counted_asins=added.select("asin"))
-
-    return publish_batches(files, store, "artist_statistics", count, trigger)
+    return publish_batches(files, store, "artist_statistics", partial(_count_new_cds, cd), trigger)
 
 
 def artist_statistics(snapshot: Snapshot, cd: DataFrame) -> DataFrame:
     """Every artist's number of CDs and price figures so far; before any batch, those of ``cd``."""
-    if "artist_totals" in snapshot:
-        totals = snapshot["artist_totals"]
-    else:
-        totals = cd.groupBy("artist").agg(*statistics.price_totals())
+    totals = snapshot["artist_totals"] if "artist_totals" in snapshot else _artist_totals(cd)
     return totals.select("artist", "cd_count", *statistics.price_figures())
 
 
@@ -81,35 +66,8 @@ def start_price_activity(
     max_delay: str | None = None,
 ) -> StreamingQuery:
     """Count the price changes, their CDs and their unusable prices per date and label."""
-    day_and_cd = ["change_date", "asin"]
-
-    def count(base: Snapshot, batch: DataFrame) -> Snapshot:
-        cents = to_cents("new_price")
-        usable = F.when(is_storable(cents), cents)
-        per_cd = batch.groupBy(
-            F.to_date("changed_at").alias("change_date"), clean_asin().alias("asin")
-        ).agg(
-            F.count("*").alias("change_count"),
-            F.count_if(usable.isNull()).alias("bad_price_count"),
-            to_price(F.min(usable)).alias("min_price"),
-            to_price(F.max(usable)).alias("max_price"),
-        )
-        per_cd = materialize(per_cd)
-        first_seen = per_cd.select(*day_and_cd).dropna()
-        if "active_asins" in base:
-            earliest = per_cd.agg(F.min("change_date")).first()[0]
-            seen = base["active_asins"].where(F.col("change_date") >= earliest)
-            first_seen = materialize(first_seen.join(seen, day_and_cd, "left_anti"))
-        counted = per_cd.withColumn("asin_count", F.lit(0)).unionByName(
-            first_seen.withColumn("asin_count", F.lit(1)), allowMissingColumns=True
-        )
-        labelled = counted.join(cd.select("asin", "label"), "asin", "left")
-        keys = ["change_date", "label"]
-        draft = merge_totals(base, "price_activity", keys, labelled, _ACTIVITY_TOTALS)
-        return draft.append(active_asins=first_seen)
-
     distinct = without_copies(changes, "change_id", "changed_at", max_delay)
-    return publish_batches(distinct, store, "price_activity", count, trigger)
+    return publish_batches(distinct, store, "price_activity", partial(_count_changes, cd), trigger)
 
 
 def price_activity(snapshot: Snapshot) -> DataFrame:
@@ -124,18 +82,7 @@ def start_lookup_hits(
     max_delay: str | None = None,
 ) -> StreamingQuery:
     """Count the CD, disc and artist lookups per hour, and those that ``catalog`` can answer."""
-    answers = materialize(lookups.answerable(catalog).withColumn("hit", F.lit(True)))
-
-    def count(base: Snapshot, batch: DataFrame) -> Snapshot:
-        # date_trunc would take the time through the session's zone, which may skip an hour.
-        midnight = F.to_date("requested_at").cast("timestamp_ntz")
-        hour_start = F.timestamp_add("HOUR", F.hour("requested_at"), midnight).alias("hour_start")
-        asked = batch.groupBy(hour_start, *lookups.ARGUMENTS).agg(F.expr("count(*) request_count"))
-        answered = lookup(asked, answers, lookups.ARGUMENTS, "left", match_nulls=True)
-        totals = answered.withColumn("hit_count", F.expr("if(hit, request_count, 0)"))
-        keys = ["hour_start", "request_type"]
-        return merge_totals(base, "lookup_hits", keys, totals, _HIT_TOTALS)
-
+    count = partial(_count_lookups, materialize(lookups.answerable(catalog)))
     monitored = lookups.used_arguments(lookups.of_type(requests, "cd", "disc", "artist"))
     distinct = without_copies(monitored, "request_id", "requested_at", max_delay)
     return publish_batches(distinct, store, "lookup_hits", count, trigger)
@@ -143,3 +90,60 @@ def start_lookup_hits(
 
 def lookup_hits(snapshot: Snapshot) -> DataFrame:
     return snapshot.get("lookup_hits", LOOKUP_HITS)
+
+
+def _count_new_cds(cd: DataFrame, base: Snapshot, files: DataFrame) -> Snapshot:
+    """Add each CD to its artist's totals once; ``counted_asins`` remembers which ones were."""
+    columns = ["asin", "artist", "low_new_price", "low_used_price"]
+    offers = materialize(admission.first_per_asin(items.valid_items(files), columns))
+    if "counted_asins" in base:
+        added = offers.join(matching(base["counted_asins"], offers, ["asin"]), "asin", "left_anti")
+    else:
+        added = offers.join(cd, "asin", "left_anti").unionByName(cd.select(*columns))
+    totals = _artist_totals(added)
+    draft = merge_totals(base, "artist_totals", ["artist"], totals, statistics.PRICE_TOTALS)
+    return draft.append(counted_asins=added.select("asin"))
+
+
+def _artist_totals(cd: DataFrame) -> DataFrame:
+    return cd.groupBy("artist").agg(*statistics.price_totals())
+
+
+def _count_changes(cd: DataFrame, base: Snapshot, changes: DataFrame) -> Snapshot:
+    """Add to the daily rows. A CD counts once a day; ``active_asins`` remembers on which it has."""
+    day_and_cd = ["change_date", "asin"]
+    per_cd = materialize(_daily_totals_per_cd(changes))
+    first_seen = per_cd.select(*day_and_cd).dropna()
+    if "active_asins" in base:
+        earliest = per_cd.agg(F.min("change_date")).first()[0]
+        recent = base["active_asins"].where(F.col("change_date") >= earliest)
+        first_seen = first_seen.join(matching(recent, per_cd, day_and_cd), day_and_cd, "left_anti")
+    counts = union_all(per_cd, first_seen.selectExpr("*", "1 AS asin_count"))
+    labels = matching(cd.select("asin", "label"), per_cd, ["asin"])
+    totals = counts.fillna(0, ["asin_count"]).join(labels, "asin", "left")
+    draft = merge_totals(base, "price_activity", ["change_date", "label"], totals, _ACTIVITY_TOTALS)
+    return draft.append(active_asins=first_seen)
+
+
+def _daily_totals_per_cd(changes: DataFrame) -> DataFrame:
+    cents = to_cents("new_price")
+    usable = F.when(is_storable(cents), cents)
+    day_and_cd = F.to_date("changed_at").alias("change_date"), clean_asin().alias("asin")
+    return changes.groupBy(*day_and_cd).agg(
+        F.count("*").alias("change_count"),
+        F.count_if(usable.isNull()).alias("bad_price_count"),
+        to_price(F.min(usable)).alias("min_price"),
+        to_price(F.max(usable)).alias("max_price"),
+    )
+
+
+def _count_lookups(answerable: DataFrame, base: Snapshot, requests: DataFrame) -> Snapshot:
+    # date_trunc would take the time through the session's zone, which may skip an hour.
+    midnight = F.to_date("requested_at").cast("timestamp_ntz")
+    hour_start = F.timestamp_add("HOUR", F.hour("requested_at"), midnight).alias("hour_start")
+    asked = materialize(requests.groupBy(hour_start, *lookups.ARGUMENTS).count())
+    hits = matching(answerable, asked, lookups.ARGUMENTS).withColumn("hit", F.lit(True))
+    totals = lookup(asked, hits, lookups.ARGUMENTS, "left", match_nulls=True).selectExpr(
+        "hour_start", "request_type", "count AS request_count", "if(hit, count, 0) AS hit_count"
+    )
+    return merge_totals(base, "lookup_hits", ["hour_start", "request_type"], totals, _HIT_TOTALS)

@@ -105,6 +105,13 @@ class Shelf:
     def sizes(self, asin: str) -> tuple[int, int]:
         return len(self.discs[asin]), len(self.tracks[asin])
 
+    def all_rows(self) -> Counter:
+        blank = (None,) * 4
+        rows = [("cd", c[0], None, None, c[3], c[1], c[2], *c[4:]) for c in self.cds.values()]
+        rows += [("disc", *d, None, None, *blank) for own in self.discs.values() for d in own]
+        tracks = (track for own in self.tracks.values() for track in own)
+        return Counter(rows + [("track", *t[:2], t[3], t[2], *blank) for t in tracks])
+
     def one_row_per_track(self) -> list[tuple]:
         return [
             (*cd, disc, *track)
@@ -340,6 +347,11 @@ class Model:
             label = shelf.cds[asin][2]
             yield row_no, asin, artist, title, label, *shelf.prices(asin), *shelf.sizes(asin)
 
+    def refresh_changelog(self):
+        before, after = self.shelf().all_rows(), self.maintained(self.loaded_shelf()).all_rows()
+        yield from (("removed", *row) for row in before - after)
+        yield from (("added", *row) for row in after - before)
+
     def catalog_as_of(self):
         shelf = self.maintained(self.shelf(), datetime(2024, 2, 15))
         return [(asin, *shelf.prices(asin), *shelf.sizes(asin)) for asin in shelf.cds]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jewelcase.operators import ordered, repricing, skew
 from jewelcase.operators.components import connected_components, links_by_shared_key
 from jewelcase.schema import CD, PRICE_CHANGES
+from jewelcase.sources import feed
 from tests.support.frames import assert_same_rows, final_plan, frame, rows_of, settings
 from tests.support.model import Shelf, clusters, grouped
 from tests.support.queries import QUERIES, assert_result
@@ -37,6 +38,13 @@ def test_result_is_the_same_when_groups_are_sliced(spark, awkward_dir, name):
         assert_result(name, QUERIES[name](spark, awkward_dir), awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["feed_file_audit", "unnest_tracks", "stream_load_catalog"])
+def test_result_is_the_same_when_large_files_are_cut(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 300)
+    monkeypatch.setattr(feed, "PIECE_BYTES", 700)
+    assert_result(name, QUERIES[name](spark, awkward_dir), awkward_dir)
+
+
 def test_sliced_windows_equal_plain_ones_also_for_a_hot_null(spark):
     rng = random.Random(1)
     keys = ["hot"] * 4 + [None] * 3 + list("abc")

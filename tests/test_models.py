@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jewelcase.catalog import Catalog
 from jewelcase.models import release_matching, used_price
 from jewelcase.plans import quality
-from jewelcase.schema import CD, TRACK
+from jewelcase.schema import CD, DISC, TRACK
 from jewelcase.sources.tables import Tables
 from tests.support.frames import assert_same_rows, frame, rows_of
 from tests.support.model import grouped, model_of
@@ -104,6 +104,26 @@ def test_respelled_copies_are_matched_and_unstored_cds_are_not(spark, medium_dir
     assert mean(asin in found for asin in unstored) <= 0.02
 
 
+def test_a_respelled_cd_is_matched_within_a_crowd_of_editions(spark):
+    names = ("Reed & Wire", "Harbour", "Low Tide")
+    cds = [(f"E{no}", *names, Decimal(1), Decimal(500 + no) / 100) for no in range(300)]
+    tracks = [(cd[0], 1, title, 1) for cd in cds for title in ("Ebb", "Flood")]
+    staged_cd = [(1, "NEW", "Reed & Wira", "Harbour", "LOW TIDE", Decimal(1), Decimal("6.005"))]
+    staged_tracks = [(1, "NEW", 1, "ebb", 1), (2, "NEW", 1, "flood", 2)]
+    no_discs = frame(spark, [], DISC.ddl)
+
+    matches = release_matching.match_releases(
+        Catalog(
+            frame(spark, staged_cd, CD.staged_ddl),
+            no_discs,
+            frame(spark, staged_tracks, TRACK.staged_ddl),
+        ),
+        Catalog(frame(spark, cds, CD.ddl), no_discs, frame(spark, tracks, TRACK.ddl)),
+    )
+
+    assert matches.count() == 1
+
+
 def test_matches_pair_unstored_staged_rows_with_stored_cds(spark, data_dir):
     stored = model_of(data_dir).shelf().cds
     matches = quality.match_staged_releases(spark, data_dir).collect()

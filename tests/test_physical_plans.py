@@ -6,6 +6,7 @@ import pytest
 
 from jewelcase.operators import items, lookups, statistics
 from jewelcase.plans import browsing
+from jewelcase.sources import feed
 from tests.support.frames import final_plan, settings
 from tests.support.queries import QUERIES
 
@@ -43,9 +44,9 @@ def test_each_labels_top_is_cut_before_the_shuffle(awkward):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
-def test_a_feed_in_many_pieces_is_parsed_once_and_validated_without_a_shuffle(awkward, tmp_path):
-    awkward["feed_files"].repartition(4).write.parquet(str(tmp_path / "pieces"))
-    plan = final_plan(items.valid_items(awkward.spark.read.parquet(str(tmp_path / "pieces"))))
+def test_a_large_feed_is_parsed_once_and_validated_without_a_shuffle(awkward, monkeypatch):
+    monkeypatch.setattr(feed, "SMALL_FEED_BYTES_PER_CORE", 0)
+    plan = final_plan(items.valid_items(awkward["feed_files"]))
     assert "Exchange" not in plan
     assert plan.count("MapInArrow") == plan.count("slice(discs") == 1
 
