@@ -8,7 +8,6 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
 from jewelcase.functions.text import clean_asin
@@ -16,6 +15,7 @@ from jewelcase.operators import deletes, repricing
 from jewelcase.operators.skew import lookup, matching
 from jewelcase.schema import TABLES
 from jewelcase.scratch import materialize
+from jewelcase.session import run_together
 from jewelcase.sources.store import Snapshot, Store
 
 
@@ -26,9 +26,11 @@ def apply_price_changes(base: Snapshot, changes: DataFrame) -> Snapshot:
         changes = materialize(lookup(changes, handled, ["change_id"], "left_anti"))
     draft, cd = base.take_out({"cd": changes.select(clean_asin().alias("asin"))})
     draft = draft.append(price_outcomes=base.stamp(repricing.ledger(cd, changes)))
-    entries = draft["price_outcomes"].where(F.col("version") > base.version)
+    entries = draft.just_appended("price_outcomes")
     closing = materialize(repricing.closing_prices(entries))
-    return draft.append(cd=repricing.with_prices(cd, closing)).noting(cds_updated=closing.count())
+    updated, refused = run_together(base.spark, [closing.count, repricing.refused(entries).count])
+    repriced = draft.append(cd=repricing.with_prices(cd, closing))
+    return repriced.noting(cds_updated=updated, changes_refused=refused)
 
 
 def update_prices(store: Store, changes: DataFrame, run_id: str | None = None) -> Snapshot:
@@ -56,7 +58,7 @@ def update_price(store: Store, asin: str, price: Decimal, run_id: str | None = N
 
 def refused_changes(snapshot: Snapshot) -> DataFrame:
     """The price changes that this version refused; ``status`` is the reason."""
-    return snapshot.latest_entries("price_outcomes").where(F.col("status").isin(repricing.REFUSALS))
+    return repricing.refused(snapshot.latest_entries("price_outcomes"))
 
 
 def remove_targets(base: Snapshot, requests: DataFrame) -> Snapshot:

@@ -72,11 +72,16 @@ class Snapshot:
     def append(self, **tables: DataFrame) -> Snapshot:
         """Add rows to tables, creating those that are new. The tables are written side by side."""
         schemas = {name: rows.schema.toNullable().toDDL() for name, rows in tables.items()}
-        folders = {name: f"{self.location}/data/{name}/{uuid.uuid4().hex}" for name in tables}
-        run_together(self.spark, [partial(tables[n].write.parquet, folders[n]) for n in tables])
+        folders = {name: f"data/{name}/{uuid.uuid4().hex}" for name in tables}
+        writes = [partial(tables[n].write.parquet, self._absolute(folders[n])) for n in tables]
+        run_together(self.spark, writes)
         paths = {name: [*self.paths.get(name, []), folders[name]] for name in tables}
         return replace(self, schemas=schemas | self.schemas, paths=self.paths | paths)
 
+    def just_appended(self, table: str) -> DataFrame:
+        """The rows of the last append to a table, read back from their files."""
+        return self._read(table, self.paths[table][-1:])
+
     def overwrite(self, **tables: DataFrame) -> Snapshot:
         return replace(self, paths=self.paths | dict.fromkeys(tables, [])).append(**tables)
 
@@ -101,7 +106,7 @@ class Snapshot:
 
         def own_rows(table: Table) -> DataFrame:
             files = set(self[table.name].inputFiles()) - set(other[table.name].inputFiles())
-            return self._read(table.name, [unquote(uri) for uri in sorted(files)])
+            return self._read(table.name, [self._relative(uri) for uri in sorted(files)])
 
         return Catalog.build(own_rows)
 
@@ -121,7 +126,7 @@ class Snapshot:
         self, table: str, keys: DataFrame, among: Column | str
     ) -> tuple[list[str], list[str]]:
         rows = self[table]
-        files = {urlsplit(uri).path: unquote(uri) for uri in rows.inputFiles()}
+        files = {urlsplit(uri).path: self._relative(uri) for uri in rows.inputFiles()}
         if len(files) <= 1:
             return list(files.values()), []
         located = rows.where(among).selectExpr(*keys.columns, "_metadata.file_path AS uri")
@@ -132,7 +137,15 @@ class Snapshot:
     def _read(self, table: str, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.schemas[table]).limit(0)
-        return self.spark.read.schema(self.schemas[table]).parquet(*paths)
+        return self.spark.read.schema(self.schemas[table]).parquet(*map(self._absolute, paths))
+
+    def _relative(self, uri: str) -> str:
+        """A file of the store's own is named from its root, so that the store can be moved."""
+        path = unquote(uri).replace(":///", ":/", 1)
+        return path.removeprefix(f"{self.location}/")
+
+    def _absolute(self, path: str) -> str:
+        return path if urlsplit(path).scheme else f"{self.location}/{path}"
 
 
 class Store:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jewelcase.operators.skew import matching
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
 
@@ -51,23 +52,52 @@ def publish_batches(
             store.update(lambda base: change(base, _in_session(batch, spark)), run_id, batch_no)
 
     writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
-    with _defaults(spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{store.location}/streams/{name}").start()
+    return writer.option("checkpointLocation", f"{store.location}/streams/{name}").start()
 
 
-def without_copies(
-    log: DataFrame, id_column: str, time_column: str, max_delay: str | None
-) -> DataFrame:
-    """Pass on each id of a streamed log once.
+def publish_new_calls(
+    log: DataFrame,
+    store: Store,
+    name: str,
+    change: Callable[[Snapshot, DataFrame], Snapshot],
+    trigger: Trigger,
+    max_delay: str | None,
+) -> StreamingQuery:
+    """Like :func:`publish_batches`, but ``change`` sees each call once, however often it is logged.
+
+    The first two columns of ``log`` are the id and the time. With a ``max_delay``, such as
+    ``'8 days'``, the recent ids are the stream's state and rows later than that are dropped.
+    Without one no row is too late, so the calls are kept in the table ``NAME_calls``, which can
+    grow where state cannot. A copy has its original's time, so only recent files are searched.
+    """
+    id_column, time_column = log.columns[:2]
+    if max_delay:
+        timed = log.withColumn("event_time", F.col(time_column).cast("timestamp"))
+        recent = timed.withWatermark("event_time", max_delay)
+        distinct = recent.dropDuplicates([id_column, "event_time"]).drop("event_time")
+        with _defaults(store.spark, STATE_SETTINGS):
+            return publish_batches(distinct, store, name, change, trigger)
+
+    table = f"{name}_calls"
+
+    def change_by_new_calls(base: Snapshot, batch: DataFrame) -> Snapshot:
+        calls = batch.distinct()
+        if table in base:
+            seen = matching(base[table].where(not_before(batch, time_column)), batch, [id_column])
+            calls = calls.join(seen, id_column, "left_anti")
+        draft = base.append(**{table: calls})
+        return change(draft, draft.just_appended(table))
+
+    return publish_batches(log, store, name, change_by_new_calls, trigger)
+
+
+def not_before(batch: DataFrame, column: str) -> Column:
+    """Whether ``column`` is at or after its least value in ``batch``.
 
-    By default every id is remembered and no row is too late. A ``max_delay``, such as ``'8 days'``,
-    bounds the state instead, at the price of dropping rows that arrive later than that.
+    The value is looked up now, because Parquet skips older files only for a constant.
     """
-    if max_delay is None:
-        return log.dropDuplicates([id_column])
-    timed = log.withColumn("event_time", F.col(time_column).cast("timestamp"))
-    recent = timed.withWatermark("event_time", max_delay)
-    return recent.dropDuplicates([id_column, "event_time"]).drop("event_time")
+    earliest = batch.agg(F.min(column).cast("string")).first()[0]
+    return F.col(column) >= F.lit(earliest).cast(batch.schema[column].dataType)
 
 
 def merge_totals(

@@ -23,8 +23,9 @@ from jewelcase.streaming.batches import (
     EVERY_MINUTE,
     Trigger,
     merge_totals,
+    not_before,
     publish_batches,
-    without_copies,
+    publish_new_calls,
 )
 
 PRICE_ACTIVITY = (
@@ -66,8 +67,9 @@ def start_price_activity(
     max_delay: str | None = None,
 ) -> StreamingQuery:
     """Count the price changes, their CDs and their unusable prices per date and label."""
-    distinct = without_copies(changes, "change_id", "changed_at", max_delay)
-    return publish_batches(distinct, store, "price_activity", partial(_count_changes, cd), trigger)
+    log = changes.select("change_id", "changed_at", "asin", "new_price")
+    count = partial(_count_changes, cd)
+    return publish_new_calls(log, store, "price_activity", count, trigger, max_delay)
 
 
 def price_activity(snapshot: Snapshot) -> DataFrame:
@@ -84,8 +86,8 @@ def start_lookup_hits(
     """Count the CD, disc and artist lookups per hour, and those that ``catalog`` can answer."""
     count = partial(_count_lookups, materialize(lookups.answerable(catalog)))
     monitored = lookups.used_arguments(lookups.of_type(requests, "cd", "disc", "artist"))
-    distinct = without_copies(monitored, "request_id", "requested_at", max_delay)
-    return publish_batches(distinct, store, "lookup_hits", count, trigger)
+    log = monitored.select("request_id", "requested_at", *lookups.ARGUMENTS)
+    return publish_new_calls(log, store, "lookup_hits", count, trigger, max_delay)
 
 
 def lookup_hits(snapshot: Snapshot) -> DataFrame:
@@ -115,8 +117,7 @@ def _count_changes(cd: DataFrame, base: Snapshot, changes: DataFrame) -> Snapsho
     per_cd = materialize(_daily_totals_per_cd(changes))
     first_seen = per_cd.select(*day_and_cd).dropna()
     if "active_asins" in base:
-        earliest = per_cd.agg(F.min("change_date")).first()[0]
-        recent = base["active_asins"].where(F.col("change_date") >= earliest)
+        recent = base["active_asins"].where(not_before(per_cd, "change_date"))
         first_seen = first_seen.join(matching(recent, per_cd, day_and_cd), day_and_cd, "left_anti")
     counts = union_all(per_cd, first_seen.selectExpr("*", "1 AS asin_count"))
     labels = matching(cd.select("asin", "label"), per_cd, ["asin"])

@@ -19,7 +19,7 @@ from jewelcase.operators.skew import lookup
 from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
-from jewelcase.streaming.batches import EVERY_MINUTE, Trigger, publish_batches
+from jewelcase.streaming.batches import EVERY_MINUTE, Trigger, not_before, publish_batches
 
 CURRENT = "current_prices"
 LEDGER = "price_ledger"
@@ -45,24 +45,22 @@ def apply_batch(cd: DataFrame, base: Snapshot, batch: DataFrame) -> Snapshot:
     changes = batch.select(clean_asin().alias("asin"), *ORDER, "new_price")
     draft, prices = base, current_prices(base, cd)
     if LEDGER in base:
-        earliest = changes.groupBy("asin").agg(F.min("changed_at").alias("start"))
-        starts = materialize(earliest.dropna())
+        starts = materialize(changes.groupBy("asin").agg(F.min("changed_at").alias("changed_at")))
         draft, prices = draft.take_out({CURRENT: starts.select("asin")})
         draft, undone = _cut_ledger(draft, starts)
         prices = materialize(_moved(prices, undone, backwards=True))
         changes = union_all(changes, undone.select(*changes.columns))
 
-    entries = materialize(repricing.ledger(prices, changes).where("status <> 'unknown_asin'"))
-    return draft.append(**{LEDGER: entries, CURRENT: _moved(prices, entries)})
+    entries = repricing.ledger(prices, changes).where("status <> 'unknown_asin'")
+    draft = draft.append(**{LEDGER: entries})
+    return draft.append(**{CURRENT: _moved(prices, draft.just_appended(LEDGER))})
 
 
 def _cut_ledger(base: Snapshot, starts: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Take each CD's entries from its ``start`` on out of the ledger, and return them as well."""
-    earliest = starts.agg(F.min("start").cast("string")).first()[0]
-    # A constant lets Parquet's statistics skip the older files.
-    recent = F.col("changed_at") >= F.lit(earliest).cast("timestamp_ntz")
-    overtaken = lookup(base[LEDGER].where(recent), starts, ["asin"]).where("changed_at >= start")
-    undone = materialize(overtaken.drop("start"))
+    """Take out each CD's entries from its time in ``starts`` on, and return them as well."""
+    recent = not_before(starts, "changed_at")
+    candidates = lookup(base[LEDGER].where(recent), starts.toDF("asin", "start"), ["asin"])
+    undone = materialize(candidates.where("changed_at >= start").drop("start"))
     if undone.isEmpty():
         return base, undone
     draft, rows = base.take_out({LEDGER: undone.select("change_id")}, among=recent)

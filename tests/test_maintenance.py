@@ -45,10 +45,13 @@ def test_the_used_price_follows_every_change(spark):
 
 
 def test_single_changes_report_what_they_did(one_cd):
-    assert maintenance.update_price(one_cd, "A1 ", Decimal("3")).summary == {"cds_updated": 1}
-    assert maintenance.update_price(one_cd, "a1", Decimal("4")).summary == {"cds_updated": 0}
+    applied = maintenance.update_price(one_cd, "A1 ", Decimal("3"))
+    unknown = maintenance.update_price(one_cd, "a1", Decimal("4"))
     refused = maintenance.update_price(one_cd, "A1", Decimal("1e25"))
 
+    assert applied.summary == {"cds_updated": 1, "changes_refused": 0}
+    assert unknown.summary == {"cds_updated": 0, "changes_refused": 0}
+    assert refused.summary == {"cds_updated": 0, "changes_refused": 1}
     assert rows_of(maintenance.refused_changes(refused).select("status")) == [("bad_price",)]
     assert rows_of(refused["cd"].select(*repricing.PRICES)) == [(Decimal("3.00"), Decimal("1.51"))]
 
@@ -60,7 +63,7 @@ def test_a_log_that_is_sent_again_or_has_grown_applies_each_change_once(store, a
     maintenance.update_prices(store, changes)
     again = maintenance.update_prices(store, changes)
 
-    assert again.summary == {"cds_updated": 0}
+    assert again.summary == {"cds_updated": 0, "changes_refused": 0}
     assert_result("update_new_price", again["cd"], awkward.folder)
     outcomes = again["price_outcomes"].drop("changed_at", "new_price", "version")
     assert_result("rescale_used_price", outcomes, awkward.folder)
