@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jewelcase.operators.skew import grouped_by_struct, lookup
-from jewelcase.scratch import materialize
+from jewelcase.scratch import materialize, materialize_as_table
 
 _OFFERS = "node string, rank bigint, component string"
 
@@ -21,6 +21,7 @@ def links_by_shared_key(members: DataFrame) -> DataFrame:
 
     Every node is linked to its key's least node only, so a key of n nodes gives n - 1 links.
     """
+    members = materialize_as_table(members)
     ends = F.min("node").alias("hub"), F.max("node").alias("last")
     shared = grouped_by_struct(members, "key", *ends).where("hub <> last").drop("last")
     return lookup(members, shared, ["key"]).where("node <> hub").selectExpr("node AS a", "hub AS b")
@@ -60,7 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _tidied(links: DataFrame) -> DataFrame:
     ends = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ends.distinct())
+    return materialize_as_table(ends.distinct())
 
 
 def _first_within_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

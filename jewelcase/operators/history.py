@@ -151,12 +151,11 @@ def outlying_prices(changes: DataFrame, factor: float) -> DataFrame:
     The usual price is the exact lower median of all prices asked for that ASIN. It is read from the
     counts per distinct price, so a best seller that resends one price adds a single row.
     """
-    asked = (
-        changes.where("asin IS NOT NULL AND new_price >= 0")
-        .select("change_id", clean_asin().alias("asin"), to_cents("new_price").alias("cents"))
-        .distinct()
+    asked = changes.where("asin IS NOT NULL AND new_price >= 0").select(
+        "change_id", clean_asin().alias("asin"), to_cents("new_price").alias("cents")
     )
-    histogram = materialize(asked.groupBy("asin", "cents").agg(F.count("*").alias("times")))
+    per_price = asked.distinct().groupBy("asin", "cents")
+    histogram = materialize(per_price.agg(F.count("*").alias("times")))
     ranked = ordered.along_groups(histogram, ["asin"], ["cents"], rank=ordered.running_sum("times"))
     middles = histogram.groupBy("asin").agg(F.expr("(sum(times) + 1) div 2 AS middle"))
     medians = (
@@ -176,6 +175,7 @@ def outlying_prices(changes: DataFrame, factor: float) -> DataFrame:
             direction.alias("direction"),
         )
         .dropna(subset="direction")
+        .distinct()
     )
 
 

@@ -58,7 +58,8 @@ def scan(files: DataFrame) -> DataFrame:
     """Typed rows for a feed: one per item, and one with a null ``item_no`` per file without any.
 
     ``discs`` holds only the discs before the first one without tracks; a load never looks further.
-    Each number comes with an error column that says why it is null, and text is not trimmed.
+    Each number comes with an error column that says why it is null. Text is not trimmed, except
+    that ``asin`` is ``asin_text`` without trailing spaces.
     """
     values, derived = _typing_steps()
     typed = split_into_items(files).withColumns(values).withColumns(derived)
@@ -163,7 +164,7 @@ def _typing_steps() -> tuple[dict[str, Column], dict[str, Column]]:
     """The two projections of :func:`scan`, built once because that takes hundreds of JVM calls."""
     trackless = F.transform("discs", lambda disc: F.size(disc.tracks) == 0)
     values = {
-        "asin": F.nullif(clean_asin(), F.lit("")),
+        "asin": F.nullif(clean_asin("asin_text"), F.lit("")),
         "declared_discs": parse_integer(F.col("declared_text")),
         "new_cents": parse_amount(F.col("new_text")),
         "used_cents": parse_amount(F.col("used_text")),

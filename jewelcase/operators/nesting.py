@@ -12,7 +12,8 @@ from jewelcase.schema import DISC, TRACK
 
 def discs_with_tracks(track: DataFrame) -> DataFrame:
     """``asin, discs`` for the CDs that have tracks, leaving out trackless discs."""
-    return _nested(views.common_names(track, TRACK), ["asin"], disc_rows=F.lit(1))
+    tracks = views.common_names(track, TRACK).repartition("asin")
+    return _nested(tracks, ["asin"], disc_rows=F.lit(1))
 
 
 def details(catalog: Catalog) -> DataFrame:
@@ -42,8 +43,9 @@ def bounded_details(catalog: Catalog) -> DataFrame:
     sliced = ordered_slices(views.disc_entries(oversized), playing_order, split.hot_rows)
     so_far = F.sum("count").over(Window.partitionBy("asin").orderBy(SLICE))
     first_entry_no = (so_far - F.col("count") + 1).cast("int").alias("first_entry_no")
-    heads = sliced.groupBy(*part).count().select(*part, first_entry_no)
-    parts = _nested(sliced, part, F.lit(1)).join(heads.join(views.listing(oversized), "asin"), part)
+    heads = sliced.rows.groupBy(*part).count().select(*part, first_entry_no)
+    listed = heads.join(views.listing(oversized), "asin")
+    parts = _nested(sliced.apart(), part, disc_rows=F.lit(1)).join(listed, part)
     return whole.unionByName(parts.drop(SLICE))
 
 
@@ -67,20 +69,21 @@ def _children(catalog: Catalog) -> DataFrame:
 
 
 def _whole_records(cd: DataFrame, children: DataFrame) -> DataFrame:
-    nested = _nested(children, ["asin"], disc_rows=F.count_if(F.isnull("title")))
+    nested = _nested(children.repartition("asin"), ["asin"], F.count_if(F.isnull("title")))
     counted = nested.selectExpr("*", "bigint(size(discs)) AS disccnt").where("disccnt > 0")
     listed = cd.withColumnsRenamed(views.LISTING_NAMES).join(counted, "asin")
     return listed.select(*LISTING_COLUMNS, "discs")
 
 
 def _nested(rows: DataFrame, keys: list[str], disc_rows: Column) -> DataFrame:
-    """Per ``keys``, the array ``discs``, in which each disc number appears ``disc_rows`` times."""
+    """Per ``keys``, the array ``discs``, in which each disc number appears ``disc_rows`` times.
+
+    ``rows`` come partitioned by ``keys``, so that one shuffle serves both levels of grouping.
+    """
     tracks = "collect_list(if(title IS NULL, NULL, struct(track_number AS number, title)))"
     discs = "collect_list(array_repeat(struct(disc_number AS number, tracks), int(disc_rows)))"
-    # One shuffle serves both levels of grouping.
     return (
-        rows.repartition(*keys)
-        .groupBy(*keys, "disc_number")
+        rows.groupBy(*keys, "disc_number")
         .agg(F.sort_array(F.expr(tracks)).alias("tracks"), disc_rows.alias("disc_rows"))
         .groupBy(*keys)
         .agg(F.sort_array(F.flatten(F.expr(discs))).alias("discs"))

@@ -83,7 +83,7 @@ def along_groups(
 
     slice_keys = [*keys, SLICE]
     sliced = ordered_slices(split.hot, [*keys, *order], split.hot_rows)
-    summaries = sliced.groupBy(*slice_keys).agg(
+    summaries = sliced.rows.groupBy(*slice_keys).agg(
         *(m.summarise_slice(F.struct(*order)).alias(name) for name, m in measures.items())
     )
     slices = Window.partitionBy(*keys).orderBy(SLICE)
@@ -91,7 +91,7 @@ def along_groups(
         *slice_keys,
         *(m.across_slices(F.col(n), slices).alias(f"carried_{n}") for n, m in measures.items()),
     )
-    windowed = _within(sliced, slice_keys, order, measures)
+    windowed = _within(sliced.apart(), slice_keys, order, measures)
     hot = lookup(windowed, carried, slice_keys, match_nulls=True)
     combined = (m.combine(F.col(n), F.col(f"carried_{n}")).alias(n) for n, m in measures.items())
     return ordinary.unionByName(hot.select(*rows.columns, *combined))

@@ -78,7 +78,7 @@ def release_families(catalog: Catalog) -> DataFrame:
     cds = catalog.cd.selectExpr("asin AS node")
     discs = _content(catalog.track, DISC_KEY, ["track_number"])
     members = lookup(discs.selectExpr("asin AS node", "content AS key"), cds, ["node"], "left_semi")
-    placed = _in_components(cds, materialize(members))
+    placed = _in_components(cds, members)
     families = placed.groupBy("component").agg(
         F.min("node").alias("family_asin"), F.count("*").alias("family_size")
     )

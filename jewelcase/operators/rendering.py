@@ -48,8 +48,8 @@ def detail_reports(records: DataFrame) -> DataFrame:
 def with_previews(items: DataFrame) -> DataFrame:
     """Add ``preview``, each item as labelled lines.
 
-    No catalogue rule applies. The first missing or unreadable value ends the preview with an error
-    line that names it.
+    No catalogue rule applies, so even the ASIN is shown untrimmed. The first missing or unreadable
+    value ends the preview with an error line that names it.
     """
 
     def line(name: str, *parts: Column | str) -> Column:
@@ -62,7 +62,7 @@ def with_previews(items: DataFrame) -> DataFrame:
         return F.array_prepend(tracks, line("DiscNumber", "\tDiscNumber: ", disc.number))
 
     fields = {
-        "ASIN": F.col("asin"),
+        "ASIN": F.col("asin_text"),
         "Artist": F.col("artist"),
         "Title": F.col("title"),
         "Label": F.col("label"),

@@ -25,7 +25,7 @@ from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize
 
 MISS_RATE = 0.001
-BAND_WIDTH = 3
+BAND_WIDTH = 4
 FIRST_WAVE = 16
 WAVE_GROWTH = 4
 # Keeps floating-point error from filtering out a pair that lies exactly on the threshold.

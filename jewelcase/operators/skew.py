@@ -88,13 +88,28 @@ def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Split:
     return Split(rows.where(~is_hot), rows.where(is_hot), sum(row.size for row in hot))
 
 
-def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
-    """Cut rows into slices of even size, numbered in the column ``SLICE`` along ``order``.
+@dataclass(frozen=True)
+class Slices:
+    """Rows whose column ``SLICE`` numbers them into ``count`` slices of even size."""
+
+    rows: DataFrame
+    count: int
+
+    def apart(self) -> DataFrame:
+        """The rows with one slice per task, ready for a window or aggregate per slice.
+
+        Left to itself, Spark would hash slices together again, or merge them for being compact.
+        """
+        return self.rows.repartitionById(self.count, SLICE)
+
+
+def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> Slices:
+    """Cut rows into slices that follow ``order``.
 
     Spark picks the cuts by sampling, so the result is stored for all readers to see the same ones.
     """
     spark = rows.sparkSession
     wanted = math.ceil(row_count / max_group_rows(spark))
-    slices = min(max(wanted, spark.sparkContext.defaultParallelism), MAX_SLICES)
-    cut = rows.repartitionByRange(slices, *order)
-    return materialize(cut.withColumn(SLICE, F.spark_partition_id()))
+    count = min(max(wanted, spark.sparkContext.defaultParallelism), MAX_SLICES)
+    cut = rows.repartitionByRange(count, *order).withColumn(SLICE, F.spark_partition_id())
+    return Slices(materialize(cut), count)

@@ -37,3 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage. Partitions and their order are kept."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but Spark then knows the rows' true size.
+
+    A checkpoint keeps the plan's estimate. That is too low after an explode, which invites a
+    broadcast, and in a loop of joins it is multiplied up until planning stalls on the number.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

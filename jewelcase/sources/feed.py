@@ -24,7 +24,7 @@ from jewelcase.sources import feed_xml
 from jewelcase.sources.feed_pieces import PIECE, cut_documents
 
 # A file name that starts with its delivery number, such as 000123_page1.xml.
-DELIVERY_NUMBER = r"/(-?[0-9]{1,18})(?![0-9])[^/]*$"
+DELIVERY_NUMBER = r"/(-?[0-9]{1,19})(?![0-9])[^/]*$"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 MAX_FILE_BYTES = 2_000_000_000
 
@@ -161,7 +161,7 @@ def _numbered_listing(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Ids for the files of Spark's own listing. Only names pass through here, never content."""
     uris = sorted(uris, key=unquote)
     ids = [int(match[1]) for uri in uris if (match := re.search(DELIVERY_NUMBER, uri))]
-    if len(set(ids)) != len(uris):
+    if len({file_id for file_id in ids if file_id.bit_length() < 64}) != len(uris):
         ids = range(1, len(uris) + 1)
     listing = pa.table(
         [ids, uris, [unquote(uri) for uri in uris]],

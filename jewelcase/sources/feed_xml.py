@@ -18,7 +18,7 @@ DECLARED_ENCODING = re.compile(rb"""<\?xml\s[^>]*encoding\s*=\s*["']([\w.-]+)"""
 
 # Where each field lies within an item. The first match counts.
 FIELD_PATHS = {
-    "asin": ("ASIN",),
+    "asin_text": ("ASIN",),
     "label": ("ItemAttributes", "Label"),
     "title": ("ItemAttributes", "Title"),
     "declared_text": ("ItemAttributes", "NumberOfDiscs"),

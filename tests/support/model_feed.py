@@ -44,7 +44,7 @@ class Item:
     file_id: int
     item_no: int
     fetched_at: datetime
-    asin: str | None
+    asin_text: str | None
     artist: str | None
     artist_element: str | None
     label: str | None
@@ -56,6 +56,7 @@ class Item:
 
     def __post_init__(self):
         self.position = (self.file_id, self.item_no)
+        self.asin = (self.asin_text or "").rstrip(" ") or None
         self.discs = list(takewhile(lambda disc: disc[1], self.listed))
         self.new, self.used = (
             None if price_error(amount) else price(amount)
@@ -96,7 +97,7 @@ class Item:
 
     def preview(self) -> str:
         values = {
-            "ASIN": self.asin,
+            "ASIN": self.asin_text,
             "Artist": self.artist,
             "Title": self.title,
             "Label": self.label,
@@ -134,7 +135,7 @@ def read_file(file_id: int, fetched_at: datetime, text: str | None) -> tuple[str
                 file_id,
                 item_no,
                 fetched_at,
-                (_first(node, "ASIN") or "").rstrip(" ") or None,
+                _first(node, "ASIN"),
                 _first(node, "ItemAttributes/Artist|Author"),
                 artists[0].tagName if artists else None,
                 *(_first(node, f"ItemAttributes/{t}") for t in ("Label", "Title", "NumberOfDiscs")),

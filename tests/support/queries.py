@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,14 @@ def sql_of(name: str) -> str | None:
 EXACT_QUERIES = [name for name in QUERIES if sql_of(name) or hasattr(Model, name)]
 
 
+def assert_columns(name: str, result: DataFrame) -> None:
+    """Callers depend on the names, types and order that ``result_columns.txt`` records."""
+    recorded = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    assert f"{name}: {', '.join(map(' '.join, result.dtypes))}" in recorded
+
+
 def assert_result(name: str, result: DataFrame, data_dir: str) -> None:
+    assert_columns(name, result)
     if sql := sql_of(name):
         assert_matches_sql(result, sql, data_dir)
     else:

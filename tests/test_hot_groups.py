@@ -1,11 +1,12 @@
 """One key may hold a third of all rows. Results must not change, and no task may get them all."""
 
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jewelcase.operators import ordered, repricing, skew
@@ -20,6 +21,11 @@ TINY_TASKS = {skew.MAX_GROUP_ROWS: "25", "spark.sql.execution.arrow.maxRecordsPe
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def largest_task(rows: DataFrame) -> int:
+    placed = rows.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -72,7 +78,18 @@ def test_a_hot_group_is_cut_evenly_even_if_it_all_happens_at_one_instant(spark):
         split = skew.split_off_hot_groups(rows, ["key"])
         slices = skew.ordered_slices(split.hot, ["key", "time", "id"], split.hot_rows)
     assert (split.hot_rows, split.ordinary.count()) == (3000, 6000)
-    assert max(size for _, size in slices.groupBy(skew.SLICE).count().collect()) < 450
+    assert largest_task(slices.apart()) < 450
+
+
+def test_no_task_windows_or_replays_much_more_than_its_share(spark):
+    changes = spark.range(4000).selectExpr(
+        "id AS change_id", "timestamp_ntz'2024-01-01' changed_at", "'HOT' asin", "10.00 new_price"
+    )
+    cd = frame(spark, [("HOT", "", "", "", Decimal(5), Decimal(20))], CD.ddl)
+    with settings(spark, {skew.MAX_GROUP_ROWS: "400"}):
+        numbered = ordered.along_groups(changes, ["asin"], ["change_id"], no=ordered.row_number())
+        ledger = repricing.ledger(cd, changes)
+    assert largest_task(numbered) < 600 and largest_task(ledger) < 600
 
 
 def test_a_lookup_in_an_aggregate_is_split_on_its_hot_key(spark):

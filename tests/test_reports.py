@@ -97,10 +97,11 @@ def test_an_empty_table_is_exported_as_its_header(spark, folder):
 
 
 def test_a_preview_ends_at_the_first_bad_field(spark, folder):
-    faulty = item(used="-0.4", discs=[("+01", [("1", "Ebb"), ("x", "Flood"), ("3", "Unseen")])])
+    tracks = [("1", "Ebb"), ("x", "Flood"), ("3", "Unseen")]
+    faulty = item("PADDED  ", used="-0.4", discs=[("+01", tracks)])
     reports.preview_feed(feed(spark, document(faulty), "<html/>"), folder)
     assert written_text(f"{folder}/items") == (
-        f"{'-' * 36}\nASIN: T000000001\nArtist: Reed & Wire\nTitle: Low Tide\nLabel: Harbour\n"
+        f"{'-' * 36}\nASIN: PADDED  \nArtist: Reed & Wire\nTitle: Low Tide\nLabel: Harbour\n"
         "LowNewPrice: 10.00\nLowUsedPrice: 0.00\nNumDiscs: 2\n"
         "\tDiscNumber: 1\n\t\tTrack 1: Ebb\nError invalid field in Track\n"
     )
