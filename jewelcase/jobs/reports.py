@@ -4,6 +4,8 @@ Each writes to a folder that must not exist yet, and returns the rows behind wha
 catalogue of one :class:`~jewelcase.sources.store.Snapshot` to read all tables in the same state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from jewelcase.operators import admission, items, lookups, nesting, rendering, s
 from jewelcase.operators.items import POSITION
 from jewelcase.operators.ordered import number_rows
 from jewelcase.scratch import materialize
+from jewelcase.session import run_together
 from jewelcase.sources.feed import read_feed_folder, write_feed_folder
 from jewelcase.sources.tables import write_table
 from jewelcase.sources.text import write_lines, write_tsv
@@ -75,9 +78,12 @@ def preview_feed(files: DataFrame, folder: str) -> DataFrame:
     scanned = rendering.with_previews(items.scan(files))
     scanned = materialize(scanned.select(*POSITION, "preview", *items.FILE_FINDINGS))
     previews = scanned.where("has_tracks").select(*POSITION, "preview")
-    write_lines(previews.orderBy(*POSITION).select("preview"), f"{folder}/items")
     unreadable = items.file_report(scanned).where("status <> 'ok'")
-    write_tsv(unreadable.orderBy("file_id"), f"{folder}/unreadable_files")
+    writes = [
+        partial(write_lines, previews.orderBy(*POSITION).select("preview"), f"{folder}/items"),
+        partial(write_tsv, unreadable.orderBy("file_id"), f"{folder}/unreadable_files"),
+    ]
+    run_together(files.sparkSession, writes)
     return previews
 
 

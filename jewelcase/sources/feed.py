@@ -60,6 +60,9 @@ def read_feed_folder(spark: SparkSession, folder: str, assume_utf8: bool = False
     unread = listing.join(readable, "address", "left_anti")
     deliveries = readable.join(listing, "address").unionByName(unread, allowMissingColumns=True)
     feed = _as_feed(deliveries, assume_utf8)
+    if not files.where(F.col("length") > LARGE_FILE_BYTES).count():
+        # A constant lets Spark see that there is nothing to cut.
+        feed = feed.withColumn("is_large", F.lit(False))
     # As read, every few dozen files would make a task of their own, however small they are.
     return feed if _is_small(feed) else feed.hint("rebalance", "file_id")
 
@@ -90,12 +93,12 @@ def split_into_items(files: DataFrame) -> DataFrame:
     is ``malformed`` or has the ``wrong_root``. No content can make the job fail. A file of more
     than ``LARGE_FILE_BYTES`` is shared among tasks.
     """
-    if _stored_bytes(files) <= LARGE_FILE_BYTES:
+    measured = F.octet_length(feed_xml.DOCUMENT) > LARGE_FILE_BYTES
+    is_large = F.col("is_large") if "is_large" in files.columns else measured
+    large = files.where(is_large)
+    if _stored_bytes(large) <= LARGE_FILE_BYTES:
         return _parsed(_on_all_cores(files))
-    # A folder's listing knows each length, so there no file is read just to be measured.
-    length = F.col("length") if "length" in files.columns else F.octet_length(feed_xml.DOCUMENT)
-    whole = files.where(length.isNull() | (length <= LARGE_FILE_BYTES))
-    large = files.where(length > LARGE_FILE_BYTES)
+    whole = files.where(is_large.isNull() | ~is_large)
     return _parsed(_on_all_cores(whole)).unionByName(_parsed_in_pieces(large))
 
 
@@ -182,6 +185,7 @@ def _as_feed(files: DataFrame, assume_utf8: bool) -> DataFrame:
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
-        "length",
+        # Known from the listing, so that no file is read just to be measured.
+        (F.col("length") > LARGE_FILE_BYTES).alias("is_large"),
         text.alias(feed_xml.DOCUMENT),
     )
