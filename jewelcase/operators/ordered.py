@@ -38,6 +38,16 @@ def running_sum(value: Column | str) -> Measure:
     )
 
 
+def running_max(column: str) -> Measure:
+    """The greatest value up to and including each row."""
+    return Measure(
+        within_slice=lambda rows: F.max(column).over(_up_to(rows, 0)),
+        summarise_slice=lambda place: F.max(column),
+        across_slices=lambda most, slices: F.max(most).over(_up_to(slices, -1)),
+        combine=F.greatest,
+    )
+
+
 def row_number() -> Measure:
     return running_sum(F.lit(1))
 

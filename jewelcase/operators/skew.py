@@ -11,8 +11,9 @@ from jewelcase.scratch import materialize
 
 MAX_GROUP_ROWS = "spark.jewelcase.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 500_000
-MAX_HOT_GROUPS = 20_000
-MAX_SLICES = 50_000
+MAX_BROADCAST_BYTES = "spark.jewelcase.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 16 << 20
+ROW_BYTES = 64
 SLICE = "slice_no"
 
 
@@ -21,6 +22,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def broadcast_if_small(table: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """Measure a stored table and mark it for broadcast if it is small; otherwise joins shuffle it.
+
+    ``extra_bytes`` gives the size of a row's strings and arrays.
+    """
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    row_bytes = F.lit(ROW_BYTES) if extra_bytes is None else F.zeroifnull(extra_bytes) + ROW_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -75,17 +87,19 @@ class Split:
 def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Split:
     """Count the rows of each key, null included, and separate the groups that are too large.
 
-    Only the largest ``MAX_HOT_GROUPS`` are separated, which bounds what is collected here. Any
-    other holds less than that fraction of the rows and is processed whole, with the same result.
+    The hot keys stay in a table, so there may be any number of them.
     """
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).agg(F.count("*").alias("size"))
-    oversized = sizes.where(F.col("size") > max_group_rows(rows.sparkSession))
-    hot = oversized.orderBy(F.desc("size")).limit(MAX_HOT_GROUPS).collect()
-    if not hot:
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    sizes = hashed.groupBy("key_hash").agg(F.count("*").alias("size"))
+    oversized = materialize(sizes.where(F.col("size") > max_group_rows(rows.sparkSession)))
+    if not (hot_rows := oversized.agg(F.sum("size")).first()[0]):
         return Split(rows)
-    is_hot = group.isin([row.group for row in hot])
-    return Split(rows.where(~is_hot), rows.where(is_hot), sum(row.size for row in hot))
+    hot_keys = broadcast_if_small(oversized.select("key_hash"))
+    ordinary, hot = (
+        lookup(hashed, hot_keys, ["key_hash"], how).drop("key_hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return Split(ordinary, hot, hot_rows)
 
 
 @dataclass(frozen=True)
@@ -110,6 +124,6 @@ def ordered_slices(rows: DataFrame, order: Sequence[str], row_count: int) -> Sli
     """
     spark = rows.sparkSession
     wanted = math.ceil(row_count / max_group_rows(spark))
-    count = min(max(wanted, spark.sparkContext.defaultParallelism), MAX_SLICES)
+    count = max(wanted, spark.sparkContext.defaultParallelism)
     cut = rows.repartitionByRange(count, *order).withColumn(SLICE, F.spark_partition_id())
     return Slices(materialize(cut), count)

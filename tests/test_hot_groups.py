@@ -32,9 +32,11 @@ def largest_task(rows: DataFrame) -> int:
         "catalog_gaps",
         "cd_detail",
         "discs_of_cd",
+        "export_catalog_xml",
         "lookup_price_as_of",
         "price_change_outliers",
         "price_history",
+        "report_cd_detail",
         "rescale_used_price",
         "tracks_of_disc",
     ],
@@ -81,6 +83,14 @@ def test_a_hot_group_is_cut_evenly_even_if_it_all_happens_at_one_instant(spark):
     assert largest_task(slices.apart()) < 450
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10000000"])
+def test_any_number_of_hot_keys_is_split_off(spark, broadcast_bytes):
+    rows = spark.range(90_000).selectExpr("if(id < 60000, id div 2, id) AS key")
+    with settings(spark, {skew.MAX_GROUP_ROWS: "1", skew.MAX_BROADCAST_BYTES: broadcast_bytes}):
+        split = skew.split_off_hot_groups(rows, ["key"])
+    assert (split.hot_rows, split.hot.count(), split.ordinary.count()) == (60_000, 60_000, 30_000)
+
+
 def test_no_task_windows_or_replays_much_more_than_its_share(spark):
     changes = spark.range(4000).selectExpr(
         "id AS change_id", "timestamp_ntz'2024-01-01' changed_at", "'HOT' asin", "10.00 new_price"
@@ -141,6 +151,25 @@ def test_a_best_sellers_log_is_exact_and_needs_few_passes(spark, monkeypatch, us
     assert 1 <= len(passes) <= 3
 
 
+def test_a_log_with_cuts_in_every_slice_is_read_only_a_few_times(spark, monkeypatch):
+    cd = ("HOT", "Artist", "Label", "Title", Decimal("9000.01"), Decimal("9999.00"))
+    changes = [(no, datetime(2024, 1, 1), "HOT", Decimal(9000 + no % 7)) for no in range(250)]
+    read, in_sight = [], repricing._in_sight
+
+    def counting(*arguments):
+        read.append((moves := in_sight(*arguments)).count())
+        return moves
+
+    monkeypatch.setattr(repricing, "_in_sight", counting)
+    with settings(spark, {skew.MAX_GROUP_ROWS: "20"}):
+        ledger = repricing.ledger(frame(spark, [cd], CD.ddl), frame(spark, changes, PRICE_CHANGES))
+
+    shelf = Shelf([cd])
+    expected = [(no, shelf.set_price("HOT", p), *shelf.prices("HOT")) for no, _, _, p in changes]
+    assert_same_rows(ledger.select("change_id", "status", "new_after", "used_after"), expected)
+    assert len(read) >= 7 and sum(read) <= 3.2 * len(changes)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(2)
     links = [(f"chain{n:03}", f"chain{n + 1:03}") for n in range(400)]
