@@ -1,6 +1,7 @@
 """Jobs that write reports and exports. They change no catalogue.
 
-Each writes to a folder that must not exist yet, and returns the rows behind what it wrote. Pass the
+Each writes to a folder that must not exist yet, and returns the rows behind what it wrote. A text
+report comes with its number of rows; see :func:`~jewelcase.sources.text.reported_rows`. Pass the
 catalogue of one :class:`~jewelcase.sources.store.Snapshot` to read all tables in the same state.
 """
 
@@ -15,13 +16,13 @@ from jewelcase.operators.items import POSITION
 from jewelcase.operators.ordered import number_rows
 from jewelcase.scratch import materialize
 from jewelcase.session import run_together
-from jewelcase.sources.feed import read_feed_folder, write_feed_folder
+from jewelcase.sources.feed_folders import read_feed_folder, write_feed_folder
 from jewelcase.sources.tables import write_table
 from jewelcase.sources.text import write_lines, write_tsv
 
 
 def write_listing(catalog: Catalog, folder: str) -> DataFrame:
-    """List the CDs by artist and title as tab-separated text, and log how many there are."""
+    """List the CDs by artist and title as tab-separated text."""
     listing = views.numbered_listing(catalog)
     write_tsv(listing.drop("row_no"), folder)
     return listing
@@ -29,14 +30,14 @@ def write_listing(catalog: Catalog, folder: str) -> DataFrame:
 
 def write_details(catalog: Catalog, asins: lookups.Asins, folder: str) -> DataFrame:
     """Print one CD, or each of a table, with its discs and their track tables, by ASIN."""
-    reports = materialize(rendering.detail_reports(lookups.find_details(catalog, asins)))
+    reports = materialize(rendering.detail_reports(catalog, asins))
     write_lines(reports.orderBy("asin").select("report"), folder)
     return reports
 
 
 def write_nested_details(catalog: Catalog, folder: str) -> DataFrame:
     """Store one nested Parquet record per listed CD, ready to serve as its detail page."""
-    return write_table(nesting.bounded_details(catalog), folder)
+    return write_table(nesting.details(catalog), folder)
 
 
 def write_overall_prices(catalog: Catalog, folder: str) -> DataFrame:

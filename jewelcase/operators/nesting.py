@@ -1,90 +1,95 @@
-"""Assemble CDs into nested records: discs by number, and their tracks by number, then title."""
+"""Assemble each CD into one value: discs by number, and their tracks by number, then title.
 
-from pyspark.sql import Column, DataFrame, Window
+A CD too large for one task is sorted and rendered in slices, side by side. Only the few finished
+fragments then meet in the task that joins them.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jewelcase.catalog import Catalog
 from jewelcase.operators import views
 from jewelcase.operators.skew import SLICE, ordered_slices, split_off_hot_groups
 from jewelcase.operators.views import DISC_KEY, LISTING_COLUMNS
 from jewelcase.schema import DISC, TRACK
+from jewelcase.scratch import materialize
 
+# Spark's own limit on one value, and what it spends on a nested track besides its title.
+MAX_VALUE_BYTES = 2**31 - 16
+TRACK_BYTES = 32
 
-def discs_with_tracks(track: DataFrame) -> DataFrame:
-    """``asin, discs`` for the CDs that have tracks, leaving out trackless discs."""
-    tracks = views.common_names(track, TRACK).repartition("asin")
-    return _nested(tracks, ["asin"], disc_rows=F.lit(1))
+# Turns an ordered array of tracks with ``number, title`` into a fragment of the CD's value.
+Render = Callable[[Column], Column]
 
 
-def details(catalog: Catalog) -> DataFrame:
-    """The listing rows, each with all its ``discs``. A trackless disc has an empty list.
+def rendered_discs(children: DataFrame, render: Render) -> DataFrame:
+    """``asin, discs`` from track rows, and disc rows with a null title, under their common names.
 
-    All tracks of a CD become one value, so this is for outputs that must be one value per CD.
+    Each disc has its ``number``, how many ``disc_rows`` name it, and its tracks as ordered
+    ``fragments``. A CD that no value could hold raises a ``ValueError`` that names it.
     """
-    return _whole_records(catalog.cd, _children(catalog))
+    track = F.when(F.isnotnull("title"), F.expr("struct(track_number AS number, title)"))
+    fragment = render(F.sort_array(F.collect_list(track)))
+    disc_rows = F.count_if(F.isnull("title")).alias("disc_rows")
 
+    split = split_off_hot_groups(children, ["asin"])
+    ordinary = _by_cd(split.ordinary, F.array(fragment), disc_rows)
+    if split.hot is None:
+        return ordinary
+    sliced = ordered_slices(split.hot, [*DISC_KEY, "track_number", "title"], split.hot_rows)
+    parts = materialize(
+        sliced.apart().groupBy(SLICE, *DISC_KEY).agg(fragment.alias("fragment"), disc_rows)
+    )
+    _refuse_oversized(parts)
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "fragment")))["fragment"]
+    return ordinary.unionByName(_by_cd(parts, in_order, F.sum("disc_rows")))
 
-def bounded_details(catalog: Catalog) -> DataFrame:
-    """Like :func:`details`, except that a CD too large for one task continues in further records.
 
-    ``first_entry_no`` is the place of a record's first track in its CD, and so 1 for any other CD.
-    """
-    split = split_off_hot_groups(_children(catalog), ["asin"])
-    whole = _whole_records(catalog.cd, split.ordinary).withColumn("first_entry_no", F.lit(1))
-    if split.hot is None:
-        return whole
+def listed_with_discs(catalog: Catalog, render: Render) -> DataFrame:
+    """The listing rows, each with the :func:`rendered_discs` of all its stored discs."""
+    children = (views.common_names(catalog[table], table) for table in (TRACK, DISC))
+    stored = "flatten(transform(discs, disc -> array_repeat(disc, int(disc.disc_rows)))) AS discs"
+    discs = rendered_discs(views.union_all(*children), render).selectExpr("asin", stored)
+    counted = discs.selectExpr("*", "bigint(size(discs)) AS disccnt")
+    listed = catalog.cd.withColumnsRenamed(views.LISTING_NAMES).join(counted, "asin")
+    return listed.where("disccnt > 0").select(*LISTING_COLUMNS, "discs")
 
-    oversized = Catalog(
-        catalog.cd,
-        views.stored_names(split.hot.where("title IS NULL").select(*DISC_KEY), DISC),
-        views.stored_names(split.hot.where("title IS NOT NULL"), TRACK),
-    )
-    playing_order, part = [*DISC_KEY, "track_number", "title"], ["asin", SLICE]
-    sliced = ordered_slices(views.disc_entries(oversized), playing_order, split.hot_rows)
-    so_far = F.sum("count").over(Window.partitionBy("asin").orderBy(SLICE))
-    first_entry_no = (so_far - F.col("count") + 1).cast("int").alias("first_entry_no")
-    heads = sliced.rows.groupBy(*part).count().select(*part, first_entry_no)
-    listed = heads.join(views.listing(oversized), "asin")
-    parts = _nested(sliced.apart(), part, disc_rows=F.lit(1)).join(listed, part)
-    return whole.unionByName(parts.drop(SLICE))
+
+def details(catalog: Catalog) -> DataFrame:
+    """One record for each listed CD, with its ``discs``. A trackless disc has an empty list."""
+    discs = "transform(discs, disc -> struct(disc.number, flatten(disc.fragments) AS tracks))"
+    return listed_with_discs(catalog, lambda tracks: tracks).withColumn("discs", F.expr(discs))
 
 
 def entries(records: DataFrame) -> DataFrame:
-    """Flatten :func:`bounded_details` to one numbered row per track and per trackless disc."""
-    in_order = """sort_array(flatten(transform(discs, disc -> transform(
+    """Flatten :func:`details` to one row per track and per trackless disc, numbered as they lie."""
+    flat = """flatten(transform(discs, disc -> transform(
         if(size(disc.tracks) = 0, array(NULL), disc.tracks),
-        track -> struct(disc.number AS disc_number, track.number, track.title)))))"""
-    return records.selectExpr("*", f"posexplode({in_order}) AS (index, entry)").selectExpr(
+        track -> struct(disc.number AS disc_number, track.number, track.title))))"""
+    return records.selectExpr("*", f"posexplode({flat}) AS (index, entry)").selectExpr(
         *LISTING_COLUMNS,
-        "first_entry_no + index AS entry_no",
+        "index + 1 AS entry_no",
         "entry.disc_number",
         "entry.number AS tracknum",
         "entry.title AS tracktitle",
     )
 
 
-def _children(catalog: Catalog) -> DataFrame:
-    """Track rows, and disc rows with a null title. Stacking the two saves joining them."""
-    return views.union_all(*(views.common_names(catalog[table], table) for table in (TRACK, DISC)))
-
-
-def _whole_records(cd: DataFrame, children: DataFrame) -> DataFrame:
-    nested = _nested(children.repartition("asin"), ["asin"], F.count_if(F.isnull("title")))
-    counted = nested.selectExpr("*", "bigint(size(discs)) AS disccnt").where("disccnt > 0")
-    listed = cd.withColumnsRenamed(views.LISTING_NAMES).join(counted, "asin")
-    return listed.select(*LISTING_COLUMNS, "discs")
+def _by_cd(rows: DataFrame, fragments: Column, disc_rows: Column) -> DataFrame:
+    """Aggregate by disc, then gather the discs of each CD. One shuffle serves both."""
+    by_disc = rows.repartition("asin").groupBy(*DISC_KEY)
+    discs = by_disc.agg(disc_rows.alias("disc_rows"), fragments.alias("fragments"))
+    disc = F.expr("struct(disc_number AS number, disc_rows, fragments)")
+    return discs.groupBy("asin").agg(F.sort_array(F.collect_list(disc)).alias("discs"))
 
 
-def _nested(rows: DataFrame, keys: list[str], disc_rows: Column) -> DataFrame:
-    """Per ``keys``, the array ``discs``, in which each disc number appears ``disc_rows`` times.
-
-    ``rows`` come partitioned by ``keys``, so that one shuffle serves both levels of grouping.
-    """
-    tracks = "collect_list(if(title IS NULL, NULL, struct(track_number AS number, title)))"
-    discs = "collect_list(array_repeat(struct(disc_number AS number, tracks), int(disc_rows)))"
-    return (
-        rows.groupBy(*keys, "disc_number")
-        .agg(F.sort_array(F.expr(tracks)).alias("tracks"), disc_rows.alias("disc_rows"))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.flatten(F.expr(discs))).alias("discs"))
-    )
+def _refuse_oversized(parts: DataFrame) -> None:
+    size = f"aggregate(fragment, 0L, (sum, track) -> sum + octet_length(track.title) + {TRACK_BYTES})"
+    if isinstance(parts.schema["fragment"].dataType, StringType):
+        size = "octet_length(fragment)"
+    sizes = parts.groupBy("asin").agg(F.sum(F.expr(size)).alias("bytes"))
+    if cd := sizes.where(F.col("bytes") > MAX_VALUE_BYTES).first():
+        raise ValueError(f"CD {cd.asin!r} takes {cd.bytes} bytes, more than one value can hold.")

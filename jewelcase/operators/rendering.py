@@ -9,7 +9,8 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from jewelcase.catalog import Catalog
 from jewelcase.functions.money import to_cents, to_price
 from jewelcase.functions.text import without_exponent, xml_escape
-from jewelcase.operators import nesting, views
+from jewelcase.operators import lookups, nesting, views
+from jewelcase.schema import TRACK
 
 TRACK_HEADER = "TRACKNUM\tTRACKTITLE"
 PREVIEW_RULE = "-" * 36
@@ -28,13 +29,19 @@ def tsv_line(fields: Iterable[StructField]) -> Column:
     return F.concat_ws("\t", *(F.coalesce(_tsv_value(field), F.lit("null")) for field in fields))
 
 
-def detail_reports(records: DataFrame) -> DataFrame:
-    """``asin, row_count, report`` for nested records; a CD that was not found has only a header."""
+def detail_reports(catalog: Catalog, asins: lookups.Asins) -> DataFrame:
+    """``asin, row_count, report`` for each requested CD; one that is not listed has only a header."""
+
+    def track_lines(tracks: Column) -> Column:
+        lines = F.transform(tracks, lambda t: _joined("\n", t.number, "\t'", t.title, "'"))
+        return F.array_join(lines, "")
 
     def disc_lines(disc: Column) -> Column:
-        tracks = F.transform(disc.tracks, lambda t: _joined(t.number, "\t'", t.title, "'"))
-        return F.concat_ws("\n", _joined("DiscNum: ", disc.number), F.lit(TRACK_HEADER), tracks)
+        head = _joined("DiscNum: ", disc.number, f"\n{TRACK_HEADER}")
+        return F.concat_ws("", head, disc.fragments)
 
+    listed = nesting.listed_with_discs(lookups.restrict(catalog, asins), track_lines)
+    records = lookups.distinct_asins(catalog, asins).join(listed, "asin", "left")
     found = F.isnotnull("disccnt")
     report = F.concat_ws(
         "\n",
@@ -91,9 +98,11 @@ def items_as_xml(catalog: Catalog) -> DataFrame:
     def track_xml(track: Column) -> Column:
         return _element("Track", xml_escape(track.title), number=track.number)
 
+    def tracks_xml(tracks: Column) -> Column:
+        return F.array_join(F.transform(tracks, track_xml), "")
+
     def disc_xml(disc: Column) -> Column:
-        tracks = F.array_join(F.transform(disc.tracks, track_xml), "")
-        return _element("Disc", tracks, number=disc.number)
+        return _element("Disc", F.array_join(disc.fragments, ""), number=disc.number)
 
     def text(tag: str) -> Column:
         return _element(tag, xml_escape(F.col(tag.lower())))
@@ -115,8 +124,8 @@ def items_as_xml(catalog: Catalog) -> DataFrame:
         ),
         _element("Tracks", F.array_join(F.transform("discs", disc_xml), "")),
     )
-    nested = catalog.cd.join(nesting.discs_with_tracks(catalog.track), "asin")
-    return nested.select("asin", item.alias("item_xml"))
+    discs = nesting.rendered_discs(views.common_names(catalog.track, TRACK), tracks_xml)
+    return catalog.cd.join(discs, "asin").select("asin", item.alias("item_xml"))
 
 
 def _element(tag: str, *content: Column, number: Column | None = None) -> Column:

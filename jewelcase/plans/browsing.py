@@ -112,10 +112,11 @@ def cd_detail(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 CD_DETAIL_SQL = f"""
 SELECT listed.*,
-       row_number() OVER (PARTITION BY asin ORDER BY d.number, t.number, t.title)::INT AS entry_no,
+       row_number() OVER (PARTITION BY asin ORDER BY d.number, row_no, t.number, t.title)::INT
+           AS entry_no,
        d.number AS disc_number, t.number AS tracknum, t.title AS tracktitle
 FROM ({LISTED_CDS_SQL}) listed
-JOIN disc d ON d.cd_asin = asin
+JOIN (SELECT row_number() OVER () AS row_no, * FROM disc) d ON d.cd_asin = asin
 LEFT JOIN track t ON t.cd_asin = asin AND t.disc_number = d.number
 """
 

@@ -1,19 +1,24 @@
 """Write ordered text in parallel. Reading the part files by number gives the lines in order."""
 
+import json
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.operators.rendering import tsv_header, tsv_line
+from jewelcase.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+SUMMARY = "_summary.json"
+
 
 def write_lines(lines: DataFrame, folder: str, header: str | None = None) -> int:
     """Write a column of text to a new folder in its present order, and return the number of rows.
 
-    The header is written once, ahead of the rows, even if there are none.
+    The header is written once, ahead of the rows, even if there are none. The number of rows is
+    also left beside the text, in the file ``SUMMARY``.
     """
     written = Observation()
     text = lines.observe(written, F.count("*").alias("rows"))
@@ -21,6 +26,7 @@ def write_lines(lines: DataFrame, folder: str, header: str | None = None) -> int
         text = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header)).union(text)
     text.write.text(folder)
     rows = written.get["rows"]
+    Folder(lines.sparkSession, folder).create_text(SUMMARY, json.dumps({"rows": rows}))
     log.info("Wrote %d rows to %s", rows, folder)
     return rows
 
@@ -28,3 +34,8 @@ def write_lines(lines: DataFrame, folder: str, header: str | None = None) -> int
 def write_tsv(rows: DataFrame, folder: str) -> int:
     """Write any table in the tab-separated report format, and return the number of data rows."""
     return write_lines(rows.select(tsv_line(rows.schema)), folder, tsv_header(rows.columns))
+
+
+def reported_rows(spark: SparkSession, folder: str) -> int:
+    """How many data rows a written report has. Its lines may be more, as text can hold breaks."""
+    return json.loads(Folder(spark, folder).read_text(SUMMARY))["rows"]

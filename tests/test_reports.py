@@ -3,15 +3,17 @@
 from decimal import Decimal
 from xml.dom import minidom
 
+import pyarrow.parquet as pq
 import pytest
 
 from jewelcase.catalog import Catalog
 from jewelcase.jobs import loading, reports
-from jewelcase.operators import admission, items, lookups, rendering
+from jewelcase.operators import admission, items, lookups, nesting, rendering
+from jewelcase.operators.skew import MAX_GROUP_ROWS
 from jewelcase.scratch import materialize
-from jewelcase.sources.feed import write_feed_folder
+from jewelcase.sources.feed_folders import write_feed_folder
 from jewelcase.sources.tables import Tables
-from jewelcase.sources.text import write_tsv
+from jewelcase.sources.text import reported_rows, write_tsv
 from tests.support.feeds import document, feed, item
 from tests.support.frames import assert_same_rows, frame, rows_of, settings, written_text
 from tests.support.model import model_of
@@ -72,6 +74,33 @@ def test_the_listing_is_in_order_across_files_under_one_header(awkward, folder,
     lines = (line.format(*row) for row in sorted(rows_of(listing)))
     assert len(list(tmp_path.glob("report/part-*"))) > 2
     assert written_text(folder) == HEADER + "".join(lines)
+    assert reported_rows(awkward.spark, folder) == listing.count()
+
+
+def test_an_export_reports_its_data_rows(awkward, folder):
+    reports.export_table(awkward["staged_cd"], ["row_id"], folder)
+    assert reported_rows(awkward.spark, folder) == awkward["staged_cd"].count()
+
+
+@pytest.mark.parametrize("limit", ["7", "500000"])
+def test_each_cd_is_stored_as_one_record_in_playing_order(awkward, folder, limit):
+    with settings(awkward.spark, {MAX_GROUP_ROWS: limit}):
+        reports.write_nested_details(awkward.catalog(), folder)
+    shelf, records = model_of(awkward.folder).shelf(), pq.read_table(folder).to_pylist()
+    assert sorted(r["asin"] for r in records) == sorted(a for a in shelf.cds if shelf.discs[a])
+    for record in records:
+        tracks = sorted((t[1], t[3], t[2]) for t in shelf.tracks[record["asin"]])
+        assert record["discs"] == [
+            {"number": no, "tracks": [{"number": n, "title": t} for d, n, t in tracks if d == no]}
+            for _, no in sorted(shelf.discs[record["asin"]])
+        ]
+
+
+@pytest.mark.parametrize("render", [nesting.details, rendering.items_as_xml])
+def test_a_cd_that_no_value_can_hold_is_named(awkward, monkeypatch, render):
+    monkeypatch.setattr(nesting, "MAX_VALUE_BYTES", 1000)
+    with settings(awkward.spark, {MAX_GROUP_ROWS: "50"}), pytest.raises(ValueError, match="CD '"):
+        render(awkward.catalog())
 
 
 def test_any_schema_is_exported_without_exponents(spark, folder):
