@@ -1,7 +1,8 @@
 """Jobs that change the prices of stored CDs or delete them.
 
 Only the Parquet files that hold an affected CD are rewritten. The audit table ``price_outcomes``
-has every price change ever handled, with its status and the prices before and after it.
+has every price change ever handled, with its status and the prices before and after it. A change
+that was replayed behind a late one is there again under a higher version; see ``late_changes``.
 """
 
 from decimal import Decimal
@@ -11,8 +12,7 @@ from pyspark.sql import DataFrame
 
 from jewelcase.catalog import Catalog
 from jewelcase.functions.text import clean_asin
-from jewelcase.operators import deletes, repricing
-from jewelcase.operators.skew import lookup, matching
+from jewelcase.operators import deletes, late_changes, repricing
 from jewelcase.schema import TABLES
 from jewelcase.scratch import materialize
 from jewelcase.session import run_together
@@ -21,10 +21,13 @@ from jewelcase.sources.store import Snapshot, Store
 
 def apply_price_changes(base: Snapshot, changes: DataFrame) -> Snapshot:
     """A draft with the changes applied, except those whose ids an earlier version has handled."""
-    if "price_outcomes" in base:
-        handled = matching(base["price_outcomes"].select("change_id"), changes, ["change_id"])
-        changes = materialize(lookup(changes, handled, ["change_id"], "left_anti"))
+    has_history = "price_outcomes" in base
+    if has_history:
+        changes = late_changes.unhandled(changes, base["price_outcomes"])
     draft, cd = base.take_out({"cd": changes.select(clean_asin().alias("asin"))})
+    if has_history:
+        replay = late_changes.rewind(cd, base["price_outcomes"], changes)
+        cd, changes = replay.prices, replay.changes
     draft = draft.append(price_outcomes=base.stamp(repricing.ledger(cd, changes)))
     entries = draft.just_appended("price_outcomes")
     closing = materialize(repricing.closing_prices(entries))
@@ -36,8 +39,8 @@ def apply_price_changes(base: Snapshot, changes: DataFrame) -> Snapshot:
 def update_prices(store: Store, changes: DataFrame, run_id: str | None = None) -> Snapshot:
     """Apply a table of price changes. Running it again, or on a log that has grown, is safe.
 
-    Order holds within one run: a change that arrives after a later one was published comes after
-    it. :mod:`jewelcase.streaming.prices` corrects for such changes instead.
+    A change that arrives after later ones were published still takes its place in time, so the
+    prices are those of one run over the whole log.
     """
     return store.update(partial(apply_price_changes, changes=changes), run_id)
 

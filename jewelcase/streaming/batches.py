@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from jewelcase.operators.late_changes import not_before
 from jewelcase.operators.skew import matching
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
@@ -91,15 +92,6 @@ def publish_new_calls(
     return publish_batches(log, store, name, change_by_new_calls, trigger)
 
 
-def not_before(batch: DataFrame, column: str) -> Column:
-    """Whether ``column`` is at or after its least value in ``batch``.
-
-    The value is looked up now, because Parquet skips older files only for a constant.
-    """
-    earliest = batch.agg(F.min(column).cast("string")).first()[0]
-    return F.col(column) >= F.lit(earliest).cast(batch.schema[column].dataType)
-
-
 def merge_totals(
     base: Snapshot,
     table: str,

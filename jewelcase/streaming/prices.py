@@ -1,9 +1,8 @@
 """Keep every CD's prices current from a stream of changes that come late, repeated or out of order.
 
-A late change alters every used price after it, so the stream keeps two tables: ``current_prices``,
-and ``price_ledger`` with the prices before each change. A batch rewinds each of its CDs only to
-that CD's earliest new change and replays from there. The work follows how late a change is, not how
-long the history is, and no change is too late.
+The stream keeps two tables: ``current_prices``, and ``price_ledger`` with the prices around each
+change. A batch rewinds each of its CDs only to that CD's earliest new change, replays from there and
+appends the entries that result. No change is too late, and no older entry is ever rewritten.
 """
 
 from functools import partial
@@ -13,13 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jewelcase.functions.text import clean_asin
-from jewelcase.operators import repricing
+from jewelcase.operators import late_changes, repricing
 from jewelcase.operators.repricing import ORDER, PRICES, REFUSALS
-from jewelcase.operators.skew import lookup
-from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize
 from jewelcase.sources.store import Snapshot, Store
-from jewelcase.streaming.batches import EVERY_MINUTE, Trigger, not_before, publish_batches
+from jewelcase.streaming.batches import EVERY_MINUTE, Trigger, publish_batches
 
 CURRENT = "current_prices"
 LEDGER = "price_ledger"
@@ -42,44 +39,36 @@ def current_prices(snapshot: Snapshot, cd: DataFrame) -> DataFrame:
 
 def apply_batch(cd: DataFrame, base: Snapshot, batch: DataFrame) -> Snapshot:
     """A draft that is as if all changes so far, these included, had been applied in order."""
-    changes = batch.select(clean_asin().alias("asin"), *ORDER, "new_price")
-    draft, prices = base, current_prices(base, cd)
+    draft, prices, changes = base, current_prices(base, cd), batch
     if LEDGER in base:
-        starts = materialize(changes.groupBy("asin").agg(F.min("changed_at").alias("changed_at")))
-        draft, prices = draft.take_out({CURRENT: starts.select("asin")})
-        draft, undone = _cut_ledger(draft, starts)
-        prices = materialize(_moved(prices, undone, backwards=True))
-        changes = union_all(changes, undone.select(*changes.columns))
+        draft, prices = draft.take_out({CURRENT: batch.select(clean_asin().alias("asin"))})
+        replay = late_changes.rewind(prices, base[LEDGER], batch)
+        prices, changes = materialize(_counted(replay.prices, replay.undone, -1)), replay.changes
 
     entries = repricing.ledger(prices, changes).where("status <> 'unknown_asin'")
-    draft = draft.append(**{LEDGER: entries})
-    return draft.append(**{CURRENT: _moved(prices, draft.just_appended(LEDGER))})
-
-
-def _cut_ledger(base: Snapshot, starts: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Take out each CD's entries from its time in ``starts`` on, and return them as well."""
-    recent = not_before(starts, "changed_at")
-    candidates = lookup(base[LEDGER].where(recent), starts.toDF("asin", "start"), ["asin"])
-    undone = materialize(candidates.where("changed_at >= start").drop("start"))
-    if undone.isEmpty():
-        return base, undone
-    draft, rows = base.take_out({LEDGER: undone.select("change_id")}, among=recent)
-    return draft.append(**{LEDGER: rows.join(undone, "change_id", "left_anti")}), undone
-
-
-def _moved(prices: DataFrame, entries: DataFrame, backwards: bool = False) -> DataFrame:
-    """Prices and counts after the ledger ``entries``, or before them if they are being undone."""
-    pick, side, sign = (F.min_by, "before", -1) if backwards else (F.max_by, "after", 1)
-    reached = F.expr(f"struct(new_{side} AS low_new_price, used_{side} AS low_used_price)")
-    moves = entries.groupBy("asin").agg(
-        pick(reached, F.struct(*ORDER)).alias("reached"),
+    # In order of time, so that the search for recent entries skips most of each file.
+    draft = draft.append(**{LEDGER: base.stamp(entries).sortWithinPartitions("changed_at")})
+    entries = draft.just_appended(LEDGER)
+    closed = repricing.with_prices(prices, repricing.closing_prices(entries))
+    return draft.append(**{CURRENT: _counted(closed, entries, 1)})
+
+
+def compact_ledger(store: Store) -> Snapshot:
+    """Rewrite the ledger in order of time, without the entries that were superseded."""
+
+    def rewrite(base: Snapshot) -> Snapshot:
+        return base.overwrite(**{LEDGER: late_changes.in_force(base[LEDGER]).orderBy(*ORDER)})
+
+    return store.update(rewrite)
+
+
+def _counted(prices: DataFrame, entries: DataFrame, sign: int) -> DataFrame:
+    """``prices`` with the ledger ``entries`` added to their counts, or taken from them."""
+    passed = entries.groupBy("asin").agg(
         F.struct(
             F.count_if(F.col("status") == "applied").alias("applied_changes"),
             F.count_if(F.col("status").isin(REFUSALS)).alias("refused_changes"),
-        ).alias("passed"),
-    )
-    return prices.join(moves, "asin", "left").selectExpr(
-        "asin",
-        *(f"coalesce(reached.{price}, {price}) AS {price}" for price in PRICES),
-        *(f"{count} + {sign} * coalesce(passed.{count}, 0) AS {count}" for count in COUNTS),
+        ).alias("passed")
     )
+    counts = (f"{count} + {sign} * coalesce(passed.{count}, 0) AS {count}" for count in COUNTS)
+    return prices.join(passed, "asin", "left").selectExpr("asin", *PRICES, *counts)

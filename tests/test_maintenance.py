@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from jewelcase.jobs import loading, maintenance
-from jewelcase.operators import history, integrity, repricing, views
+from jewelcase.operators import history, integrity, late_changes, repricing, views
 from jewelcase.schema import CD, PRICE_CHANGES
 from tests.support.feeds import document, feed, item
 from tests.support.frames import assert_same_rows, frame, rows_of
@@ -69,6 +69,27 @@ def test_a_log_that_is_sent_again_or_has_grown_applies_each_change_once(store, a
     assert_result("rescale_used_price", outcomes, awkward.folder)
 
 
+def test_late_rows_of_a_grown_log_take_their_place_in_time(store, awkward):
+    store.adopt(awkward)
+    for arrived in ("pmod(change_id, 3) = 0", "pmod(change_id, 3) < 2", "true"):
+        latest = maintenance.update_prices(store, awkward["price_changes"].where(arrived))
+
+    assert_result("update_new_price", latest["cd"], awkward.folder)
+    outcomes = late_changes.in_force(latest["price_outcomes"])
+    outcomes = outcomes.drop("changed_at", "new_price", "version")
+    assert_result("rescale_used_price", outcomes, awkward.folder)
+
+
+def test_a_late_change_does_not_undo_a_price_from_the_feed(spark, one_cd):
+    def change(day: int, price: int):
+        rows = [(day, datetime(2024, 1, day), "A1", Decimal(price))]
+        return maintenance.update_prices(one_cd, frame(spark, rows, PRICE_CHANGES))
+
+    change(9, 20)
+    loading.replace_from_feed(one_cd, feed(spark, document(item("A1", new="400", used="100"))))
+    assert rows_of(change(2, 8)["cd"].select(*repricing.PRICES)) == [(Decimal(8), Decimal(2))]
+
+
 def test_deleting_one_cd_takes_its_discs_and_tracks(one_cd):
     assert maintenance.delete_cds(one_cd, "A2").summary == {"cds_deleted": 0}
     assert views.all_rows(one_cd.latest().catalog()).count() == 6
