@@ -3,6 +3,7 @@
 Nothing here shuffles: an item carries its discs and tracks as arrays and is checked on its own.
 """
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from jewelcase.operators.skew import lookup
 from jewelcase.schema import ASIN_LENGTH, TEXT_LENGTH
 from jewelcase.scratch import materialize
 from jewelcase.sources.feed import split_into_items
+from jewelcase.sources.feed_xml import ALL_FIELDS
 
 POSITION = ["file_id", "item_no"]
 TEXT_FIELDS = ["asin", "artist", "label", "title"]
@@ -54,15 +56,16 @@ _FAULTS = {
 }
 
 
-def scan(files: DataFrame) -> DataFrame:
+def scan(files: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """Typed rows for a feed: one per item, and one with a null ``item_no`` per file without any.
 
     ``discs`` holds only the discs before the first one without tracks; a load never looks further.
     Each number comes with an error column that says why it is null. Text is not trimmed, except
-    that ``asin`` is ``asin_text`` without trailing spaces.
+    that ``asin`` is ``asin_text`` without trailing spaces. Raw ``fields`` that are not wanted are
+    not parsed, and look as if they were missing.
     """
     values, derived = _typing_steps()
-    typed = split_into_items(files).withColumns(values).withColumns(derived)
+    typed = split_into_items(files, fields).withColumns(values).withColumns(derived)
     return typed.drop("declared_text", "new_text", "used_text")
 
 
@@ -70,9 +73,9 @@ def items_of(scanned: DataFrame) -> DataFrame:
     return scanned.where("item_no IS NOT NULL")
 
 
-def feed_items(files: DataFrame) -> DataFrame:
+def feed_items(files: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
     """The typed items of a feed's well-formed files."""
-    return items_of(scan(files))
+    return items_of(scan(files, fields))
 
 
 def trimmed(items: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     Files are compared by their SHA-256, so no text is shuffled to find the copies.
     """
     digested = files.withColumn("digest", F.sha2("xml_text", 256))
-    report = materialize(file_report(scan(digested), "digest"))
+    report = materialize(file_report(scan(digested, ["discs"]), "digest"))
     firsts = report.groupBy("digest").agg(F.min("file_id").alias("first_file_id"))
     return (
         lookup(report, firsts, ["digest"], "left")

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.jobs import reports
-from jewelcase.operators import items, reconcile
+from jewelcase.operators import items, reconcile, structure
 from jewelcase.operators.items import POSITION, TEXT_FIELDS
 from jewelcase.plans.outputs import output_folder
 from jewelcase.sources.tables import Tables
 
 TRACK_POSITION = [*POSITION, "disc_pos", "track_pos"]
+TRACK_FIELDS = ("asin_text", "discs", "tracks")
 
 
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,39 +18,46 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.audit_files(Tables(spark, data_dir)["feed_files"])
 
 
+def feed_structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path of an element or attribute in the feed: how often it occurs, and how long it gets."""
+    return structure.profile(Tables(spark, data_dir)["feed_files"])
+
+
 def xml_scan_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of the well-formed files, with its text fields and whether it has tracks."""
-    return _items(spark, data_dir).select(*POSITION, *TEXT_FIELDS, "has_tracks")
+    found = _items(spark, data_dir, "asin_text", "artist", "label", "title", "discs")
+    return found.select(*POSITION, *TEXT_FIELDS, "has_tracks")
 
 
 def filter_items_with_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that a load considers, because their first disc has a track, and their sizes."""
     track_count = "aggregate(discs, 0, (count, disc) -> count + size(disc.tracks)) AS track_count"
-    eligible = _items(spark, data_dir).where("has_tracks")
+    eligible = _items(spark, data_dir, *TRACK_FIELDS).where("has_tracks")
     return eligible.selectExpr(*POSITION, "asin", "kept_discs AS disc_count", track_count)
 
 
 def extract_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's ASIN, label and title, each with an error code if it is missing or empty."""
     fields = ["asin", "label", "title"]
-    return _items(spark, data_dir).selectExpr(*POSITION, *fields, *map(_missing, fields))
+    found = _items(spark, data_dir, "asin_text", "label", "title")
+    return found.selectExpr(*POSITION, *fields, *map(_missing, fields))
 
 
 def extract_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's artist, and whether an ``Artist`` or an ``Author`` element came first."""
     columns = ["artist", "artist_element", _missing("artist")]
-    return _items(spark, data_dir).selectExpr(*POSITION, *columns)
+    return _items(spark, data_dir, "artist").selectExpr(*POSITION, *columns)
 
 
 def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's amounts in cents as exact prices, with an error code where that fails."""
     columns = ["low_new_price", "low_used_price", "new_error", "used_error"]
-    return _items(spark, data_dir).select(*POSITION, *columns)
+    return _items(spark, data_dir, "new_text", "used_text").select(*POSITION, *columns)
 
 
 def extract_declared_discs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's declared number of discs, beside the discs it lists and those a load keeps."""
-    return _items(spark, data_dir).selectExpr(
+    return _items(spark, data_dir, "declared_text", "discs").selectExpr(
         *POSITION,
         "declared_discs",
         "declared_error AS error_code",
@@ -61,7 +69,7 @@ def extract_declared_discs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_discs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item's discs, up to the first one without tracks."""
-    return items.discs_of(_items(spark, data_dir)).selectExpr(
+    return items.discs_of(_items(spark, data_dir, *TRACK_FIELDS)).selectExpr(
         *POSITION,
         "disc_pos",
         "asin",
@@ -73,7 +81,7 @@ def unnest_discs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unnest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks of those discs, with typed numbers, untrimmed titles and an error code."""
-    return items.tracks_of(_items(spark, data_dir)).selectExpr(
+    return _tracks(spark, data_dir).selectExpr(
         *TRACK_POSITION,
         "disc_number",
         "track_number",
@@ -85,12 +93,12 @@ def unnest_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's disc number and own number, each with the reason if it is unreadable."""
     columns = ["disc_number", "disc_error", "track_number", "track_error"]
-    return items.tracks_of(_items(spark, data_dir)).select(*TRACK_POSITION, *columns)
+    return _tracks(spark, data_dir).select(*TRACK_POSITION, *columns)
 
 
 def extract_track_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's title exactly as delivered, with an error code if it is empty."""
-    return items.tracks_of(_items(spark, data_dir)).select(*TRACK_POSITION, "title", "title_error")
+    return _tracks(spark, data_dir).select(*TRACK_POSITION, "title", "title_error")
 
 
 def validate_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -118,8 +126,13 @@ def unmet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unmet_demand(tables["cd"], tables["lookup_requests"], checked)
 
 
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return items.feed_items(Tables(spark, data_dir)["feed_files"].select("file_id", "xml_text"))
+def _items(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    files = Tables(spark, data_dir)["feed_files"]
+    return items.feed_items(files.select("file_id", "xml_text"), fields)
+
+
+def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return items.tracks_of(_items(spark, data_dir, *TRACK_FIELDS))
 
 
 def _missing(field: str) -> str:

@@ -1,140 +1,78 @@
-"""Read and write the XML product feed.
+"""Split the XML product feed into items.
 
 A feed is a DataFrame with one row per delivered file: ``file_id`` (the order of loading),
 ``file_name``, ``fetched_at`` and ``xml_text``. The last is either decoded text or the file's bytes,
-which are then decoded as the document declares. Beyond a few million files, keep them as rows of a
-Parquet table rather than in a folder, which takes long to list.
+which are then decoded as the document declares.
 """
 
-import math
-import re
+from collections.abc import Collection
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from jewelcase.operators.skew import lookup, spread
-from jewelcase.schema import FEED_FILES
-from jewelcase.scratch import materialize
+from jewelcase.scratch import materialize, materialize_as_table
 from jewelcase.sources import feed_xml
-from jewelcase.sources.feed_pieces import PIECE, cut_documents
-
-# A file name that starts with its delivery number, such as 000123_page1.xml.
-DELIVERY_NUMBER = r"/(-?[0-9]{1,19})(?![0-9])[^/]*$"
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-MAX_FILE_BYTES = 2_000_000_000
+from jewelcase.sources.feed_pieces import PIECE, parse_or_cut
+from jewelcase.sources.feed_xml import ALL_FIELDS, DOCUMENT
 
 LARGE_FILE_BYTES = 8 << 20
 PIECE_BYTES = 1 << 20
 SMALL_FEED_BYTES_PER_CORE = 16 << 20
 
-DOCUMENT_START = f'<?xml version="1.0" encoding="UTF-8"?>\n<{feed_xml.ROOT}><Items>\n'
-DOCUMENT_END = f"\n</Items></{feed_xml.ROOT}>"
-BYTES_PER_DOCUMENT = 8 << 20
 
+def split_into_items(files: DataFrame, fields: Collection[str] = ALL_FIELDS) -> DataFrame:
+    """One row of raw text per item, with the wanted ``fields``, beside the file's other columns.
 
-def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of deliveries if ``path`` ends in ``.parquet``, or else a folder of files."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(FEED_FILES).parquet(path)
-    return read_feed_folder(spark, path)
+    A file that gives no item keeps a row with a null ``item_no``; ``file_fault`` tells whether it
+    is ``malformed`` or has the ``wrong_root``. No content can make the job fail.
 
+    The feed is read once. That pass parses ordinary files and cuts each one of more than
+    ``LARGE_FILE_BYTES`` into pieces for other tasks. Its result need not be stored if there is no
+    such file, which a folder's listing tells for free and a tiny table for next to nothing.
+    """
+    is_cheap_to_search = "is_large" in files.columns or _stored_bytes(files) <= LARGE_FILE_BYTES
+    if "is_large" not in files.columns:
+        files = files.withColumn("is_large", F.octet_length(DOCUMENT) > LARGE_FILE_BYTES)
+    if is_cheap_to_search and not _has_rows(files.where("is_large")):
+        return _parsed(on_all_cores(files), fields)
 
-def read_feed_folder(spark: SparkSession, folder: str, assume_utf8: bool = False) -> DataFrame:
-    """Read every file under ``folder`` as one delivery, unless its name starts with ``_`` or ``.``.
+    route = partial(parse_or_cut, fields=fields, piece_bytes=PIECE_BYTES)
+    output = _item_schema(files).add(PIECE, "integer").add(DOCUMENT, "string")
+    routed = materialize_as_table(on_all_cores(files).mapInArrow(route, output))
+    items = routed.where(F.isnull(PIECE)).drop(PIECE, DOCUMENT)
+    pieces = routed.where(F.isnotnull(PIECE)).select(*files.columns, PIECE)
+    return items.unionByName(_parsed_pieces(pieces, fields)) if _has_rows(pieces) else items
 
-    If all names start with different numbers, those are the file ids; otherwise the files are
-    numbered from 1 by path. A file that is empty, or too large for one value, has a null text.
-    ``assume_utf8`` is for files that were converted but still declare their old encoding.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listing = _numbered_listing(spark, files.inputFiles())
-    readable = files.where(F.col("length") <= MAX_FILE_BYTES).select(
-        _address("_metadata.file_path"), "modificationTime", "length", "content"
-    )
-    # Spark lists empty files but does not scan them.
-    unread = listing.join(readable, "address", "left_anti")
-    deliveries = readable.join(listing, "address").unionByName(unread, allowMissingColumns=True)
-    feed = _as_feed(deliveries, assume_utf8)
-    if not files.where(F.col("length") > LARGE_FILE_BYTES).count():
-        # A constant lets Spark see that there is nothing to cut.
-        feed = feed.withColumn("is_large", F.lit(False))
-    # As read, every few dozen files would make a task of their own, however small they are.
-    return feed if _is_small(feed) else feed.hint("rebalance", "file_id")
-
-
-def stream_feed_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 100_000, assume_utf8: bool = False
-) -> DataFrame:
-    """Follow ``folder`` as a feed, oldest files first.
-
-    A file's id is the number that its name starts with. Without one, it is made from the time of
-    arrival and the path. Spark passes over empty files.
-    """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILES)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-        .load(folder)
-    )
-    number = F.regexp_extract("path", DELIVERY_NUMBER, 1).try_cast("bigint")
-    arrival = F.shiftleft(F.unix_millis("modificationTime"), 20) + F.pmod(F.hash("path"), 1 << 20)
-    return _as_feed(files.withColumn("file_id", F.coalesce(number, arrival)), assume_utf8)
 
+def on_all_cores(files: DataFrame) -> DataFrame:
+    """Spread a small feed, which may be stored in one piece. A large one is parsed in place."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_id") if is_small(files) else files
 
-def split_into_items(files: DataFrame) -> DataFrame:
-    """One row of raw text per item, beside the file's other columns.
 
-    A file that gives no item keeps a row with a null ``item_no``; ``file_fault`` tells whether it
-    is ``malformed`` or has the ``wrong_root``. No content can make the job fail. A file of more
-    than ``LARGE_FILE_BYTES`` is shared among tasks.
-    """
-    measured = F.octet_length(feed_xml.DOCUMENT) > LARGE_FILE_BYTES
-    is_large = F.col("is_large") if "is_large" in files.columns else measured
-    large = files.where(is_large)
-    if _stored_bytes(large) <= LARGE_FILE_BYTES:
-        return _parsed(_on_all_cores(files))
-    whole = files.where(is_large.isNull() | ~is_large)
-    return _parsed(_on_all_cores(whole)).unionByName(_parsed_in_pieces(large))
+def is_small(files: DataFrame) -> bool:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return _stored_bytes(files) <= cores * SMALL_FEED_BYTES_PER_CORE
 
 
-def write_feed_folder(
-    items: DataFrame, folder: str, bytes_per_document: int = BYTES_PER_DOCUMENT
-) -> None:
-    """Write ``asin, item_xml`` rows as UTF-8 feed files, one well-formed document in each.
+def _item_schema(files: DataFrame) -> StructType:
+    carried = [field for field in files.schema if field.name != DOCUMENT]
+    return StructType(carried + from_arrow_type(feed_xml.ROW).fields)
 
-    The number of documents grows with the data, so each stays near ``bytes_per_document``.
-    """
-    total_bytes = items.agg(F.sum(F.octet_length("item_xml"))).first()[0]
-    # Spark writes a file of no bytes for an empty first partition, so both branches fill that one.
-    if total_bytes:
-        document_no = F.pmod(F.xxhash64("asin"), math.ceil(total_bytes / bytes_per_document))
-        body = F.array_join(F.sort_array(F.collect_list("item_xml")), "\n")
-        numbered = items.withColumn("document_no", document_no).repartitionByRange("document_no")
-        bodies = numbered.groupBy("document_no").agg(body.alias("body"))
-    else:
-        bodies = items.sparkSession.range(1, numPartitions=1).select(F.lit("").alias("body"))
-    documents = bodies.select(F.concat(F.lit(DOCUMENT_START), "body", F.lit(DOCUMENT_END)))
-    documents.write.option("maxRecordsPerFile", 1).text(folder)
-
-
-def _parsed(files: DataFrame) -> DataFrame:
-    carried = [field for field in files.schema if field.name != feed_xml.DOCUMENT]
-    output = StructType(carried + from_arrow_type(feed_xml.ROW).fields)
-    return files.mapInArrow(feed_xml.split_documents, output)
-
-
-def _parsed_in_pieces(files: DataFrame) -> DataFrame:
+
+def _parsed(files: DataFrame, fields: Collection[str]) -> DataFrame:
+    return files.mapInArrow(partial(feed_xml.split_documents, fields=fields), _item_schema(files))
+
+
+def _parsed_pieces(pieces: DataFrame, fields: Collection[str]) -> DataFrame:
     """Parse the pieces of large files side by side, then number the items through each file."""
     piece = ["file_id", PIECE]
-    output = StructType([*files.schema, StructField(PIECE, IntegerType())])
-    pieces = files.mapInArrow(partial(cut_documents, piece_bytes=PIECE_BYTES), output)
     # A last piece may hold no item, which must not look like a file without any.
-    parsed = _parsed(spread(pieces, *piece)).where(f"item_no IS NOT NULL OR {PIECE} = 0")
+    parsed = _parsed(spread(pieces, *piece), fields).where(f"item_no IS NOT NULL OR {PIECE} = 0")
     items = materialize(parsed)
     sizes = items.groupBy(*piece).agg(F.count("item_no").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy(PIECE))
@@ -143,49 +81,11 @@ def _parsed_in_pieces(files: DataFrame) -> DataFrame:
     return numbered.drop(PIECE, "offset")
 
 
-def _on_all_cores(files: DataFrame) -> DataFrame:
-    """Spread a small feed, which may be stored in one piece. A large one is parsed in place."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if _is_small(files) else files
-
-
-def _is_small(files: DataFrame) -> bool:
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return _stored_bytes(files) <= cores * SMALL_FEED_BYTES_PER_CORE
+def _has_rows(rows: DataFrame) -> bool:
+    return _stored_bytes(rows) > 0 and not rows.isEmpty()
 
 
 def _stored_bytes(files: DataFrame) -> int:
-    """The size of a feed's source as Spark knows it without a job. It affects only speed."""
+    """The size of a feed's source as Spark knows it without a job."""
     sources = files._jdf.queryExecution().optimizedPlan().collectLeaves()
     return max(int(sources.apply(no).stats().sizeInBytes()) for no in range(sources.size()))
-
-
-def _numbered_listing(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """Ids for the files of Spark's own listing. Only names pass through here, never content."""
-    uris = sorted(uris, key=unquote)
-    ids = [int(match[1]) for uri in uris if (match := re.search(DELIVERY_NUMBER, uri))]
-    if len({file_id for file_id in ids if file_id.bit_length() < 64}) != len(uris):
-        ids = range(1, len(uris) + 1)
-    listing = pa.table(
-        [ids, uris, [unquote(uri) for uri in uris]],
-        schema=pa.schema({"file_id": pa.int64(), "uri": pa.string(), "path": pa.string()}),
-    )
-    return spark.createDataFrame(listing).select("file_id", "path", _address("uri"))
-
-
-def _address(uri: str) -> Column:
-    """A URI without its scheme, since Spark writes both ``file:///a`` and ``file:/a``."""
-    return F.regexp_replace(uri, r"\A[^/]*/+", "").alias("address")
-
-
-def _as_feed(files: DataFrame, assume_utf8: bool) -> DataFrame:
-    content = F.col("content")
-    text = F.try_validate_utf8(content.cast("string")) if assume_utf8 else content
-    return files.select(
-        "file_id",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
-        # Known from the listing, so that no file is read just to be measured.
-        (F.col("length") > LARGE_FILE_BYTES).alias("is_large"),
-        text.alias(feed_xml.DOCUMENT),
-    )

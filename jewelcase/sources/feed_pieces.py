@@ -2,70 +2,124 @@
 
 A cut is tried after an ``</Item>``, which might also lie in a comment or end a nested item. It is
 right exactly if closing ``Items`` and the root there gives a well-formed document. Checking that
-builds nothing, and takes a small fraction of the time that reading the items does.
+builds nothing, and takes a small fraction of the time that reading the items does. The document is
+streamed, so it may have any size.
 """
 
-from collections.abc import Iterable, Iterator
+import codecs
+import re
+from collections.abc import Collection, Iterable, Iterator
 from xml.parsers import expat
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from jewelcase.sources import feed_xml
 from jewelcase.sources.feed_xml import DOCUMENT, PARSE_ERRORS, ROOT
+from jewelcase.sources.folders import task_file_system
 
 PIECE = "piece_no"
+# The address of a file that its task must stream, because no value holds its text.
+LOCATION = "location"
 TRIES_IN_A_ROW = 6
+READ_BYTES = 1 << 20
 
+# The first two bytes that show a document to be in UTF-16.
+_WIDE = {b"\xff\xfe": "utf-16", b"\xfe\xff": "utf-16", b"<\0": "utf-16-le", b"\0<": "utf-16-be"}
 _OPENING = f"<{ROOT}><Items>".encode()
 _CLOSING = f"</Items></{ROOT}>".encode()
-_ITEM_END = b"</Item>"
+_ITEM_END = re.compile(rb"</Item\s*>")
 
 
-def cut_documents(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Replace each document by its pieces, numbered in a last column ``PIECE``."""
+def parse_or_cut(
+    batches: Iterable[pa.RecordBatch], fields: Collection[str], piece_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Do what ``split_documents`` does, but only cut the files that are marked ``is_large``.
+
+    A piece comes as a row with the two last columns, ``PIECE`` and ``DOCUMENT``, filled in.
+    """
+
+    def with_piece(rows: pa.RecordBatch, no: int | None = None, text: bytes | None = None):
+        numbered = rows.append_column(PIECE, pa.array([no] * len(rows), pa.int32()))
+        return numbered.append_column(DOCUMENT, pa.array([text] * len(rows), pa.string()))
+
     for batch in batches:
-        place, kind = batch.schema.get_field_index(DOCUMENT), batch[DOCUMENT].type
-        for row, document in enumerate(batch[DOCUMENT]):
-            encoding = "utf-8" if isinstance(document, pa.StringScalar) else None
-            pieces = cut(document.as_buffer().to_pybytes(), piece_bytes, encoding)
-            for piece_no, piece in enumerate(pieces):
-                replaced = batch.slice(row, 1).set_column(place, DOCUMENT, pa.array([piece], kind))
-                yield replaced.append_column(PIECE, pa.array([piece_no], pa.int32()))
-
-
-def cut(document: bytes, piece_bytes: int, encoding: str | None = None) -> list[bytes]:
-    """Documents of about ``piece_bytes``. One that is faulty or cannot be cut stays as it is."""
-    prolog = document[: max(document.find(f"<{ROOT}".encode()), 0)]
-    if not _is_well_formed(prolog + _OPENING + _CLOSING, encoding):
-        return [document]
-
-    pieces, opening, start = [], b"", 0
-    while end := _next_cut(document, opening, start, piece_bytes, encoding):
-        pieces.append(opening + document[start:end] + _CLOSING)
-        opening, start = prolog + _OPENING, end
-    last = opening + document[start:]
-    return [*pieces, last] if _is_well_formed(last, encoding) else [document]
-
-
-def _next_cut(
-    document: bytes, opening: bytes, start: int, piece_bytes: int, encoding: str | None
-) -> int | None:
-    end = start + piece_bytes
-    while end < len(document):
-        for _ in range(TRIES_IN_A_ROW):
-            found = document.find(_ITEM_END, end)
-            if found < 0:
-                return None
-            end = found + len(_ITEM_END)
-            if _is_well_formed(opening + document[start:end] + _CLOSING, encoding):
-                return end
-        # Doubling the length keeps the work linear even if no cut ever holds.
-        end += end - start
-    return None
-
-
-def _is_well_formed(document: bytes, encoding: str | None) -> bool:
+        is_large = batch["is_large"].fill_null(False)
+        yield from map(with_piece, feed_xml.split_documents([batch.filter(pc.invert(is_large))], fields))
+        for row in pc.indices_nonzero(is_large).to_pylist():
+            file = batch.slice(row, 1)
+            fault, root_start = examine(file)
+            blank = feed_xml.to_batch(file.drop_columns([DOCUMENT]), [feed_xml.itemless_row(fault)])
+            if fault:
+                yield with_piece(blank)
+                continue
+            for no, piece in enumerate(cut(in_utf8(file), root_start, piece_bytes)):
+                yield with_piece(blank, no, piece)
+
+
+def in_utf8(file: pa.RecordBatch) -> Iterator[bytes]:
+    """The document of one row in chunks of UTF-8, whatever it declares and wherever it lies."""
+    document = file[DOCUMENT][0]
+    if LOCATION in file.schema.names and (location := file[LOCATION][0].as_py()):
+        files, path = task_file_system(location)
+        source = files.open_input_stream(path, compression=None)
+    else:
+        source = pa.BufferReader(document.as_buffer() if document.is_valid else b"")
+    with source:
+        chunk = source.read(READ_BYTES)
+        declared = feed_xml.DECLARED_ENCODING.match(chunk)
+        encoding = declared[1].decode() if declared else _WIDE.get(chunk[:2], "utf-8")
+        # Looking the name up this way also refuses a codec that is not for text.
+        "<".encode(encoding := "utf-8" if isinstance(document, pa.StringScalar) else encoding)
+        decoder = codecs.getincrementaldecoder(encoding)()
+        while chunk:
+            yield decoder.decode(chunk).encode()
+            chunk = source.read(READ_BYTES)
+        yield decoder.decode(b"", final=True).encode()
+
+
+def examine(file: pa.RecordBatch) -> tuple[str | None, int]:
+    """The fault of one row's document, if it has one, and the byte at which its root starts."""
+    parser, roots = expat.ParserCreate("utf-8"), {}
+
+    def note_root(name: str, attributes: dict) -> None:
+        roots[name] = parser.CurrentByteIndex
+        parser.StartElementHandler = None
+
+    parser.StartElementHandler = note_root
     try:
-        expat.ParserCreate(encoding).Parse(document, True)
+        for chunk in in_utf8(file):
+            parser.Parse(chunk, False)
+        parser.Parse(b"", True)
+    except pa.ArrowException:
+        # The file could not be reached, which says nothing about its content.
+        raise
     except PARSE_ERRORS:
+        return "malformed", 0
+    return (None, roots[ROOT]) if ROOT in roots else ("wrong_root", 0)
+
+
+def cut(chunks: Iterable[bytes], root_start: int, piece_bytes: int) -> Iterator[bytes]:
+    """Documents of about ``piece_bytes`` from a sound one, holding about one of them at a time."""
+    held, opening, search_from, tries = bytearray(), b"", piece_bytes, 0
+    for chunk in chunks:
+        held += chunk
+        while found := _ITEM_END.search(held, search_from):
+            search_from, tries = found.end(), tries + 1
+            piece = opening + held[:search_from] + _CLOSING
+            if _is_well_formed(piece):
+                yield piece
+                opening = opening or piece[:root_start] + _OPENING
+                held, search_from, tries = held[search_from:], piece_bytes, 0
+            elif tries % TRIES_IN_A_ROW == 0:
+                # Doubling the length keeps the work linear even if no cut ever holds.
+                search_from *= 2
+    yield opening + held
+
+
+def _is_well_formed(document: bytes) -> bool:
+    try:
+        expat.ParserCreate("utf-8").Parse(document, True)
+    except expat.ExpatError:
         return False
     return True

@@ -6,7 +6,7 @@ after the root element. Types and rules are applied afterwards, in Spark.
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -26,6 +26,7 @@ FIELD_PATHS = {
     "used_text": ("OfferSummary", "LowestUsedPrice", "Amount"),
 }
 ARTIST_ELEMENTS = ("Artist", "Author")
+ALL_FIELDS = frozenset([*FIELD_PATHS, "artist", "discs", "tracks"])
 
 _TRACK = pa.struct([("number", pa.string()), ("title", pa.string())])
 _DISC = pa.struct([("number", pa.string()), ("tracks", pa.list_(_TRACK))])
@@ -51,38 +52,48 @@ class WrongRoot(Exception):
     """The document is well formed, but it is not a product feed."""
 
 
-def split_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each document by its rows of type ``ROW``, repeating the other columns."""
+def split_documents(
+    batches: Iterable[pa.RecordBatch], fields: Collection[str] = ALL_FIELDS
+) -> Iterator[pa.RecordBatch]:
+    """Replace each document by its rows of type ``ROW``, repeating the other columns.
+
+    Only ``fields`` are read, and the others are left empty. Without ``tracks``, each of the ``discs``
+    has just its first track, which is enough to tell which discs a load keeps.
+    """
     for batch in batches:
         carried = batch.drop_columns([DOCUMENT])
         sources, rows = [], []
         for source, document in enumerate(batch[DOCUMENT]):
-            for row in _rows(document):
+            for row in _rows(document, fields):
                 sources.append(source)
                 rows.append(row)
                 if len(rows) == ROWS_PER_BATCH:
-                    yield _to_batch(carried.take(sources), rows)
+                    yield to_batch(carried.take(sources), rows)
                     sources, rows = [], []
         if rows:
-            yield _to_batch(carried.take(sources), rows)
+            yield to_batch(carried.take(sources), rows)
 
 
-def _to_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+def to_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     columns = carried.columns + pa.array(rows, ROW).flatten()
     return pa.RecordBatch.from_arrays(columns, carried.schema.names + ROW.names)
 
 
-def _rows(document: pa.Scalar) -> list[tuple]:
+def itemless_row(fault: str | None) -> tuple:
+    return (fault,) + (None,) * (len(ROW) - 1)
+
+
+def _rows(document: pa.Scalar, fields: Collection[str]) -> list[tuple]:
     """One row per item. A file without items, or with a fault anywhere, gives one empty row."""
     fault, rows = None, []
     try:
         items = _items(_decoded(document.as_py() or ""))
-        rows = [(None, item_no, *_fields(item)) for item_no, item in enumerate(items, 1)]
+        rows = [(None, item_no, *_fields(item, fields)) for item_no, item in enumerate(items, 1)]
     except WrongRoot:
         fault = "wrong_root"
     except PARSE_ERRORS:
         fault = "malformed"
-    return rows or [(fault,) + (None,) * (len(ROW) - 1)]
+    return rows or [itemless_row(fault)]
 
 
 def _decoded(document: str | bytes) -> str | bytes:
@@ -116,20 +127,20 @@ def _items(document: str | bytes) -> Iterator[Element]:
         raise WrongRoot(top[0].tag)
 
 
-def _fields(item: Element) -> tuple:
-    texts = [_first_text(_at(item, path)) for path in FIELD_PATHS.values()]
-    artists = [
-        child
-        for attributes in item.findall("ItemAttributes")
-        for child in attributes
-        if child.tag in ARTIST_ELEMENTS
+def _fields(item: Element, wanted: Collection[str]) -> tuple:
+    texts = [
+        _first_text(_at(item, path)) if name in wanted else None
+        for name, path in FIELD_PATHS.items()
     ]
+    holders = item.findall("ItemAttributes") if "artist" in wanted else []
+    artists = [child for holder in holders for child in holder if child.tag in ARTIST_ELEMENTS]
+    tracks = slice(None if "tracks" in wanted else 1)
     discs = [
         (
             disc.get("Number") or None,
-            [(track.get("Number") or None, _text(track)) for track in disc.findall("Track")],
+            [(track.get("Number") or None, _text(track)) for track in disc.findall("Track")[tracks]],
         )
-        for disc in _at(item, ("Tracks", "Disc"))
+        for disc in (_at(item, ("Tracks", "Disc")) if "discs" in wanted else [])
     ]
     return (*texts, _first_text(artists), artists[0].tag if artists else None, discs)
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import threading
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # Some file systems rename onto an existing file, so looking and renaming must be one step.
@@ -61,3 +63,16 @@ class Folder:
         if not renamed:
             self._files.delete(draft, False)
             raise FileExistsError(target.toString())
+
+
+def mounted_path(uri: str) -> str | None:
+    """The plain path of a ``file:`` address, and ``None`` for any other."""
+    scheme, _, path = uri.partition(":")
+    return path if scheme == "file" else None
+
+
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """How Python in a task reaches an address as Hadoop prints it: a file system and a path."""
+    if path := mounted_path(uri):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(quote(uri, ":/@").replace("s3a://", "s3://"))

@@ -14,9 +14,12 @@ from jewelcase.jobs import loading, maintenance
 from jewelcase.jobs.loading import LoadOptions
 from jewelcase.operators import views
 from jewelcase.operators.items import POSITION
+from jewelcase.sources.feed_folders import FeedFolder, watch_folder
 from jewelcase.sources.store import Snapshot, Store
 from jewelcase.streaming.batches import EVERY_MINUTE, Trigger, publish_batches
 
+FOLLOWED = "followed_files"
+
 
 def start_loading(
     store: Store,
@@ -29,6 +32,28 @@ def start_loading(
     return publish_batches(files, store, "load", load, trigger)
 
 
+def start_following(
+    store: Store,
+    folder: str,
+    trigger: Trigger = EVERY_MINUTE,
+    options: LoadOptions = LoadOptions(),
+    assume_utf8: bool = False,
+) -> StreamingQuery:
+    """Load the XML files that arrive in a folder, and keep their addresses in ``followed_files``.
+
+    Each batch takes all files that wait, and loads them exactly as one load of a folder would: in
+    order of number and path, not of arrival, and with empty and very large files included.
+    """
+
+    def load_waiting(base: Snapshot, arrivals: DataFrame) -> Snapshot:
+        known = base[FOLLOWED] if FOLLOWED in base else None
+        waiting = FeedFolder(store.spark, folder, known)
+        draft = loading.add_feed(base, waiting.read(assume_utf8), options)
+        return draft.append(**{FOLLOWED: waiting.listing.select("address", "file_id")})
+
+    return publish_batches(watch_folder(store.spark, folder), store, "follow", load_waiting, trigger)
+
+
 def start_deleting(
     store: Store, requests: DataFrame, trigger: Trigger = EVERY_MINUTE
 ) -> StreamingQuery:
