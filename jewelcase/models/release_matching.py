@@ -4,34 +4,43 @@ No labels are needed. A staged CD whose ASIN is stored shows what a match looks
 candidates from other releases show what a near miss looks like. A logistic regression learns from
 those pairs how much each kind of agreement counts, and then scores the other staged CDs.
 
-Candidates share a block, which is a run of MinHash values of their track titles and names. A block
-with more than ``CROWD`` stored CDs is split by a longer run, in the end by the whole description,
-and equal descriptions count as one. So placeholder track lists never make all pairs meet.
+Stored editions with equal names and tracks are one *description*, which offers the edition nearest in
+price. Candidates share a block, which is a run of MinHash values of their track titles or names. A
+block with more than ``CROWD`` CDs on both sides is divided, in several ways, by ever more values
+until it is small. No member is discarded, and placeholder track lists never make all pairs meet.
 """
 
+import math
+from itertools import product
+
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
 from jewelcase.functions.fingerprints import min_hashes
 from jewelcase.functions.text import clean_asin, plain_form
-from jewelcase.operators.skew import grouped_by_struct, lookup
+from jewelcase.operators.ordered import along_groups, last_known
+from jewelcase.operators.skew import lookup, spread
 from jewelcase.operators.views import union_all
-from jewelcase.scratch import materialize
+from jewelcase.scratch import materialize, materialize_as_table
 
 FEATURES = ["artist", "title", "label", "tracks", "price"]
-# Used until the data shows both matches and near misses: one weight per feature, and the intercept.
+# What is believed before any example: one weight per feature, and the intercept. The belief counts
+# as PRIOR_EXAMPLES examples, so it decides alone where there are none and fades as they come.
 PRIOR_WEIGHTS = ([6.0, 6.0, 1.0, 6.0, 1.0], -15.0)
-MIN_EXAMPLES = 10
+PRIOR_EXAMPLES = 20
 
 TRACK_HASHES = 24
-NAME_HASHES = 24
+NAME_HASHES = 12
 TRACK_BANDS = 4
 NAME_BANDS = 6
 CROWD = 16
+WAYS = 4
+DEPTH = 12
 
 
 def match_releases(staged: Catalog, stored: Catalog, min_score: float = 0.5) -> DataFrame:
@@ -59,7 +68,7 @@ def match_releases(staged: Catalog, stored: Catalog, min_score: float = 0.5) ->
 
 
 def _profiles(staged: Catalog, stored: Catalog) -> DataFrame:
-    """``row_id, asin, profile`` for the CDs of both sides; stored ones have no ``row_id``."""
+    """``row_id, asin, description, profile`` for both sides' CDs; stored ones have no row id."""
     cds = union_all(staged.cd, stored.cd).select(
         "row_id",
         F.isnotnull("row_id").alias("is_staged"),
@@ -80,45 +89,96 @@ def _profiles(staged: Catalog, stored: Catalog) -> DataFrame:
         place -> array_min(transform(words, word -> xxhash64(place, word)))) AS names"""
     described = lookup(cds, track_lists, ["is_staged", "asin"], "left").selectExpr("*", words)
     return described.selectExpr(
-        "row_id", "asin", f"struct(artist, title, label, price, tracks, {names}) AS profile"
+        "row_id",
+        "asin",
+        "xxhash64(artist, title, label, tracks) AS description",
+        f"struct(artist, title, label, price, tracks, words, {names}) AS profile",
     )
 
 
-def _blocks(profiles: DataFrame, id_column: str) -> DataFrame:
-    """Each CD's blocks at every depth. A deeper block lies within a shallower one."""
+def _blocks(members: DataFrame) -> DataFrame:
+    """``is_staged, member, block``: each member once for each of its bands."""
     bands = [f"slice(profile.tracks, {1 + 3 * no}, 3)" for no in range(TRACK_BANDS)]
     bands += [f"slice(profile.names, {1 + 2 * no}, 2)" for no in range(NAME_BANDS)]
-    blocks = ["xxhash64(profile.names)", "xxhash64(profile)"]
-    for no, band in enumerate(bands):
-        more_names = f"slice(profile.names, {2 * NAME_BANDS + 1 + no}, 3)"
-        blocks.append(f"nvl2({band}, xxhash64({band}), NULL)")
-        blocks.append(f"nvl2({band}, xxhash64({band}, {more_names}), NULL)")
-    return profiles.selectExpr(id_column, f"explode(array({', '.join(blocks)})) AS block").dropna()
+    blocks = ", ".join(f"nvl2({band}, xxhash64({band}), NULL)" for band in bands)
+    return members.selectExpr("is_staged", "member", f"explode(array({blocks})) AS block").dropna()
+
+
+def _with_crowding(entries: DataFrame) -> DataFrame:
+    """Add whether a block has both sides and ``is_crowded``; if not, its pairs are few per member."""
+    fewer = F.least(F.count_if("is_staged"), F.count_if(~F.col("is_staged"))).alias("fewer")
+    sizes = entries.groupBy("block").agg(fewer).where("fewer > 0")
+    return lookup(entries, sizes.selectExpr("block", f"fewer > {CROWD} AS is_crowded"), ["block"])
+
+
+def _divided(crowded: DataFrame, members: DataFrame) -> DataFrame:
+    """For each way of dividing a crowded block, the largest part around each member that is small.
+
+    Parts follow MinHash values of the words, their letter triples and the track list. Members that
+    agree in all ``DEPTH`` values cannot be told apart, and stay together however many they are.
+    """
+    traits = """concat(
+        flatten(transform(profile.words, word -> transform(
+            sequence(1, length(word)), at -> xxhash64(substr(' ' || word || ' ', at, 3))))),
+        slice(ifnull(profile.tracks, array()), 1, 4)) AS traits"""
+    values = f"""transform(sequence(1, {DEPTH}),
+        depth -> array_min(transform(traits, trait -> xxhash64(way, depth, trait)))) AS values"""
+    key = ["is_staged", "member"]
+    ways = members.join(crowded, key, "left_semi").selectExpr(*key, traits)
+    ways = spread(ways, *key).selectExpr("*", f"explode(sequence(1, {WAYS})) AS way")
+    parts = crowded.join(ways.selectExpr(*key, "way", values), key).selectExpr(
+        *key, "block AS whole", "way", "values", f"explode(sequence(1, {DEPTH})) AS depth"
+    )
+    parts = parts.withColumn("block", F.expr("xxhash64(whole, way, slice(values, 1, depth))"))
+    small = _with_crowding(materialize_as_table(parts.drop("values")))
+    by_way = small.where(f"NOT is_crowded OR depth = {DEPTH}").groupBy(*key, "whole", "way")
+    return by_way.agg(F.min_by("block", "depth").alias("block")).select(*key, "block")
 
 
 def _candidates(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """``row_id, stored_asin`` for the CDs that share a block.
+    """The distinct ``row_id, description`` of staged CDs and stored ones that share a block."""
+    members = union_all(
+        staged.selectExpr("true AS is_staged", "row_id AS member", "profile"),
+        stored.dropDuplicates(["description"]).selectExpr(
+            "false AS is_staged", "description AS member", "profile"
+        ),
+    )
+    entries = materialize_as_table(_with_crowding(_blocks(members)))
+    crowded = entries.where("is_crowded").drop("is_crowded")
+    entries = entries.where("NOT is_crowded").drop("is_crowded")
+    if not crowded.isEmpty():
+        entries = entries.unionByName(materialize_as_table(_divided(crowded, members)))
+    asking = entries.where("is_staged").selectExpr("member AS row_id", "block")
+    offered = entries.where("NOT is_staged").selectExpr("member AS description", "block")
+    return lookup(asking, offered, ["block"]).drop("block").distinct()
+
+
+def _nearest_editions(candidates: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """``row_id, stored_asin``: of each candidate description, the edition whose price agrees best.
 
-    The members of a crowded block are met in the deeper blocks that divide it. One of them also
-    stands for the block as a whole, which settles crowds of editions too alike to be divided.
+    An edition is nearest from the midpoint to the next cheaper one on. Its window holds a
+    description's distinct prices, of which the price type has only so many.
     """
-    distinct = grouped_by_struct(stored, "profile", F.min("stored_asin").alias("stored_asin"))
-    members = materialize(_blocks(distinct, "stored_asin"))
-    rank = F.xxhash64("stored_asin")
-    blocks = members.groupBy("block").agg(F.count("*").alias("size"), F.min(rank).alias("first"))
-    is_offered = (F.col("size") <= CROWD) | (rank == F.col("first"))
-    offered = lookup(members, blocks, ["block"]).where(is_offered)
-    return lookup(_blocks(staged, "row_id"), offered, ["block"]).select("row_id", "stored_asin")
+    editions = stored.groupBy("description", F.col("profile.price").alias("price")).agg(
+        F.min("stored_asin").alias("edition")
+    )
+    cheaper = F.lag("price").over(Window.partitionBy("description").orderBy("price"))
+    borders = editions.withColumn("price", F.sqrt((cheaper + 1) * (F.col("price") + 1)) - 1)
+    asked = lookup(candidates, staged.selectExpr("row_id", "profile.price"), ["row_id"])
+    merged = materialize_as_table(union_all(borders, asked))
+    found = along_groups(merged, ["description"], ["price", "row_id"], stored_asin=last_known("edition"))
+    return found.where("row_id IS NOT NULL").select("row_id", "stored_asin")
 
 
 def _compared(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs with their ``FEATURES``, and ``is_match`` where the ASINs tell."""
-    stored = stored.selectExpr("asin AS stored_asin", "profile")
-    candidates = _candidates(staged, stored)
+    stored = stored.selectExpr("asin AS stored_asin", "description", "profile")
+    candidates = _nearest_editions(_candidates(staged, stored), staged, stored)
     namesakes = stored.selectExpr("stored_asin AS asin", "profile AS namesake")
     staged = lookup(staged, namesakes, ["asin"], "left").withColumnRenamed("profile", "a")
     same_asin = staged.where("namesake IS NOT NULL").selectExpr("row_id", "asin AS stored_asin")
-    pairs = union_all(candidates, same_asin).distinct().join(staged, "row_id")
+    pairs = spread(union_all(candidates, same_asin), "row_id", "stored_asin").distinct()
+    pairs = lookup(pairs, staged, ["row_id"])
     return lookup(pairs, stored.withColumnRenamed("profile", "b"), ["stored_asin"]).select(
         "row_id",
         F.col("asin").alias("staged_asin"),
@@ -166,19 +226,29 @@ def _alike(a: Column, b: Column) -> Column:
 def _learn(examples: DataFrame) -> tuple[list[float], float]:
     """Weights that are never negative, so that more agreement never lowers a score."""
     counts = dict(examples.groupBy("is_match").count().collect())
-    if min(counts.get(1.0, 0), counts.get(0.0, 0)) < MIN_EXAMPLES:
-        return PRIOR_WEIGHTS
-    balanced = examples.select(
+    miss_weight = (counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)
+    weighted = examples.select(
         "is_match",
-        array_to_vector(F.array(*FEATURES)).alias("features"),
-        F.when(F.col("is_match") == 1, 1.0).otherwise(counts[1.0] / counts[0.0]).alias("weight"),
-    )
+        F.array(*FEATURES).alias("features"),
+        F.when(F.col("is_match") == 1, 1.0).otherwise(miss_weight).alias("weight"),
+    ).unionByName(_prior_examples(examples.sparkSession))
     model = LogisticRegression(
         labelCol="is_match",
         weightCol="weight",
-        regParam=0.001,
         maxIter=30,
         tol=1e-4,
         lowerBoundsOnCoefficients=Matrices.dense(1, len(FEATURES), [0.0] * len(FEATURES)),
-    ).fit(balanced)
+    ).fit(weighted.withColumn("features", array_to_vector("features")))
     return model.coefficients.toArray().tolist(), model.intercept
+
+
+def _prior_examples(spark: SparkSession) -> DataFrame:
+    """A grid of agreements, each a match and a miss in the shares that ``PRIOR_WEIGHTS`` expect."""
+    (weights, intercept), rows = PRIOR_WEIGHTS, []
+    grid = list(product([0.6, 0.8, 1.0], repeat=len(FEATURES)))
+    for point in grid:
+        chance = 1 / (1 + math.exp(-intercept - math.sumprod(weights, point)))
+        for label, share in ((1.0, chance), (0.0, 1 - chance)):
+            weight = share * PRIOR_EXAMPLES / len(grid)
+            rows.append({"is_match": label, "features": point, "weight": weight})
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jewelcase.functions.money import MAX_CENTS, to_price
+from jewelcase.functions.money import MAX_CENTS, to_cents, to_price
 from jewelcase.operators.items import POSITION
 from jewelcase.operators.skew import lookup
 from jewelcase.scratch import materialize
@@ -87,10 +87,31 @@ def cross_validate(cd: DataFrame) -> DataFrame:
 
 
 def fill_in_feed(cd: DataFrame, items: DataFrame) -> DataFrame:
-    """An estimate for each feed item that has tracks and a usable new price, but no used price."""
-    lacking = items.where("has_tracks AND low_new_price >= 0 AND used_error = 'missing_field'")
-    predicted = UsedPriceModel.fit(cd).predict(lacking)
-    return predicted.select(*POSITION, "asin", "low_new_price", "predicted_used")
+    """An estimate for each feed item that has tracks but no used price, and its ``basis``.
+
+    That is the model, from the item's ``new_price``. Without a usable one it is the median used
+    price of its ``artist``, else of its ``label``, else of the ``catalogue``. Only an empty
+    catalogue leaves such an item with the basis ``none`` and no estimate.
+    """
+    lacking = items.where("has_tracks AND used_error = 'missing_field'")
+    rows = UsedPriceModel.fit(cd).predict(lacking)
+    median = F.median(to_cents("low_used_price")).cast("int")
+    for key in ("artist", "label"):
+        rows = lookup(rows, cd.groupBy(key).agg(median.alias(f"{key}_cents")), [key], "left")
+    estimates = {
+        "new_price": F.when(F.col("low_new_price") >= 0, F.col("predicted_used")),
+        "artist": to_price("artist_cents"),
+        "label": to_price("label_cents"),
+        "catalogue": to_price(F.lit(cd.agg(median).first()[0]).cast("int")),
+    }
+    bases = (F.when(estimate.isNotNull(), basis) for basis, estimate in estimates.items())
+    return rows.select(
+        *POSITION,
+        "asin",
+        "low_new_price",
+        F.coalesce(*estimates.values()).alias("predicted_used"),
+        F.coalesce(*bases, F.lit("none")).alias("basis"),
+    )
 
 
 def _corrections(feature: Feature) -> Column:

@@ -4,10 +4,12 @@
 2. Two similar sets must share one of their rarest titles, and that title's rank limits their sizes
    (prefix and positional filtering; Xiao, Wang, Lin and Yu, 2008). This loses no pair, and it keeps
    stock titles such as "Intro" or "Track 1" from making candidates.
-3. They must also agree on a band of MinHash values, which keeps buckets small when even the rarest
-   titles are common. This loses a pair at the threshold with the chance ``MISS_RATE``.
-4. A bucket's members are offered in growing waves, and a CD stops looking once it has a partner.
-   No candidate is discarded, but a crowd of near copies is settled in the first wave.
+3. Each CD tries a few holders of each such title, and stops looking once it has a partner. That
+   settles all rare titles, and also any crowd of near copies.
+4. Under the remaining titles, CDs must also agree on a band of MinHash values. The more of them
+   still look, the longer the bands and the more there are, so buckets stay small. This loses a pair
+   at the threshold with the chance ``MISS_RATE``. A bucket's members are offered in growing waves
+   until all have been tried.
 
 Every reported similarity is counted exactly.
 """
@@ -22,10 +24,9 @@ from jewelcase.functions.text import caseless
 from jewelcase.operators.ordered import along_groups, row_number
 from jewelcase.operators.skew import grouped_by_struct, lookup
 from jewelcase.operators.views import union_all
-from jewelcase.scratch import materialize
+from jewelcase.scratch import materialize, materialize_as_table
 
 MISS_RATE = 0.001
-BAND_WIDTH = 4
 FIRST_WAVE = 16
 WAVE_GROWTH = 4
 # Keeps floating-point error from filtering out a pair that lies exactly on the threshold.
@@ -57,13 +58,23 @@ def similar_releases(track: DataFrame, threshold: float) -> DataFrame:
     distinct = placed.where("asin = first").selectExpr("asin", "content.size", "first = last alone")
     tokens = lookup(titles.selectExpr("asin", "high AS token"), distinct, ["asin"])
     shared = materialize(_shared_tokens(tokens))
-    entries = materialize(_bucket_entries(tokens, shared, threshold))
+    holders = materialize_as_table(_in_waves(_rarest_titles(shared, threshold)))
 
-    seekers = entries.where("alone")
-    for (wave,) in sorted(entries.select("wave").distinct().collect()):
+    def try_wave(seekers: DataFrame, entries: DataFrame, wave: int) -> DataFrame:
         pairs = _candidates(seekers, entries.where(F.col("wave") == wave))
-        partners.append(materialize(_best_partners(pairs, shared, threshold)))
-        seekers = lookup(seekers, partners[-1].select("asin"), ["asin"], "left_anti")
+        found = _best_partners(pairs, shared, threshold)
+        partners.append(materialize_as_table(found.join(seekers.select("asin").distinct(), "asin")))
+        return lookup(seekers, partners[-1].select("asin"), ["asin"], "left_anti")
+
+    looking = try_wave(holders.where("alone"), holders, 0)
+    bandings = materialize_as_table(_bandings(looking, holders.where("wave > 0"), threshold))
+    if widest := bandings.agg(F.max("width")).first()[0]:
+        settled = partners[-1].selectExpr("asin", "true AS settled")
+        crowded = lookup(lookup(holders, bandings, ["bucket"]), settled, ["asin"], "left")
+        entries = materialize_as_table(_in_waves(_banded(crowded, tokens, widest)))
+        seekers = entries.where("alone AND settled IS NULL")
+        for (wave,) in sorted(entries.select("wave").distinct().collect()):
+            seekers = try_wave(seekers, entries, wave)
     return union_all(*partners)
 
 
@@ -73,27 +84,43 @@ def _shared_tokens(tokens: DataFrame) -> DataFrame:
     return lookup(tokens, uses.where("rarity < -1"), ["token"])
 
 
-def _bucket_entries(tokens: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
-    """A row for each set and bucket, with the ``max_size`` of a partner there and its ``wave``."""
+def _rarest_titles(shared: DataFrame, threshold: float) -> DataFrame:
+    """Each set in the ``bucket`` of each of its rarest titles, with a partner's ``max_size``."""
     # If this is the rarest title that two sets share, they share at most ``max_overlap`` titles.
     ranked = along_groups(shared, ["asin"], ["rarity", "token"], max_overlap=row_number())
     overlap, size = F.col("max_overlap"), F.col("size")
-    prefixes = materialize(
-        ranked.where(overlap >= size * threshold - SLACK).withColumn(
-            "max_size", overlap * (1 + 1 / threshold) - size + SLACK
-        )
-    )
+    max_size = (overlap * (1 + 1 / threshold) - size + SLACK).alias("max_size")
+    prefixes = ranked.where(overlap >= size * threshold - SLACK)
+    return prefixes.select("asin", "size", max_size, "alone", F.col("token").alias("bucket"))
+
+
+def _bandings(looking: DataFrame, untried: DataFrame, threshold: float) -> DataFrame:
+    """For each bucket with both, a band ``width`` that parts those looking, and enough ``bands``."""
+    seekers = looking.groupBy("bucket").count().join(untried.select("bucket").distinct(), "bucket")
+    # One more value for each doubling, unless the bands would then grow faster than a cube root.
+    per_doubling = min(1.0, -1 / 3 / math.log2(threshold))
+    width = F.ceil(F.log2(F.col("count") + 1) * per_doubling).cast("int")
+    bands = F.ceil(F.log(F.lit(MISS_RATE)) / F.log1p(-F.pow(F.lit(threshold), width)))
+    return seekers.select("bucket", width.alias("width"), bands.alias("bands"))
+
 
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**BAND_WIDTH)))
+def _banded(crowded: DataFrame, tokens: DataFrame, widest: int) -> DataFrame:
+    """Divide each bucket once for each of its bands."""
+    needed = crowded.groupBy("asin").agg(F.max("bands").alias("bands"))
+    band = F.explode(F.sequence(F.lit(1), "bands")).alias("band")
     signatures = (
-        lookup(tokens, prefixes.select("asin").distinct(), ["asin"], "left_semi")
-        .select("asin", "token", F.explode(F.sequence(F.lit(1), F.lit(bands))).alias("band"))
+        lookup(tokens, needed, ["asin"])
+        .select("asin", "token", band)
         .groupBy("asin", "band")
-        .agg(min_hashes(F.xxhash64("band", "token"), BAND_WIDTH).alias("minima"))
-    )
-    entries = prefixes.join(signatures, "asin").select(
-        "asin", "size", "max_size", "alone", F.xxhash64("token", "minima").alias("bucket")
+        .agg(min_hashes(F.xxhash64("band", "token"), widest).alias("minima"))
     )
+    entries = crowded.select("*", band).join(signatures, ["asin", "band"])
+    bucket = F.xxhash64("bucket", F.slice("minima", 1, F.col("width"))).alias("bucket")
+    return entries.select("asin", "size", "max_size", "alone", "settled", bucket)
+
+
+def _in_waves(entries: DataFrame) -> DataFrame:
+    """Add the ``wave`` in which each bucket offers each of its sets."""
     crowds = entries.groupBy("bucket", "size").agg(F.count("*").alias("crowd"))
     # A set is equally far back in all its buckets, so they offer the same sets and not ever others.
     place = F.pmod(F.xxhash64("asin"), 1 << 52) / (1 << 52) * F.col("crowd")
@@ -108,19 +135,24 @@ def _candidates(seekers: DataFrame, offered: DataFrame) -> DataFrame:
     return (
         lookup(seekers, others, ["bucket"])
         .where("asin <> partner_asin AND partner_size <= max_size AND size <= partner_max_size")
-        .selectExpr("asin", "partner_asin", "size + partner_size AS sizes")
+        .selectExpr(
+            "least(asin, partner_asin) AS a",
+            "greatest(asin, partner_asin) AS b",
+            "size + partner_size AS sizes",
+        )
         .distinct()
     )
 
 
 def _best_partners(pairs: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
-    own = pairs.join(shared.select("asin", "token"), "asin")
-    theirs = shared.selectExpr("asin AS partner_asin", "token")
+    """Verify each pair once, and give each of the CDs involved its most similar partner."""
+    own = lookup(pairs, shared.selectExpr("asin AS a", "token"), ["a"])
     return (
-        own.join(theirs, ["partner_asin", "token"], "left_semi")
+        own.join(shared.selectExpr("asin AS b", "token"), ["b", "token"], "left_semi")
         .groupBy(*pairs.columns)
         .agg((F.count("*") / (F.col("sizes") - F.count("*"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .selectExpr("similarity", "stack(2, a, b, b, a) AS (asin, partner_asin)")
         .groupBy("asin")
         .agg(F.max(F.struct("similarity", "partner_asin")).alias("best"))
         .select("asin", "best.partner_asin", "best.similarity")

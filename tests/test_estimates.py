@@ -101,3 +101,21 @@ def test_a_crowd_of_placeholder_lists_is_not_compared_pair_by_pair(spark, monkey
     sets = {f"CD{n}": placeholders | {f"{n}.{k}" for k in range(own_titles)} for n in range(crowd)}
     assert_finds_partners(spark, tracks_of(sets))
     assert sum(compared) < 60 * crowd
+
+
+def test_twice_the_cds_from_a_small_pool_of_titles_need_far_less_than_four_times_the_work(
+    spark, monkeypatch
+):
+    rng, titles, verify = random.Random(8), [f"Song {no}" for no in range(40)], similarity._best_partners
+    compared = {}
+
+    def counting(pairs, *others):
+        compared[size] = compared.get(size, 0) + pairs.count()
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_best_partners", counting)
+    for size in (500, 1000):
+        sets = {f"CD{no}": set(rng.sample(titles, 20)) for no in range(size)}
+        sets |= {f"BONUS{no}": sets[f"CD{no}"] | set(rng.sample(titles, 5)) for no in range(20)}
+        assert_finds_partners(spark, tracks_of(sets))
+    assert compared[1000] < 3 * compared[500]

@@ -5,13 +5,16 @@ import random
 from decimal import Decimal
 from statistics import mean, median
 
+import pytest
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
 from jewelcase.models import release_matching, used_price
+from jewelcase.operators import items
 from jewelcase.plans import quality
 from jewelcase.schema import CD, DISC, TRACK
 from jewelcase.sources.tables import Tables
+from tests.support.feeds import document, feed, item
 from tests.support.frames import assert_same_rows, frame, rows_of
 from tests.support.model import grouped, model_of
 
@@ -43,11 +46,25 @@ def test_a_folds_own_used_prices_do_not_reach_its_estimates(spark, small_dir):
     assert {row[0] for row in before - after} == {0, 1, 3, 4}
 
 
-def test_every_item_that_lacks_only_a_used_price_gets_one(spark, data_dir):
+def test_every_item_with_tracks_that_lacks_a_used_price_gets_one(spark, data_dir):
     result = quality.estimate_missing_used_prices(spark, data_dir).where("predicted_used >= 0")
-    priced = (i for i in model_of(data_dir).items if i.discs and i.new is not None and i.new >= 0)
-    expected = [(*i.position, i.asin, i.new) for i in priced if not i.used_amount]
-    assert_same_rows(result.drop("predicted_used"), expected)
+    lacking = (i for i in model_of(data_dir).items if i.discs and not i.used_amount)
+    expected = [(*i.position, i.asin, i.new) for i in lacking]
+    assert_same_rows(result.drop("predicted_used", "basis"), expected)
+
+
+def test_without_a_usable_new_price_the_estimate_is_a_median(spark):
+    holdings = [("Ann", "Quay", 2), ("Bo", "Quay", 8), ("Cy", "Pier", 30)]
+    cds = [(artist, artist, label, "", Decimal(used), Decimal(40)) for artist, label, used in holdings]
+    offers = [("Ann", "Pier", None), ("New", "Quay", "-1"), ("New", "New", "x"), ("Bo", "Quay", "0")]
+    files = feed(spark, document(*(item(artist=a, label=b, new=n, used=None) for a, b, n in offers)))
+    filled = used_price.fill_in_feed(frame(spark, cds, CD.ddl), items.feed_items(files))
+    assert rows_of(filled.orderBy("item_no").select("basis", "predicted_used")) == [
+        ("artist", 2),
+        ("label", 5),
+        ("catalogue", 8),
+        ("new_price", 0),
+    ]
 
 
 def test_swaps_that_the_feed_proves_are_flagged_without_that_proof(spark, medium_dir):
@@ -121,7 +138,39 @@ def test_a_respelled_cd_is_matched_within_a_crowd_of_editions(spark):
         Catalog(frame(spark, cds, CD.ddl), no_discs, frame(spark, tracks, TRACK.ddl)),
     )
 
-    assert matches.count() == 1
+    assert [match.stored_asin for match in matches.collect()] == ["E101"]
+
+
+def test_a_crowd_of_different_releases_is_divided_and_loses_no_match(spark, monkeypatch):
+    rng, candidates, find = random.Random(9), {}, release_matching._candidates
+
+    def counting(*sides):
+        candidates[size] = (pairs := find(*sides)).count()
+        return pairs
+
+    monkeypatch.setattr(release_matching, "_candidates", counting)
+    for size in (400, 800):
+        titles = ["".join(rng.choices("abcdefghijklmnop ", k=18)) for _ in range(size)]
+        names = [("Various Artists", "Harbour", title, Decimal(1), Decimal(5)) for title in titles]
+        cds = [(f"S{no}", *name) for no, name in enumerate(names)]
+        copies = [(no, f"N{no}", *n[:2], n[2] + "s", *n[3:]) for no, n in enumerate(names)]
+        lists = [(no, 1, f"Track {place}", place) for no in range(size) for place in (1, 2, 3)]
+        no_discs = frame(spark, [], DISC.ddl)
+        staged_tracks = frame(spark, [(0, f"N{t[0]}", *t[1:]) for t in lists], TRACK.staged_ddl)
+        tracks = frame(spark, [(f"S{t[0]}", *t[1:]) for t in lists], TRACK.ddl)
+        matches = release_matching.match_releases(
+            Catalog(frame(spark, copies, CD.staged_ddl), no_discs, staged_tracks),
+            Catalog(frame(spark, cds, CD.ddl), no_discs, tracks),
+        )
+        assert_same_rows(matches.select("row_id", "stored_asin"), enumerate(cd[0] for cd in cds))
+    assert candidates[800] < 2.6 * candidates[400]
+
+
+def test_without_examples_learning_gives_back_the_prior(spark):
+    columns = ", ".join(f"{name} double" for name in ["is_match", *release_matching.FEATURES])
+    weights, intercept = release_matching._learn(frame(spark, [], columns))
+    prior_weights, prior_intercept = release_matching.PRIOR_WEIGHTS
+    assert [*weights, intercept] == pytest.approx([*prior_weights, prior_intercept], abs=0.5)
 
 
 def test_matches_pair_unstored_staged_rows_with_stored_cds(spark, data_dir):
