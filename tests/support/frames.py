@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +67,24 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def record_plans(spark: SparkSession, monkeypatch) -> list[str]:
+    """From now on, note the physical plan of every frame that is stored, written or collected."""
+    plans, frames = [], type(spark.range(0))
+
+    def noting(action):
+        def note_and_run(target, *arguments, **options):
+            rows = target if isinstance(target, DataFrame) else target._df
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(target, *arguments, **options)
+
+        return note_and_run
+
+    for owner, names in ((frames, "checkpoint collect count"), (DataFrameWriter, "parquet text")):
+        for name in names.split():
+            monkeypatch.setattr(owner, name, noting(getattr(owner, name)))
+    return plans
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -13,7 +13,15 @@ from xml.sax.saxutils import escape
 import pyarrow.parquet as pq
 
 from tests.support.frames import rows_of
-from tests.support.model_feed import MAX_PRICE, Item, integer, number_error, price_error, read_file
+from tests.support.model_feed import (
+    MAX_PRICE,
+    Item,
+    integer,
+    nodes_of,
+    number_error,
+    price_error,
+    read_file,
+)
 
 
 def cut(value: Fraction) -> Decimal:
@@ -190,6 +198,16 @@ class Model:
             first_id = file_id if text is None else first.setdefault(text, file_id)
             yield file_id, name, status, len(items), sum(bool(i.discs) for i in items), first_id
 
+    def feed_structure_profile(self):
+        nodes = ((file[0], *node) for file in self.table("feed_files") for node in nodes_of(file[3]))
+        by_path = dict(grouped(nodes, lambda node: node[1]))
+        for path, own in by_path.items():
+            siblings = Counter((node[0], node[2]) for node in own).values()
+            is_optional = len(siblings) < len(by_path.get(path.rpartition("/")[0], []))
+            lengths = [len(node[3]) for node in own if node[3] is not None]
+            counts = len(own), len({node[0] for node in own}), 0 if is_optional else min(siblings)
+            yield path, *counts, max(siblings), lengths.count(0), max(lengths, default=None)
+
     def xml_scan_items(self):
         return [(*i.position, *i.cd[:4], bool(i.discs)) for i in self.items]
 
@@ -303,6 +321,21 @@ class Model:
         shelf = Shelf()
         return [(*item.cd, *shelf.sizes(item.asin)) for item in self.items if shelf.insert(item)]
 
+    def sound_shelf(self) -> Shelf:
+        """The stored rows as a database can hold them: each once, and none without its parent."""
+        discs = set(self.table("disc"))
+        return Shelf(self.table("cd"), discs, {t for t in self.table("track") if t[:2] in discs})
+
+    def database_load_log(self):
+        for item, (*key, status, reason, _) in zip(self.items, self.load_audit()):
+            sizes = (len(item.disc_rows), len(item.track_rows)) if status == "loaded" else (0, 0)
+            yield *key, status, ",".join(sorted(item.errors)) or reason, *sizes
+        yield from ((f[0], 0, None, "bad_file", s, 0, 0) for f, s, _ in self.files if s != "ok")
+
+    def maintain_database(self):
+        shelf = self.maintained(self.sound_shelf())
+        return [(*cd, *shelf.sizes(asin)) for asin, cd in shelf.cds.items() if shelf.discs[asin]]
+
     def stream_load_catalog(self):
         return [(*i.cd, *i.position, len(i.discs), len(i.track_rows)) for i in self.admitted]
 

@@ -146,6 +146,24 @@ def read_file(file_id: int, fetched_at: datetime, text: str | None) -> tuple[str
     return "ok" if any(item.discs for item in items) else "no_items", items
 
 
+def nodes_of(text: str | None) -> list[tuple[str, int, str | None]]:
+    """Path, parent's identity and value of each element and attribute of a well-formed document."""
+    try:
+        waiting = [("", minidom.parseString(text or "").documentElement)]
+    except ExpatError:
+        return []
+    nodes = []
+    for above, node in waiting:
+        path = f"{above}/{node.tagName}"
+        children = [child for child in node.childNodes if child.nodeType == node.ELEMENT_NODE]
+        nodes.append((path, id(node.parentNode), None if children else _text(node)))
+        for name, value in node.attributes.items():
+            if not re.fullmatch("xmlns(:.*)?", name):
+                nodes.append((f"{path}/@{name}", id(node), value))
+        waiting += [(path, child) for child in children]
+    return nodes
+
+
 def _tracks(disc) -> list[tuple[str, str | None]]:
     return [(node.getAttribute("Number"), _text(node) or None) for node in _select(disc, "Track")]
 
