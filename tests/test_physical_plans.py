@@ -7,7 +7,7 @@ import pytest
 from jewelcase.operators import items, lookups, statistics
 from jewelcase.plans import browsing
 from jewelcase.sources import feed
-from tests.support.frames import final_plan, settings
+from tests.support.frames import final_plan, record_plans, settings
 from tests.support.queries import QUERIES
 
 
@@ -16,6 +16,7 @@ def large_tables(spark):
     """Plan as for tables that are too large to broadcast, and print plans in full."""
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.jewelcase.maxBroadcastBytes": "-1",
         "spark.sql.maxMetadataStringLength": "999",
     }
     with settings(spark, values):
@@ -44,25 +45,30 @@ def test_each_labels_top_is_cut_before_the_shuffle(awkward):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
 
 
-def test_a_large_feed_is_parsed_once_and_validated_without_a_shuffle(awkward, monkeypatch):
+def test_a_feed_is_parsed_once_and_validated_without_a_shuffle(awkward, monkeypatch):
     monkeypatch.setattr(feed, "SMALL_FEED_BYTES_PER_CORE", 0)
     plan = final_plan(items.valid_items(awkward["feed_files"]))
     assert "Exchange" not in plan
     assert plan.count("MapInArrow") == plan.count("slice(discs") == 1
 
 
+def test_a_feed_table_with_large_files_is_scanned_once(spark, awkward, monkeypatch):
+    monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(type(awkward["cd"]), "isEmpty", lambda rows: not rows.count())
+    plans = record_plans(spark, monkeypatch)
+    assert items.valid_items(awkward["feed_files"]).where("is_large").collect()
+    assert "".join(plans).count("feed_files.parquet") == 1
+
+
 @pytest.mark.parametrize(
-    "name",
-    [
-        "cd_by_asin",
-        "daily_price_stats",
-        "delete_audit",
-        "feed_catalog_diff",
-        "list_cds",
-        "lookup_price_as_of",
-        "price_change_outliers",
-    ],
+    "name", [name for name in QUERIES if not re.search("^stream_|jdbc|database|^approx_hot", name)]
 )
-def test_no_product_forced_broadcast_single_task_or_row_udf(spark, awkward_dir, name):
-    plan = final_plan(QUERIES[name](spark, awkward_dir))
-    assert not re.search("Cartesian|Broadcast|SinglePartition|BatchEvalPython", plan)
+def test_no_step_has_a_product_forced_broadcast_single_task_or_row_udf(
+    spark, awkward_dir, monkeypatch, name
+):
+    plans = record_plans(spark, monkeypatch)
+    QUERIES[name](spark, awkward_dir).collect()
+    for plan in plans:
+        assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
+        # A total over all rows may meet in one task once every task has reduced its own to one.
+        assert not re.search(r"SinglePartition.*\n(?!.*Aggregate\(keys?=\[\])", plan)
