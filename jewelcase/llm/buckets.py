@@ -4,32 +4,49 @@
 2. Nodes are shuffled by bucket. The least node of a bucket is its hub, and the buckets of one hub
    form a *cell*. Near copies share most buckets, and so travel to a few cells and not to each bucket.
 3. A cell too large for a task is cut into slices, and each pair of slices is a *tile* of its own.
-4. A tile verifies its candidates exactly. A pair belongs to the first table in which it shares a
+4. In a cell of many slices, the nodes within half the threshold's distance of its centre form a
+   *core*. By the triangle inequality they are all linked, so no tile compares them with each other.
+   A huge group of near copies thus costs linear work.
+5. A tile verifies its candidates exactly. A pair belongs to the first table in which it shares a
    bucket, so it is counted once. Only a count and one spanning link per node leave the tile.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jewelcase.llm.arrays import hash_rows, run_starts
 from jewelcase.llm.components import connected_components, least_connected
 from jewelcase.operators.skew import lookup, max_group_rows, spread
+from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize_as_table
 
 SLICE_NODES = 1500
 SLICE_BYTES = 4 << 20
+CROWDED_SLICES = 3
+CENTRE_NODES = 15
+NO_CORE = -1
+# A node this close to the edge of a core stays outside, and is compared pair by pair.
+ROUNDING = 1e-9
 _TILE = ["hub", "low", "high"]
 
-# Takes the payloads of a tile and two arrays of positions in them; says which pairs are linked.
-Verifier = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+
+class Metric(Protocol):
+    """A distance between payloads, with a threshold up to which they are linked."""
+
+    def links(self, payloads: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each pair of positions from ``left`` and ``right``, whether it is linked."""
+
+    def is_central(self, payloads: pa.Array, sample: np.ndarray) -> np.ndarray:
+        """For each payload, whether it lies within half the threshold of the sample's centre."""
 
 
 def tables_for_recall(collision: float, recall: float) -> int:
@@ -40,9 +57,9 @@ def tables_for_recall(collision: float, recall: float) -> int:
 
 
 def link_classes(
-    rows: DataFrame, with_payload: Callable[[DataFrame], DataFrame], verify: Verifier
+    rows: DataFrame, with_payload: Callable[[DataFrame], DataFrame], metric: Metric
 ) -> DataFrame:
-    """Link the ``rows`` that share a bucket and pass ``verify``, and connect them into classes.
+    """Link the ``rows`` that share a bucket and are close by ``metric``, and form classes.
 
     A row has an ``id``, a ``row_hash`` that breaks ties, a ``content`` key, its ``buckets`` (one for
     each table) and the ``weight`` of its payload in bytes. Rows with the same content are linked;
@@ -55,11 +72,12 @@ def link_classes(
     rows = materialize_as_table(rows.withColumn("row_no", F.monotonically_increasing_id()))
     nodes = materialize_as_table(_nodes(rows))
     seats = materialize_as_table(_seats(nodes))
-    candidates = materialize_as_table(nodes.join(seats, "node", "left_semi"))
-    tiles = spread(_tiles(seats, with_payload(candidates)), *_TILE).sortWithinPartitions(*_TILE)
-    found = materialize_as_table(
-        tiles.mapInArrow(partial(_verify_tiles, verify), "node bigint, root bigint, links bigint")
-    )
+
+    def loaded(wanted: DataFrame) -> DataFrame:
+        chosen = materialize_as_table(nodes.join(wanted.select("node").distinct(), "node"))
+        return with_payload(chosen).select("node", "copies", "buckets", "payload").hint("merge")
+
+    found = _links(seats, loaded, metric)
     own = rows.select("id", "row_hash", "row_no", "content")
     return lookup(own, _classes(nodes, found), ["content"], "left").select(
         "id",
@@ -91,19 +109,68 @@ def _seats(nodes: DataFrame) -> DataFrame:
     return seated.groupBy("hub", "node", "weight").agg(F.collect_list("table").alias("tables"))
 
 
-def _tiles(seats: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Send each seat, with its payload, to the tiles of its slice."""
+def _links(seats: DataFrame, loaded: Callable[[DataFrame], DataFrame], metric: Metric) -> DataFrame:
+    """Rows that each give a ``node`` some ``links``, and a ``root`` that it is connected to."""
+    sliced, found = _sliced(seats.withColumn("core", F.lit(NO_CORE))), []
+    crowded = materialize_as_table(sliced.where(F.col("slices") >= CROWDED_SLICES))
+    if not crowded.isEmpty():
+        cores = materialize_as_table(_cores(crowded, loaded(crowded), metric))
+        totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+        found.append(lookup(cores, totals, ["core"]).selectExpr("node", "root", "rows - copies links"))
+        sliced = _sliced(seats.join(cores.drop("copies"), "node", "left").fillna(NO_CORE, ["core"]))
+
+    tiles = _tiles(sliced, loaded(seats))
+    verified = _map_groups(tiles, _TILE, partial(_verify_tile, metric), ["node", "root", "links"])
+    return union_all(materialize_as_table(verified), *found)
+
+
+def _sliced(seats: DataFrame) -> DataFrame:
+    """Give each seat its ``own`` slice. A core has ``slices`` of the cell to itself from ``first``."""
     slice_nodes = min(SLICE_NODES, max_group_rows(seats.sparkSession))
     share = F.greatest(F.col("weight"), F.lit(SLICE_BYTES // slice_nodes))
-    cells = seats.groupBy("hub").agg(F.ceil(F.sum(share) / SLICE_BYTES).alias("slices"))
-    loaded = lookup(seats, cells, ["hub"]).join(
-        candidates.select("node", "copies", "buckets", "payload").hint("merge"), "node"
+    groups = seats.groupBy("hub", "core").agg(F.ceil(F.sum(share) / SLICE_BYTES).alias("slices"))
+    cell = Window.partitionBy("hub")
+    groups = groups.withColumns(
+        {
+            "first": F.sum("slices").over(cell.orderBy("core")) - F.col("slices"),
+            "cell_slices": F.sum("slices").over(cell),
+        }
     )
-    return loaded.select(
-        *("hub", "node", "tables", "copies", "buckets", "payload"),
-        F.pmod(F.xxhash64("node"), "slices").alias("own"),
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"),
-    ).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    own = F.col("first") + F.pmod(F.xxhash64("node"), "slices")
+    return lookup(seats, groups, ["hub", "core"]).withColumn("own", own)
+
+
+def _cores(crowded: DataFrame, payloads: DataFrame, metric: Metric) -> DataFrame:
+    """``node, copies, core`` of the central nodes. Each joins the core of its largest cell.
+
+    Every slice gets the same few nodes of its cell, and finds from them the same centre.
+    """
+    lots = crowded.withColumn(
+        "lot", F.row_number().over(Window.partitionBy("hub").orderBy(F.xxhash64("node")))
+    )
+    sample = lots.where(F.col("lot") <= CENTRE_NODES).withColumns(
+        {"own": F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), "is_sample": F.lit(True)}
+    )
+    rows = union_all(crowded, sample).select("hub", "own", "node", "slices", "is_sample")
+    columns = ["node", "copies", "slices", "hub"]
+
+    def central(part: pa.RecordBatch) -> np.ndarray:
+        sample = np.flatnonzero(part["is_sample"].is_valid())
+        chosen = metric.is_central(part["payload"], sample)
+        return np.array([part[name].to_numpy() for name in columns])[:, chosen]
+
+    found = _map_groups(rows.join(payloads.drop("buckets"), "node"), ["hub", "own"], central, columns)
+    return found.groupBy("node", "copies").agg(F.max(F.struct("slices", "hub"))["hub"].alias("core"))
+
+
+def _tiles(sliced: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Send each seat, with its payload, to meet every slice of its cell but those of its core."""
+    seats = sliced.withColumn("skipped", F.expr(f"if(core = {NO_CORE}, 0, slices)"))
+    met = seats.where("cell_slices > skipped").join(payloads, "node")
+    met = met.withColumn("other", F.expr("explode(sequence(0, cell_slices - skipped - 1))"))
+    other = F.expr("if(other < first, other, other + skipped)")
+    sides = F.least("own", other).alias("low"), F.greatest("own", other).alias("high")
+    return met.select("hub", *sides, "own", "node", "tables", "copies", "buckets", "payload")
 
 
 def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -126,32 +193,39 @@ def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     return lookup(linked, classes, ["component"]).select("content", "n_links", "first", "class_size")
 
 
-def _verify_tiles(verify: Verifier, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give every node with links in a tile their number and the least node that they reach."""
-    found, size = [], 0
-    for _, parts in groupby(_tile_parts(batches), itemgetter(0)):
-        found.append(_verify_tile(verify, pa.concat_batches([part for _, part in parts])))
-        size += found[-1].shape[1] + 1
-        if size > 10_000:
-            yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
-            found, size = [], 0
-    if found:
-        yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "links"])
+def _map_groups(
+    rows: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.RecordBatch], np.ndarray],
+    columns: list[str],
+) -> DataFrame:
+    """Apply ``function``, which gives integer ``columns``, to each group in order of its nodes.
+
+    Most groups are tiny, so they travel in ordinary batches and not in one batch each.
+    """
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            groups = hash_rows(batch[key].to_numpy() for key in keys)
+            starts = run_starts(groups)
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield groups[start], batch.slice(start, end - start)
 
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = ([part for _, part in own] for _, own in groupby(parts(batches), itemgetter(0)))
+        for results in batched((function(pa.concat_batches(group)) for group in groups), 200):
+            yield pa.record_batch(list(np.hstack(results)), names=columns)
 
-def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in filter(len, batches):
-        tiles = hash_rows(batch[name].to_numpy() for name in _TILE)
-        starts = run_starts(tiles)
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield tiles[start], batch.slice(start, end - start)
+    ordered = spread(rows, *keys).sortWithinPartitions(*keys, "node")
+    return ordered.mapInArrow(apply, ", ".join(f"{column} bigint" for column in columns))
 
 
-def _verify_tile(verify: Verifier, tile: pa.RecordBatch) -> np.ndarray:
+def _verify_tile(metric: Metric, tile: pa.RecordBatch) -> np.ndarray:
+    """For every node with links in a tile, the least node that they reach and their number."""
     left, right, is_candidate = _candidates(tile)
     if not len(left):
         return np.empty((3, 0), np.int64)
-    a, b = (is_candidate & verify(tile["payload"], left, right)).nonzero()
+    a, b = (is_candidate & metric.links(tile["payload"], left, right)).nonzero()
     a, b = left[a], right[b]
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))

@@ -8,6 +8,7 @@ algorithms" (2002).
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jewelcase.llm import arrays
-from jewelcase.llm.buckets import link_classes, tables_for_recall
+from jewelcase.llm.buckets import ROUNDING, link_classes, tables_for_recall
 
 # A table has this many more sign bits than it takes to give every vector a bucket of its own.
 SPARE_BITS = 6
@@ -53,7 +54,7 @@ def find_near_vectors(
         F.when(is_usable, vector).otherwise(F.array()).alias("payload"),
     )
     signed = vectors.mapInArrow(partial(_sign, tables, bits, seed), _SIGNED)
-    return link_classes(signed, lambda rows: rows, partial(_verify, threshold)).selectExpr(
+    return link_classes(signed, lambda rows: rows, _Angle(threshold)).selectExpr(
         "id AS vec_id",
         "n_links",
         "class_id AS component_id",
@@ -93,8 +94,21 @@ def _signed(rows: pa.RecordBatch, planes: np.ndarray, tables: int) -> pa.RecordB
     )
 
 
-def _verify(threshold: float, vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    matrix = _matrix(vectors)
-    squares = np.einsum("ij,ij->i", matrix, matrix)
-    norms = np.sqrt(squares[left, None] * squares[right])
-    return matrix[left] @ matrix[right].T / norms >= threshold
+@dataclass(frozen=True)
+class _Angle:
+    """The angle between vectors, which links them from a cosine of ``threshold``."""
+
+    threshold: float
+
+    def links(self, vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        matrix = _matrix(vectors)
+        squares = np.einsum("ij,ij->i", matrix, matrix)
+        norms = np.sqrt(squares[left, None] * squares[right])
+        return matrix[left] @ matrix[right].T / norms >= self.threshold
+
+    def is_central(self, vectors: pa.Array, sample: np.ndarray) -> np.ndarray:
+        matrix = _matrix(vectors)
+        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        centre = units[sample].sum(axis=0)
+        least = math.cos(math.acos(self.threshold) / 2) + ROUNDING
+        return units @ centre > least * np.linalg.norm(centre)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jewelcase.llm import arrays, frames
-from jewelcase.llm.buckets import link_classes, tables_for_recall
-from jewelcase.operators.skew import lookup
+from jewelcase.llm.buckets import ROUNDING, link_classes, tables_for_recall
+from jewelcase.operators.skew import broadcast_if_small, lookup
 
 _SIGNED = "id bigint, row_hash bigint, content binary, weight bigint, buckets array<bigint>"
 _COLUMNS_AT_ONCE = 2048
@@ -45,6 +45,18 @@ class Similarity:
                 return tables_for_recall(collision, self.recall), rows
         raise ValueError(f"{self.max_hashes} hashes cannot reach a recall of {self.recall}.")
 
+    def links(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        needed, places = np.unique(np.concatenate([left, right]), return_inverse=True)
+        sets = _gram_sets(texts.take(needed), self.words)
+        return _jaccard([sets[place] for place in places], len(left)) >= self.threshold
+
+    def is_central(self, texts: pa.Array, sample: np.ndarray) -> np.ndarray:
+        """The centre is the set of the n-grams that most of the sample has."""
+        sets = _gram_sets(texts, self.words)
+        grams, holders = np.unique(np.concatenate([sets[no] for no in sample]), return_counts=True)
+        centre = grams[2 * holders > len(sample)]
+        return _jaccard([centre, *sets], 1)[0] > (1 + self.threshold) / 2 + ROUNDING
+
 
 def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Link the similar rows of ``doc_id, text``, and connect the links into classes.
@@ -64,12 +76,12 @@ def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
     def with_text(candidates: DataFrame) -> DataFrame:
         key = ["id", "row_hash"]
-        wanted = frames.broadcast_if_small(candidates.select(*key, "node"))
+        wanted = broadcast_if_small(candidates.select(*key, "node"))
         found = lookup(texts, wanted, key, match_nulls=True).selectExpr("node", "text AS payload")
         return candidates.join(found.dropDuplicates(["node"]).hint("merge"), "node")
 
     signed = texts.mapInArrow(partial(_sign, similarity, *similarity.banding()), _SIGNED)
-    return link_classes(signed, with_text, partial(_verify, similarity)).selectExpr(
+    return link_classes(signed, with_text, similarity).selectExpr(
         "id AS doc_id", "class_id", "n_links", "class_size", "is_first AS kept", "row_hash"
     )
 
@@ -115,25 +127,14 @@ def _sign(
         )
 
 
-def _verify(
-    similarity: Similarity, texts: pa.Array, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    needed, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    distinct = _gram_sets(texts.take(needed), similarity.words)
-    sets = [distinct[place] for place in places]
-    sizes = np.array([*map(len, sets)])
-    shared = _intersection_sizes(sets, len(left))
-    return shared / (sizes[: len(left), None] + sizes[len(left) :] - shared) >= similarity.threshold
-
-
-def _intersection_sizes(sets: list[np.ndarray], split: int) -> np.ndarray:
-    """How many members each of the first ``split`` sets shares with each of the others.
+def _jaccard(sets: list[np.ndarray], split: int) -> np.ndarray:
+    """The Jaccard index of each of the first ``split`` sets with each of the others.
 
-    That is the product of two incidence matrices, which need only the members found on both sides.
+    Intersections are the product of two incidence matrices over the members found on both sides.
     """
-    members = np.concatenate(sets)
+    members, sizes = np.concatenate(sets), np.array([*map(len, sets)])
     order = members.argsort()
-    holders = np.repeat(np.arange(len(sets), dtype=np.int32), [*map(len, sets)])[order]
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
     starts = arrays.run_starts(members[order])
     lengths = np.diff(starts, append=len(members))
     on_both = (np.minimum.reduceat(holders, starts) < split) & (
@@ -149,4 +150,4 @@ def _intersection_sizes(sets: list[np.ndarray], split: int) -> np.ndarray:
         incidence[holders[: len(columns)], columns] = 1
         shared += incidence[:split] @ incidence[split:].T
         holders = holders[len(columns) :]
-    return shared
+    return shared / (sizes[:split, None] + sizes[split:] - shared)

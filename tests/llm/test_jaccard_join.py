@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from jewelcase.llm import jaccard_join, queries
+from jewelcase.llm import buckets, jaccard_join, queries
 from jewelcase.llm.components import connected_components
 from jewelcase.llm.jaccard_join import Similarity
 from jewelcase.operators.skew import MAX_GROUP_ROWS
@@ -53,6 +53,17 @@ def test_every_link_is_counted_once_however_small_the_tiles(spark, conf):
         assert_same_rows(found.select(COLUMNS), by_brute_force(crowd()))
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    sent, tiles = [], buckets._tiles
+    monkeypatch.setattr(buckets, "_tiles", lambda *rows: sent.append(tiles(*rows)) or sent[0])
+    rows = [doc(no, edited(prose(1, 160), 1, no)) for no in range(2000)]
+    with settings(spark, {MAX_GROUP_ROWS: "100"}):
+        found = jaccard_join.join_similar(documents(spark, rows))
+    assert_same_rows(found.select(COLUMNS), [(no, 0, 1999) for no in range(2000)])
+    # Compared pair by pair, each seat would travel to the tiles of all twenty slices.
+    assert sent[0].count() <= 2 * sent[0].select("hub", "node").distinct().count()
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, crowd())
     kept = jaccard_join.drop_similar(docs)
