@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jewelcase.llm import frames
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import broadcast_if_small, lookup
 from jewelcase.scratch import materialize_as_table
 
 SAMPLES_PER_RANGE = 40
@@ -45,7 +45,7 @@ def find_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
         }
     )
     runs = materialize_as_table(_runs(dealt.repartitionById(len(splitters) + 1, "range_no")))
-    united = frames.broadcast_if_small(materialize_as_table(_united(runs)))
+    united = broadcast_if_small(materialize_as_table(_united(runs)))
     return lookup(runs, united, _RUN, "left").select(
         "doc_id",
         F.when(F.isnull("total"), F.col("head_id")).otherwise(F.col("best_id")).alias("keep_id"),

@@ -9,13 +9,12 @@ the leading bits, an entry needs only the low half of its hash: two keys are con
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 
 from jewelcase.llm.arrays import hash_rows, list_array, offsets_of, run_starts
+from jewelcase.sources.folders import task_file_system
 
 BUCKET_ENTRIES = 8
 _HALF = np.uint64(32)
@@ -54,7 +53,7 @@ class HashTable:
         }
         batch = pa.record_batch({name: list_array(v, [len(v)]) for name, v in stored.items()})
 
-        files, path = _file_system(folder)
+        files, path = task_file_system(folder)
         draft = f"{path}/_{uuid.uuid4().hex}.tmp"
         with files.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
@@ -101,18 +100,6 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
 
 
-def mounted_path(folder: str) -> str | None:
-    """The plain path of a ``file:`` address, and ``None`` for any other."""
-    scheme, _, path = folder.partition(":")
-    return path if scheme == "file" else None
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    if path := mounted_path(folder):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(quote(folder, ":/@").replace("s3a://", "s3://"))
-
-
 def _bucket_of(keys: np.ndarray, shards: int, buckets: int) -> np.ndarray:
     within_shard = (keys >> _HALF) * np.uint64(shards) & _LOW
     return (within_shard * np.uint64(buckets) >> _HALF).astype(np.int64)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jewelcase.llm import frames
 from jewelcase.llm.line_index import LineIndex
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import broadcast_if_small, lookup
 from jewelcase.scratch import materialize_as_table, scratch_folder
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -53,12 +53,12 @@ def hashed_lines(docs: DataFrame, min_length: int = 40) -> DataFrame:
 
 def remove_lines(docs: DataFrame, lines: DataFrame, index: LineIndex) -> DataFrame:
     """Remove from ``docs`` those of their hashed ``lines`` that are repeated and another's own."""
-    repeated = frames.broadcast_if_small(materialize_as_table(index.repeated()))
+    repeated = broadcast_if_small(materialize_as_table(index.repeated()))
     foreign = lookup(lines, repeated, ["line_hash"]).where("NOT doc_id <=> owner")
     drops = materialize_as_table(
         foreign.groupBy(*frames.ROW_KEY).agg(F.collect_set("line_no").alias("dropped"))
     )
-    drops = frames.broadcast_if_small(drops, F.size("dropped").cast("long") * 4)
+    drops = broadcast_if_small(drops, F.size("dropped").cast("long") * 4)
 
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", frames.row_hash("text"))
     marked = lookup(rows, drops, frames.ROW_KEY, "left", match_nulls=True)

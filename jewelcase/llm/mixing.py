@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jewelcase.llm import frames
 from jewelcase.operators.ordered import number_rows
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import broadcast_if_small, lookup
 from jewelcase.scratch import materialize_as_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -112,7 +112,7 @@ def _importance(recipe: Recipe) -> Column:
 
 
 def _beside_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    table = frames.broadcast_if_small(sources, F.octet_length("source"))
+    table = broadcast_if_small(sources, F.octet_length("source"))
     return lookup(rows, table, ["source"], match_nulls=True)
 
 

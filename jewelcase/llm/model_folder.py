@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from jewelcase.llm.hash_arrays import HashTable, MappedTable, mounted_path
+from jewelcase.llm.hash_arrays import HashTable, MappedTable
+from jewelcase.sources.folders import mounted_path
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from jewelcase.llm import arrays, frames
 from jewelcase.llm.text_classifier import Classifier
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import broadcast_if_small, lookup
 from jewelcase.scratch import materialize_as_table
 
 # A parent's rate counts as this many documents at least, and at most.
@@ -74,7 +74,7 @@ def judge(
         return (good + strength * parent_rate) / (F.col(f"{level}_docs") - 1 + strength)
 
     rated = (
-        lookup(judged, frames.broadcast_if_small(paths), ["host", "path"], "left")
+        lookup(judged, broadcast_if_small(paths), ["host", "path"], "left")
         .withColumn("host_rate", shrunk("host", corpus_rate, host_strength))
         .withColumn("path_rate", shrunk("path", F.col("host_rate"), path_strength))
     )
