@@ -7,6 +7,7 @@ all that the stage before it kept, and all but the last return the columns of ``
 """
 
 import sys
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +60,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read again by the next.
 
-    The stages go to folders of their names in ``output``, by default a scratch folder. Given the
-    same ``output`` again, a run that stopped goes on after its last complete stage.
+    Each stage goes to a new folder in ``output``, by default a scratch folder, and once it is whole
+    the file ``STAGE.done`` names that folder. A run that stopped goes on from there when it is
+    given the same ``output`` again.
     """
     root = Folder(spark, output or scratch_folder(spark, "pipeline"))
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = root.child(name)
-        if not folder.last_name("_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(folder.uri)
-        docs = spark.read.parquet(folder.uri)
+        if not root.last_name(f"{name}.done"):
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(root.child(attempt).uri)
+            root.create_text(f"{name}.done", attempt)
+        docs = spark.read.parquet(root.child(root.read_text(f"{name}.done")).uri)
     return docs
 
 
