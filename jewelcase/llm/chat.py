@@ -8,11 +8,12 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from io import StringIO
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from jewelcase.llm import frames, role_repair
 from jewelcase.llm.role_repair import LEGAL, START, Costs, Move, Step, cheapest_paths
 from jewelcase.operators.skew import SLICE, lookup, ordered_slices, split_off_hot_groups
+from jewelcase.scratch import materialize
 
 # Other names under which data sets record the roles.
 ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "function": "tool"}
@@ -30,7 +32,8 @@ _ORDER = ["is_unnumbered", "turn", "role", "text_hash"]
 _KEYED = f"conv_id bigint, {SLICE} int"
 _OPTIONS = f"{_KEYED}, options array<struct<entry: string, cost: bigint, exit: string>>"
 _BORDERS = f"{_KEYED}, entry string, exit string"
-_RENDERED = f"{_KEYED}, text string, roles string, " + ", ".join(f"{n} bigint" for n in COUNTS)
+_SPANS = "spans array<struct<turn: bigint, role: string, start: bigint, end: bigint>>"
+_RENDERED = f"{_KEYED}, text string, roles string, {' bigint, '.join(COUNTS)} bigint, {_SPANS}"
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,9 @@ def format_chats(
     """Repair and render the conversations in ``conv_id, turn, role, text``. No text is lost.
 
     Returns one row for each ``conv_id``: the rendered ``text``, the initials of its messages'
-    ``roles``, and ``n_turns, n_messages, n_merged, n_relabelled, n_inserted, cost``. The text is one
-    value, so it must stay below Spark's limit of 2 GB.
+    ``roles``, and ``n_turns, n_messages, n_merged, n_relabelled, n_inserted, cost``. For masking the
+    loss, ``spans`` tells where each turn lies in the text, in code points, and which role it got.
+    The text is one value, so it must stay below Spark's limit of 2 GB.
 
     Roles are read without case or outer white space; a null or unknown one is relabelled. A null
     text is empty. Turns without a number come last, and ties go by role and a hash of the text. A
@@ -66,7 +70,7 @@ def format_chats(
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.isnull("turn").alias("is_unnumbered"),
-        "turn",
+        F.col("turn").cast("long"),
         F.try_element_at(known, F.lower(F.btrim("role", F.lit(frames.WHITE_SPACE)))).alias("role"),
         F.xxhash64(frames.whole_text()).alias("text_hash"),
         F.replace(frames.whole_text(), F.lit(template.marker), F.lit(template.defused)).alias("text"),
@@ -87,14 +91,25 @@ def format_chats(
     )
     bounded = lookup(slices.rows, borders, _KEY, match_nulls=True)
     parts = _map_groups(bounded.repartitionById(slices.count, SLICE), _KEY, _ORDER, render, _RENDERED)
-    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "text", "roles")))
-    joined = parts.groupBy("conv_id").agg(
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "text", "roles", "spans")))
+    joined = _shifted(materialize(parts)).groupBy("conv_id").agg(
         *(F.array_join(in_order[name], "").alias(name) for name in ("text", "roles")),
         *(F.sum(name).alias(name) for name in COUNTS),
+        F.flatten(in_order["spans"]).alias("spans"),
     )
     return rendered.unionByName(joined)
 
 
+def _shifted(parts: DataFrame) -> DataFrame:
+    """Move each slice's spans by the length of the slices before it."""
+    sizes = parts.select(*_KEY, F.length("text").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("conv_id").orderBy(SLICE))
+    shifts = sizes.select(*_KEY, (so_far - F.col("size")).alias("shift"))
+    moved = "s -> struct(s.turn, s.role, s.start + shift AS start, s.end + shift AS end)"
+    shifted = lookup(parts, shifts, _KEY, match_nulls=True)
+    return shifted.withColumn("spans", F.expr(f"transform(spans, {moved})"))
+
+
 def _map_groups(
     rows: DataFrame,
     keys: list[str],
@@ -142,18 +157,22 @@ def _render(
     route = [steps[turn["role"]] for turn in turns] + ([] if leaving else [closing])
     path = next(path for path in cheapest_paths(state, route) if leaving in (path.state, None))
 
-    pieces, roles, counts = [], [], Counter(n_turns=len(turns), cost=path.cost)
+    text, roles, spans = StringIO(newline=""), [], []
+    counts = Counter(n_turns=len(turns), cost=path.cost)
     for edit, turn in zip(path.label, [*turns, None]):
         opened = (*edit.inserted, edit.role) if turn and not edit.merged else edit.inserted
         for role in opened:
-            pieces += [template.closing * (state != START), template.opening.format(role=role)]
+            text.write(template.closing * (state != START) + template.opening.format(role=role))
             roles.append(role[0])
             state = role
         if turn:
-            pieces += [template.joiner * edit.merged, turn["text"]]
+            text.write(template.joiner * edit.merged)
+            start = text.tell()
+            spans.append((turn["turn"], edit.role, start, start + text.write(turn["text"])))
             counts["n_merged"] += edit.merged
             counts["n_relabelled"] += edit.role != turn["role"]
         counts["n_inserted"] += len(edit.inserted)
     counts["n_messages"] = len(roles)
-    text = "".join(pieces) + ("" if leaving else template.closing)
-    yield turns[0] | {"text": text, "roles": "".join(roles)} | {n: counts[n] for n in COUNTS}
+    text.write("" if leaving else template.closing)
+    rendered = {"text": text.getvalue(), "roles": "".join(roles), "spans": spans}
+    yield turns[0] | rendered | {name: counts[name] for name in COUNTS}

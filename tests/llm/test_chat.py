@@ -3,6 +3,7 @@
 import heapq
 import random
 import re
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -71,7 +72,7 @@ def test_rendering_of_odd_conversations(spark):
     )
     assert found[None].text == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     assert "Twice\n\nTwice" in found[2].text and found[3].text.count("long") == 200_000
-    assert {conv_id: row[2:] for conv_id, row in found.items()} == {
+    assert {conv_id: row[2:-1] for conv_id, row in found.items()} == {
         1: ("sua", 4, 3, 1, 1, 0, 2),
         2: ("ua", 2, 2, 1, 0, 1, 3),
         3: ("ua", 1, 2, 0, 1, 1, 3),
@@ -82,11 +83,13 @@ def test_rendering_of_odd_conversations(spark):
 def test_slicing_long_conversations_changes_nothing(spark):
     chance = random.Random(2)
     rows = [
-        (chance.choice([1, 1, None, no]), no // 2, chance.choice([*NAMES.values()]), f"t{no}")
+        (chance.choice([1, 1, None, no]), no // 2, chance.choice([*NAMES.values()]), f"😀\r\n{no}")
         for no in range(600)
     ]
     whole = format_chats(turns(spark, rows)).collect()
     assert all(WELL_FORMED.fullmatch(row.roles) for row in whole)
+    cut_out = [(c.conv_id, s.turn, c.text[s.start : s.end]) for c in whole for s in c.spans]
+    assert Counter(cut_out) == Counter((conv_id, turn, text) for conv_id, turn, _, text in rows)
     with settings(spark, {MAX_GROUP_ROWS: "20"}):
         assert_same_rows(format_chats(turns(spark, rows)), whole)
 
