@@ -108,11 +108,16 @@ def _patterns(total: int, parts: int, largest: int) -> Iterator[tuple[int, ...]]
 
 
 def _drawn(pattern: np.ndarray, wanted: int, width: int, left: np.ndarray) -> Iterator[Layout]:
-    """Take pieces out of ``left`` for up to ``wanted`` complete copies of a pattern."""
+    """Take pieces out of ``left`` for up to ``wanted`` complete copies of a pattern.
+
+    The last piece may be as much longer than its class as the others fell short of theirs.
+    """
+    tops = (pattern[pattern > 0] * width).tolist()
     while wanted:
         lengths: list[int] = []
-        for top in (pattern[pattern > 0] * width).tolist():
-            offered = [n for n in range(top, top - width, -1) if left[n] > lengths.count(n)]
+        for no, top in enumerate(tops, 1):
+            longest = top if no < len(tops) else len(left) - 1 - sum(lengths)
+            offered = [n for n in range(longest, top - width, -1) if left[n] > lengths.count(n)]
             if not offered:
                 return
             lengths.append(offered[0])
