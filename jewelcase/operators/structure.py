@@ -1,22 +1,27 @@
 """Discover the structure of XML files that come without a schema.
 
 Each task streams its files and keeps one tally for each path, so the shuffle carries paths and not
-nodes, and memory does not grow with a file.
+nodes. A large feed file is cut between items and its pieces are tallied side by side. Only the root
+and its children can go on from piece to piece, so only their counts have to be joined up again.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, fields
+from dataclasses import dataclass, fields
+from functools import partial
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from jewelcase.operators.skew import lookup
-from jewelcase.scratch import materialize
-from jewelcase.sources.feed import on_all_cores
-from jewelcase.sources.feed_pieces import examine, in_utf8
+from jewelcase.operators.skew import lookup, spread
+from jewelcase.operators.views import union_all
+from jewelcase.scratch import materialize, materialize_as_table
+from jewelcase.sources import feed
+from jewelcase.sources.feed_pieces import PIECE, cut, examine, in_utf8
+from jewelcase.sources.feed_xml import DOCUMENT
 
 
 def profile(files: DataFrame) -> DataFrame:
@@ -26,12 +31,16 @@ def profile(files: DataFrame) -> DataFrame:
     (0 means optional), and of the values, which attributes and childless elements have, the
     ``empty_count`` and the ``max_length``. Namespace declarations are not attributes.
     """
-    tallies = ", ".join(f"{field.name} bigint" for field in fields(_Tally))
-    per_file = on_all_cores(files).mapInArrow(_tally_files, f"path string, {tallies}")
+    route = partial(_tally_or_cut, feed.PIECE_BYTES)
+    marked = feed.on_all_cores(feed.with_large_marked(files))
+    routed = materialize_as_table(marked.mapInArrow(route, from_arrow_schema(_ROW)))
+    tallies, pieces = routed.where(F.isnull(PIECE)), routed.where(F.isnotnull(PIECE))
+    if not pieces.isEmpty():
+        tallies = union_all(tallies, _tallied_pieces(pieces))
     paths = materialize(
-        per_file.groupBy("path").agg(
+        tallies.groupBy("path").agg(
             F.sum("nodes").alias("node_count"),
-            F.count("*").alias("file_count"),
+            F.count_distinct("file_id").alias("file_count"),
             F.sum("parents").alias("parents"),
             F.min("fewest").alias("fewest"),
             F.max("most").alias("max_per_parent"),
@@ -52,7 +61,7 @@ def profile(files: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(slots=True)
+@dataclass
 class _Tally:
     """One path in one file. ``fewest`` and ``most`` are over the ``parents`` that have the node."""
 
@@ -73,49 +82,99 @@ class _Tally:
         self.longest = max(self.longest, length)
 
 
-def _tally_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# A tally, or a piece still to be tallied. In a piece, the children of the root (``holder`` 0) and of
+# its nth child (``holder`` n) are only counted, and ``new_holders`` says how many of those it begins.
+_ROW = pa.schema(
+    {"file_id": pa.int64(), PIECE: pa.int32(), DOCUMENT: pa.string(), "path": pa.string()}
+    | dict.fromkeys(["holder", "new_holders", *(f.name for f in fields(_Tally))], pa.int64())
+)
+
+
+def _tallied_pieces(pieces: DataFrame) -> DataFrame:
+    piece = ["file_id", PIECE]
+    rows = materialize(spread(pieces, *piece).mapInArrow(_tally_pieces, pieces.schema))
+    counted = rows.where("holder IS NOT NULL")
+    sizes = rows.groupBy(*piece).agg(F.max("new_holders").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy(PIECE))
+    shifts = sizes.select(*piece, (so_far - F.col("size") - F.sign(PIECE)).alias("shift"))
+    holder = F.expr("if(holder = 0, 0, holder + shift) AS holder")
+    joined = lookup(counted, shifts, piece).groupBy("file_id", "path", holder).sum("nodes")
+    siblings = joined.toDF("file_id", "path", "holder", "nodes").selectExpr(
+        "*", "1 AS parents", "nodes AS fewest", "nodes AS most", "0 AS empty", "-1 AS longest"
+    )
+    return union_all(rows.where("holder IS NULL"), siblings)
+
+
+def _tally_or_cut(piece_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        files = (batch.slice(row, 1) for row in range(len(batch)))
-        sound = (file for file in files if examine(file)[0] != "malformed")
-        rows = [{"path": p} | asdict(t) for file in sound for p, t in _tally_file(file).items()]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _tally_file(file: pa.RecordBatch) -> dict[str, _Tally]:
-    tallies: dict[str, _Tally] = defaultdict(_Tally)
-    open_elements: list[tuple[str, dict[str, int]]] = [("", {})]
-    text_length = 0
-
-    def start(name: str, attributes: dict[str, str]) -> None:
-        nonlocal text_length
-        parent, siblings = open_elements[-1]
-        path, text_length = f"{parent}/{name}", 0
-        siblings[path] = siblings.get(path, 0) + 1
-        open_elements.append((path, {}))
+        tallies = []
+        for row, file_id in enumerate(batch["file_id"].to_pylist()):
+            file, own = batch.slice(row, 1), {"file_id": file_id}
+            fault, root_start = examine(file)
+            if not fault and file["is_large"][0].as_py():
+                for no, piece in enumerate(cut(in_utf8(file), root_start, piece_bytes)):
+                    yield pa.RecordBatch.from_pylist([own | {PIECE: no, DOCUMENT: piece}], _ROW)
+            elif fault != "malformed":
+                tallies += (own | tally for tally in _Walk().tallies(in_utf8(file)))
+        yield pa.RecordBatch.from_pylist(tallies, _ROW)
+
+
+def _tally_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        tallies = _Walk(piece[PIECE]).tallies([piece.pop(DOCUMENT).encode()])
+        yield pa.RecordBatch.from_pylist([piece | tally for tally in tallies], _ROW)
+
+
+class _Walk:
+    """One pass over a whole document, or over one piece of it."""
+
+    def __init__(self, piece_no: int | None = None):
+        self._is_piece, self._is_continued = piece_no is not None, bool(piece_no)
+        self._tallies: dict[str, _Tally] = defaultdict(_Tally)
+        self._counted: list[dict] = []
+        self._open: list[tuple[str, dict[str, int]]] = [("", {})]
+        self._text_length = self._holders = 0
+
+    def tallies(self, chunks: Iterable[bytes]) -> list[dict]:
+        parser = expat.ParserCreate("utf-8")
+        parser.buffer_text = True
+        parser.StartElementHandler, parser.EndElementHandler = self._start, self._end
+        parser.CharacterDataHandler = self._text
+        for chunk in chunks:
+            parser.Parse(chunk, False)
+        parser.Parse(b"", True)
+        self._end("")
+        rows = [{"path": path} | vars(tally) for path, tally in self._tallies.items()]
+        new_holders = {"new_holders": self._holders - self._is_continued}
+        return [row | new_holders for row in rows + self._counted]
+
+    def _began_earlier(self) -> bool:
+        """Whether the element that now opens or closes is only repeated from the piece before."""
+        return self._is_continued and (len(self._open), self._holders) <= (2, 1)
+
+    def _start(self, name: str, attributes: dict[str, str]) -> None:
+        parent, siblings = self._open[-1]
+        path, self._text_length = f"{parent}/{name}", 0
+        self._holders += len(self._open) == 2
+        if not self._began_earlier():
+            siblings[path] = siblings.get(path, 0) + 1
+        self._open.append((path, {}))
         for attribute, value in attributes.items():
             if attribute.partition(":")[0] != "xmlns":
-                tally = tallies[f"{path}/@{attribute}"]
+                tally = self._tallies[f"{path}/@{attribute}"]
                 tally.add_siblings(1)
                 tally.add_value(len(value))
 
-    def text(characters: str) -> None:
-        nonlocal text_length
-        text_length += len(characters)
+    def _text(self, characters: str) -> None:
+        self._text_length += len(characters)
 
-    def end(name: str) -> None:
-        path, children = open_elements.pop()
+    def _end(self, name: str) -> None:
+        path, children = self._open.pop()
+        holder = {1: 0, 2: self._holders}.get(len(self._open)) if self._is_piece else None
         for child, count in children.items():
-            tallies[child].add_siblings(count)
-        if not children:
-            tallies[path].add_value(text_length)
-
-    parser = expat.ParserCreate("utf-8")
-    parser.buffer_text = True
-    parser.StartElementHandler, parser.EndElementHandler = start, end
-    parser.CharacterDataHandler = text
-    for chunk in in_utf8(file):
-        parser.Parse(chunk, False)
-    parser.Parse(b"", True)
-    end("")
-    return tallies
+            if holder is None:
+                self._tallies[child].add_siblings(count)
+            else:
+                self._counted.append({"path": child, "holder": holder, "nodes": count})
+        if not children and not self._began_earlier():
+            self._tallies[path].add_value(self._text_length)

@@ -35,8 +35,7 @@ def split_into_items(files: DataFrame, fields: Collection[str] = ALL_FIELDS) ->
     such file, which a folder's listing tells for free and a tiny table for next to nothing.
     """
     is_cheap_to_search = "is_large" in files.columns or _stored_bytes(files) <= LARGE_FILE_BYTES
-    if "is_large" not in files.columns:
-        files = files.withColumn("is_large", F.octet_length(DOCUMENT) > LARGE_FILE_BYTES)
+    files = with_large_marked(files)
     if is_cheap_to_search and not _has_rows(files.where("is_large")):
         return _parsed(on_all_cores(files), fields)
 
@@ -48,6 +47,12 @@ def split_into_items(files: DataFrame, fields: Collection[str] = ALL_FIELDS) ->
     return items.unionByName(_parsed_pieces(pieces, fields)) if _has_rows(pieces) else items
 
 
+def with_large_marked(files: DataFrame) -> DataFrame:
+    """A feed with the column ``is_large``, which a folder has already from its listing."""
+    measured = F.octet_length(DOCUMENT) > LARGE_FILE_BYTES
+    return files if "is_large" in files.columns else files.withColumn("is_large", measured)
+
+
 def on_all_cores(files: DataFrame) -> DataFrame:
     """Spread a small feed, which may be stored in one piece. A large one is parsed in place."""
     cores = files.sparkSession.sparkContext.defaultParallelism

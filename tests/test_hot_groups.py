@@ -46,7 +46,9 @@ def test_result_is_the_same_when_groups_are_sliced(spark, awkward_dir, name):
         assert_result(name, QUERIES[name](spark, awkward_dir), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["feed_file_audit", "unnest_tracks", "stream_load_catalog"])
+@pytest.mark.parametrize(
+    "name", ["feed_file_audit", "feed_structure_profile", "unnest_tracks", "stream_load_catalog"]
+)
 def test_result_is_the_same_when_large_files_are_cut(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(feed, "LARGE_FILE_BYTES", 300)
     monkeypatch.setattr(feed, "PIECE_BYTES", 700)
