@@ -4,9 +4,9 @@ No labels are needed. A staged CD whose ASIN is stored shows what a match looks
 candidates from other releases show what a near miss looks like. A logistic regression learns from
 those pairs how much each kind of agreement counts, and then scores the other staged CDs.
 
-Stored editions with equal names and tracks are one *description*, which offers the edition nearest in
-price. Candidates share a block, which is a run of MinHash values of their track titles or names. A
-block with more than ``CROWD`` CDs on both sides is divided, in several ways, by ever more values
+Stored editions with equal names and tracks are one *description*, which offers the edition nearest
+in price. Candidates share a block, which is a run of MinHash values of their track titles or names.
+A block with more than ``CROWD`` CDs on both sides is divided, in several ways, by ever more values
 until it is small. No member is discarded, and placeholder track lists never make all pairs meet.
 """
 
@@ -105,7 +105,7 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 
 def _with_crowding(entries: DataFrame) -> DataFrame:
-    """Add whether a block has both sides and ``is_crowded``; if not, its pairs are few per member."""
+    """Keep the blocks that have both sides. Unless one ``is_crowded``, its pairs are few."""
     fewer = F.least(F.count_if("is_staged"), F.count_if(~F.col("is_staged"))).alias("fewer")
     sizes = entries.groupBy("block").agg(fewer).where("fewer > 0")
     return lookup(entries, sizes.selectExpr("block", f"fewer > {CROWD} AS is_crowded"), ["block"])
@@ -166,7 +166,8 @@ def _nearest_editions(candidates: DataFrame, staged: DataFrame, stored: DataFram
     borders = editions.withColumn("price", F.sqrt((cheaper + 1) * (F.col("price") + 1)) - 1)
     asked = lookup(candidates, staged.selectExpr("row_id", "profile.price"), ["row_id"])
     merged = materialize_as_table(union_all(borders, asked))
-    found = along_groups(merged, ["description"], ["price", "row_id"], stored_asin=last_known("edition"))
+    by_price = ["price", "row_id"]
+    found = along_groups(merged, ["description"], by_price, stored_asin=last_known("edition"))
     return found.where("row_id IS NOT NULL").select("row_id", "stored_asin")
 
 

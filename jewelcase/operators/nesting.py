@@ -87,7 +87,7 @@ def _by_cd(rows: DataFrame, fragments: Column, disc_rows: Column) -> DataFrame:
 
 
 def _refuse_oversized(parts: DataFrame) -> None:
-    size = f"aggregate(fragment, 0L, (sum, track) -> sum + octet_length(track.title) + {TRACK_BYTES})"
+    size = f"aggregate(fragment, 0L, (sum, t) -> sum + octet_length(t.title) + {TRACK_BYTES})"
     if isinstance(parts.schema["fragment"].dataType, StringType):
         size = "octet_length(fragment)"
     sizes = parts.groupBy("asin").agg(F.sum(F.expr(size)).alias("bytes"))

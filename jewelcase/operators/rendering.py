@@ -30,7 +30,7 @@ def tsv_line(fields: Iterable[StructField]) -> Column:
 
 
 def detail_reports(catalog: Catalog, asins: lookups.Asins) -> DataFrame:
-    """``asin, row_count, report`` for each requested CD; one that is not listed has only a header."""
+    """``asin, row_count, report`` for each requested CD; an unlisted one has only a header."""
 
     def track_lines(tracks: Column) -> Column:
         lines = F.transform(tracks, lambda t: _joined("\n", t.number, "\t'", t.title, "'"))

@@ -95,7 +95,7 @@ def _rarest_titles(shared: DataFrame, threshold: float) -> DataFrame:
 
 
 def _bandings(looking: DataFrame, untried: DataFrame, threshold: float) -> DataFrame:
-    """For each bucket with both, a band ``width`` that parts those looking, and enough ``bands``."""
+    """For each unsettled bucket, a ``width`` that parts those looking, and enough ``bands``."""
     seekers = looking.groupBy("bucket").count().join(untried.select("bucket").distinct(), "bucket")
     # One more value for each doubling, unless the bands would then grow faster than a cube root.
     per_doubling = min(1.0, -1 / 3 / math.log2(threshold))

@@ -27,8 +27,8 @@ from jewelcase.sources.feed_xml import DOCUMENT
 def profile(files: DataFrame) -> DataFrame:
     """One row for each ``path`` of an element or attribute in the well-formed files of any root.
 
-    It has the ``node_count``, the ``file_count``, the fewest and most such nodes that one parent has
-    (0 means optional), and of the values, which attributes and childless elements have, the
+    It has the ``node_count``, the ``file_count``, the fewest and most such nodes that one parent
+    has (0 means optional), and of the values, which attributes and childless elements have, the
     ``empty_count`` and the ``max_length``. Namespace declarations are not attributes.
     """
     route = partial(_tally_or_cut, feed.PIECE_BYTES)
@@ -82,8 +82,8 @@ class _Tally:
         self.longest = max(self.longest, length)
 
 
-# A tally, or a piece still to be tallied. In a piece, the children of the root (``holder`` 0) and of
-# its nth child (``holder`` n) are only counted, and ``new_holders`` says how many of those it begins.
+# A tally, or a piece still to be tallied. In a piece, the children of the root (``holder`` 0) and
+# of its nth child (``holder`` n) are only counted; ``new_holders`` says how many it begins.
 _ROW = pa.schema(
     {"file_id": pa.int64(), PIECE: pa.int32(), DOCUMENT: pa.string(), "path": pa.string()}
     | dict.fromkeys(["holder", "new_holders", *(f.name for f in fields(_Tally))], pa.int64())

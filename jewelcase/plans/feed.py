@@ -19,7 +19,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path of an element or attribute in the feed: how often it occurs, and how long it gets."""
+    """Every path of an element or attribute: how often it occurs, and how long its values get."""
     return structure.profile(Tables(spark, data_dir)["feed_files"])
 
 

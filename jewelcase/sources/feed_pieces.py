@@ -7,6 +7,7 @@ streamed, so it may have any size.
 """
 
 import codecs
+import io
 import re
 from collections.abc import Collection, Iterable, Iterator
 from xml.parsers import expat
@@ -45,7 +46,8 @@ def parse_or_cut(
 
     for batch in batches:
         is_large = batch["is_large"].fill_null(False)
-        yield from map(with_piece, feed_xml.split_documents([batch.filter(pc.invert(is_large))], fields))
+        ordinary = batch.filter(pc.invert(is_large))
+        yield from map(with_piece, feed_xml.split_documents([ordinary], fields))
         for row in pc.indices_nonzero(is_large).to_pylist():
             file = batch.slice(row, 1)
             fault, root_start = examine(file)
@@ -67,10 +69,7 @@ def in_utf8(file: pa.RecordBatch) -> Iterator[bytes]:
         source = pa.BufferReader(document.as_buffer() if document.is_valid else b"")
     with source:
         chunk = source.read(READ_BYTES)
-        declared = feed_xml.DECLARED_ENCODING.match(chunk)
-        encoding = declared[1].decode() if declared else _WIDE.get(chunk[:2], "utf-8")
-        # Looking the name up this way also refuses a codec that is not for text.
-        "<".encode(encoding := "utf-8" if isinstance(document, pa.StringScalar) else encoding)
+        encoding = "utf-8" if isinstance(document, pa.StringScalar) else _encoding(chunk)
         decoder = codecs.getincrementaldecoder(encoding)()
         while chunk:
             yield decoder.decode(chunk).encode()
@@ -117,6 +116,13 @@ def cut(chunks: Iterable[bytes], root_start: int, piece_bytes: int) -> Iterator[
     yield opening + held
 
 
+def _encoding(head: bytes) -> str:
+    """The encoding of a file that starts this way. ``LookupError`` if that is none for text."""
+    if not (declared := feed_xml.DECLARED_ENCODING.match(head)):
+        return _WIDE.get(head[:2], "utf-8")
+    return io.TextIOWrapper(io.BytesIO(), declared[1].decode()).encoding
+
+
 def _is_well_formed(document: bytes) -> bool:
     try:
         expat.ParserCreate("utf-8").Parse(document, True)

@@ -57,8 +57,8 @@ def split_documents(
 ) -> Iterator[pa.RecordBatch]:
     """Replace each document by its rows of type ``ROW``, repeating the other columns.
 
-    Only ``fields`` are read, and the others are left empty. Without ``tracks``, each of the ``discs``
-    has just its first track, which is enough to tell which discs a load keeps.
+    Only ``fields`` are read, and the others are left empty. Without ``tracks``, each of the
+    ``discs`` has just its first track, which is enough to tell which discs a load keeps.
     """
     for batch in batches:
         carried = batch.drop_columns([DOCUMENT])
@@ -138,7 +138,7 @@ def _fields(item: Element, wanted: Collection[str]) -> tuple:
     discs = [
         (
             disc.get("Number") or None,
-            [(track.get("Number") or None, _text(track)) for track in disc.findall("Track")[tracks]],
+            [(each.get("Number") or None, _text(each)) for each in disc.findall("Track")[tracks]],
         )
         for disc in (_at(item, ("Tracks", "Disc")) if "discs" in wanted else [])
     ]

@@ -45,13 +45,14 @@ def start_following(
     order of number and path, not of arrival, and with empty and very large files included.
     """
 
-    def load_waiting(base: Snapshot, arrivals: DataFrame) -> Snapshot:
+    def load_waiting(base: Snapshot, _: DataFrame) -> Snapshot:
         known = base[FOLLOWED] if FOLLOWED in base else None
         waiting = FeedFolder(store.spark, folder, known)
         draft = loading.add_feed(base, waiting.read(assume_utf8), options)
         return draft.append(**{FOLLOWED: waiting.listing.select("address", "file_id")})
 
-    return publish_batches(watch_folder(store.spark, folder), store, "follow", load_waiting, trigger)
+    arrivals = watch_folder(store.spark, folder)
+    return publish_batches(arrivals, store, "follow", load_waiting, trigger)
 
 
 def start_deleting(

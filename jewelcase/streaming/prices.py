@@ -1,8 +1,8 @@
 """Keep every CD's prices current from a stream of changes that come late, repeated or out of order.
 
 The stream keeps two tables: ``current_prices``, and ``price_ledger`` with the prices around each
-change. A batch rewinds each of its CDs only to that CD's earliest new change, replays from there and
-appends the entries that result. No change is too late, and no older entry is ever rewritten.
+change. A batch rewinds each of its CDs only to that CD's earliest new change, replays from there
+and appends the entries that result. No change is too late, and no older entry is ever rewritten.
 """
 
 from functools import partial

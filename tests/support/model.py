@@ -199,7 +199,7 @@ class Model:
             yield file_id, name, status, len(items), sum(bool(i.discs) for i in items), first_id
 
     def feed_structure_profile(self):
-        nodes = ((file[0], *node) for file in self.table("feed_files") for node in nodes_of(file[3]))
+        nodes = ((f[0], *node) for f in self.table("feed_files") for node in nodes_of(f[3]))
         by_path = dict(grouped(nodes, lambda node: node[1]))
         for path, own in by_path.items():
             siblings = Counter((node[0], node[2]) for node in own).values()

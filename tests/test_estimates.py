@@ -106,8 +106,8 @@ def test_a_crowd_of_placeholder_lists_is_not_compared_pair_by_pair(spark, monkey
 def test_twice_the_cds_from_a_small_pool_of_titles_need_far_less_than_four_times_the_work(
     spark, monkeypatch
 ):
-    rng, titles, verify = random.Random(8), [f"Song {no}" for no in range(40)], similarity._best_partners
-    compared = {}
+    rng, titles = random.Random(8), [f"Song {no}" for no in range(40)]
+    compared, verify = {}, similarity._best_partners
 
     def counting(pairs, *others):
         compared[size] = compared.get(size, 0) + pairs.count()

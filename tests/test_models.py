@@ -55,9 +55,10 @@ def test_every_item_with_tracks_that_lacks_a_used_price_gets_one(spark, data_dir
 
 def test_without_a_usable_new_price_the_estimate_is_a_median(spark):
     holdings = [("Ann", "Quay", 2), ("Bo", "Quay", 8), ("Cy", "Pier", 30)]
-    cds = [(artist, artist, label, "", Decimal(used), Decimal(40)) for artist, label, used in holdings]
-    offers = [("Ann", "Pier", None), ("New", "Quay", "-1"), ("New", "New", "x"), ("Bo", "Quay", "0")]
-    files = feed(spark, document(*(item(artist=a, label=b, new=n, used=None) for a, b, n in offers)))
+    cds = [(name, name, label, "", Decimal(used), Decimal(40)) for name, label, used in holdings]
+    offers = [("Ann", "Pier", None), ("Di", "Quay", "-1"), ("Di", "Dock", "x"), ("Bo", "Quay", "0")]
+    lacking = (item(artist=name, label=label, new=new, used=None) for name, label, new in offers)
+    files = feed(spark, document(*lacking))
     filled = used_price.fill_in_feed(frame(spark, cds, CD.ddl), items.feed_items(files))
     assert rows_of(filled.orderBy("item_no").select("basis", "predicted_used")) == [
         ("artist", 2),
