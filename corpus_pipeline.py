@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. It works on
-all that the stage before it kept, and all but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. It works
+on all that the stage before it kept, and all but the last return the columns of ``documents``.
 """
 
 import sys
