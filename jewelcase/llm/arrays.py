@@ -80,6 +80,11 @@ def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def hash_windows(values: np.ndarray, size: int) -> np.ndarray:
+    """The :func:`hash_rows` of every ``size`` consecutive values."""
+    return hash_rows(np.lib.stride_tricks.sliding_window_view(values, size).T)
+
+
 def list_array(values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as one Arrow list each."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)

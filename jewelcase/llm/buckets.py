@@ -2,7 +2,8 @@
 
 1. Rows with the same content become one *node*, so any number of copies costs one comparison.
 2. Nodes are shuffled by bucket. The least node of a bucket is its hub, and the buckets of one hub
-   form a *cell*. Near copies share most buckets, and so travel to a few cells and not to each bucket.
+   form a *cell*. Near copies share most buckets, and so travel to a few cells and not to each
+   bucket.
 3. A cell too large for a task is cut into slices, and each pair of slices is a *tile* of its own.
 4. In a cell of many slices, the nodes within half the threshold's distance of its centre form a
    *core*. By the triangle inequality they are all linked, so no tile compares them with each other.
@@ -61,10 +62,10 @@ def link_classes(
 ) -> DataFrame:
     """Link the ``rows`` that share a bucket and are close by ``metric``, and form classes.
 
-    A row has an ``id``, a ``row_hash`` that breaks ties, a ``content`` key, its ``buckets`` (one for
-    each table) and the ``weight`` of its payload in bytes. Rows with the same content are linked;
-    one with null content links with nothing. ``with_payload`` adds the ``payload`` to those rows,
-    one for each content, that have candidates.
+    A row has an ``id``, a ``row_hash`` that breaks ties, a ``content`` key, its ``buckets`` (one
+    for each table) and the ``weight`` of its payload in bytes. Rows with the same content are
+    linked; one with null content links with nothing. ``with_payload`` adds the ``payload`` to those
+    rows, one for each content, that have candidates.
 
     Returns for every row ``id, row_hash``, its ``n_links`` to other rows, the least id of its class
     as ``class_id``, the ``class_size``, and ``is_first`` for exactly one row of each class.
@@ -115,8 +116,7 @@ def _links(seats: DataFrame, loaded: Callable[[DataFrame], DataFrame], metric: M
     crowded = materialize_as_table(sliced.where(F.col("slices") >= CROWDED_SLICES))
     if not crowded.isEmpty():
         cores = materialize_as_table(_cores(crowded, loaded(crowded), metric))
-        totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
-        found.append(lookup(cores, totals, ["core"]).selectExpr("node", "root", "rows - copies links"))
+        found.append(_links_within(cores))
         sliced = _sliced(seats.join(cores.drop("copies"), "node", "left").fillna(NO_CORE, ["core"]))
 
     tiles = _tiles(sliced, loaded(seats))
@@ -125,7 +125,7 @@ def _links(seats: DataFrame, loaded: Callable[[DataFrame], DataFrame], metric: M
 
 
 def _sliced(seats: DataFrame) -> DataFrame:
-    """Give each seat its ``own`` slice. A core has ``slices`` of the cell to itself from ``first``."""
+    """Give each seat its ``own`` slice. Each core has its ``slices`` from ``first`` on."""
     slice_nodes = min(SLICE_NODES, max_group_rows(seats.sparkSession))
     share = F.greatest(F.col("weight"), F.lit(SLICE_BYTES // slice_nodes))
     groups = seats.groupBy("hub", "core").agg(F.ceil(F.sum(share) / SLICE_BYTES).alias("slices"))
@@ -159,8 +159,14 @@ def _cores(crowded: DataFrame, payloads: DataFrame, metric: Metric) -> DataFrame
         chosen = metric.is_central(part["payload"], sample)
         return np.array([part[name].to_numpy() for name in columns])[:, chosen]
 
-    found = _map_groups(rows.join(payloads.drop("buckets"), "node"), ["hub", "own"], central, columns)
-    return found.groupBy("node", "copies").agg(F.max(F.struct("slices", "hub"))["hub"].alias("core"))
+    loaded = rows.join(payloads.drop("buckets"), "node")
+    by_node = _map_groups(loaded, ["hub", "own"], central, columns).groupBy("node", "copies")
+    return by_node.agg(F.max(F.struct("slices", "hub"))["hub"].alias("core"))
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return lookup(cores, totals, ["core"]).selectExpr("node", "root", "rows - copies AS links")
 
 
 def _tiles(sliced: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -190,7 +196,8 @@ def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     classes = linked.groupBy("component").agg(
         F.min("own").alias("first"), F.sum("copies").alias("class_size")
     )
-    return lookup(linked, classes, ["component"]).select("content", "n_links", "first", "class_size")
+    placed = lookup(linked, classes, ["component"])
+    return placed.select("content", "n_links", "first", "class_size")
 
 
 def _map_groups(

@@ -1,7 +1,8 @@
 """Render conversations for training, after repairing their order of roles at the least cost.
 
 A conversation too long for one task is cut into slices. Each slice is solved from every state, the
-slices' costs are chained, and each slice is then rendered between the two states that this gives it.
+slices' costs are chained, and each slice is then rendered between the two states that this gives
+it.
 """
 
 from collections import Counter
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from jewelcase.llm import frames, role_repair
 from jewelcase.llm.role_repair import LEGAL, START, Costs, Move, Step, cheapest_paths
-from jewelcase.operators.skew import SLICE, lookup, ordered_slices, split_off_hot_groups
+from jewelcase.operators.skew import SLICE, Slices, lookup, ordered_slices, split_off_hot_groups
 from jewelcase.scratch import materialize
 
 # Other names under which data sets record the roles.
@@ -56,24 +57,24 @@ def format_chats(
     """Repair and render the conversations in ``conv_id, turn, role, text``. No text is lost.
 
     Returns one row for each ``conv_id``: the rendered ``text``, the initials of its messages'
-    ``roles``, and ``n_turns, n_messages, n_merged, n_relabelled, n_inserted, cost``. For masking the
-    loss, ``spans`` tells where each turn lies in the text, in code points, and which role it got.
-    The text is one value, so it must stay below Spark's limit of 2 GB.
+    ``roles``, and ``n_turns, n_messages, n_merged, n_relabelled, n_inserted, cost``. For masking
+    the loss, ``spans`` tells where each turn lies in the text, in code points, and which role it
+    got. The text is one value, so it must stay below Spark's limit of 2 GB.
 
     Roles are read without case or outer white space; a null or unknown one is relabelled. A null
     text is empty. Turns without a number come last, and ties go by role and a hash of the text. A
     repeated row is a turn of its own. Turns with a null ``conv_id`` are one conversation. Other
     columns are ignored; no rows give no rows.
     """
-    names = ALIASES | {role: role for role in role_repair.ROLES}
+    text, names = frames.whole_text(), ALIASES | {role: role for role in role_repair.ROLES}
     known = F.map_from_arrays(F.lit([*names]), F.lit([*names.values()]))
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.isnull("turn").alias("is_unnumbered"),
         F.col("turn").cast("long"),
         F.try_element_at(known, F.lower(F.btrim("role", F.lit(frames.WHITE_SPACE)))).alias("role"),
-        F.xxhash64(frames.whole_text()).alias("text_hash"),
-        F.replace(frames.whole_text(), F.lit(template.marker), F.lit(template.defused)).alias("text"),
+        F.xxhash64(text).alias("text_hash"),
+        F.replace(text, F.lit(template.marker), F.lit(template.defused)).alias("text"),
     )
     steps, closing = role_repair.turn_steps(costs), role_repair.closing_step(costs)
     render = partial(_render, template, steps, closing)
@@ -90,7 +91,8 @@ def format_chats(
         options.repartition("conv_id"), ["conv_id"], [SLICE], partial(_borders, closing), _BORDERS
     )
     bounded = lookup(slices.rows, borders, _KEY, match_nulls=True)
-    parts = _map_groups(bounded.repartitionById(slices.count, SLICE), _KEY, _ORDER, render, _RENDERED)
+    apart = Slices(bounded, slices.count).apart()
+    parts = _map_groups(apart, _KEY, _ORDER, render, _RENDERED)
     in_order = F.sort_array(F.collect_list(F.struct(SLICE, "text", "roles", "spans")))
     joined = _shifted(materialize(parts)).groupBy("conv_id").agg(
         *(F.array_join(in_order[name], "").alias(name) for name in ("text", "roles")),

@@ -22,8 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass cuts the links into parts of bounded size and gives the nodes fresh pseudo-random
     ranks. Every node merges into the first-ranked node that some part connects it to, and the links
-    are redrawn between the merged nodes. Even a chain takes only a logarithmic number of passes, and
-    a hub's links are cut into parts like any others.
+    are redrawn between the merged nodes. Even a chain takes only a logarithmic number of passes,
+    and a hub's links are cut into parts like any others.
     """
     per_part = max_group_rows(links.sparkSession)
     merges = []

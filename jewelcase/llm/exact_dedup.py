@@ -1,8 +1,9 @@
 """Exact deduplication by sorting the texts themselves.
 
 Sampled splitters deal the normalised bytes into ranges. Spark's external sort puts equal texts side
-by side in each range, and every row is compared in full with the one before it. No hash ever decides
-that two texts are equal. Only DataFrame functions are used, and the texts are shuffled once.
+by side in each range, and every row is compared in full with the one before it. No hash ever
+decides that two texts are equal. Only DataFrame functions are used, and the texts are shuffled
+once.
 """
 
 from functools import reduce
@@ -26,8 +27,9 @@ def find_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """Group the rows of ``doc_id, text`` whose texts are equal once white space is deleted.
 
     Of each group, the row with the longest original text stays, then that with the smallest id.
-    Returns for every row ``doc_id, keep_id, group_size, kept, text_sha256`` (of the normalised text)
-    and ``row_hash``. ``ranges``, by default the session's shuffle partitions, changes only the plan.
+    Returns for every row ``doc_id, keep_id, group_size, kept, text_sha256`` (of the normalised
+    text) and ``row_hash``. ``ranges``, by default the session's shuffle partitions, changes only
+    the plan.
 
     A null text is empty, and so equals every blank one. A null id ranks last. Repeated rows each
     count, and exactly one row of a group is kept. Other columns are ignored; no rows give no rows.
@@ -65,8 +67,9 @@ def drop_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
 def _normalised(docs: DataFrame) -> DataFrame:
     """Each row's normalised bytes, and the short ``locator`` and ``salt`` that find its range.
 
-    A splitter must be short, as all tasks hold all of them. So it names leading bytes, then a digest
-    that cuts between texts with one long opening, then a salt that cuts a large group of copies.
+    A splitter must be short, as all tasks hold all of them. So it names leading bytes, then a
+    digest that cuts between texts with one long opening, then a salt that cuts a large group of
+    copies.
     """
     rows = docs.select(
         "doc_id",

@@ -38,8 +38,10 @@ class HashTable:
     def file_name(self, shard: int) -> str:
         return f"{self.name}-{shard:06d}.arrow"
 
-    def write(self, folder: str, shard: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
-        """Store a shard's ascending keys. The file appears whole, so a task may safely run twice."""
+    def write(
+        self, folder: str, shard: int, keys: np.ndarray, counts: Sequence[np.ndarray]
+    ) -> None:
+        """Store a shard's ascending keys. The file appears whole, so a task may run twice."""
         buckets = len(keys) // BUCKET_ENTRIES + 1
         sizes = np.bincount(_bucket_of(keys, self.shards, buckets), minlength=buckets)
         coded = pa.array(hash_rows(counts)).dictionary_encode()

@@ -98,7 +98,7 @@ def _gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     padding = np.maximum(size - words.per_text, 0)
     ends = arrays.offsets_of(words.per_text)[1:]
     hashes = np.insert(words.distinct_hashes()[words.codes], np.repeat(ends, padding), 0)
-    grams = arrays.hash_rows(np.lib.stride_tricks.sliding_window_view(hashes, size).T)
+    grams = arrays.hash_windows(hashes, size)
     bounds = arrays.offsets_of(words.per_text + padding).tolist()
     ordered = (np.sort(grams[start : end - size + 1]) for start, end in zip(bounds, bounds[1:]))
     return [own[arrays.run_starts(own)] for own in ordered]

@@ -129,8 +129,8 @@ def _chances(
     root = tallies[0]
     contexts = np.array([[root.total, root.n1, root.n2, root.distinct - root.n1 - root.n2]])
     for order, (table, tally) in enumerate(zip(tables, tallies), 1):
-        # Row i is the n-gram that starts at i. The one that ends before a token is its next context.
-        found = table.lookup(arrays.hash_rows(np.lib.stride_tricks.sliding_window_view(ids, order).T))
+        # Row i is the n-gram that starts at i. The one just before a token is its next context.
+        found = table.lookup(arrays.hash_windows(ids, order))
         counts, taken = found[places - order + 1, 0], np.array([0, *discounts(tally)])
         mass = counts - taken[np.minimum(counts, 3)] + contexts @ taken * chances
         np.divide(mass, contexts[:, 0], out=chances, where=contexts[:, 0] > 0)

@@ -1,8 +1,8 @@
 """A growing index of line hashes, kept as levelled sorted runs.
 
-A run is a Parquet table, bucketed and sorted by hash, so a batch merges with it bucket by bucket and
-the run is never shuffled for that. Once a level has ``fanout`` runs they are compacted into one of
-the next level. The number of runs, and of times an entry is rewritten, thus stays logarithmic.
+A run is a Parquet table, bucketed and sorted by hash, so a batch merges with it bucket by bucket
+and the run is never shuffled for that. Once a level has ``fanout`` runs they are compacted into one
+of the next level. The number of runs, and of times an entry is rewritten, thus stays logarithmic.
 """
 
 import json

@@ -66,9 +66,10 @@ class Recipe:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Decide how often the mix takes each row of ``doc_id, text, source``.
 
-    Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the words
-    ``taken``, and ``source, copies, inclusion, row_hash``. A source misses its target by at most
-    half of one document. The result depends on the seed, but not on how the rows are partitioned.
+    Returns ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``, the
+    words ``taken``, and ``source, copies, inclusion, row_hash``. A source misses its target by at
+    most half of one document. The result depends on the seed, but not on how the rows are
+    partitioned.
 
     A null or blank text has size 0 and gets only its source's whole copies. A null source is a
     source of its own, and a null id is an id. Repeated rows each count; they tie in rank, and the

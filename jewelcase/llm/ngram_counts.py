@@ -1,14 +1,14 @@
 """Count a corpus's words and n-grams in Spark, and store them as sorted hash arrays.
 
 Words are counted first and numbered by frequency. The longest n-grams are counted next, and each
-shorter order is derived from the one above it, by one shuffle on the n-grams' hashes. Tasks sum what
-they have before they send it, so neither a frequent n-gram nor a frequent context loads one shard.
-Counts travel in compressed blocks, one for each shard, at a few bytes for each n-gram.
+shorter order is derived from the one above it, by one shuffle on the n-grams' hashes. Tasks sum
+what they have before they send it, so neither a frequent n-gram nor a frequent context loads one
+shard. Counts travel in compressed blocks, one for each shard, at a few bytes for each n-gram.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 
 import numpy as np
@@ -111,7 +111,7 @@ def _by_shard(sent: DataFrame, shards: int) -> DataFrame:
 
 
 def _tallies(sent: DataFrame) -> dict[int, Tally]:
-    sums = [F.sum(F.col("tally")[no]) for no in range(len(Tally.__dataclass_fields__))]
+    sums = [F.sum(F.col("tally")[no]) for no in range(len(fields(Tally)))]
     return {order: Tally(*values) for order, *values in sent.groupBy("order").agg(*sums).collect()}
 
 

@@ -1,8 +1,8 @@
 """Pack pieces of documents into as few training sequences as possible, cutting none again.
 
 Only the histogram of lengths is collected. Its plan is a table of *slots*, each a place in a run of
-like sequences that waits for so many pieces of one length. Sorted by length and numbered, the pieces
-then fill the slots in turn, each finding its own by arithmetic.
+like sequences that waits for so many pieces of one length. Sorted by length and numbered, the
+pieces then fill the slots in turn, each finding its own by arithmetic.
 """
 
 import numpy as np
@@ -24,9 +24,9 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, depth: int = 3) -> DataFrame
     """Give each row with a ``length`` a ``sequence_id`` from 0 and a gapless ``offset`` in it.
 
     All other columns are carried along, except earlier ones of these two names. Patterns hold up to
-    ``depth`` pieces; see :func:`plan_layouts`. Pieces of one length are dealt out by a hash of their
-    row, so reruns agree. Repeated rows are each placed, and no rows give no rows. A length that is
-    null or not between 1 and ``max_tokens`` raises ``ValueError``.
+    ``depth`` pieces; see :func:`plan_layouts`. Pieces of one length are dealt out by a hash of
+    their row, so reruns agree. Repeated rows are each placed, and no rows give no rows. A length
+    that is null or not between 1 and ``max_tokens`` raises ``ValueError``.
     """
     rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
     rows = materialize_as_table(

@@ -1,8 +1,8 @@
 """Plan from a histogram of lengths which lengths share a sequence, and how often.
 
 The work depends on the sequence length only, not on the number of pieces. See Krell et al.,
-"Efficient sequence packing without cross-contamination" (2021), and for the solver Lawson and Hanson,
-"Solving least squares problems" (1974).
+"Efficient sequence packing without cross-contamination" (2021), and for the solver Lawson and
+Hanson, "Solving least squares problems" (1974).
 """
 
 from bisect import bisect_left, insort

@@ -1,9 +1,9 @@
 """Judge a document by its own text and by the company it keeps, with hierarchical empirical Bayes.
 
 The classifier's verdicts on all documents are summed by host and by path within a host. A host's
-rate of good documents is shrunk toward the corpus's, and a path's toward its host's. How strongly is
-estimated at each level from how much the sites really differ. The path's posterior rate then takes
-the place of the classifier's base rate as the document's prior.
+rate of good documents is shrunk toward the corpus's, and a path's toward its host's. How strongly
+is estimated at each level from how much the sites really differ. The path's posterior rate then
+takes the place of the classifier's base rate as the document's prior.
 """
 
 import math
@@ -100,9 +100,12 @@ def drop_poor(
     return frames.with_copies(docs, sites.row_hash(), decisions)
 
 
-def _classify(classifier: Classifier, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _classify(
+    classifier: Classifier, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches):
-        yield chunk.drop_columns("text").append_column("log_odds", classifier.log_odds(chunk["text"]))
+        log_odds = classifier.log_odds(chunk["text"])
+        yield chunk.drop_columns("text").append_column("log_odds", log_odds)
 
 
 def _chance(log_odds: Column) -> Column:
@@ -110,7 +113,7 @@ def _chance(log_odds: Column) -> Column:
 
 
 def _site_sums(judged: DataFrame) -> DataFrame:
-    """For each path, the number of documents and the sum of their chances, in it and in its host."""
+    """The number of documents and the sum of their chances, in each path and in its host."""
     by_path = judged.dropna(subset="text_score").groupBy("host", "path")
     paths = by_path.agg(
         F.count("*").alias("path_docs"),

@@ -61,15 +61,16 @@ def turn_steps(costs: Costs) -> dict[str | None, Step]:
 
 def closing_step(costs: Costs) -> Step:
     """The step that ends a conversation."""
-    fillers = {state: _fillers(state)[FINAL] for state in LEGAL}
-    return {s: [Move(costs.insert * len(roles), FINAL, Edit(roles))] for s, roles in fillers.items()}
+    fillers = ((state, _fillers(state)[FINAL]) for state in LEGAL)
+    return {state: [Move(costs.insert * len(f), FINAL, Edit(f))] for state, f in fillers}
 
 
 def cheapest_paths(entry: str, steps: Iterable[Step]) -> list[Move]:
     """For each reachable state, the cheapest path through ``steps``, labelled with all its labels.
 
-    Of equally cheap paths, the one that first takes a preferred move wins, and the result is in that
-    order too. It can thus serve as a step itself: solving slices first gives the very same path.
+    Of equally cheap paths, the one that first takes a preferred move wins, and the result is in
+    that order too. It can thus serve as a step itself: solving slices first gives the very same
+    path.
     """
     paths = [Move(0, entry, None)]
     for step in steps:

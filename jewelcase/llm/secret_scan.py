@@ -1,8 +1,8 @@
 """Find credentials in texts, and judge each by who else in the corpus holds it.
 
 A value that many owners have in many repositories was copied from a manual. One that looks random
-and belongs to a single owner is probably live. Only DataFrame functions are used. The texts are read
-once and never shuffled, and values are stored and shuffled only as hashes.
+and belongs to a single owner is probably live. Only DataFrame functions are used. The texts are
+read once and never shuffled, and values are stored and shuffled only as hashes.
 """
 
 from dataclasses import dataclass
@@ -73,8 +73,8 @@ def scan(
     or ``shared``, and only where it overlaps no base finding of the same value.
 
     A null or empty text has no findings. A null owner or repository is one unknown owner or
-    repository, and a null id is returned as it is. Repeated rows are each returned and add no holder.
-    Other columns are ignored; no rows give no rows.
+    repository, and a null id is returned as it is. Repeated rows are each returned and add no
+    holder. Other columns are ignored; no rows give no rows.
     """
     scanned = materialize_as_table(
         docs.select(

@@ -36,21 +36,25 @@ class Classifier:
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Classifier:
     """Learn from the texts in ``doc_id, text`` that have a 0 or 1 in ``doc_id, quality``.
 
-    At most ``max_examples`` labelled ids are used, chosen by a hash, with one text each. Null ids and
-    labels and texts without words are left out. Labels that disagree are averaged. With no examples,
-    every text gets even odds.
+    At most ``max_examples`` labelled ids are used, chosen by a hash, with one text each. Null ids
+    and labels and texts without words are left out. Labels that disagree are averaged. With no
+    examples, every text gets even odds.
     """
     votes = labels.select("doc_id", F.col("quality").cast("double")).dropna()
     known = votes.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", frames.whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    described = texts.select(F.xxhash64("doc_id").alias("id"), "label", "text").mapInArrow(
-        _examples, "id bigint, example array<float>"
+    examples = (
+        docs.select("doc_id", frames.whole_text().alias("text"))
+        .join(F.broadcast(chosen), "doc_id")
+        .select(F.xxhash64("doc_id").alias("id"), "label", "text")
+        .mapInArrow(_examples, "id bigint, example array<float>")
+        .groupBy("id")
+        .agg(F.max("example").alias("example"))
     )
-    examples = described.groupBy("id").agg(F.max("example").alias("example")).toArrow().sort_by("id")
-    table = pc.list_flatten(examples["example"]).to_numpy().reshape(-1, 1 + N_FEATURES)
-    return _logistic_regression(table[:, 1:].astype(np.float64), table[:, 0].astype(np.float64))
+    values = pc.list_flatten(examples.toArrow().sort_by("id")["example"]).to_numpy()
+    table = values.astype(np.float64).reshape(-1, 1 + N_FEATURES)
+    return _logistic_regression(table[:, 1:], table[:, 0])
 
 
 def features(texts: pa.Array) -> np.ndarray:

@@ -13,7 +13,7 @@ from jewelcase.llm.chat import format_chats
 from jewelcase.llm.role_repair import Costs
 from jewelcase.operators.skew import MAX_GROUP_ROWS
 from tests.llm.corpus import stored, with_clashes
-from tests.support.frames import assert_same_rows, frame, settings
+from tests.support.frames import frame, settings
 
 WELL_FORMED = re.compile("s?ua([ut]a)*")
 NAMES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
@@ -91,7 +91,8 @@ def test_slicing_long_conversations_changes_nothing(spark):
     cut_out = [(c.conv_id, s.turn, c.text[s.start : s.end]) for c in whole for s in c.spans]
     assert Counter(cut_out) == Counter((conv_id, turn, text) for conv_id, turn, _, text in rows)
     with settings(spark, {MAX_GROUP_ROWS: "20"}):
-        assert_same_rows(format_chats(turns(spark, rows)), whole)
+        sliced = format_chats(turns(spark, rows)).collect()
+    assert sorted(sliced, key=str) == sorted(whole, key=str)
 
 
 def test_query_keeps_every_text_in_order(spark, small_dir):

@@ -48,7 +48,8 @@ def test_dropping_keeps_one_row_of_each_group_with_all_its_columns(spark):
     docs = documents(spark, rows)
     kept = exact_dedup.drop_copies(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "copies"), [(2, "a  b", "extra"), (4, "c", "extra")])
+    expected = [(2, "a  b", "extra"), (4, "c", "extra")]
+    assert_same_rows(kept.select("doc_id", "text", "copies"), expected)
 
 
 def test_no_rows(spark):

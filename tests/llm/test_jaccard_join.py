@@ -34,7 +34,8 @@ def edited(text: str, edits: int, seed: int) -> str:
 def crowd() -> list[tuple]:
     """Near copies on both sides of the threshold, exact copies of some, and a chain."""
     near = [doc(no, edited(prose(1, 160), no % 5, no)) for no in range(150)]
-    again = [doc(500 + no, near[no % 7][1].replace("ta", "TA").replace(" ", "\n")) for no in range(30)]
+    respelled = [row[1].replace("ta", "TA").replace(" ", "\n") for row in near[:7]]
+    again = [doc(500 + no, respelled[no % 7]) for no in range(30)]
     long = prose(2, 400).split()
     chain = [doc(800 - no, " ".join(long[8 * no : 8 * no + 104])) for no in range(30)]
     borderline = [doc(900 + size, " ".join(prose(3, 60).split()[:size])) for size in (43, 44, 54)]

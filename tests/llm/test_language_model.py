@@ -77,7 +77,8 @@ def test_query_matches_the_plain_model(spark, corpus_dir):
     found = queries.language_scores(spark, corpus_dir).collect()
     assert all(row.held_out == (row.doc_id in held) for row in found)
     assert {row.train_tokens for row in found} == {plain.words.total()}
-    assert_scores([(r.doc_id, r.n_tokens, r.n_known, r.base_score, r.score) for r in found], rows, plain)
+    figures = [(row.doc_id, row.n_tokens, row.n_known, row.base_score, row.score) for row in found]
+    assert_scores(figures, rows, plain)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
     for context in [(START, START), ("of", "the"), ("unheard", "the"), ("the", "unheard")]:

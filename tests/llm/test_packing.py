@@ -39,7 +39,8 @@ def count_gapless_sequences(placed: list, limit: int) -> int:
 def test_query_places_every_piece_in_few_sequences(spark, corpus_dir):
     placed = queries.packed_pieces(spark, corpus_dir).collect()
     expected = plain_pieces(stored(corpus_dir, "documents"), 2048)
-    assert Counter(row[:5] for row in placed) == Counter((*p[:4], zlib.crc32(p[4])) for p in expected)
+    digests = Counter((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
+    assert Counter(row[:5] for row in placed) == digests
     fewest = math.ceil(sum(row.length for row in placed) / 2048)
     assert count_gapless_sequences(placed, 2048) <= fewest + 2
 
@@ -49,6 +50,7 @@ def test_ids_equal_those_of_the_whole_text(spark, name, by_word):
     parts = [*" \n\t  \x1c\x85'.,!1éİΣß😀中", "'s", "'LL", "<|endoftext|>", "word"]
     chance = random.Random(3)
     rows = [doc(no, "".join(chance.choices(parts, k=40))) for no in range(500)] + odd_documents()
+    rows.append(doc(500, "the mark \x01 itself,\x01"))
     found = tokens.token_pieces(documents(spark, rows), tokenizer_file(name), 16, by_word=by_word)
     assert_same_rows(found, plain_pieces(rows, 16, name))
 
@@ -65,7 +67,8 @@ def test_sequences_give_back_every_piece(spark):
 
 
 @pytest.mark.parametrize(
-    "limit, typical, pieces", [(2048, 500, 10**9), (2048, 40, 10**5), (1031, 400, 3000), (7, 3, 500)]
+    "limit, typical, pieces",
+    [(2048, 500, 10**9), (2048, 40, 10**5), (1031, 400, 3000), (7, 3, 500)],
 )
 def test_layouts_hold_exactly_the_histogram(limit, typical, pieces):
     lengths = np.arange(1, limit + 1)
@@ -73,7 +76,7 @@ def test_layouts_hold_exactly_the_histogram(limit, typical, pieces):
     histogram = np.append(0, np.random.default_rng(0).multinomial(pieces, shares / shares.sum()))
     held, layouts = np.zeros_like(histogram), packing_plan.plan_layouts(histogram)
     for layout in layouts:
-        assert sum(length * repeats for length, repeats in layout.runs) == limit - layout.room <= limit
+        assert sum(map(math.prod, layout.runs)) == limit - layout.room <= limit
         for length, repeats in layout.runs:
             held[length] += layout.count * repeats
     assert (held == histogram).all()
