@@ -2,7 +2,8 @@
 
 Only the histogram of lengths is collected. Its plan is a table of *slots*, each a place in a run of
 like sequences that waits for so many pieces of one length. Sorted by length and numbered, the
-pieces then fill the slots in turn, each finding its own by arithmetic.
+pieces then fill the slots in turn, each finding its own by arithmetic. The token ids take no part
+in that sort.
 """
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from jewelcase.llm import frames
 from jewelcase.llm.packing_plan import Layout, plan_layouts
 from jewelcase.operators.ordered import number_rows
+from jewelcase.operators.skew import broadcast_if_small
 from jewelcase.scratch import materialize_as_table
 
 _SLOTS = pa.schema(
@@ -34,16 +36,19 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, depth: int = 3) -> DataFrame
     )
     slots = _slots(plan_layouts(_histogram(rows, max_tokens), depth))
 
-    numbered = number_rows(rows, ["length", "lot", "row_no"], "piece_no")
+    order = ["length", "lot", "row_no"]
+    numbered = number_rows(rows.select(*order), order, "piece_no")
     slot_no = frames.rank_among(F.col("piece_no"), slots["first_piece"].to_pylist(), "bigint")
     # There are a few slots for each possible length, however many pieces there are.
     table = F.broadcast(pieces.sparkSession.createDataFrame(slots))
-    placed = numbered.withColumn("slot_no", slot_no).join(table, "slot_no", "left")
-    return placed.selectExpr(
-        "row.*",
+    slotted = numbered.withColumn("slot_no", slot_no).join(table, "slot_no", "left")
+    places = slotted.selectExpr(
+        "row_no",
         "first_sequence + (piece_no - first_piece) % count AS sequence_id",
         "first_offset + (piece_no - first_piece) div count * length AS offset",
     )
+    placed = rows.join(broadcast_if_small(materialize_as_table(places)), "row_no")
+    return placed.select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
