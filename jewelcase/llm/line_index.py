@@ -88,13 +88,7 @@ class LineIndex:
         return [run for level in self.levels for run in level]
 
     def _merged(self, runs: list[str]) -> DataFrame:
-        entries = reduce(DataFrame.unionByName, map(self._read, runs))
-        by_hash = entries.repartition(self.buckets, "line_hash").groupBy("line_hash")
-        return by_hash.agg(
-            F.sum("n_docs").alias("n_docs"),
-            F.min_by("owner", "batch_no").alias("owner"),
-            F.min("batch_no").alias("batch_no"),
-        )
+        return reduce(_merge, map(self._read, runs))
 
     def _write(self, entries: DataFrame) -> str:
         run = f"run-{uuid.uuid4().hex}"
@@ -120,3 +114,21 @@ class LineIndex:
             yield table
         finally:
             self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _merge(some: DataFrame, others: DataFrame) -> DataFrame:
+    """One entry for each hash of two runs.
+
+    Grouping their union would go wrong: Spark 4.1 plans a union of bucketed Parquet scans as if it
+    were still bucketed, but then runs it as one table after the other.
+    """
+    a, b = (
+        run.select("line_hash", F.struct("batch_no", "owner", "n_docs").alias(side))
+        for run, side in ((some, "a"), (others, "b"))
+    )
+    return a.join(b.hint("merge"), "line_hash", "full").selectExpr(
+        "line_hash",
+        "zeroifnull(a.n_docs) + zeroifnull(b.n_docs) AS n_docs",
+        "least(a, b).owner AS owner",
+        "least(a, b).batch_no AS batch_no",
+    )
