@@ -7,7 +7,8 @@
 3. A cell too large for a task is cut into slices, and each pair of slices is a *tile* of its own.
 4. In a cell of many slices, the nodes within half the threshold's distance of its centre form a
    *core*. By the triangle inequality they are all linked, so no tile compares them with each other.
-   A huge group of near copies thus costs linear work.
+   A huge group of near copies thus costs linear work. So does a crowd that only shares a template,
+   if the metric can prove that its nodes have no link in it.
 5. A tile verifies its candidates exactly. A pair belongs to the first table in which it shares a
    bucket, so it is counted once. Only a count and one spanning link per node leave the tile.
 """
@@ -49,6 +50,9 @@ class Metric(Protocol):
     def is_central(self, payloads: pa.Array, sample: np.ndarray) -> np.ndarray:
         """For each payload, whether it lies within half the threshold of the sample's centre."""
 
+    def loners(self, crowd: DataFrame) -> DataFrame:
+        """Those of some ``node, payload`` rows that surely link with none of the others."""
+
 
 def tables_for_recall(collision: float, recall: float) -> int:
     """How many tables find a pair with chance ``recall``, if one does with chance ``collision``."""
@@ -115,8 +119,11 @@ def _links(seats: DataFrame, loaded: Callable[[DataFrame], DataFrame], metric: M
     sliced, found = _sliced(seats.withColumn("core", F.lit(NO_CORE))), []
     crowded = materialize_as_table(sliced.where(F.col("slices") >= CROWDED_SLICES))
     if not crowded.isEmpty():
-        cores = materialize_as_table(_cores(crowded, loaded(crowded), metric))
+        crowd = materialize_as_table(loaded(crowded))
+        cores = materialize_as_table(_cores(crowded, crowd.hint("merge"), metric))
         found.append(_links_within(cores))
+        idle = crowded.join(metric.loners(crowd), "node", "left_semi")
+        seats = materialize_as_table(seats.join(idle, ["hub", "node"], "left_anti"))
         sliced = _sliced(seats.join(cores.drop("copies"), "node", "left").fillna(NO_CORE, ["core"]))
 
     tiles = _tiles(sliced, loaded(seats))

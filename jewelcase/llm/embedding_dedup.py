@@ -112,3 +112,7 @@ class _Angle:
         centre = units[sample].sum(axis=0)
         least = math.cos(math.acos(self.threshold) / 2) + ROUNDING
         return units @ centre > least * np.linalg.norm(centre)
+
+    def loners(self, crowd: DataFrame) -> DataFrame:
+        """Nothing about a single vector rules out a neighbour."""
+        return crowd.limit(0)

@@ -57,6 +57,18 @@ class Similarity:
         centre = grams[2 * holders > len(sample)]
         return _jaccard([centre, *sets], 1)[0] > (1 + self.threshold) / 2 + ROUNDING
 
+    def loners(self, crowd: DataFrame) -> DataFrame:
+        """The texts with too many n-grams that no other has."""
+        grams = crowd.select("node", F.col("payload").alias("text")).mapInArrow(
+            partial(_list_grams, self.words), "node bigint, grams array<bigint>"
+        )
+        holders = grams.selectExpr("node", "size(grams) AS size", "explode(grams) AS gram")
+        only = holders.groupBy("gram").agg(
+            F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
+        )
+        own = only.where("holders = 1").groupBy("node", "size").count()
+        return own.where(1 - F.col("count") / F.col("size") < self.threshold - ROUNDING)
+
 
 def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Link the similar rows of ``doc_id, text``, and connect the links into classes.
@@ -104,6 +116,13 @@ def _gram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [own[arrays.run_starts(own)] for own in ordered]
 
 
+def _list_grams(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in arrays.text_chunks(batches):
+        sets = _gram_sets(chunk["text"], size)
+        grams = arrays.list_array(np.concatenate(sets).view(np.int64), [*map(len, sets)])
+        yield pa.record_batch({"node": chunk["node"], "grams": grams})
+
+
 def _sign(
     similarity: Similarity, bands: int, rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

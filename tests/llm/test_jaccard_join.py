@@ -65,6 +65,18 @@ def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark
     assert sent[0].count() <= 2 * sent[0].select("hub", "node").distinct().count()
 
 
+def test_pages_that_only_share_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    sent, tiles = [], buckets._tiles
+    monkeypatch.setattr(buckets, "_tiles", lambda *rows: sent.append(tiles(*rows)) or sent[0])
+    rows = [doc(no, f"{prose(0, 100)} {prose(1 + no, 40)}") for no in range(2000)]
+    rows += [doc(2000 + no, f"{rows[no][1]} again") for no in range(20)]
+    with settings(spark, {MAX_GROUP_ROWS: "10"}):
+        found = jaccard_join.join_similar(documents(spark, rows))
+    expected = [(no, no % 2000, int(no % 2000 < 20)) for no in range(2020)]
+    assert_same_rows(found.select(COLUMNS), expected)
+    assert sent[0].count() < len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, crowd())
     kept = jaccard_join.drop_similar(docs)
