@@ -33,8 +33,8 @@ class Similarity:
 
     words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 192
+    recall: float = 0.999999
+    max_hashes: int = 288
     seed: int = 0
 
     def banding(self) -> tuple[int, int]:
