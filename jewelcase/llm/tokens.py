@@ -1,6 +1,7 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Callable, Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,9 +15,10 @@ from tokenizers import Tokenizer
 from jewelcase.llm import arrays, frames
 
 ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1_000_000
+MEMORY_BYTES = 32 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_AT_ONCE = 1000
+_MARK = "\x01"
 
 
 def token_pieces(
@@ -29,8 +31,8 @@ def token_pieces(
     """Encode every whole text of ``doc_id, text``, add ``end_id``, and cut after ``max_tokens``.
 
     Returns for each piece ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` in
-    the document's ids, and the ``ids`` as little-endian unsigned 32-bit numbers. Set ``by_word`` for
-    a tokenizer that splits at white space and drops it: each distinct word is then encoded only
+    the document's ids, and the ``ids`` as little-endian unsigned 32-bit numbers. Set ``by_word``
+    for a tokenizer that splits at white space and drops it: each distinct word is then encoded only
     once, which gives the same ids several times faster.
 
     A null or empty text is one piece that holds ``end_id``. A null id is returned as it is, and a
@@ -39,19 +41,20 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))}
+    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, memory if by_word else None))
     texts = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-    return texts.mapInArrow(partial(_pieces, shipped, max_tokens, end_id, by_word), _PIECES)
+    return texts.mapInArrow(partial(_pieces, shipped, max_tokens, end_id), _PIECES)
 
 
 def _pieces(
-    shipped: Broadcast,
-    max_tokens: int,
-    end_id: int,
-    by_word: bool,
-    batches: Iterable[pa.RecordBatch],
+    shipped: Broadcast, max_tokens: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode: Callable = _WordEncoder(shipped.value) if by_word else partial(_encode, shipped.value)
+    # A task has one core, and the tokenizer would start a thread for each of the machine's.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer, memory = shipped.value
+    encode = partial(_encode_by_word, tokenizer, memory) if memory else partial(_encode, tokenizer)
     for chunk in arrays.text_chunks(batches):
         ids, counts = encode(chunk["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(ID, copy=False), counts + 1
@@ -78,29 +81,32 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(ids), np.array([*map(len, ids)])
 
 
-class _WordEncoder:
-    """Does what :func:`_encode` does, and remembers the ids of the first words that it meets."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = arrays.split_words(texts.cast(pa.string()), lower=False)
-        places = np.array(pc.index_in(words.distinct, self._words).fill_null(-1))
-        new = words.distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
-        known = pa.concat_arrays([self._ids, *map(self._ids_of, parts)])
-        self._words = pa.concat_arrays([self._words, new]).slice(0, REMEMBERED_WORDS)
-        self._ids = known.slice(0, REMEMBERED_WORDS)
-
-        ids = known.take(places[words.codes])
-        counts = arrays.sum_runs(ids.value_lengths().to_numpy(), words.per_text)
-        return ids.flatten().to_numpy(), counts
-
-    def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        found = self._tokenizer.encode(words.tolist(), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return arrays.list_array(np.array(found.ids, np.uint32), counts)
+def _encode_by_word(
+    tokenizer: Tokenizer, memory: dict[str, pa.Array], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """What :func:`_encode` gives. ``memory`` keeps the first ``words`` met, and their ``ids``."""
+    words = arrays.split_words(texts.cast(pa.string()), lower=False)
+    met = pc.index_in(memory["words"], words.distinct)
+    places = np.full(len(words.distinct), -1)
+    places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+    new = words.distinct.filter(places < 0)
+    places[places < 0] = len(memory["words"]) + np.arange(len(new))
+
+    parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
+    known = pa.concat_arrays([memory["ids"], *(_ids_of(tokenizer, part) for part in parts)])
+    if known.nbytes <= MEMORY_BYTES:
+        memory.update(words=pa.concat_arrays([memory["words"], new]), ids=known)
+
+    ids = known.take(places).take(words.codes)
+    return ids.flatten().to_numpy(), arrays.sum_runs(ids.value_lengths().to_numpy(), words.per_text)
+
+
+def _ids_of(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Encode many words as one text with a mark after each, or singly if one holds the mark."""
+    text = "".join(f"{word} {_MARK} " for word in words.tolist())
+    marked, mark = tokenizer.encode_batch_fast([text, _MARK], add_special_tokens=False)
+    ids = np.array(marked.ids, ID)
+    ends = np.flatnonzero(np.isin(ids, mark.ids))
+    if len(mark) != 1 or len(ends) != len(words):
+        return arrays.list_array(*_encode(tokenizer, words))
+    return arrays.list_array(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
