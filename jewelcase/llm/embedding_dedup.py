@@ -22,10 +22,9 @@ from jewelcase.llm.buckets import ROUNDING, link_classes, tables_for_recall
 
 # A table has this many more sign bits than it takes to give every vector a bucket of its own.
 SPARE_BITS = 6
-_SIGNED = (
-    "id bigint, row_hash bigint, payload array<double>, content binary, weight bigint, "
-    "buckets array<bigint>"
-)
+# The bits of a bucket above these hold the vector's length.
+MAX_BITS = 44
+_SIGNED = "content binary, weight bigint, buckets array<bigint>"
 _VECTORS_AT_ONCE = 1024
 
 
@@ -39,21 +38,22 @@ def find_near_vectors(
     threshold is found with a chance of ``recall`` at every size: larger inputs get more sign bits,
     to keep unrelated vectors apart, and as many more tables as that takes.
 
-    A vector that is null, empty, zero or holds a null or non-finite value links with nothing, nor do
-    vectors of different lengths link. Repeated rows are linked like any copies and share one
+    A vector that is null, empty, zero or holds a null or non-finite value links with nothing, nor
+    do vectors of different lengths link. Repeated rows are linked like any copies and share one
     verdict. A null id ranks last. Other columns are ignored; no rows give no rows.
     """
-    bits = min(embeddings.count().bit_length() + SPARE_BITS, 62)
+    bits = min(embeddings.count().bit_length() + SPARE_BITS, MAX_BITS)
     tables = tables_for_recall((1 - math.acos(threshold) / math.pi) ** bits, recall)
 
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     vectors = embeddings.select(
         F.col("vec_id").cast("long").alias("id"),
         F.xxhash64(vector).alias("row_hash"),
         F.when(is_usable, vector).otherwise(F.array()).alias("payload"),
     )
-    signed = vectors.mapInArrow(partial(_sign, tables, bits, seed), _SIGNED)
+    schema = f"{vectors.schema.toNullable().toDDL()}, {_SIGNED}"
+    signed = vectors.mapInArrow(partial(_sign, tables, bits, seed), schema)
     return link_classes(signed, lambda rows: rows, _Angle(threshold)).selectExpr(
         "id AS vec_id",
         "n_links",
@@ -64,8 +64,8 @@ def find_near_vectors(
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Equally long vectors as rows, each scaled by a power of two so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    """Equally long vectors as doubles, scaled by powers of two so that no square overflows."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
 
 
@@ -84,8 +84,7 @@ def _sign(
 def _signed(rows: pa.RecordBatch, planes: np.ndarray, tables: int) -> pa.RecordBatch:
     matrix, length = _matrix(rows["payload"]), len(planes)
     signs = (matrix @ planes > 0).reshape(len(rows) * tables, -1)
-    patterns = signs @ (1 << np.arange(signs.shape[1]))
-    buckets = arrays.hash_rows([np.full(len(patterns), length), patterns]).view(np.int64)
+    buckets = signs @ (1 << np.arange(signs.shape[1])) | np.int64(length) << MAX_BITS
     contents = [xxhash.xxh3_128_digest(vector) if length else None for vector in matrix]
     return (
         rows.append_column("content", pa.array(contents, pa.binary()))
