@@ -24,7 +24,7 @@ from dataclasses import dataclass, field, replace
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jewelcase.catalog import Catalog
@@ -85,16 +85,13 @@ class Snapshot:
     def overwrite(self, **tables: DataFrame) -> Snapshot:
         return replace(self, paths=self.paths | dict.fromkeys(tables, [])).append(**tables)
 
-    def take_out(
-        self, keys: dict[str, DataFrame], among: Column | str = "true"
-    ) -> tuple[Snapshot, *tuple[DataFrame, ...]]:
+    def take_out(self, keys: dict[str, DataFrame]) -> tuple[Snapshot, *tuple[DataFrame, ...]]:
         """Split off each named table's files that hold any of its ``keys``, to be rewritten.
 
         Returns the draft without those files, and then each table's rows in those files. A small
-        change thus rewrites a few files and not the table. The keys' columns say what to match
-        on, and ``among`` can narrow the search with a condition that all matching rows meet.
+        change thus rewrites a few files and not the table. The keys' columns say what to match on.
         """
-        searches = [partial(self._split_files, table, keys[table], among) for table in keys]
+        searches = [partial(self._split_files, table, keys[table]) for table in keys]
         kept, rows = {}, []
         for table, (holding, others) in zip(keys, run_together(self.spark, searches)):
             kept[table] = others
@@ -122,14 +119,12 @@ class Snapshot:
         """Record figures about this change in its manifest."""
         return replace(self, summary=self.summary | counts)
 
-    def _split_files(
-        self, table: str, keys: DataFrame, among: Column | str
-    ) -> tuple[list[str], list[str]]:
+    def _split_files(self, table: str, keys: DataFrame) -> tuple[list[str], list[str]]:
         rows = self[table]
         files = {urlsplit(uri).path: self._relative(uri) for uri in rows.inputFiles()}
         if len(files) <= 1:
             return list(files.values()), []
-        located = rows.where(among).selectExpr(*keys.columns, "_metadata.file_path AS uri")
+        located = rows.selectExpr(*keys.columns, "_metadata.file_path AS uri")
         uris = matching(located, keys, keys.columns).select("uri").distinct().collect()
         holding = [files.pop(urlsplit(uri).path) for (uri,) in uris]
         return holding, list(files.values())
@@ -159,10 +154,17 @@ class Store:
         self.spark = spark
         self.location = root.uri
         self._versions = root.child("versions")
+        self._last_seen = 0
 
     def latest(self) -> Snapshot:
-        name = self._versions.last_name("*.json")
-        return self.at(int(name.removesuffix(".json")) if name else 0)
+        """The newest version. All are listed only once; later calls look just past the last."""
+        version = self._last_seen
+        if not version and (name := self._versions.last_name("*.json")):
+            version = int(name.removesuffix(".json"))
+        while self._versions.last_name(_file_name(version + 1)):
+            version += 1
+        self._last_seen = version
+        return self.at(version)
 
     def at(self, version: int) -> Snapshot:
         manifest = json.loads(self._versions.read_text(_file_name(version))) if version else {}
