@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from jewelcase.operators import items, lookups, statistics
+from jewelcase.operators import deletes, items, lookups, statistics
 from jewelcase.plans import browsing
 from jewelcase.sources import feed
 from tests.support.frames import final_plan, record_plans, settings
@@ -40,6 +40,11 @@ def test_the_disc_count_view_shuffles_each_table_once(spark, awkward_dir):
     assert final_plan(browsing.cd_with_disccnt(spark, awkward_dir)).count("Exchange hash") == 2
 
 
+def test_deletes_shuffle_the_tracks_once(awkward):
+    plan = final_plan(deletes.surviving(awkward.catalog(), awkward["delete_requests"]).track)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*cd_asin", plan)) == 1
+
+
 def test_each_labels_top_is_cut_before_the_shuffle(awkward):
     plan = final_plan(statistics.used_bargains(awkward.catalog(), 3))
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan)
