@@ -20,6 +20,13 @@ def text_chunks(
         starts = run_starts(offsets_of(sizes)[:-1] // chunk_bytes)
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on, and would keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 @dataclass(frozen=True)

@@ -92,7 +92,7 @@ def join_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
         found = lookup(texts, wanted, key, match_nulls=True).selectExpr("node", "text AS payload")
         return candidates.join(found.dropDuplicates(["node"]).hint("merge"), "node")
 
-    signed = texts.mapInArrow(partial(_sign, similarity, *similarity.banding()), _SIGNED)
+    signed = frames.map_texts(texts, partial(_sign, similarity, *similarity.banding()), _SIGNED)
     return link_classes(signed, with_text, similarity).selectExpr(
         "id AS doc_id", "class_id", "n_links", "class_size", "is_first AS kept", "row_hash"
     )

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jewelcase.llm import arrays, frames, ngram_counts
+from jewelcase.llm import arrays, frames
 from jewelcase.llm.hash_arrays import HashTable, MappedTable
 from jewelcase.llm.model_folder import ModelFolder
-from jewelcase.llm.ngram_counts import START_ID, Tally
+from jewelcase.llm.ngram_counts import START_ID, Tally, count_ngrams, count_words, encode
 from jewelcase.sources.folders import Folder
 
 MANIFEST = "model.json"
@@ -56,9 +56,9 @@ def train(
     root.create_text("model.id", name := uuid.uuid4().hex)
     home = ModelFolder(root.uri)
 
-    words, tally = ngram_counts.count_words(texts, home, name, shard_entries)
+    words, tally = count_words(texts, home, name, shard_entries)
     home.publish(spark, words)
-    orders = ngram_counts.count_ngrams(texts, home, name, words, tally.total, order, shard_entries)
+    orders = count_ngrams(texts, home, name, words, tally.total, order, shard_entries)
     described = [[asdict(table), asdict(tally)] for table, tally in [(words, tally), *orders]]
     root.create_text(MANIFEST, json.dumps(described))
     return load(spark, folder)
@@ -88,7 +88,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     for table in model.tables:
         model.folder.publish(docs.sparkSession, table)
     texts = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-    scored = texts.mapInArrow(partial(_score, model), _SCORES)
+    scored = frames.map_texts(texts, partial(_score, model), _SCORES)
     return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
@@ -106,7 +106,7 @@ def _score(model: LanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[
     words, *orders = map(model.folder.mapped, model.tables)
     outcomes = model.tallies[0].distinct + 1
     for chunk in arrays.text_chunks(batches):
-        ids, counts, lengths = ngram_counts.encode(chunk["text"], words, len(orders))
+        ids, counts, lengths = encode(chunk["text"], words, len(orders))
         unigram = (counts + UNIGRAM_SMOOTHING) / (model.train_tokens + UNIGRAM_SMOOTHING * outcomes)
         chances = _chances(ids, orders, model.tallies[1:], 1 / outcomes)
         yield pa.record_batch(

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jewelcase.llm import arrays
+from jewelcase.llm import arrays, frames
 from jewelcase.llm.hash_arrays import HashTable, MappedTable, narrowed, shard_of
 from jewelcase.llm.model_folder import ModelFolder
 
@@ -53,7 +53,7 @@ def count_words(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = _shards(texts, size / TEXT_BYTES_PER_NEW_WORD / shard_entries)
     table = HashTable(f"{name}-words", shards, 2, whole_keys=True)
-    sent = texts.mapInArrow(partial(_send_words, shards, shard_entries), _MESSAGES_DDL)
+    sent = frames.map_texts(texts, partial(_send_words, shards, shard_entries), _MESSAGES_DDL)
     store = partial(_store_words, table, folder.uri, shard_entries)
     return table, _tallies(_by_shard(sent, shards).mapInArrow(store, _MESSAGES_DDL))[0]
 
@@ -74,7 +74,8 @@ def count_ngrams(
     shards = _shards(texts, n_tokens / shard_entries)
     tables = {n: HashTable(f"{name}-{n}-grams", shards, WIDTH) for n in range(1, order)}
     tables[order] = HashTable(f"{name}-{order}-grams", shards, 1)
-    sent = texts.mapInArrow(partial(_send_ngrams, folder, words, order, shards), _MESSAGES_DDL)
+    send = partial(_send_ngrams, folder, words, order, shards)
+    sent = frames.map_texts(texts, send, _MESSAGES_DDL)
     for n in range(order, 0, -1):
         store = partial(_store_ngrams, tables[n], folder.uri, n, shard_entries)
         sent = _by_shard(sent, shards).mapInArrow(store, _MESSAGES_DDL)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jewelcase.llm import arrays, frames
-from jewelcase.llm.text_classifier import Classifier
+from jewelcase.llm.text_classifier import CHUNK_BYTES, Classifier
 from jewelcase.operators.skew import broadcast_if_small, lookup
 from jewelcase.scratch import materialize_as_table
 
@@ -64,7 +64,7 @@ def judge(
         F.xxhash64(sites.path).alias("path"),
         frames.whole_text().alias("text"),
     )
-    judged = materialize_as_table(texts.mapInArrow(partial(_classify, classifier), _JUDGED))
+    judged = materialize_as_table(frames.map_texts(texts, partial(_classify, classifier), _JUDGED))
     judged = judged.withColumn("text_score", _chance(F.col("log_odds")))
     paths = materialize_as_table(_site_sums(judged))
     corpus_rate, host_strength, path_strength = _priors(paths)
@@ -103,7 +103,7 @@ def drop_poor(
 def _classify(
     classifier: Classifier, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.text_chunks(batches):
+    for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
         log_odds = classifier.log_odds(chunk["text"])
         yield chunk.drop_columns("text").append_column("log_odds", log_odds)
 

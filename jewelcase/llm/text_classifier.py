@@ -14,6 +14,7 @@ from jewelcase.llm import arrays, frames
 LONG_WORD = 12
 # The share of each ASCII character, of other bytes and of each word length, and four more figures.
 N_FEATURES = 129 + LONG_WORD + 4
+CHUNK_BYTES = 1 << 20
 PENALTY = 1.0
 # Keeps a feature that hardly varied in training from deciding alone.
 LEAST_SPREAD = 0.05
@@ -44,17 +45,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Class
     known = votes.groupBy("doc_id").agg(F.avg("quality").alias("label"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = (
+    texts = (
         docs.select("doc_id", frames.whole_text().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("doc_id").alias("id"), "label", "text")
-        .mapInArrow(_examples, "id bigint, example array<float>")
-        .groupBy("id")
-        .agg(F.max("example").alias("example"))
     )
+    described = frames.map_texts(texts, _examples, "id bigint, example array<float>")
+    examples = described.groupBy("id").agg(F.max("example").alias("example"))
     values = pc.list_flatten(examples.toArrow().sort_by("id")["example"]).to_numpy()
-    table = values.astype(np.float64).reshape(-1, 1 + N_FEATURES)
-    return _logistic_regression(table[:, 1:], table[:, 0])
+    table = values.reshape(-1, 1 + N_FEATURES)
+    classifier = _logistic_regression(table[:, 1:], table[:, 0].astype(np.float64))
+    arrays.release_memory()
+    return classifier
 
 
 def features(texts: pa.Array) -> np.ndarray:
@@ -82,7 +84,7 @@ def features(texts: pa.Array) -> np.ndarray:
 
 
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.text_chunks(batches):
+    for chunk in arrays.text_chunks(batches, CHUNK_BYTES):
         figures = features(chunk["text"])
         rows = np.column_stack([chunk["label"].to_numpy(), figures]).astype(np.float32)
         examples = arrays.list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))

@@ -1,8 +1,9 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from jewelcase.llm import arrays, frames
 
 ID = np.dtype("<u4")
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 12 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_AT_ONCE = 1000
 _MARK = "\x01"
@@ -38,24 +39,34 @@ def token_pieces(
     A null or empty text is one piece that holds ``end_id``. A null id is returned as it is, and a
     repeated row is a document of its own. Other columns are ignored; no rows give no rows.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shipped = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    texts = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
+    return frames.map_texts(texts, partial(_pieces, shipped, max_tokens, end_id, by_word), _PIECES)
+
+
+def _encoder(definition: str, by_word: bool) -> Callable:
+    # A task has one core, and the tokenizer would start a thread for each of the machine's.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
     memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))}
-    shipped = docs.sparkSession.sparkContext.broadcast((tokenizer, memory if by_word else None))
-    texts = docs.select(F.col("doc_id").cast("long"), frames.whole_text().alias("text"))
-    return texts.mapInArrow(partial(_pieces, shipped, max_tokens, end_id), _PIECES)
+    return partial(_encode_by_word, tokenizer, memory) if by_word else partial(_encode, tokenizer)
 
 
 def _pieces(
-    shipped: Broadcast, max_tokens: int, end_id: int, batches: Iterable[pa.RecordBatch]
+    shipped: Broadcast,
+    max_tokens: int,
+    end_id: int,
+    by_word: bool,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core, and the tokenizer would start a thread for each of the machine's.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, memory = shipped.value
-    encode = partial(_encode_by_word, tokenizer, memory) if memory else partial(_encode, tokenizer)
-    for chunk in arrays.text_chunks(batches):
+    # A worker keeps a broadcast value from task to task, and with it the words that it has met.
+    if "encode" not in shipped.value:
+        shipped.value["encode"] = _encoder(shipped.value["definition"], by_word)
+    encode = shipped.value["encode"]
+    for chunk in arrays.text_chunks(batches, 2 << 20):
         ids, counts = encode(chunk["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(ID, copy=False), counts + 1
         per_doc = -(-counts // max_tokens)
