@@ -31,6 +31,8 @@ from jewelcase.operators.skew import lookup, max_group_rows, spread
 from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize_as_table
 
+SMALL_SLICE_NODES = 100
+SMALL_SLICES = 12
 SLICE_NODES = 1500
 SLICE_BYTES = 4 << 20
 CROWDED_SLICES = 3
@@ -132,10 +134,16 @@ def _links(seats: DataFrame, loaded: Callable[[DataFrame], DataFrame], metric: M
 
 
 def _sliced(seats: DataFrame) -> DataFrame:
-    """Give each seat its ``own`` slice. Each core has its ``slices`` from ``first`` on."""
+    """Give each seat its ``own`` slice. Each core has its ``slices`` from ``first`` on.
+
+    Slices are first kept small, so that a large cell spreads over many tasks. Beyond a few they
+    grow to their limit, because each further one means another copy of every payload.
+    """
     slice_nodes = min(SLICE_NODES, max_group_rows(seats.sparkSession))
     share = F.greatest(F.col("weight"), F.lit(SLICE_BYTES // slice_nodes))
-    groups = seats.groupBy("hub", "core").agg(F.ceil(F.sum(share) / SLICE_BYTES).alias("slices"))
+    for_balance = F.least(F.ceil(F.count("*") / SMALL_SLICE_NODES), F.lit(SMALL_SLICES))
+    slices = F.greatest(F.ceil(F.sum(share) / SLICE_BYTES), for_balance)
+    groups = seats.groupBy("hub", "core").agg(slices.alias("slices"))
     cell = Window.partitionBy("hub")
     groups = groups.withColumns(
         {
