@@ -12,14 +12,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from jewelcase.llm import arrays, frames
 
 ID = np.dtype("<u4")
-MEMORY_BYTES = 12 << 20
+MEMORY_BYTES = 16 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_AT_ONCE = 1000
-_MARK = "\x01"
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_PROBE = " Low tide,\tÉBBING  slowly.\nIt's 42..."
 
 
 def token_pieces(
@@ -33,8 +35,8 @@ def token_pieces(
 
     Returns for each piece ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` in
     the document's ids, and the ``ids`` as little-endian unsigned 32-bit numbers. Set ``by_word``
-    for a tokenizer that splits at white space and drops it: each distinct word is then encoded only
-    once, which gives the same ids several times faster.
+    for a tokenizer that lower-cases, drops white space and parts letters from punctuation: each
+    distinct word is then encoded only once, which gives the same ids many times faster.
 
     A null or empty text is one piece that holds ``end_id``. A null id is returned as it is, and a
     repeated row is a document of its own. Other columns are ignored; no rows give no rows.
@@ -51,8 +53,7 @@ def _encoder(definition: str, by_word: bool) -> Callable:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.uint32()))}
-    return partial(_encode_by_word, tokenizer, memory) if by_word else partial(_encode, tokenizer)
+    return _WordEncoder(tokenizer) if by_word else partial(_encode, tokenizer)
 
 
 def _pieces(
@@ -66,7 +67,7 @@ def _pieces(
     if "encode" not in shipped.value:
         shipped.value["encode"] = _encoder(shipped.value["definition"], by_word)
     encode = shipped.value["encode"]
-    for chunk in arrays.text_chunks(batches, 2 << 20):
+    for chunk in arrays.text_chunks(batches):
         ids, counts = encode(chunk["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype(ID, copy=False), counts + 1
         per_doc = -(-counts // max_tokens)
@@ -92,32 +93,67 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(ids), np.array([*map(len, ids)])
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, memory: dict[str, pa.Array], texts: pa.Array
+def _through_words(
+    texts: pa.Array, ids_of: Callable[[pa.Array], pa.ListArray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """What :func:`_encode` gives. ``memory`` keeps the first ``words`` met, and their ``ids``."""
-    words = arrays.split_words(texts.cast(pa.string()), lower=False)
-    met = pc.index_in(memory["words"], words.distinct)
-    places = np.full(len(words.distinct), -1)
-    places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
-    new = words.distinct.filter(places < 0)
-    places[places < 0] = len(memory["words"]) + np.arange(len(new))
-
-    parts = (new.slice(start, _WORDS_AT_ONCE) for start in range(0, len(new), _WORDS_AT_ONCE))
-    known = pa.concat_arrays([memory["ids"], *(_ids_of(tokenizer, part) for part in parts)])
-    if known.nbytes <= MEMORY_BYTES:
-        memory.update(words=pa.concat_arrays([memory["words"], new]), ids=known)
-
-    ids = known.take(places).take(words.codes)
+    """What :func:`_encode` gives, put together from the ids of each distinct word."""
+    words = arrays.split_words(texts, lower=False)
+    ids = ids_of(words.distinct).take(words.codes)
     return ids.flatten().to_numpy(), arrays.sum_runs(ids.value_lengths().to_numpy(), words.per_text)
 
 
-def _ids_of(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+class _WordEncoder:
+    """Encodes texts word by word, and remembers the ids of the first words that it meets."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        # A word of a to z needs no normalising and no splitting, which take half of the time.
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+        probe = pa.array([_PROBE])
+        if not np.array_equal(self(probe)[0], _encode(tokenizer, probe)[0]):
+            raise ValueError("This tokenizer cannot be applied by word.")
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return _through_words(texts.cast(pa.string()), self._ids_of_spellings)
+
+    def _ids_of_spellings(self, words: pa.Array) -> pa.ListArray:
+        """Lower-case each word of plain letters and part it from a last stop or comma."""
+        stops = pa.array(["", " .", " ,"]).take(
+            np.select([pc.ends_with(words, "."), pc.ends_with(words, ",")], [1, 2])
+        )
+        parted = pc.binary_join_element_wise(pc.ascii_lower(pc.ascii_rtrim(words, ".,")), stops, "")
+        simplified = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+        return arrays.list_array(*_through_words(simplified, self._remembered))
+
+    def _remembered(self, words: pa.Array) -> pa.ListArray:
+        met = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        is_bare = np.array(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+
+        known_words, known_ids = [self._words], [self._ids]
+        ways = (self._bare, "0", is_bare), (self._tokenizer, "\x01", ~is_bare)
+        for tokenizer, mark, is_own in ways:
+            new = np.flatnonzero((places < 0) & is_own)
+            places[new] = sum(map(len, known_words)) + np.arange(len(new))
+            for start in range(0, len(new), _WORDS_AT_ONCE):
+                known_words.append(words.take(new[start : start + _WORDS_AT_ONCE]))
+                known_ids.append(_ids_of(tokenizer, mark, known_words[-1]))
+        ids = pa.concat_arrays(known_ids)
+        if ids.nbytes <= MEMORY_BYTES:
+            self._words, self._ids = pa.concat_arrays(known_words), ids
+        return ids.take(places)
+
+
+def _ids_of(tokenizer: Tokenizer, mark: str, words: pa.Array) -> pa.ListArray:
     """Encode many words as one text with a mark after each, or singly if one holds the mark."""
-    text = "".join(f"{word} {_MARK} " for word in words.tolist())
-    marked, mark = tokenizer.encode_batch_fast([text, _MARK], add_special_tokens=False)
+    text = "".join(f"{word} {mark} " for word in words.tolist())
+    marked, alone = tokenizer.encode_batch_fast([text, mark], add_special_tokens=False)
     ids = np.array(marked.ids, ID)
-    ends = np.flatnonzero(np.isin(ids, mark.ids))
-    if len(mark) != 1 or len(ends) != len(words):
+    ends = np.flatnonzero(np.isin(ids, alone.ids))
+    if len(alone) != 1 or len(ends) != len(words):
         return arrays.list_array(*_encode(tokenizer, words))
     return arrays.list_array(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
