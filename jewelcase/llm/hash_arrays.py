@@ -83,11 +83,18 @@ class MappedTable:
         directory, stored, codes, counts = self._mapped(shard)
         buckets = _bucket_of(keys, self._table.shards, len(directory) - 1)
         firsts = directory[buckets].astype(np.int64)
-        sizes = directory[buckets + 1].astype(np.int64) - firsts
-        asking = np.repeat(np.arange(len(keys)), sizes)
-        entries = np.arange(len(asking)) + (firsts - offsets_of(sizes)[:-1])[asking]
-        hits = np.flatnonzero(stored[entries] == keys.astype(stored.dtype)[asking])
-        found[asking[hits]] = counts.reshape(-1, self._table.width)[codes[entries[hits]]]
+        ends = directory[buckets + 1].astype(np.int64)
+        asking, width = np.flatnonzero(firsts < ends), min(2 * BUCKET_ENTRIES, len(stored))
+        while len(asking):
+            # One row of entries for each key covers nearly every bucket at the first go.
+            starts = np.minimum(firsts[asking], len(stored) - width)
+            rows = np.lib.stride_tricks.sliding_window_view(stored, width)[starts]
+            equal = np.flatnonzero(rows == keys[asking, None].astype(stored.dtype))
+            hits, entries = asking[equal // width], starts[equal // width] + equal % width
+            inside = (entries >= firsts[hits]) & (entries < ends[hits])
+            found[hits[inside]] = counts.reshape(-1, self._table.width)[codes[entries[inside]]]
+            firsts[asking] += width
+            asking = asking[firsts[asking] < ends[asking]]
 
     def _mapped(self, shard: int) -> list[np.ndarray]:
         if shard not in self._shards:

@@ -219,10 +219,12 @@ class _Counts:
         keys = arrays.hash_rows(self.columns[: self.order])
         by_key = keys.argsort()
         starts = arrays.run_starts(keys[by_key])
-        firsts = by_key[starts]
+        firsts, lasts = by_key[starts], np.roll(starts, -1) - 1
         names = [column[firsts] for column in self.columns[: self.order]]
         sums = [
-            narrowed(np.add.reduceat(column[by_key], starts, dtype=np.int64))
+            narrowed(np.diff(column[by_key].cumsum(dtype=np.int64)[lasts], prepend=0))
+            if column.any()
+            else column[: len(starts)]
             for column in self.columns[self.order :]
         ]
         return keys[firsts], _Counts(self.order, names + sums)
