@@ -3,7 +3,9 @@
 Words are counted first and numbered by frequency. The longest n-grams are counted next, and each
 shorter order is derived from the one above it, by one shuffle on the n-grams' hashes. Tasks sum
 what they have before they send it, so neither a frequent n-gram nor a frequent context loads one
-shard. Counts travel in compressed blocks, one for each shard, at a few bytes for each n-gram.
+shard. Counts travel in blocks, one for each shard. A few large blocks are compressed one by one, to
+a few bytes for each n-gram. Many small ones are cut from one array of plain rows, since a call for
+each block would make the work grow with the square of the corpus.
 """
 
 import math
@@ -13,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
@@ -28,10 +31,18 @@ TEXT_BYTES_PER_NEW_WORD = 64
 # What is stored for an n-gram: its count, and for it as a context the sum of its followers' counts
 # and how many followers have a count of 1, of 2, and of more.
 WIDTH = 5
+MAX_COMPRESSED_BLOCKS = 1000
+# A message is a block or a tally. A plain block has a layout: the bytes of each of its columns.
 _MESSAGES = pa.schema(
-    {"shard": pa.int32(), "block": pa.binary(), "order": pa.int32(), "tally": pa.list_(pa.int64())}
+    {
+        "shard": pa.int32(),
+        "block": pa.binary(),
+        "layout": pa.binary(),
+        "order": pa.int32(),
+        "tally": pa.list_(pa.int64()),
+    }
 )
-_MESSAGES_DDL = "shard int, block binary, order int, tally array<bigint>"
+_MESSAGES_DDL = "shard int, block binary, layout binary, order int, tally array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -187,18 +198,28 @@ def _received(
     """A task's shard, its keys and summed counts, and the tallies that only pass through it."""
     held, tallies = [_Counts(order, [np.zeros(0, np.uint8)] * (order + width))], []
     unsummed = 0
-    for message in (message for batch in batches for message in batch.to_pylist()):
-        shard = message["shard"]
-        if message["tally"]:
-            tallies.append(message)
-        if message["block"]:
-            held.append(_Counts.unpacked(order, width, message["block"]))
-            unsummed += len(held[-1])
-        if unsummed > max(2 * limit, len(held[0])):
-            held, unsummed = [_Counts.joined(held).summed()[1]], 0
+    for batch in filter(len, batches):
+        shard = batch["shard"][0].as_py()
+        tallies += batch.filter(batch["tally"].is_valid()).to_pylist()
+        for counts in _opened(batch, order, width):
+            held.append(counts)
+            unsummed += len(counts)
+            if unsummed > max(2 * limit, len(held[0])):
+                held, unsummed = [_Counts.joined(held).summed()[1]], 0
     return shard, *_Counts.joined(held).summed(), tallies
 
 
+def _opened(messages: pa.RecordBatch, order: int, width: int) -> Iterator["_Counts"]:
+    """The counts of each compressed block, and those of all plain blocks of each layout."""
+    blocks, layouts = messages["block"], messages["layout"]
+    for block in blocks.filter(layouts.is_null()).drop_null():
+        yield _Counts.unpacked(order, width, block.as_py())
+    for layout in layouts.drop_null().unique():
+        alike = blocks.filter(pc.equal(layouts, layout)).to_numpy(zero_copy_only=False)
+        rows = np.frombuffer(b"".join(alike), _row_type(layout.as_py()))
+        yield _Counts(order, [rows[name] for name in rows.dtype.names])
+
+
 @dataclass(frozen=True)
 class _Counts:
     """Rows of whole numbers: the first ``order`` columns name a row, and the others count."""
@@ -234,6 +255,8 @@ class _Counts:
         keys, summed = self.summed()
         shard = shard_of(keys, shards)
         starts = arrays.run_starts(shard)
+        if len(starts) > MAX_COMPRESSED_BLOCKS:
+            return _plain_messages(summed.columns, starts, shard[starts])
         messages = [
             {"shard": shard[start], "block": _packed([c[start:end] for c in summed.columns])}
             for start, end in zip(starts, [*starts[1:], len(keys)])
@@ -251,6 +274,28 @@ class _Counts:
         return _Counts(order, [columns[0].cumsum(dtype=columns[0].dtype), *columns[1:]])
 
 
+def _row_type(layout: bytes) -> np.dtype:
+    return np.dtype([("", f"<u{size}") for size in layout])
+
+
+def _plain_messages(
+    columns: list[np.ndarray], starts: np.ndarray, shards: np.ndarray
+) -> pa.RecordBatch:
+    """The rows side by side in one array, cut at ``starts`` into a block for each of ``shards``."""
+    layout, count = bytes(column.itemsize for column in columns), len(starts)
+    rows = np.rec.fromarrays(columns, _row_type(layout))
+    bounds = (np.append(starts, len(rows)) * rows.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(rows.tobytes())]
+    messages = {
+        "shard": shards,
+        "block": pa.Array.from_buffers(pa.binary(), count, buffers),
+        "layout": pa.repeat(layout, count),
+        "order": pa.nulls(count),
+        "tally": pa.nulls(count),
+    }
+    return pa.record_batch(messages, _MESSAGES)
+
+
 def _packed(columns: list[np.ndarray]) -> bytes:
     """Rows sorted by their first column, which then needs only its steps, compressed by byte."""
     by_first = columns[0].argsort()

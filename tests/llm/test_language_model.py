@@ -3,9 +3,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from jewelcase.llm import language_model, model_folder, queries
+from jewelcase.llm import language_model, model_folder, ngram_counts, queries
 from jewelcase.llm.hash_arrays import HashTable, MappedTable, shard_of
 from tests.llm.corpus import doc, documents, lowered, odd_documents, prose, stored, words_of
 
@@ -112,6 +113,25 @@ def test_no_rows_and_no_second_model_in_one_folder(spark, tmp_path):
         language_model.train(documents(spark, []), str(tmp_path))
 
 
+@pytest.mark.parametrize("shards, layouts", [(7, 0), (3 * ngram_counts.MAX_COMPRESSED_BLOCKS, 2)])
+def test_counts_reach_their_shards_whole_however_many_these_are(spark, shards, layouts):
+    random, expected, sent = np.random.default_rng(0), Counter(), []
+    for dtype, words in [(np.uint8, 200), (np.uint32, 70_000)]:
+        columns = [random.integers(1, most, 9000, dtype) for most in (words, 200, words)]
+        for first, second, count in zip(*(column.tolist() for column in columns)):
+            expected[first, second] += count
+        sent.append(ngram_counts._Counts(2, columns).messages(shards))
+    messages = spark.createDataFrame(pa.Table.from_batches(sent)).repartition(3).toArrow()
+    assert len(messages["layout"].drop_null().unique()) == layouts
+
+    summed = ngram_counts._received(messages.to_batches(), 2, 1, 1000)[2]
+    firsts, seconds, counts = (column.tolist() for column in summed.columns)
+    assert dict(zip(zip(firsts, seconds), counts)) == expected
+    for message in messages.to_batches(1)[:50]:
+        shard, keys, *_ = ngram_counts._received([message], 2, 1, 1000)
+        assert set(shard_of(keys, shards)) == {shard}
+
+
 def test_hash_arrays_give_back_what_was_stored(tmp_path):
     random = np.random.default_rng(0)
     keys = np.sort(random.integers(2**64, size=50_000, dtype=np.uint64))
