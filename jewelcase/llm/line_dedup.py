@@ -1,8 +1,8 @@
 """Remove the lines that many documents repeat, such as menus, notices and licence headers.
 
 A line's key is the line without outer white space and with A-Z lower-cased; 128 bits of its SHA-256
-stand for it. Only DataFrame functions are used. To follow a corpus that keeps growing, add each
-batch's :func:`hashed_lines` to one lasting :class:`LineIndex` and call :func:`remove_lines`.
+stand for it. Only DataFrame functions are used. :func:`dedup_lines` cleans a whole corpus, and
+:func:`dedup_batch` follows one that keeps growing, with a lasting :class:`LineIndex`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +37,20 @@ def dedup_lines(
     return remove_lines(docs, lines, index)
 
 
+def dedup_batch(
+    docs: DataFrame, index: LineIndex, batch_no: int, min_length: int = 40
+) -> DataFrame:
+    """Add a batch of new ids to ``index``, and drop its lines that the corpus so far repeats.
+
+    Returns what :func:`dedup_lines` does, and treats odd rows alike. Earlier batches are not read
+    again and keep what they kept. A batch that is run again under its ``batch_no``, as
+    ``foreachBatch`` does after a stop, counts once and gives the same rows.
+    """
+    lines = materialize_as_table(hashed_lines(docs, min_length))
+    index.add(lines, batch_no)
+    return remove_lines(docs, lines, index)
+
+
 def hashed_lines(docs: DataFrame, min_length: int = 40) -> DataFrame:
     """``doc_id, row_hash, line_no, line_hash`` of every line whose key is long enough."""
     texts = docs.select("doc_id", frames.row_hash("text"), _lines().alias("lines"))

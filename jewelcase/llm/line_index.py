@@ -47,8 +47,16 @@ class LineIndex:
         self.batches: int = stored.get("batches", 0)
         self.levels: list[list[str]] = stored.get("levels", [])
 
-    def add(self, lines: DataFrame) -> None:
-        """Add a batch of ``doc_id, line_hash`` rows. No id may occur in two batches."""
+    def add(self, lines: DataFrame, batch_no: int | None = None) -> None:
+        """Add a batch of ``doc_id, line_hash`` rows. No id may occur in two batches.
+
+        Batches are numbered from 0. One whose ``batch_no`` the index already has is not counted
+        again, and one that would leave a gap raises ``ValueError``.
+        """
+        if batch_no is not None and batch_no != self.batches:
+            if batch_no > self.batches:
+                raise ValueError(f"Batch {self.batches} must be added before batch {batch_no}.")
+            return
         run = self._write(self.unsettled(lines))
         levels = [*map(list, self.levels), []]
         for level in levels:
