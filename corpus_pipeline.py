@@ -62,10 +62,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage goes to a new folder in ``output``, by default a scratch folder, and once it is whole
     the file ``STAGE.done`` names that folder. A run that stopped goes on from there when it is
-    given the same ``output`` again.
+    given the same ``output`` again. An ``output`` made from other tables raises ``ValueError``.
     """
     root = Folder(spark, output or scratch_folder(spark, "pipeline"))
     docs = table(spark, sf_dir, "documents")
+    _claim(root, str(sf_dir).rstrip("/"))
     for name, stage in STAGES:
         if not root.last_name(f"{name}.done"):
             attempt = f"{name}-{uuid.uuid4().hex}"
@@ -75,6 +76,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _claim(root: Folder, tables: str) -> None:
+    """Tie an output folder to its input, so that no run resumes from another corpus's stages."""
+    if not root.last_name("input.txt"):
+        root.create_text("input.txt", tables)
+    if (earlier := root.read_text("input.txt")) != tables:
+        raise ValueError(f"{root.uri} holds the stages of {earlier}, not of {tables}.")
+
+
 if __name__ == "__main__":
     if len(sys.argv) != 3:
         sys.exit(__doc__)
