@@ -13,6 +13,7 @@ from jewelcase.operators.ordered import along_groups, row_number
 from jewelcase.operators.skew import lookup
 from jewelcase.operators.views import DISC_KEY
 from jewelcase.schema import DISC, TRACK
+from jewelcase.scratch import materialize_as_table
 
 # One ASIN, or any table with a column ``asin``.
 Asins = str | DataFrame
@@ -33,6 +34,11 @@ def distinct_asins(catalog: Catalog, asins: Asins) -> DataFrame:
     return asins.select(clean_asin().alias("asin")).dropna().distinct()
 
 
+def read_once(catalog: Catalog, asins: Asins) -> Asins:
+    """Store a table's :func:`distinct_asins`, for work that would scan a log of requests again."""
+    return asins if isinstance(asins, str) else materialize_as_table(distinct_asins(catalog, asins))
+
+
 def restrict(catalog: Catalog, asins: Asins) -> Catalog:
     """The part of a catalogue that belongs to the requested CDs."""
     if isinstance(asins, str):
@@ -53,6 +59,7 @@ def find_cds(catalog: Catalog, asins: Asins) -> DataFrame:
 
 def find_details(catalog: Catalog, asins: Asins) -> DataFrame:
     """One nested record per requested ASIN; all but ``asin`` is null if the CD is not listed."""
+    asins = read_once(catalog, asins)
     records = nesting.details(restrict(catalog, asins))
     return distinct_asins(catalog, asins).join(records, "asin", "left")
 

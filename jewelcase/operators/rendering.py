@@ -40,6 +40,7 @@ def detail_reports(catalog: Catalog, asins: lookups.Asins) -> DataFrame:
         head = _joined("DiscNum: ", disc.number, f"\n{TRACK_HEADER}")
         return F.concat_ws("", head, disc.fragments)
 
+    asins = lookups.read_once(catalog, asins)
     listed = nesting.listed_with_discs(lookups.restrict(catalog, asins), track_lines)
     records = lookups.distinct_asins(catalog, asins).join(listed, "asin", "left")
     found = F.isnotnull("disccnt")

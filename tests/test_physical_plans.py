@@ -65,6 +65,12 @@ def test_a_feed_table_with_large_files_is_scanned_once(spark, awkward, monkeypat
     assert "".join(plans).count("feed_files.parquet") == 1
 
 
+def test_detail_reports_scan_the_log_of_requests_once(spark, awkward_dir, monkeypatch):
+    plans = record_plans(spark, monkeypatch)
+    assert browsing.report_cd_detail(spark, awkward_dir).collect()
+    assert "".join(plans).count("lookup_requests.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "name", [name for name in QUERIES if not re.search("^stream_|jdbc|database|^approx_hot", name)]
 )
