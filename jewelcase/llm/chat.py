@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from io import StringIO
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -28,6 +28,8 @@ from jewelcase.scratch import materialize
 ALIASES = {"human": "user", "gpt": "assistant", "bot": "assistant", "function": "tool"}
 COUNTS = ("n_turns", "n_messages", "n_merged", "n_relabelled", "n_inserted", "cost")
 
+_ROWS_AT_ONCE = 500
+_TEXT_AT_ONCE = frames.BATCH_BYTES
 _KEY = ["conv_id", SLICE]
 _ORDER = ["is_unnumbered", "turn", "role", "text_hash"]
 _KEYED = f"conv_id bigint, {SLICE} int"
@@ -124,10 +126,23 @@ def _map_groups(
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
-        for results in batched((row for _, group in groups for row in function([*group])), 500):
+        for results in _in_batches(row for _, group in groups for row in function([*group])):
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return rows.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    return frames.map_texts(rows.sortWithinPartitions(*keys, *order), apply, schema)
+
+
+def _in_batches(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """Batches that end early once their texts are long, so that long chats do not pile up."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("text", ""))
+        if len(held) == _ROWS_AT_ONCE or size >= _TEXT_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _options(steps: dict[str | None, Step], turns: list[dict]) -> Iterator[dict]:

@@ -8,7 +8,7 @@ from itertools import product
 
 import pytest
 
-from jewelcase.llm import queries, role_repair
+from jewelcase.llm import chat, frames, queries, role_repair
 from jewelcase.llm.chat import format_chats
 from jewelcase.llm.role_repair import Costs
 from jewelcase.operators.skew import MAX_GROUP_ROWS
@@ -104,5 +104,10 @@ def test_query_keeps_every_text_in_order(spark, small_dir):
     assert set(rest.values()) == {"", "<|im_start|>assistant\n<|im_end|>\n"}
 
 
+def test_long_conversations_leave_a_task_in_small_batches():
+    rows = [{"text": "a" * (frames.BATCH_BYTES // 2)}] * 6 + [{"text": "a"}] * 600
+    assert [len(batch) for batch in chat._in_batches(rows)] == [2, 2, 2, 500, 100]
+
+
 def test_no_rows(spark):
     assert format_chats(turns(spark, [])).collect() == []
