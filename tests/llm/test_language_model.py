@@ -96,6 +96,15 @@ def test_other_orders_with_small_shards_and_a_hot_phrase(spark, tmp_path, order)
     assert_scores(found.collect(), scored, PlainModel([row[1] for row in rows], order))
 
 
+def test_plain_blocks_give_the_same_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "MAX_COMPRESSED_BLOCKS", 0)
+    monkeypatch.setattr(ngram_counts, "_packed", None)
+    rows = [doc(no, prose(no % 40, 30) + " of the" * 15) for no in range(60)]
+    model = language_model.train(documents(spark, rows), str(tmp_path))
+    found = language_model.score(documents(spark, rows), model).collect()
+    assert_scores(found, rows, PlainModel([row[1] for row in rows], 3))
+
+
 def test_a_folder_that_is_not_mounted_is_fetched_by_spark(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(model_folder, "mounted_path", {}.get)
     rows = [doc(no, prose(no, 30)) for no in range(10)]
