@@ -4,18 +4,19 @@ The operators decide on narrow rows and touch the texts again only to apply a de
 null or repeated, so a decision finds its document by ``doc_id`` and a hash of what was judged.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jewelcase.operators import text_batches
 from jewelcase.operators.skew import broadcast_if_small, lookup
 from jewelcase.scratch import materialize_as_table
 
 WHITE_SPACE = " \t\n\v\f\r"
 ROW_KEY = ["doc_id", "row_hash"]
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = text_batches.BATCH_BYTES
+map_texts = text_batches.map_texts
 
 
 def whole_text() -> Column:
@@ -32,17 +33,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def map_texts(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` for rows with whole texts.
-
-    Spark's usual batch is so large that its copies outside the heap can get an executor killed. So
-    this gives the session a smaller one, unless it has made its own choice.
-    """
-    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
-        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(function, schema)
-
-
 def rank_among(value: Column, bounds: Sequence[int] | Sequence[str], data_type: str) -> Column:
     """How many of the ascending ``bounds``, which hold no comma, are at most ``value``."""
     if not bounds:

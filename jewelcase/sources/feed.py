@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from jewelcase.operators.skew import lookup, spread
+from jewelcase.operators.text_batches import map_texts
 from jewelcase.scratch import materialize, materialize_as_table
 from jewelcase.sources import feed_xml
 from jewelcase.sources.feed_pieces import PIECE, parse_or_cut
@@ -41,7 +42,7 @@ def split_into_items(files: DataFrame, fields: Collection[str] = ALL_FIELDS) ->
 
     route = partial(parse_or_cut, fields=fields, piece_bytes=PIECE_BYTES)
     output = _item_schema(files).add(PIECE, "integer").add(DOCUMENT, "string")
-    routed = materialize_as_table(on_all_cores(files).mapInArrow(route, output))
+    routed = materialize_as_table(map_texts(on_all_cores(files), route, output))
     items = routed.where(F.isnull(PIECE)).drop(PIECE, DOCUMENT)
     pieces = routed.where(F.isnotnull(PIECE)).select(*files.columns, PIECE)
     return items.unionByName(_parsed_pieces(pieces, fields)) if _has_rows(pieces) else items
@@ -70,7 +71,7 @@ def _item_schema(files: DataFrame) -> StructType:
 
 
 def _parsed(files: DataFrame, fields: Collection[str]) -> DataFrame:
-    return files.mapInArrow(partial(feed_xml.split_documents, fields=fields), _item_schema(files))
+    return map_texts(files, partial(feed_xml.split_documents, fields=fields), _item_schema(files))
 
 
 def _parsed_pieces(pieces: DataFrame, fields: Collection[str]) -> DataFrame:

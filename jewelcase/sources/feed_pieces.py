@@ -46,7 +46,7 @@ def parse_or_cut(
 
     for batch in batches:
         is_large = batch["is_large"].fill_null(False)
-        ordinary = batch.filter(pc.invert(is_large))
+        ordinary = batch.filter(pc.invert(is_large)) if is_large.true_count else batch
         yield from map(with_piece, feed_xml.split_documents([ordinary], fields))
         for row in pc.indices_nonzero(is_large).to_pylist():
             file = batch.slice(row, 1)
