@@ -46,3 +46,8 @@ def only_small_batches(spark, monkeypatch, request):
 def test_conflicts_are_found_across_batches(spark, bulky_dir):
     (conflict,) = QUERIES["feed_asin_conflicts"](spark, bulky_dir).collect()
     assert conflict.item_count == conflict.version_count == FILES
+
+
+def test_a_load_is_audited_across_batches(spark, bulky_dir):
+    audit = sorted(QUERIES["load_audit"](spark, bulky_dir).collect())
+    assert [row.status for row in audit] == ["loaded"] + ["rejected"] * (FILES - 1)
