@@ -51,3 +51,8 @@ def test_conflicts_are_found_across_batches(spark, bulky_dir):
 def test_a_load_is_audited_across_batches(spark, bulky_dir):
     audit = sorted(QUERIES["load_audit"](spark, bulky_dir).collect())
     assert [row.status for row in audit] == ["loaded"] + ["rejected"] * (FILES - 1)
+
+
+def test_items_are_scanned_across_batches(spark, bulky_dir):
+    found = sorted(QUERIES["xml_scan_items"](spark, bulky_dir).collect())
+    assert [(row.file_id, row.item_no) for row in found] == [(no, 1) for no in range(FILES)]
