@@ -56,3 +56,8 @@ def test_a_load_is_audited_across_batches(spark, bulky_dir):
 def test_items_are_scanned_across_batches(spark, bulky_dir):
     found = sorted(QUERIES["xml_scan_items"](spark, bulky_dir).collect())
     assert [(row.file_id, row.item_no) for row in found] == [(no, 1) for no in range(FILES)]
+
+
+def test_track_titles_are_extracted_across_batches(spark, bulky_dir):
+    tracks = sorted(QUERIES["extract_track_title"](spark, bulky_dir).collect())
+    assert [track.title for track in tracks] == ["Ebb", "It's Late", "Flood"] * FILES
