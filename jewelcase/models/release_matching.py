@@ -8,11 +8,17 @@ Stored editions with equal names and tracks are one *description*, which offers
 in price. Candidates share a block, which is a run of MinHash values of their track titles or names.
 A block with more than ``CROWD`` CDs on both sides is divided, in several ways, by ever more values
 until it is small. No member is discarded, and placeholder track lists never make all pairs meet.
+
+Candidates far outnumber CDs. So examples are compared first, and any other pair leaves its block
+only if the learned weights could still give it a sufficient score.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -24,9 +30,9 @@ from jewelcase.catalog import Catalog
 from jewelcase.functions.fingerprints import min_hashes
 from jewelcase.functions.text import clean_asin, plain_form
 from jewelcase.operators.ordered import along_groups, last_known
-from jewelcase.operators.skew import lookup, spread
+from jewelcase.operators.skew import broadcast_if_small, lookup, split_off_hot_groups, spread
 from jewelcase.operators.views import union_all
-from jewelcase.scratch import materialize, materialize_as_table
+from jewelcase.scratch import materialize_as_table
 
 FEATURES = ["artist", "title", "label", "tracks", "price"]
 # What is believed before any example: one weight per feature, and the intercept. The belief counts
@@ -41,6 +47,15 @@ NAME_BANDS = 6
 CROWD = 16
 WAYS = 4
 DEPTH = 12
+SKETCH_BITS = 4
+ROWS_PER_SHARE = 50_000
+
+_MEMBER = ["is_staged", "member"]
+_ENTRY = "is_staged boolean, member bigint, block bigint"
+_PROFILE_BYTES = f"""{8 * TRACK_HASHES}
+    + octet_length(concat_ws('', asin, profile.artist, profile.title, profile.label))"""
+# The set of words is the same if title and label are exchanged.
+_WORDS = "array_remove(split(concat_ws(' ', artist, title, label), ' '), '') AS words"
 
 
 def match_releases(staged: Catalog, stored: Catalog, min_score: float = 0.5) -> DataFrame:
@@ -49,13 +64,23 @@ def match_releases(staged: Catalog, stored: Catalog, min_score: float = 0.5) ->
     Returns ``row_id, staged_asin, stored_asin, match_score`` and the agreement in each of
     ``FEATURES``, from 0 to 1.
     """
-    profiles = materialize(_profiles(staged, stored))
-    pairs = materialize(
-        _compared(profiles.where("row_id IS NOT NULL"), profiles.where("row_id IS NULL"))
-    )
-    weights, intercept = _learn(pairs.where("is_match IS NOT NULL"))
-    log_odds = sum((weight * F.col(name) for name, weight in zip(FEATURES, weights)), intercept)
-    scored = pairs.where("NOT is_stored").withColumn("match_score", 1 / (1 + F.exp(-log_odds)))
+    profiles = materialize_as_table(_profiles(staged, stored))
+    arrivals = profiles.where("row_id IS NOT NULL").drop("description")
+    shelf = profiles.where("row_id IS NULL").drop("row_id").withColumnRenamed("asin", "stored_asin")
+    members = _members(arrivals, shelf)
+    entries = _entries(members)
+
+    namesakes = shelf.selectExpr("stored_asin AS asin", "xxhash64(profile.tracks) AS namesake")
+    arrivals = materialize_as_table(lookup(arrivals, namesakes, ["asin"], "left"))
+    known, unknown = arrivals.where("namesake IS NOT NULL"), arrivals.where("namesake IS NULL")
+    known = broadcast_if_small(known, F.expr(_PROFILE_BYTES))
+    examples = _compared(_candidates(entries, known), known, shelf).where("is_match IS NOT NULL")
+    score = partial(_score, *_learn(materialize_as_table(examples.select("is_match", *FEATURES))))
+
+    sketched = lookup(entries, _sketches(members), _MEMBER)
+    hopeful = _candidates(sketched, unknown).where(_may_reach(score, min_score))
+    pairs = materialize_as_table(_compared(hopeful.drop("a", "b"), unknown, shelf))
+    scored = pairs.withColumn("match_score", score(**{name: F.col(name) for name in FEATURES}))
     match = F.struct("staged_asin", "stored_asin", "match_score", *FEATURES)
     best_first = F.expr("struct(-match_score, -label, -price, stored_asin)")
     return (
@@ -83,25 +108,32 @@ def _profiles(staged: Catalog, stored: Catalog) -> DataFrame:
         .groupBy(F.isnotnull("row_id").alias("is_staged"), clean_asin("cd_asin").alias("asin"))
         .agg(min_hashes("member", TRACK_HASHES).alias("tracks"))
     )
-    # The set of words is the same if title and label are exchanged.
-    words = "array_remove(split(concat_ws(' ', artist, title, label), ' '), '') AS words"
-    names = f"""transform(sequence(1, {NAME_HASHES}),
-        place -> array_min(transform(words, word -> xxhash64(place, word)))) AS names"""
-    described = lookup(cds, track_lists, ["is_staged", "asin"], "left").selectExpr("*", words)
-    return described.selectExpr(
+    return lookup(cds, track_lists, ["is_staged", "asin"], "left").selectExpr(
         "row_id",
         "asin",
         "xxhash64(artist, title, label, tracks) AS description",
-        f"struct(artist, title, label, price, tracks, words, {names}) AS profile",
+        "struct(artist, title, label, price, tracks) AS profile",
+    )
+
+
+def _members(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """``is_staged, member`` and the profile's fields, for each staged CD and stored description."""
+    descriptions = materialize_as_table(stored.drop("stored_asin").dropDuplicates(["description"]))
+    return union_all(
+        staged.selectExpr("true AS is_staged", "row_id AS member", "profile.*"),
+        descriptions.selectExpr("false AS is_staged", "description AS member", "profile.*"),
     )
 
 
 def _blocks(members: DataFrame) -> DataFrame:
     """``is_staged, member, block``: each member once for each of its bands."""
-    bands = [f"slice(profile.tracks, {1 + 3 * no}, 3)" for no in range(TRACK_BANDS)]
-    bands += [f"slice(profile.names, {1 + 2 * no}, 2)" for no in range(NAME_BANDS)]
+    names = f"""transform(sequence(1, {NAME_HASHES}),
+        place -> array_min(transform(words, word -> xxhash64(place, word)))) AS names"""
+    bands = [f"slice(tracks, {1 + 3 * no}, 3)" for no in range(TRACK_BANDS)]
+    bands += [f"slice(names, {1 + 2 * no}, 2)" for no in range(NAME_BANDS)]
     blocks = ", ".join(f"nvl2({band}, xxhash64({band}), NULL)" for band in bands)
-    return members.selectExpr("is_staged", "member", f"explode(array({blocks})) AS block").dropna()
+    signed = members.selectExpr("*", _WORDS).selectExpr("*", names)
+    return signed.selectExpr(*_MEMBER, f"explode(array({blocks})) AS block").dropna()
 
 
 def _with_crowding(entries: DataFrame) -> DataFrame:
@@ -116,41 +148,113 @@ def _divided(crowded: DataFrame, members: DataFrame) -> DataFrame:
 
     Parts follow MinHash values of the words, their letter triples and the track list. Members that
     agree in all ``DEPTH`` values cannot be told apart, and stay together however many they are.
+
+    A part that fits in a task is divided to the end there. A larger one first takes a value more.
     """
     traits = """concat(
-        flatten(transform(profile.words, word -> transform(
+        flatten(transform(words, word -> transform(
             sequence(1, length(word)), at -> xxhash64(substr(' ' || word || ' ', at, 3))))),
-        slice(ifnull(profile.tracks, array()), 1, 4)) AS traits"""
-    values = f"""transform(sequence(1, {DEPTH}),
-        depth -> array_min(transform(traits, trait -> xxhash64(way, depth, trait)))) AS values"""
-    key = ["is_staged", "member"]
-    ways = members.join(crowded, key, "left_semi").selectExpr(*key, traits)
-    ways = spread(ways, *key).selectExpr("*", f"explode(sequence(1, {WAYS})) AS way")
-    parts = crowded.join(ways.selectExpr(*key, "way", values), key).selectExpr(
-        *key, "block AS whole", "way", "values", f"explode(sequence(1, {DEPTH})) AS depth"
-    )
-    parts = parts.withColumn("block", F.expr("xxhash64(whole, way, slice(values, 1, depth))"))
-    small = _with_crowding(materialize_as_table(parts.drop("values")))
-    by_way = small.where(f"NOT is_crowded OR depth = {DEPTH}").groupBy(*key, "whole", "way")
-    return by_way.agg(F.min_by("block", "depth").alias("block")).select(*key, "block")
-
-
-def _candidates(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``row_id, description`` of staged CDs and stored ones that share a block."""
-    members = union_all(
-        staged.selectExpr("true AS is_staged", "row_id AS member", "profile"),
-        stored.dropDuplicates(["description"]).selectExpr(
-            "false AS is_staged", "description AS member", "profile"
-        ),
+        ifnull(tracks, array())) AS traits"""
+    # Values are only compared within a part, and their lower halves are enough for that.
+    values = f"""transform(sequence(1, {DEPTH}), depth -> int(shiftright(shiftleft(
+        array_min(transform(traits, trait -> xxhash64(way, depth, trait))), 32), 32))) AS values"""
+    wholes = crowded.groupBy(*_MEMBER).agg(F.collect_list("block").alias("wholes"))
+    described = members.selectExpr(*_MEMBER, _WORDS, "slice(tracks, 1, 4) AS tracks")
+    parts = (
+        spread(described.join(wholes, _MEMBER), *_MEMBER)
+        .selectExpr(*_MEMBER, "wholes", traits)
+        .selectExpr("*", f"explode(sequence(1, {WAYS})) AS way")
+        .selectExpr(*_MEMBER, "wholes", "way", values)
+        .selectExpr("*", "explode(wholes) AS whole")
+        .withColumn("block", F.xxhash64("whole", "way"))
     )
+    deeper = ["xxhash64(block, values[0]) AS block", f"slice(values, 2, {DEPTH}) AS values"]
+    settled = []
+    for depth in range(1, DEPTH + 1):
+        parts = materialize_as_table(parts.selectExpr(*_MEMBER, *deeper))
+        split = split_off_hot_groups(parts, ["block"])
+        share = F.pmod("block", parts.count() // ROWS_PER_SHARE + 1)
+        settled.append(split.ordinary.groupBy(share).applyInArrow(_divide_in_task, _ENTRY))
+        if split.hot is None:
+            break
+        hot = _with_crowding(split.hot)
+        settled.append(hot.where(f"NOT is_crowded OR {depth} = {DEPTH}").select(*_MEMBER, "block"))
+        parts = hot.where("is_crowded")
+    return union_all(*settled)
+
+
+def _divide_in_task(parts: pa.Table) -> pa.Table:
+    """Divide whole parts by one of their ``values`` after another, as long as they are crowded."""
+    is_staged, blocks = parts["is_staged"].to_numpy(), parts["block"].to_numpy().copy()
+    values = parts["values"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1)
+
+    def smaller_side(rows: np.ndarray) -> np.ndarray:
+        _, part, sizes = np.unique(blocks[rows], return_inverse=True, return_counts=True)
+        staged = np.bincount(part, is_staged[rows])
+        return np.minimum(staged, sizes - staged)[part]
+
+    crowded = everyone = np.arange(len(parts))
+    for value in values.T:
+        crowded = crowded[smaller_side(crowded) > CROWD]
+        # Both are hashes already, so an odd factor is enough to combine them.
+        blocks[crowded] = blocks[crowded] * 1_000_003 + value[crowded]
+    entries = parts.select(_MEMBER).append_column("block", pa.array(blocks))
+    return entries.filter(smaller_side(everyone) > 0)
+
+
+def _entries(members: DataFrame) -> DataFrame:
+    """``is_staged, member, block`` for the blocks that have both sides, crowded ones divided."""
     entries = materialize_as_table(_with_crowding(_blocks(members)))
     crowded = entries.where("is_crowded").drop("is_crowded")
     entries = entries.where("NOT is_crowded").drop("is_crowded")
     if not crowded.isEmpty():
         entries = entries.unionByName(materialize_as_table(_divided(crowded, members)))
-    asking = entries.where("is_staged").selectExpr("member AS row_id", "block")
-    offered = entries.where("NOT is_staged").selectExpr("member AS description", "block")
-    return lookup(asking, offered, ["block"]).drop("block").distinct()
+    return entries
+
+
+def _candidates(entries: DataFrame, staged: DataFrame) -> DataFrame:
+    """The distinct ``row_id, description`` of these staged CDs and stored ones that share a block.
+
+    If the entries have a ``sketch``, the pair has the staged one as ``a`` and the other as ``b``.
+    """
+    asking = entries.where("is_staged").withColumnsRenamed({"member": "row_id", "sketch": "a"})
+    asking = lookup(asking, staged.select("row_id"), ["row_id"], "left_semi")
+    offered = entries.where("NOT is_staged").drop("is_staged")
+    offered = offered.withColumnsRenamed({"member": "description", "sketch": "b"})
+    return lookup(asking, offered, ["block"]).drop("is_staged", "block").distinct()
+
+
+def _sketches(members: DataFrame) -> DataFrame:
+    """Each member's ``sketch``: its names, and the lowest bits of its tracks' MinHash values."""
+    bits = ", ".join(
+        f"aggregate(tracks, 0, (bits, value) -> bits * 2 + getbit(value, {no})) AS bits_{no}"
+        for no in range(SKETCH_BITS)
+    )
+    return members.selectExpr(*_MEMBER, f"struct(artist, title, label, {bits}) AS sketch")
+
+
+def _may_reach(score: Callable[..., Column], min_score: float) -> Column:
+    """False only if no edition behind the sketches ``a`` and ``b`` can score ``min_score``.
+
+    Values that differ in a bit are different, so sketches never understate the tracks' agreement.
+    The cheap tests come first, and spare most pairs the edit distances.
+    """
+    a, b = F.col("a"), F.col("b")
+    differing = " | ".join(f"(a.bits_{no} ^ b.bits_{no})" for no in range(SKETCH_BITS))
+    tracks = (TRACK_HASHES - F.bit_count(F.expr(differing))) / TRACK_HASHES
+    at_most = _content_agreements(a, b, tracks)
+    tracks = F.coalesce(tracks, F.lit(1.0))
+    return (
+        (score(tracks=tracks) >= min_score)
+        & (score(tracks=tracks, artist=at_most["artist"]) >= min_score)
+        & (score(**at_most) >= min_score)
+    )
+
+
+def _score(weights: list[float], intercept: float, **agreements: Column) -> Column:
+    """The chance of a match. A feature that is not given counts as agreeing fully."""
+    terms = (weight * agreements.get(name, F.lit(1.0)) for name, weight in zip(FEATURES, weights))
+    return 1 / (1 + F.exp(-sum(terms, intercept)))
 
 
 def _nearest_editions(candidates: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -171,24 +275,20 @@ def _nearest_editions(candidates: DataFrame, staged: DataFrame, stored: DataFram
     return found.where("row_id IS NOT NULL").select("row_id", "stored_asin")
 
 
-def _compared(staged: DataFrame, stored: DataFrame) -> DataFrame:
+def _compared(candidates: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate pairs with their ``FEATURES``, and ``is_match`` where the ASINs tell."""
-    stored = stored.selectExpr("asin AS stored_asin", "description", "profile")
-    candidates = _nearest_editions(_candidates(staged, stored), staged, stored)
-    namesakes = stored.selectExpr("stored_asin AS asin", "profile AS namesake")
-    staged = lookup(staged, namesakes, ["asin"], "left").withColumnRenamed("profile", "a")
+    candidates = _nearest_editions(candidates, staged, stored)
     same_asin = staged.where("namesake IS NOT NULL").selectExpr("row_id", "asin AS stored_asin")
     pairs = spread(union_all(candidates, same_asin), "row_id", "stored_asin").distinct()
-    pairs = lookup(pairs, staged, ["row_id"])
-    return lookup(pairs, stored.withColumnRenamed("profile", "b"), ["stored_asin"]).select(
+    pairs = lookup(pairs, stored.withColumnRenamed("profile", "b"), ["stored_asin"])
+    return lookup(pairs, staged.withColumnRenamed("profile", "a"), ["row_id"]).select(
         "row_id",
         F.col("asin").alias("staged_asin"),
         "stored_asin",
-        F.isnotnull("namesake").alias("is_stored"),
         # Another edition with the same tracks is neither an example of a match nor of a miss.
         F.expr(
             """CASE WHEN asin = stored_asin THEN 1.0D
-                    WHEN namesake IS NOT NULL AND NOT namesake.tracks <=> b.tracks THEN 0.0D
+                    WHEN namesake <> xxhash64(b.tracks) THEN 0.0D
                END AS is_match"""
         ),
         *_agreements(F.col("a"), F.col("b")),
@@ -196,7 +296,16 @@ def _compared(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _agreements(a: Column, b: Column) -> list[Column]:
-    """How far two profiles agree in each of ``FEATURES``. Title and label may be exchanged."""
+    """How far two profiles agree in each of ``FEATURES``."""
+    tracks = F.array_size(F.array_intersect(a.tracks, b.tracks)) / TRACK_HASHES
+    price = (F.least(a.price, b.price) + 1) / (F.greatest(a.price, b.price) + 1)
+    agreements = _content_agreements(a, b, tracks)
+    agreements["price"] = F.when((a.price >= 0) & (b.price >= 0), price).otherwise(0.5)
+    return [agreements[name].alias(name) for name in FEATURES]
+
+
+def _content_agreements(a: Column, b: Column, tracks: Column) -> dict[str, Column]:
+    """The agreement in every feature but the price. Title and label may be exchanged."""
 
     def reading(title: Column, label: Column) -> Column:
         in_title, in_label = _alike(a.title, title), _alike(a.label, label)
@@ -205,17 +314,13 @@ def _agreements(a: Column, b: Column) -> list[Column]:
         )
 
     best = F.greatest(reading(b.title, b.label), reading(b.label, b.title))
-    tracks = F.array_size(F.array_intersect(a.tracks, b.tracks)) / TRACK_HASHES
-    price = (F.least(a.price, b.price) + 1) / (F.greatest(a.price, b.price) + 1)
-    agreements = {
+    return {
         "artist": _alike(a.artist, b.artist),
         "title": best.title,
         "label": best.label,
         # Without tracks to compare, the title has to vouch for them.
         "tracks": F.coalesce(tracks, best.title**4),
-        "price": F.when((a.price >= 0) & (b.price >= 0), price).otherwise(0.5),
     }
-    return [agreements[name].alias(name) for name in FEATURES]
 
 
 def _alike(a: Column, b: Column) -> Column:
