@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jewelcase.operators.skew import lookup, spread
-from jewelcase.operators.text_batches import map_texts
+from jewelcase.operators.text_batches import map_texts, small_batches
 from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize, materialize_as_table
 from jewelcase.sources import feed
@@ -34,7 +34,8 @@ def profile(files: DataFrame) -> DataFrame:
     """
     route = partial(_tally_or_cut, feed.PIECE_BYTES)
     marked = feed.on_all_cores(feed.with_large_marked(files))
-    routed = materialize_as_table(map_texts(marked, route, from_arrow_schema(_ROW)))
+    with small_batches(files.sparkSession):
+        routed = materialize_as_table(map_texts(marked, route, from_arrow_schema(_ROW)))
     tallies, pieces = routed.where(F.isnull(PIECE)), routed.where(F.isnotnull(PIECE))
     if not pieces.isEmpty():
         tallies = union_all(tallies, _tallied_pieces(pieces))
@@ -93,7 +94,8 @@ _ROW = pa.schema(
 
 def _tallied_pieces(pieces: DataFrame) -> DataFrame:
     piece = ["file_id", PIECE]
-    rows = materialize(map_texts(spread(pieces, *piece), _tally_pieces, pieces.schema))
+    with small_batches(pieces.sparkSession):
+        rows = materialize(map_texts(spread(pieces, *piece), _tally_pieces, pieces.schema))
     counted = rows.where("holder IS NOT NULL")
     sizes = rows.groupBy(*piece).agg(F.max("new_holders").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy(PIECE))

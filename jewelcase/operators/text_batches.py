@@ -1,12 +1,14 @@
 """Send whole texts, such as feed files or documents, to Python in batches of bounded size."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8_000_000
+SMALL_BATCH_BYTES = 1_000_000
 
 
 def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
@@ -18,3 +20,22 @@ def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) ->
     if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(function, schema)
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Run jobs with batches of ``SMALL_BATCH_BYTES``, then give the session its own size back.
+
+    A function that takes one text at a time gains nothing from a larger batch, but its worker's
+    memory would rise with the input until the batches are full.
+    """
+    chosen, small = spark.conf.get(BATCH_BYTES_SETTING, None), str(SMALL_BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES_SETTING, small)
+    try:
+        yield
+    finally:
+        # If the small size was another thread's doing, that thread restores the session's own.
+        if chosen is None:
+            spark.conf.unset(BATCH_BYTES_SETTING)
+        elif chosen != small:
+            spark.conf.set(BATCH_BYTES_SETTING, chosen)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from jewelcase.operators.skew import lookup, spread
-from jewelcase.operators.text_batches import map_texts
+from jewelcase.operators.text_batches import map_texts, small_batches
 from jewelcase.scratch import materialize, materialize_as_table
 from jewelcase.sources import feed_xml
 from jewelcase.sources.feed_pieces import PIECE, parse_or_cut
@@ -42,7 +42,8 @@ def split_into_items(files: DataFrame, fields: Collection[str] = ALL_FIELDS) ->
 
     route = partial(parse_or_cut, fields=fields, piece_bytes=PIECE_BYTES)
     output = _item_schema(files).add(PIECE, "integer").add(DOCUMENT, "string")
-    routed = materialize_as_table(map_texts(on_all_cores(files), route, output))
+    with small_batches(files.sparkSession):
+        routed = materialize_as_table(map_texts(on_all_cores(files), route, output))
     items = routed.where(F.isnull(PIECE)).drop(PIECE, DOCUMENT)
     pieces = routed.where(F.isnotnull(PIECE)).select(*files.columns, PIECE)
     return items.unionByName(_parsed_pieces(pieces, fields)) if _has_rows(pieces) else items
@@ -79,7 +80,8 @@ def _parsed_pieces(pieces: DataFrame, fields: Collection[str]) -> DataFrame:
     piece = ["file_id", PIECE]
     # A last piece may hold no item, which must not look like a file without any.
     parsed = _parsed(spread(pieces, *piece), fields).where(f"item_no IS NOT NULL OR {PIECE} = 0")
-    items = materialize(parsed)
+    with small_batches(pieces.sparkSession):
+        items = materialize(parsed)
     sizes = items.groupBy(*piece).agg(F.count("item_no").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy(PIECE))
     offsets = sizes.select(*piece, (so_far - F.col("size")).cast("int").alias("offset"))
