@@ -51,3 +51,9 @@ def test_the_structure_is_profiled_in_small_batches(spark, bulky_dir):
     paths = {row.path: row for row in QUERIES["feed_structure_profile"](spark, bulky_dir).collect()}
     items = paths["/ItemSearchResponse/Items/Item"]
     assert (items.node_count, items.file_count) == (len(POSITIONS), len(ITEMS_PER_FILE))
+
+
+def test_items_are_scanned_in_small_batches(spark, bulky_dir):
+    found = sorted(QUERIES["xml_scan_items"](spark, bulky_dir).collect())
+    assert [(row.file_id, row.item_no) for row in found] == POSITIONS
+    assert {(row.title, row.has_tracks) for row in found} == {("Low Tide", True)}
