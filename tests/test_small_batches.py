@@ -57,3 +57,8 @@ def test_items_are_scanned_in_small_batches(spark, bulky_dir):
     found = sorted(QUERIES["xml_scan_items"](spark, bulky_dir).collect())
     assert [(row.file_id, row.item_no) for row in found] == POSITIONS
     assert {(row.title, row.has_tracks) for row in found} == {("Low Tide", True)}
+
+
+def test_track_titles_are_extracted_in_small_batches(spark, bulky_dir):
+    tracks = sorted(QUERIES["extract_track_title"](spark, bulky_dir).collect())
+    assert [track.title for track in tracks] == ["Ebb", "It's Late", "Flood"] * len(POSITIONS)
