@@ -1,6 +1,7 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from jewelcase.llm import arrays, frames
 
@@ -20,8 +20,10 @@ ID = np.dtype("<u4")
 MEMORY_BYTES = 16 << 20
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _WORDS_AT_ONCE = 1000
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
-_PROBE = " Low tide,\tÉBBING  slowly.\nIt's 42..."
+_MARK = "\x01"
+# Latin and Cyrillic letters, none of which is normalised differently beside another.
+_LETTERS = [*filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x500)]))]
+_PROBE = " Low tide,\tÉBBING  slowly.\nIt's 42... Größe?! Отлив"
 
 
 def token_pieces(
@@ -103,16 +105,24 @@ def _through_words(
 
 
 class _WordEncoder:
-    """Encodes texts word by word, and remembers the ids of the first words that it meets."""
+    """Encodes texts word by word, and remembers the ids of the first words that it meets.
+
+    Normalising and splitting take most of a tokenizer's time. So it is asked once how it spells
+    each letter, and a word of nothing but letters then goes straight to its model.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        # A word of a to z needs no normalising and no splitting, which take half of the time.
-        self._bare = Tokenizer(tokenizer.model)
-        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._spellings = {
+            ord(letter): parts[0][1:-1]
+            for letter in _LETTERS
+            if len(parts := _parts(tokenizer, f"a{letter}a")) == 1
+        }
+        self._letters = "".join(map(chr, self._spellings))
+        self._stops = "".join(s for s in string.punctuation if _parts(tokenizer, f"a{s}")[0] == "a")
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
         if not np.array_equal(self(probe)[0], _encode(tokenizer, probe)[0]):
             raise ValueError("This tokenizer cannot be applied by word.")
 
@@ -120,38 +130,56 @@ class _WordEncoder:
         return _through_words(texts.cast(pa.string()), self._ids_of_spellings)
 
     def _ids_of_spellings(self, words: pa.Array) -> pa.ListArray:
-        """Lower-case each word of plain letters and part it from a last stop or comma."""
-        stops = pa.array(["", " .", " ,"]).take(
-            np.select([pc.ends_with(words, "."), pc.ends_with(words, ",")], [1, 2])
-        )
-        parted = pc.binary_join_element_wise(pc.ascii_lower(pc.ascii_rtrim(words, ".,")), stops, "")
-        simplified = pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
+        """Lower-case each word of plain letters and part it from the punctuation after it."""
+        stems, stops = pc.ascii_rtrim(words, self._stops), pc.utf8_ltrim(words, self._letters)
+        parted = pc.binary_join_element_wise(pc.ascii_lower(stems), stops, " ")
+        # Any other character stays in both the stem and the stops, which makes them too long.
+        is_plain = pc.equal(pc.binary_length(parted), pc.add(pc.binary_length(words), 1))
+        simplified = pc.if_else(is_plain, parted, words)
         return arrays.list_array(*_through_words(simplified, self._remembered))
 
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         met = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
-        is_bare = np.array(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        is_bare = pc.binary_length(pc.utf8_ltrim(words, self._letters)).to_numpy() == 0
 
         known_words, known_ids = [self._words], [self._ids]
-        ways = (self._bare, "0", is_bare), (self._tokenizer, "\x01", ~is_bare)
-        for tokenizer, mark, is_own in ways:
+        ways = (self._ids_of_bare, is_bare), (partial(_ids_of, self._tokenizer), ~is_bare)
+        for ids_of, is_own in ways:
             new = np.flatnonzero((places < 0) & is_own)
             places[new] = sum(map(len, known_words)) + np.arange(len(new))
             for start in range(0, len(new), _WORDS_AT_ONCE):
                 known_words.append(words.take(new[start : start + _WORDS_AT_ONCE]))
-                known_ids.append(_ids_of(tokenizer, mark, known_words[-1]))
+                known_ids.append(ids_of(known_words[-1]))
         ids = pa.concat_arrays(known_ids)
         if ids.nbytes <= MEMORY_BYTES:
             self._words, self._ids = pa.concat_arrays(known_words), ids
         return ids.take(places)
 
+    def _ids_of_bare(self, words: pa.Array) -> pa.ListArray:
+        """The ids that the tokenizer's model gives to words of nothing but letters."""
+        tokenize, ids, counts = self._tokenizer.model.tokenize, [], []
+        for word in words.to_numpy(zero_copy_only=False):
+            found = tokenize(word.translate(self._spellings))
+            ids += [token.id for token in found]
+            counts.append(len(found))
+        return arrays.list_array(np.array(ids, ID), counts)
+
+
+def _parts(tokenizer: Tokenizer, text: str) -> list[str]:
+    """What the tokenizer hands to its model for this text."""
+    if tokenizer.normalizer is not None:
+        text = tokenizer.normalizer.normalize_str(text)
+    if tokenizer.pre_tokenizer is None:
+        return [text]
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
 
-def _ids_of(tokenizer: Tokenizer, mark: str, words: pa.Array) -> pa.ListArray:
+def _ids_of(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     """Encode many words as one text with a mark after each, or singly if one holds the mark."""
-    text = "".join(f"{word} {mark} " for word in words.tolist())
-    marked, alone = tokenizer.encode_batch_fast([text, mark], add_special_tokens=False)
+    text = "".join(f"{word} {_MARK} " for word in words.tolist())
+    marked, alone = tokenizer.encode_batch_fast([text, _MARK], add_special_tokens=False)
     ids = np.array(marked.ids, ID)
     ends = np.flatnonzero(np.isin(ids, alone.ids))
     if len(alone) != 1 or len(ends) != len(words):
