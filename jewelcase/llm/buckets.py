Shuffle the band signatures of similar_documents by bucket only once

Symptom: similar_documents shuffled 148 MB for 0.10 GB of text and 928 MB for 0.51 GB, a growth power of 1.14.
Evidence: All 10.9 million band rows were shuffled twice, to count buckets (189 MB) and to join the counts back (237 MB). Once the candidates outgrew a broadcast, every signature was shuffled again to fetch theirs (0, then 100 MB).
Fix: One window finds each bucket's hub, and candidates carry their hubs instead of their signatures. Hot buckets keep the aggregate and join, so no task gets a large group. similar_vectors and the corpus pipeline share this step.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 530 -> 449 s, shuffle 1.16 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.27 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 3076 -> 2262 s, shuffle 21.76 -> 18.09 GB, spill 2.09 -> 0.00 GB, read 25.57 -> 25.25 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 1242 -> 268 MB; with hot keys, at 0.6 GB of input CPU 771 -> 781 s, shuffle 2.46 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,9 +1,9 @@
 """From locality-sensitive buckets to verified links and classes, without ever listing the pairs.
 
 1. Rows with the same content become one *node*, so any number of copies costs one comparison.
-2. Nodes are shuffled by bucket. The least node of a bucket is its hub, and the buckets of one hub
-   form a *cell*. Near copies share most buckets, and so travel to a few cells and not to each
-   bucket.
+2. Nodes are shuffled by bucket, once. The least node of a bucket is its hub, and the buckets of one
+   hub form a *cell*. Near copies share most buckets, and so travel to a few cells and not to each
+   bucket. A table and a hub name a bucket, so the signatures need not travel any further.
 3. A cell too large for a task is cut into slices, and each pair of slices is a *tile* of its own.
 4. In a cell of many slices, the nodes within half the threshold's distance of its centre form a
    *core*. By the triangle inequality they are all linked, so no tile compares them with each other.
@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 
 from jewelcase.llm.arrays import hash_rows, run_starts
 from jewelcase.llm.components import connected_components, least_connected
-from jewelcase.operators.skew import lookup, max_group_rows, spread
+from jewelcase.operators.skew import broadcast_if_small, lookup, max_group_rows, spread
 from jewelcase.operators.views import union_all
 from jewelcase.scratch import materialize_as_table
 
+# Spark's window keeps a group of about this many rows without taking memory for a second sorter.
+HOT_BUCKET_NODES = 4000
+HOT_BUCKET_DRAWS = 20
 SMALL_SLICE_NODES = 100
 SMALL_SLICES = 12
 SLICE_NODES = 1500
@@ -40,6 +43,8 @@ CENTRE_NODES = 15
 NO_CORE = -1
 # A node this close to the edge of a core stays outside, and is compared pair by pair.
 ROUNDING = 1e-9
+# The hash comes first, because it decides nearly every comparison of a sort.
+_BUCKET = ["bucket", "table"]
 _TILE = ["hub", "low", "high"]
 
 
@@ -78,11 +83,12 @@ def link_classes(
     """
     rows = materialize_as_table(rows.withColumn("row_no", F.monotonically_increasing_id()))
     nodes = materialize_as_table(_nodes(rows))
-    seats = materialize_as_table(_seats(nodes))
+    sharing = materialize_as_table(nodes.drop("content", "buckets").join(_hubs(nodes), "node"))
+    seats = materialize_as_table(_seats(sharing))
 
     def loaded(wanted: DataFrame) -> DataFrame:
-        chosen = materialize_as_table(nodes.join(wanted.select("node").distinct(), "node"))
-        return with_payload(chosen).select("node", "copies", "buckets", "payload").hint("merge")
+        chosen = materialize_as_table(sharing.join(wanted.select("node").distinct(), "node"))
+        return with_payload(chosen).select("node", "copies", "hubs", "payload").hint("merge")
 
     found = _links(seats, loaded, metric)
     own = rows.select("id", "row_hash", "row_no", "content")
@@ -106,14 +112,42 @@ def _nodes(rows: DataFrame) -> DataFrame:
     return firsts.select("first.*", "copies").withColumnRenamed("row_no", "node")
 
 
-def _seats(nodes: DataFrame) -> DataFrame:
-    """One row for each ``node`` in each cell, with the ``tables`` in which it meets the ``hub``."""
-    members = nodes.select("node", "weight", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = members.groupBy("table", "bucket").agg(
-        F.min("node").alias("hub"), F.count("*").alias("size")
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _hubs(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` that shares buckets, with the ``table`` and ``hub`` of each as its ``hubs``.
+
+    One window finds the hubs of ordinary buckets. A hot bucket would burden a single task, so its
+    hub is aggregated and joined back.
+    """
+    members, hot_buckets = _members(nodes), _hot_buckets(nodes)
+    ordinary, hot = (lookup(members, hot_buckets, _BUCKET, how) for how in ("anti", "semi"))
+    bucket = Window.partitionBy(*_BUCKET)
+    sized = ordinary.withColumns(
+        {"hub": F.min("node").over(bucket), "size": F.count("*").over(bucket)}
     )
-    seated = lookup(members, sizes.where("size > 1"), ["table", "bucket"])
-    return seated.groupBy("hub", "node", "weight").agg(F.collect_list("table").alias("tables"))
+    hot_hubs = hot.groupBy(*_BUCKET).agg(F.min("node").alias("hub"))
+    shared = union_all(sized.where("size > 1"), lookup(hot, hot_hubs, _BUCKET))
+    return shared.groupBy("node").agg(F.collect_list(F.struct("table", "hub")).alias("hubs"))
+
+
+def _hot_buckets(nodes: DataFrame) -> DataFrame:
+    """The buckets that look too large for a window. This picks their route, never their result.
+
+    Counting every bucket would be a second shuffle of all members. So just enough nodes are drawn
+    to expect ``HOT_BUCKET_DRAWS`` from a bucket at the limit, and half as many make it hot.
+    """
+    limit = min(HOT_BUCKET_NODES, max_group_rows(nodes.sparkSession))
+    drawn = _members(nodes.sample(min(HOT_BUCKET_DRAWS / limit, 1.0), seed=0))
+    hot = drawn.groupBy(*_BUCKET).count().where(F.col("count") >= HOT_BUCKET_DRAWS // 2)
+    return broadcast_if_small(materialize_as_table(hot.select(*_BUCKET)))
+
+
+def _seats(sharing: DataFrame) -> DataFrame:
+    """One row for each ``node`` in the cell of each ``hub`` that it meets."""
+    return sharing.select("node", "weight", F.explode(F.array_distinct("hubs.hub")).alias("hub"))
 
 
 def _links(seats: DataFrame, loaded: Callable[[DataFrame], DataFrame], metric: Metric) -> DataFrame:
@@ -174,7 +208,7 @@ def _cores(crowded: DataFrame, payloads: DataFrame, metric: Metric) -> DataFrame
         chosen = metric.is_central(part["payload"], sample)
         return np.array([part[name].to_numpy() for name in columns])[:, chosen]
 
-    loaded = rows.join(payloads.drop("buckets"), "node")
+    loaded = rows.join(payloads.drop("hubs"), "node")
     by_node = _map_groups(loaded, ["hub", "own"], central, columns).groupBy("node", "copies")
     return by_node.agg(F.max(F.struct("slices", "hub"))["hub"].alias("core"))
 
@@ -191,7 +225,7 @@ def _tiles(sliced: DataFrame, payloads: DataFrame) -> DataFrame:
     met = met.withColumn("other", F.expr("explode(sequence(0, cell_slices - skipped - 1))"))
     other = F.expr("if(other < first, other, other + skipped)")
     sides = F.least("own", other).alias("low"), F.greatest("own", other).alias("high")
-    return met.select("hub", *sides, "own", "node", "tables", "copies", "buckets", "payload")
+    return met.select("hub", *sides, "own", "node", "copies", "hubs", "payload")
 
 
 def _classes(nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -261,18 +295,24 @@ def _candidates(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Positions on the tile's two sides, and which of their pairs this tile has to verify."""
     own, low, high = (tile[name].to_numpy() for name in ("own", "low", "high"))
     left, right = (np.flatnonzero(own == side).astype(np.int32) for side in (low, high))
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
-    meets_hub = np.zeros(buckets.shape, bool)
-    tables = tile["tables"]
-    meets_hub[tables.value_parent_indices().to_numpy(), tables.flatten().to_numpy()] = True
+    hubs = _hubs_by_table(tile["hubs"])
+    meets_hub = hubs == tile["hub"].to_numpy()[:, None]
 
     is_candidate = np.empty((len(left), len(right)), bool)
     for start in range(0, len(left), 64):
         some = left[start : start + 64, None]
-        shared = buckets[some] == buckets[right]
+        shared = hubs[some] == hubs[right]
         first = shared.argmax(axis=2)
         is_candidate[start : start + 64] = ((first > 0) | shared[:, :, 0]) & meets_hub[some, first]
     if low[0] == high[0]:
         is_candidate &= left[:, None] < right
     rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
     return left[rows], right[columns], is_candidate[rows][:, columns]
+
+
+def _hubs_by_table(listed: pa.ListArray) -> np.ndarray:
+    """Each node's hub in each table. Where it shares no bucket, a negative number of its own."""
+    tables, hubs = (listed.flatten().field(name).to_numpy() for name in ("table", "hub"))
+    matrix = np.repeat(-1 - np.arange(len(listed))[:, None], tables.max() + 1, axis=1)
+    matrix[listed.value_parent_indices().to_numpy(), tables] = hubs
+    return matrix

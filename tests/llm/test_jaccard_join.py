@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -8,7 +9,14 @@ from jewelcase.llm.jaccard_join import Similarity
 from jewelcase.operators.skew import MAX_GROUP_ROWS
 from tests.llm import corpus
 from tests.llm.corpus import NO_BROADCAST, doc, documents, odd_documents, prose, stored
-from tests.support.frames import assert_same_rows, frame, rows_of, settings
+from tests.support.frames import (
+    assert_same_rows,
+    final_plan,
+    frame,
+    record_plans,
+    rows_of,
+    settings,
+)
 
 COLUMNS = ["doc_id", "class_id", "n_links"]
 
@@ -77,6 +85,33 @@ def test_pages_that_only_share_a_template_are_not_compared_pair_by_pair(spark, m
     assert sent[0].count() < len(rows)
 
 
+def test_signatures_are_not_read_again_once_the_hubs_are_known(spark, monkeypatch):
+    plans = record_plans(spark, monkeypatch)
+    with settings(spark, NO_BROADCAST):
+        found = jaccard_join.join_similar(documents(spark, odd_documents()))
+        assert_same_rows(found.select(COLUMNS), by_brute_force(odd_documents()))
+    last_use = max(no for no, plan in enumerate(plans) if "posexplode(buckets" in plan)
+    assert not re.search(r"\bbuckets#", "".join(plans[last_use + 1 :]))
+
+
+@pytest.mark.parametrize("conf, hot", [({}, []), ({MAX_GROUP_ROWS: "50"} | NO_BROADCAST, [(7, 0)])])
+def test_a_hot_bucket_takes_another_route_to_the_same_hub(spark, conf, hot):
+    # All share one bucket of the first table, pairs share one of the second, and none of the third.
+    rows = [(no, [7, no // 2, no]) for no in range(200)] + [(200, [8, -1, -1])]
+    nodes = frame(spark, rows, "node bigint, buckets array<bigint>")
+    with settings(spark, conf):
+        assert_same_rows(buckets._hot_buckets(nodes), hot)
+        found = buckets._hubs(nodes).selectExpr("node", "inline(hubs)")
+        expected = [(no, *met) for no in range(200) for met in ((0, 0), (1, no - no % 2))]
+        assert_same_rows(found, expected)
+
+
+def test_ordinary_buckets_are_shuffled_once(spark):
+    nodes = spark.range(500).selectExpr("id AS node", "array(id div 2, id) AS buckets")
+    plan = final_plan(buckets._hubs(nodes))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*bucket", plan)) == 1
+
+
 def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, crowd())
     kept = jaccard_join.drop_similar(docs)
