Shuffle each change of price_change_outliers only once

Symptom: price_change_outliers wrote and read 199 MB of shuffle for 0.04 GB of price changes.
Evidence: All changes were shuffled to drop copies (57 MB) and again to meet their median (54 MB). The counts per price hardly shrink a short log, and took another 88 MB in six shuffles. The best seller's changes met in one join task.
Fix: Count the changes per CD first. Short logs get their median from one shuffle and sort. Long logs keep the counts per price, and their few medians are broadcast only while they measure below the fixed size limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 452 -> 352 s, shuffle 1.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 525 -> 235 MB; at 6 GB of input CPU 1791 -> 1096 s, shuffle 12.37 -> 3.57 GB, spill 0.07 -> 0.00 GB, read 3.21 -> 4.29 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 984 -> 369 MB; with hot keys, at 1 GB of input CPU 520 -> 347 s, shuffle 1.81 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.68 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 590 -> 202 MB.

@@ -14,12 +14,14 @@ from jewelcase.functions.money import rescaled_used, to_cents, to_price
 from jewelcase.functions.text import clean_asin
 from jewelcase.operators import deletes, ordered, repricing, statistics, views
 from jewelcase.operators.repricing import ORDER, PRICES
-from jewelcase.operators.skew import lookup
+from jewelcase.operators.skew import broadcast_if_small, lookup, split_off_hot_groups
 from jewelcase.schema import DISC
 from jewelcase.scratch import materialize
 
 # Days are numbered from 1 up to 2^DAY_BITS, which covers every date that a timestamp can have.
 DAY_BITS = 28
+# Spark's window keeps a group of about this many rows without taking memory for a second sorter.
+SHORT_LOG_ROWS = 4000
 
 
 def until(log: DataFrame, time_column: str, instant: datetime) -> DataFrame:
@@ -148,26 +150,20 @@ def used_price_drift(cd: DataFrame, changes: DataFrame) -> DataFrame:
 def outlying_prices(changes: DataFrame, factor: float) -> DataFrame:
     """The changes that ask for over ``factor`` times, or under 1 / ``factor``, the usual price.
 
-    The usual price is the exact lower median of all prices asked for that ASIN. It is read from the
-    counts per distinct price, so a best seller that resends one price adds a single row.
+    The usual price is the exact lower median of all prices asked for that ASIN. Each change is
+    shuffled once: with the rest of its CD's log if that is short, and else only to drop its copies.
     """
     asked = changes.where("asin IS NOT NULL AND new_price >= 0").select(
         "change_id", clean_asin().alias("asin"), to_cents("new_price").alias("cents")
     )
-    per_price = asked.distinct().groupBy("asin", "cents")
-    histogram = materialize(per_price.agg(F.count("*").alias("times")))
-    ranked = ordered.along_groups(histogram, ["asin"], ["cents"], rank=ordered.running_sum("times"))
-    middles = histogram.groupBy("asin").agg(F.expr("(sum(times) + 1) div 2 AS middle"))
-    medians = (
-        lookup(ranked, middles, ["asin"])
-        .where("middle > rank - times AND middle <= rank")
-        .selectExpr("asin", "cents AS usual")
-    )
+    split = split_off_hot_groups(asked, ["asin"], at_most=SHORT_LOG_ROWS)
+    compared = _with_usual_of_short_logs(split.ordinary)
+    if split.hot is not None:
+        compared = compared.unionByName(_with_usual_of_long_logs(split.hot))
     cents, usual = F.col("cents"), F.col("usual")
     direction = F.when(cents > usual * factor, "high").when(cents * factor < usual, "low")
     return (
-        lookup(asked, medians, ["asin"])
-        .select(
+        compared.select(
             "change_id",
             "asin",
             to_price(cents, "decimal(12,2)").alias("price"),
@@ -179,6 +175,36 @@ def outlying_prices(changes: DataFrame, factor: float) -> DataFrame:
     )
 
 
+def _with_usual_of_short_logs(asked: DataFrame) -> DataFrame:
+    """Add each CD's median as ``usual``, in one sort. Copies of a change share their place."""
+    log = Window.partitionBy("asin")
+    in_order = log.orderBy("cents", "change_id")
+    return (
+        asked.withColumn("place", F.dense_rank().over(in_order))
+        .withColumn("places", F.max("place").over(log))
+        .withColumn("usual", F.expr("max(if(place = (places + 1) div 2, cents, NULL))").over(log))
+        .drop("place", "places")
+    )
+
+
+def _with_usual_of_long_logs(asked: DataFrame) -> DataFrame:
+    """Add each CD's median as ``usual``, without bringing its changes together.
+
+    It is read from the counts per distinct price, so a best seller that resends one price adds a
+    single row.
+    """
+    asked = materialize(asked.distinct())
+    histogram = materialize(asked.groupBy("asin", "cents").agg(F.count("*").alias("times")))
+    ranked = ordered.along_groups(histogram, ["asin"], ["cents"], rank=ordered.running_sum("times"))
+    middles = histogram.groupBy("asin").agg(F.expr("(sum(times) + 1) div 2 AS middle"))
+    medians = materialize(
+        lookup(ranked, middles, ["asin"])
+        .where("middle > rank - times AND middle <= rank")
+        .selectExpr("asin", "cents AS usual")
+    )
+    return lookup(asked, broadcast_if_small(medians, F.octet_length("asin")), ["asin"])
+
+
 def _day_number(date: Column | str) -> Column:
     return F.unix_date(date) + (1 << DAY_BITS - 1)
 

@@ -95,14 +95,16 @@ class Split:
     hot_rows: int = 0
 
 
-def split_off_hot_groups(rows: DataFrame, keys: Sequence[str]) -> Split:
+def split_off_hot_groups(rows: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> Split:
     """Count the rows of each key, null included, and separate the groups that are too large.
 
-    The hot keys stay in a table, so there may be any number of them.
+    The hot keys stay in a table, so there may be any number of them. ``at_most`` lowers the
+    session's limit on an ordinary group's rows.
     """
+    limit = min(max_group_rows(rows.sparkSession), at_most)
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
     sizes = hashed.groupBy("key_hash").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > max_group_rows(rows.sparkSession)))
+    oversized = materialize(sizes.where(F.col("size") > limit))
     if not (hot_rows := oversized.agg(F.sum("size")).first()[0]):
         return Split(rows)
     hot_keys = broadcast_if_small(oversized.select("key_hash"))
