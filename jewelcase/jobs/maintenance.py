@@ -24,11 +24,13 @@ def apply_price_changes(base: Snapshot, changes: DataFrame) -> Snapshot:
     has_history = "price_outcomes" in base
     if has_history:
         changes = late_changes.unhandled(changes, base["price_outcomes"])
-    draft, cd = base.take_out({"cd": changes.select(clean_asin().alias("asin"))})
+    sizes = materialize(repricing.log_sizes(changes))
+    draft, cd = base.take_out({"cd": sizes.select("asin")})
     if has_history:
         replay = late_changes.rewind(cd, base["price_outcomes"], changes)
-        cd, changes = replay.prices, replay.changes
-    draft = draft.append(price_outcomes=base.stamp(repricing.ledger(cd, changes)))
+        # The changes that are replayed with the new ones may make a CD hot, so all are recounted.
+        cd, changes, sizes = replay.prices, replay.changes, None
+    draft = draft.append(price_outcomes=base.stamp(repricing.ledger(cd, changes, sizes)))
     entries = draft.just_appended("price_outcomes")
     closing = materialize(repricing.closing_prices(entries))
     updated, refused = run_together(base.spark, [closing.count, repricing.refused(entries).count])
@@ -72,9 +74,10 @@ def remove_targets(base: Snapshot, requests: DataFrame) -> Snapshot:
 
 
 def apply_deletes(base: Snapshot, requests: DataFrame) -> Snapshot:
-    """:func:`remove_targets`, noting the number of CDs deleted."""
-    deleted = deletes.removed(base.catalog(), requests).cd
-    return remove_targets(base, requests).noting(cds_deleted=deleted.count())
+    """:func:`remove_targets`, noting the number of CDs deleted. The requests are read once."""
+    targets = materialize(deletes.distinct_targets(requests))
+    deleted = deletes.removed(base.catalog(), targets).cd
+    return remove_targets(base, targets).noting(cds_deleted=deleted.count())
 
 
 def delete(store: Store, requests: DataFrame, run_id: str | None = None) -> Snapshot:

@@ -30,6 +30,7 @@ def largest_task(rows: DataFrame) -> int:
     "name",
     [
         "catalog_gaps",
+        "catalog_refresh",
         "cd_detail",
         "discs_of_cd",
         "export_catalog_xml",
@@ -55,6 +56,17 @@ def test_result_is_the_same_when_large_files_are_cut(spark, awkward_dir, monkeyp
     assert_result(name, QUERIES[name](spark, awkward_dir), awkward_dir)
 
 
+def test_stored_sizes_find_the_hot_groups_also_for_null_and_padded_asins(spark):
+    asins = ["HOT", "HOT  ", None, None] * 13 + ["COLD"] * 25
+    changes = frame(spark, [(asin,) for asin in asins], "asin string")
+    rows = changes.selectExpr("rtrim(asin) AS asin")
+    with settings(spark, TINY_TASKS):
+        split = skew.split_off_hot_groups(rows, ["asin"], sizes=repricing.log_sizes(changes))
+    assert split.hot_rows == 52
+    assert_same_rows(split.hot, [("HOT",), (None,)] * 26)
+    assert_same_rows(split.ordinary, [("COLD",)] * 25)
+
+
 def test_sliced_windows_equal_plain_ones_also_for_a_hot_null(spark):
     rng = random.Random(1)
     keys = ["hot"] * 4 + [None] * 3 + list("abc")

@@ -5,10 +5,10 @@ import re
 import pytest
 
 from jewelcase.operators import deletes, items, lookups, statistics
-from jewelcase.plans import browsing
+from jewelcase.plans import browsing, loads
 from jewelcase.sources import feed
 from tests.support.frames import final_plan, record_plans, settings
-from tests.support.queries import QUERIES
+from tests.support.queries import QUERIES, assert_result
 
 
 @pytest.fixture(autouse=True)
@@ -71,6 +71,15 @@ def test_detail_reports_scan_the_log_of_requests_once(spark, awkward_dir, monkey
     assert "".join(plans).count("lookup_requests.parquet") == 1
 
 
+def test_a_refresh_scans_price_changes_twice_and_deletes_once(spark, awkward_dir, monkeypatch):
+    plans = record_plans(spark, monkeypatch)
+    assert_result("catalog_refresh", loads.catalog_refresh(spark, awkward_dir), awkward_dir)
+    assert "".join(plans).count("price_changes.parquet") == 2
+    assert "".join(plans).count("delete_requests.parquet") == 1
+    # One search finds the files to reprice, and one those of all three tables to delete from.
+    assert sum("AS uri" in plan for plan in plans) == 2
+
+
 @pytest.mark.parametrize(
     "name", [name for name in QUERIES if not re.search("^stream_|jdbc|database|^approx_hot", name)]
 )
